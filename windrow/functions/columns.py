@@ -1,6 +1,6 @@
 """Small expressions that the operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -29,13 +29,20 @@ def round_down(number: Column, step: int | Column) -> Column:
     return number - F.pmod(number, step)
 
 
-def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
+def add_present(left: Column, right: Column) -> Column:
+    """Add two sums, either of which may be null because it has no terms."""
+    return F.coalesce(left + right, left, right)
+
+
+def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add or replace costly columns so that they are computed once per row.
 
     Catalyst copies a column's expression into every filter that mentions the column.
     It does not look through a generator, and this one yields exactly one row.
     """
-    return rows.withColumn(name, F.explode(F.array(expression)))
+    others = [name for name in rows.columns if name not in columns]
+    record = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select(*others, F.inline(F.array(record)))
 
 
 def join_on_keys(

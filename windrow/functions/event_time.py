@@ -3,6 +3,8 @@
 Everything works on instants, so the time zone of the machine or session does not matter.
 """
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))
 
 
+def day_start(day: datetime.date) -> Column:
+    return F.lit(datetime.datetime.combine(day, datetime.time(), datetime.UTC))
+
+
 def delay_ms(received_at: Column | str, event_time: Column | str) -> Column:
     """Return the whole milliseconds from a reading to its receipt; negative for fast clocks."""
     return F.unix_millis(received_at) - F.unix_millis(event_time)

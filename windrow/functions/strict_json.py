@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.columns import evaluate_once, finite, is_finite
+from windrow.functions.columns import evaluate_once
 
 _WHITE_SPACE = " \t\r\n"
 
@@ -25,16 +25,12 @@ def with_json_object(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     text = F.col(text_column)
     # Spark's parser ignores whatever follows the first value. Parsing "[text, checksum]"
     # and finding the checksum in second place proves that nothing else did.
-    checksum = F.xxhash64(text)
-    pair = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    parsed = evaluate_once(rows, name, F.try_parse_json(pair))
-    is_object = (
-        (F.try_variant_get(name, "$[1]", "bigint") == checksum)
-        & F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
-        & F.is_valid_utf8(text)
-    )
-    document = F.when(is_object, F.try_variant_get(name, "$[0]", "variant"))
-    return evaluate_once(parsed, name, document)
+    checksum = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+    starts_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{") & F.is_valid_utf8(text)
+    parsed = rows.withColumn(name, F.when(starts_object, pair))
+    first, second = (F.try_variant_get(name, f"$[{index}]", "variant") for index in (0, 1))
+    return evaluate_once(parsed, {name: F.when(F.to_json(second) == checksum, first)})
 
 
 def member(document: Column | str, *names: str) -> Column:
@@ -58,13 +54,12 @@ def as_boolean(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """Return a finite JSON number as a double; quoted numbers and booleans give null."""
-    number = F.try_variant_get(value, "$", "double")
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), finite(number))
+    return F.to_json(value).try_cast("double")
 
 
 def as_integer(value: Column) -> Column:
     """Return a whole JSON number that fits 64 bits, exactly, in whatever notation it came."""
-    exact = F.try_variant_get(value, "$", "decimal(38, 19)")
+    exact = F.to_json(value).try_cast("decimal(38, 19)")
     whole = exact.try_cast("bigint")
     return F.when((exact == whole) & (whole.cast("double") == as_number(value)), whole)
 
@@ -72,7 +67,7 @@ def as_integer(value: Column) -> Column:
 def number_members(value: Column) -> Column:
     """Return the finite numbers of an object as a map, or null if it is no object."""
     numbers = F.transform_values(members(value), lambda _, item: as_number(item))
-    return F.map_filter(numbers, lambda _, number: is_finite(number))
+    return F.map_filter(numbers, lambda _, number: number.isNotNull())
 
 
 def json_type(value: Column) -> Column:

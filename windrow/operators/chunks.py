@@ -13,17 +13,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from windrow.functions.columns import join_on_keys
+from windrow.functions.columns import add_present, evaluate_once, join_on_keys
 
 CHUNK = "_chunk"
 LAST_CHUNK = 0
 
 MIN_CHUNK_ROWS_SETTING = "spark.windrow.minChunkRows"
-_DEFAULT_MIN_CHUNK_ROWS = 16_000
-_CHUNKS_PER_PARTITION = 2
+_DEFAULT_MIN_CHUNK_ROWS = 10_000
+_CHUNKS_PER_PARTITION = 4
+_MOST_CHUNKS = 100_000
 _SAMPLES_PER_CHUNK = 20
 
 
@@ -31,8 +32,8 @@ _SAMPLES_PER_CHUNK = 20
 class Chunks:
     """The positions at which busy keys are cut.
 
-    ``cuts`` has one row per busy key. There are about two cuts per shuffle partition in all,
-    however large the input is, which makes them and all per-chunk totals safe to broadcast.
+    ``cuts`` has one row per busy key. In all there are a few cuts per shuffle partition, and
+    about ``_MOST_CHUNKS`` at most, which makes them and all per-chunk totals safe to broadcast.
     """
 
     keys: tuple[str, ...]
@@ -42,7 +43,8 @@ class Chunks:
     def plan(cls, rows: DataFrame, keys: Sequence[str]) -> "Chunks":
         """Choose the cuts for ``rows``, at the cost of a count and a sampling pass."""
         conf = rows.sparkSession.conf
-        most_chunks = _CHUNKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(conf.get("spark.sql.shuffle.partitions"))
+        most_chunks = min(_CHUNKS_PER_PARTITION * partitions, _MOST_CHUNKS)
         least_rows = int(conf.get(MIN_CHUNK_ROWS_SETTING, str(_DEFAULT_MIN_CHUNK_ROWS)))
         row_count = rows.count()
         chunk_rows = max(math.ceil(row_count / most_chunks), least_rows)
@@ -87,7 +89,7 @@ class Chunks:
             reached = F.get("_cuts", passed + (2**bit - 1)) <= position
             rows = rows.withColumn(CHUNK, F.when(reached, passed + 2**bit).otherwise(passed))
         cut_count = F.coalesce(F.array_size("_cuts"), F.lit(0))
-        return rows.withColumn(CHUNK, passed - cut_count).drop("_cuts")
+        return evaluate_once(rows, {CHUNK: passed - cut_count}).drop("_cuts")
 
     def of_split_keys(self, chunked: DataFrame) -> DataFrame:
         """Keep the rows of keys that have more than one chunk."""
@@ -109,7 +111,7 @@ def _with_running(
     """Add an aggregate of ``value`` over the key's earlier rows, or its later ones."""
     direction = F.desc if backwards else F.asc
 
-    def before(partition: Sequence[str], order: str) -> Window:
+    def before(partition: Sequence[str], order: str) -> WindowSpec:
         ordered = Window.partitionBy(*partition).orderBy(direction(order))
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -141,20 +143,15 @@ def with_later_max(rows: DataFrame, name: str, of: str, keys: Sequence[str] = ()
 
 def with_arrival_number(rows: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Number each key's rows from 1 in arrival order."""
-
-    def add(left: Column, right: Column) -> Column:
-        return F.zeroifnull(left) + F.zeroifnull(right)
-
-    earlier = _with_running(rows, name, F.lit(1), F.sum, add, keys)
+    earlier = _with_running(rows, name, F.lit(1), F.sum, add_present, keys)
     return earlier.withColumn(name, F.zeroifnull(name) + 1)
 
 
-def position_after(rows: DataFrame, share: float) -> int | None:
-    """Return the position of the first row after an exact ``share`` of them, rounded down.
-
-    Gives None if no row is left.
-    """
+def split_by_arrival(rows: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
+    """Return the first ``share`` of the rows in arrival order, rounded down, and the rest."""
     positions = rows.select("arrival_seq")
-    number = math.floor(positions.count() * share) + 1
-    found = with_arrival_number(positions, "_number").where(F.col("_number") == number)
-    return found.agg(F.min("arrival_seq")).first()[0]
+    count = math.floor(positions.count() * share)
+    last = with_arrival_number(positions, "_number").where(F.col("_number") == count)
+    position = last.agg(F.max("arrival_seq")).first()[0]
+    is_early = F.lit(False) if position is None else F.col("arrival_seq") <= position
+    return rows.where(is_early), rows.where(~is_early)

@@ -1,34 +1,36 @@
 """From the record layouts to typed readings, and the verdict on each.
 
 A decoder keeps every row and adds ``event_time`` and one double column per measure, null
-where the record has no sound value. :func:`usable` and :func:`with_status` then judge the
-rows by the columns that a job needs.
+where the record has no sound value. :func:`usable` and :func:`screen` then judge the rows by
+the columns that a job needs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.columns import evaluate_once, finite, finite_entries
+from windrow.functions.columns import evaluate_once, finite
 from windrow.functions.event_time import parse_event_time
-from windrow.functions.messages import FEATURE_PREFIX, feature_name
+from windrow.functions.messages import ENVELOPE_FIELD, PROCESSED_FLAG, feature_name
 from windrow.functions.protobuf import decode_frame
-from windrow.functions.strict_json import as_number, as_text, member, with_json_object
-from windrow.schemas import MEASURES, PROJECT
+from windrow.functions.strict_json import as_boolean, as_number, as_text, member, with_json_object
+from windrow.schemas import MEASURES, PROJECT, SENSOR
 
 OK = "ok"
 JSON_OBJECT = ("payload", "document")
+FAULT = "_fault"
 
 # The status of a row in which the column is null. Any other column gives "bad_<column>".
 _FAULTS = {
     "payload": "no_payload",
     "document": "bad_json",
+    "record": "bad_frame",
+    "flagged": "no_doubles",
     "event_time": "bad_timestamp",
     "project_guid": "no_project",
-    "sensor_id": "no_sensor",
 }
 
 
@@ -43,23 +45,56 @@ def usable(decoded: DataFrame, needed: Sequence[str]) -> DataFrame:
     return decoded.where(reduce(and_, (F.col(name).isNotNull() for name in needed)))
 
 
-def header_fields(document: str) -> dict[str, Column]:
-    """Return the three texts that identify a JSON message, each null unless it is a string."""
-    return {
-        "project_guid": as_text(member(document, "project_guid")),
-        "record_id": as_text(member(document, "id")),
-        "reading_time": as_text(member(document, "timestamp")),
-    }
+def mark_faults(
+    decoded: DataFrame,
+    needed: Sequence[str],
+    columns: Sequence[str | Column],
+    evidence: Sequence[str],
+) -> DataFrame:
+    """Reduce rows to ``columns`` and ``_fault``: the ``evidence`` and status of faulty rows."""
+    fault = F.when(F.col("status") != OK, F.struct(*evidence, "status"))
+    return with_status(decoded, needed).select(*columns, fault.alias(FAULT))
+
+
+def split_faults(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the result of :func:`mark_faults` into the sound rows and those to quarantine."""
+    is_sound = F.col(FAULT).isNull()
+    return marked.where(is_sound).drop(FAULT), marked.where(~is_sound).select(f"{FAULT}.*")
+
+
+def screen(
+    decoded: DataFrame,
+    needed: Sequence[str],
+    columns: Sequence[str | Column],
+    evidence: Sequence[str],
+    hold: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """Return the ``columns`` of sound rows, and the ``evidence`` and status of all others.
+
+    ``hold`` caches or stages what both are taken from, so that each record is decoded once.
+    """
+    return split_faults(hold(mark_faults(decoded, needed, columns, evidence)))
+
 
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Add ``document``, the parsed payload, and the texts that identify it if they are strings."""
+    fields = {"project_guid": "project_guid", "record_id": "id", "reading_time": "timestamp"}
+    texts = {column: as_text(member("document", field)) for column, field in fields.items()}
+    return with_json_object(messages, "payload", "document").withColumns(texts)
 
-def _with_event_time(rows: DataFrame) -> DataFrame:
-    return evaluate_once(rows, "event_time", parse_event_time(F.col("reading_time")))
+
+def _with_time_and(rows: DataFrame, numbers: Mapping[str, Column]) -> DataFrame:
+    return evaluate_once(rows, {"event_time": parse_event_time(F.col("reading_time")), **numbers})
+
+
+def with_event_time(rows: DataFrame) -> DataFrame:
+    """Add only ``event_time``, from the text ``reading_time``."""
+    return _with_time_and(rows, {})
 
 
 def _decode_json(messages: DataFrame, parent: str, names: Sequence[str]) -> DataFrame:
     numbers = {name: as_number(member("document", parent, name)) for name in names}
-    parsed = with_json_object(messages, "payload", "document")
-    return _with_event_time(parsed.withColumns(header_fields("document") | numbers))
+    return _with_time_and(parse_messages(messages), numbers)
 
 
 def decode_messages(messages: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -72,74 +107,94 @@ def decode_feature_messages(messages: DataFrame, measures: Sequence[str] = MEASU
     return _decode_json(messages, "features", [feature_name(name) for name in measures])
 
 
+def decode_envelopes(messages: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Decode the flagged readings that are wrapped in envelopes; other messages give no row.
+
+    ``readable`` tells whether the wrapped text is a strict JSON object.
+    """
+    # Most messages are no envelopes and need no parsing: the name is there, or it is escaped.
+    payload = F.col("payload")
+    candidates = messages.where(payload.contains(f'"{ENVELOPE_FIELD}"') | payload.contains("\\u"))
+    outer = with_json_object(candidates, "payload", "_envelope")
+    inner = evaluate_once(outer, {"payload": as_text(member("_envelope", ENVELOPE_FIELD))})
+    return decode_messages(usable(inner.drop("_envelope"), ["payload"]), measures).withColumns(
+        {
+            "readable": F.col("document").isNotNull(),
+            "processed": as_boolean(member("document", "doubles", PROCESSED_FLAG)),
+        }
+    )
+
+
 def decode_readings(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Decode typed readings, whose measures are in the map ``doubles``."""
-    numbers = {name: finite(F.col("doubles")[name]) for name in measures}
-    return _with_event_time(readings).withColumns(numbers)
+    return _with_time_and(readings, {name: finite(F.col("doubles")[name]) for name in measures})
 
 
-def decode_sql_rows(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+def decode_table_rows(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Decode rows of the SQL source table, whose measures are in the text ``doubles_json``."""
     numbers = {name: as_number(member("document", name)) for name in measures}
-    return _with_event_time(with_json_object(rows, "doubles_json", "document").withColumns(numbers))
+    return _with_time_and(with_json_object(rows, "doubles_json", "document"), numbers)
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
-    """Turn binary frames into typed readings. All their fields are null unless ``readable``."""
-    decoded = evaluate_once(frames, "_record", decode_frame(F.col("frame")))
-    readable = F.col("_record").isNotNull().alias("readable")
-    return decoded.select(*frames.columns, readable, "_record.*")
-
+    """Add the columns of a typed reading to binary frames, and all of them as ``record``.
 
-def usable_readings(
-    readings: DataFrame, keys: Sequence[str] = PROJECT, measures: Sequence[str] = MEASURES
-) -> DataFrame:
-    """Return the typed readings that have all ``keys``, a real time and all ``measures``."""
-    return usable(decode_readings(readings, measures), [*keys, "event_time", *measures])
+    They are null if the frame is unreadable.
+    """
+    return evaluate_once(frames, {"record": decode_frame(F.col("frame"))}).select("*", "record.*")
 
 
-def valid_messages(
-    messages: DataFrame, keys: Sequence[str] = (), measures: Sequence[str] = MEASURES
+def _complete(
+    decoded: DataFrame, keys: Sequence[str], measures: Sequence[str], also: Sequence[str | Column]
 ) -> DataFrame:
-    """Return the raw messages that have all ``keys``, a real time and all ``measures``."""
-    return usable(decode_messages(messages, measures), [*keys, "event_time", *measures])
+    needed = [*keys, "event_time", *measures]
+    return usable(decoded, needed).select("arrival_seq", *needed, *also)
 
 
-def one_row_per_measure(readings: DataFrame) -> DataFrame:
-    """Replace ``doubles`` by ``feature`` and ``value``, with a row for each finite value.
+def usable_readings(
+    readings: DataFrame,
+    keys: Sequence[str] = PROJECT,
+    measures: Sequence[str] = MEASURES,
+    also: Sequence[str | Column] = (),
+) -> DataFrame:
+    """Return the typed readings that have all ``keys``, a real time and all ``measures``.
 
-    A reading without any keeps one row, in which both are null.
+    They keep those columns, their position, and the columns in ``also``.
     """
-    others = [name for name in readings.columns if name != "doubles"]
-    entries = F.explode_outer(finite_entries(F.col("doubles"))).alias("feature", "value")
-    named = F.concat(F.lit(FEATURE_PREFIX), "feature")
-    return readings.select(*others, entries).withColumn("feature", named)
+    return _complete(decode_readings(readings, measures), keys, measures, also)
 
 
-def one_row_per_record(features: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Gather rows of ``feature``, ``feature_value`` and ``value_count`` into maps again.
-
-    The maps are ``features`` and ``value_counts``. A group is as large as its number of measures.
-    """
-    entry = F.when(F.col("feature").isNotNull(), F.struct("feature", "feature_value", "value_count"))
-    entries = F.col("_entries")
-    return (
-        features.groupBy(*identity)
-        .agg(F.collect_list(entry).alias("_entries"))
-        .select(
-            *identity,
-            F.map_from_arrays(entries["feature"], entries["feature_value"]).alias("features"),
-            F.map_from_arrays(entries["feature"], entries["value_count"]).alias("value_counts"),
-        )
-    )
+def valid_messages(
+    messages: DataFrame,
+    keys: Sequence[str] = (),
+    measures: Sequence[str] = MEASURES,
+    also: Sequence[str | Column] = (),
+) -> DataFrame:
+    """Like :func:`usable_readings`, for raw JSON messages."""
+    return _complete(decode_messages(messages, measures), keys, measures, also)
 
 
-def unpack_features(records: DataFrame) -> DataFrame:
-    """Undo :func:`one_row_per_record`; a record without features gives no row."""
-    others = [name for name in records.columns if name not in ("features", "value_counts")]
-    entries = F.arrays_zip(
-        F.map_keys("features").alias("feature"), F.map_values("features").alias("feature_value")
-    )
-    count = F.col("value_counts")[F.col("feature")]
-    unpacked = records.select(*others, "value_counts", F.inline(entries))
-    return unpacked.withColumn("value_count", count).drop("value_counts")
+def usable_table_rows(
+    rows: DataFrame, measures: Sequence[str] = MEASURES, optional: Sequence[str] = ()
+) -> DataFrame:
+    """Return the SQL source rows that have a sensor, a real time and all ``measures``."""
+    decoded = decode_table_rows(rows, [*measures, *optional])
+    return usable(decoded, [*SENSOR, "event_time", *measures])
+
+
+def message_needs(keys: Sequence[str] = (), measures: Sequence[str] = MEASURES) -> list[str]:
+    """List what a valid raw message has, in the order in which its faults are reported."""
+    return [*JSON_OBJECT, "event_time", *measures, *keys]
+
+
+def screen_messages(
+    messages: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    also: Sequence[str | Column],
+    hold: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """Split raw messages into valid readings, with the columns in ``also``, and the others."""
+    columns = ["arrival_seq", *keys, "event_time", *measures, *also]
+    decoded = decode_messages(messages, measures)
+    return screen(decoded, message_needs(keys, measures), columns, messages.columns, hold)

@@ -1,0 +1,86 @@
+"""Detecting faults from a sensor's own recent measures."""
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from windrow.functions.strict_json import as_number, member, with_json_object
+from windrow.operators.decoding import usable_table_rows
+from windrow.operators.totals import Total, total_by
+from windrow.operators.trailing import trailing_totals
+from windrow.schemas import MEASURES, SENSOR
+
+# A fault shows as unrest within the last minute and as drift from the last hour.
+RECENT_SECONDS = 60
+USUAL_SECONDS = 3600
+
+# The score of every example when there is no model.
+UNDECIDED = 0.5
+
+_SIGNALS = (*MEASURES, "vibration")
+
+# Measures are held within this magnitude, so that their squares stay finite.
+_LIMIT = 1e6
+
+
+def _totals(name: str) -> list[Total]:
+    value = F.signum(name) * F.least(F.abs(name), F.lit(_LIMIT))
+    return [
+        Total(f"count_{name}", value.isNotNull().cast("bigint")),
+        Total(f"sum_{name}", value),
+        Total(f"squares_{name}", value * value),
+    ]
+
+
+def _mean(name: str, suffix: str = "", of: str = "sum") -> Column:
+    return F.try_divide(f"{of}_{name}{suffix}", f"count_{name}{suffix}")
+
+
+def _features() -> list[Column]:
+    """Return the model's inputs. Only vibration counts by its level, since sites differ."""
+    features = [_mean("vibration"), _mean("vibration", "_recent")]
+    features += [level.isNull().cast("double") for level in features]
+    for name in _SIGNALS:
+        recent, usual = _mean(name, "_recent"), _mean(name, "_usual")
+        unrest = F.sqrt(F.abs(_mean(name, "_recent", of="squares") - recent * recent))
+        features += [_mean(name) - usual, recent - usual, unrest]
+    # The inverse hyperbolic sine keeps small values as they are and tames probe glitches.
+    return [F.asinh(F.zeroifnull(feature)) for feature in features]
+
+
+def fault_examples(rows: DataFrame) -> DataFrame:
+    """Turn SQL source rows into one example per sensor and second: ``label`` and ``features``.
+
+    The features use nothing stamped after the example and no label.
+    """
+    readings = usable_table_rows(rows, optional=["vibration"])
+    verdict = as_number(member("_labels", "fault"))
+    label = Total("label", F.when(verdict.isin(0.0, 1.0), verdict).cast("int"), F.max)
+    totals = [total for name in _SIGNALS for total in _totals(name)]
+    labelled = with_json_object(readings, "labels_json", "_labels")
+    steps = total_by(labelled, [*SENSOR, "event_time"], [label, *totals])
+    steps = trailing_totals(steps, SENSOR, totals, RECENT_SECONDS, "_recent")
+    steps = trailing_totals(steps, SENSOR, totals, USUAL_SECONDS, "_usual")
+    return steps.select(*SENSOR, "event_time", "label", F.array(*_features()).alias("features"))
+
+
+def _with_vectors(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.col("features")))
+
+
+def train_detector(examples: DataFrame) -> LogisticRegressionModel | None:
+    """Fit a model to the labelled examples; None unless both labels occur among them."""
+    labelled = examples.where(F.col("label").isNotNull())
+    if tuple(labelled.agg(F.min("label"), F.max("label")).first()) != (0, 1):
+        return None
+    return LogisticRegression(regParam=0.01, tol=1e-4).fit(_with_vectors(labelled))
+
+
+def with_fault_scores(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Replace ``features`` by ``score``, the probability of a fault."""
+    others = [name for name in examples.columns if name != "features"]
+    if model is None:
+        return examples.select(*others, F.lit(UNDECIDED).alias("score"))
+    scored = model.transform(_with_vectors(examples))
+    return scored.select(*others, vector_to_array(F.col("probability"))[1].alias("score"))

@@ -12,25 +12,30 @@ of a busy key, micro-batches and restarts:
 Spark shuffles and sorts; a task holds one Arrow batch and one group's state at a time.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from windrow.functions.sorted_runs import (
+    Columns,
+    build_table,
+    columns_of,
+    group_bounds,
+    group_numbers,
+    whole_groups,
+)
 from windrow.operators.chunks import CHUNK, LAST_CHUNK, Chunks
 
 IS_ROW = "_is_row"
 
-Columns = Mapping[str, np.ndarray | pa.Array]
-
 
 @dataclass(frozen=True)
 class Step:
@@ -59,102 +64,59 @@ class Fold(Protocol):
         """Process ordered rows. ``groups`` numbers their groups from 0, without gaps."""
 
 
-def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """Mark each element that differs from its predecessor in any of the columns."""
-    starts = np.zeros(len(columns[0]), bool)
-    starts[:1] = True
-    for column in columns:
-        starts[1:] |= column[1:] != column[:-1]
-    return starts
-
-
-def value_codes(column: pa.ChunkedArray) -> np.ndarray:
-    """Return equal integers for equal values, null included."""
-    encoded = pc.dictionary_encode(column.combine_chunks(), null_encoding="encode")
-    return encoded.indices.to_numpy().astype(np.int64)
-
-
-def group_numbers(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:
-    """Number the runs of rows that are equal in ``columns``, from 0."""
-    codes = [value_codes(rows[name]) for name in columns] or [np.zeros(rows.num_rows)]
-    return np.cumsum(run_starts(*codes)) - 1
-
-
-def build_table(schema: pa.Schema, columns: Columns, size: int) -> pa.Table:
-    """Build a table of the given schema; columns that are not given are null."""
-    arrays = [
-        columns[field.name] if field.name in columns else pa.nulls(size, field.type)
-        for field in schema
-    ]
-    return pa.table(arrays, schema=schema)
-
-
-def _columns(table: pa.Table) -> dict[str, pa.ChunkedArray]:
-    return dict(zip(table.column_names, table.columns))
-
-
 def _state_rows(rows: pa.Table, step: Step, group: Sequence[str]) -> pa.Table:
     """Return a step's state in the layout of ``rows``; ``arrival_seq`` keeps its order."""
     size = len(step.state_sources)
     bookkeeping = {IS_ROW: np.zeros(size, bool), "arrival_seq": np.arange(size)}
-    owners = _columns(rows.select(list(group)).take(step.state_sources))
+    owners = columns_of(rows.select(list(group)).take(step.state_sources))
     return build_table(rows.schema, {**step.state, **owners, **bookkeeping}, size)
 
 
 def _scan_partition(
-    fold: Fold, group: Sequence[str], output: pa.Schema, batches: Iterator[pa.RecordBatch]
+    batches: Iterator[pa.RecordBatch],
+    fold: Fold,
+    group: Sequence[str],
+    output: pa.Schema,
+    with_rows: bool,
+    with_state: bool,
 ) -> Iterator[pa.RecordBatch]:
-    """Yield each row with its results, and each group's final state rows."""
+    """Yield each row with its results, each group's final state rows, or both."""
 
-    def emit(table: pa.Table) -> list[pa.RecordBatch]:
-        return build_table(output, _columns(table), table.num_rows).to_batches()
+    def as_output(table: pa.Table, results: Columns) -> pa.Table:
+        return build_table(output, {**columns_of(table), **results}, table.num_rows)
 
-    unfinished = None
+    unfinished = []
     for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        if unfinished is not None:
-            rows = pa.concat_tables([unfinished, rows])
+        rows = pa.concat_tables([*unfinished, pa.Table.from_batches([batch])])
         groups = group_numbers(rows, group)
         step = fold.advance(rows, groups)
-        if set(step.results) <= set(output.names):
-            answered = build_table(output, {**_columns(rows), **step.results}, rows.num_rows)
-            yield from answered.filter(rows[IS_ROW]).to_batches()
         state = _state_rows(rows, step, group)
         finished = np.searchsorted(groups[step.state_sources], groups[-1])
-        yield from emit(state.slice(0, finished))
-        unfinished = state.slice(finished)
-    if unfinished is not None:
-        yield from emit(unfinished)
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch], group: Sequence[str]) -> Iterator[pa.Table]:
-    """Yield sorted rows group by group. Only for groups that are known to be small."""
-    rest = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        if rest is not None:
-            rows = pa.concat_tables([rest, rows])
-        starts = np.flatnonzero(run_starts(group_numbers(rows, group)))
-        for start, end in zip(starts, starts[1:]):
-            yield rows.slice(start, end - start)
-        rest = rows.slice(starts[-1])
-    if rest is not None:
-        yield rest
+        unfinished = [state.slice(finished)]
+        if with_rows:
+            yield from as_output(rows, step.results).filter(rows[IS_ROW]).to_batches()
+        if with_state:
+            yield from as_output(state.slice(0, finished), {}).to_batches()
+    if with_state and unfinished:
+        yield from as_output(unfinished[0], {}).to_batches()
 
 
 def _open_chunks(
-    fold: Fold, keys: Sequence[str], batches: Iterator[pa.RecordBatch]
+    batches: Iterator[pa.RecordBatch], fold: Fold, keys: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     """Turn the state rows of single chunks into the state that opens each next chunk."""
+    group = [*keys, CHUNK]
     state, state_key = None, None
-    for summary in _whole_groups(batches, [*keys, CHUNK]):
-        key = [summary[name][0] for name in keys]
-        rows = pa.concat_tables([state, summary]) if key == state_key else summary
-        step = fold.advance(rows, np.zeros(rows.num_rows, np.int64))
-        state, state_key = _state_rows(rows, step, keys), key
-        following = np.full(state.num_rows, summary[CHUNK][0].as_py() + 1, np.int32)
-        opening = {**_columns(state), CHUNK: following}
-        yield from build_table(state.schema, opening, state.num_rows).to_batches()
+    for summaries in whole_groups(batches, group):
+        for start, end in group_bounds(group_numbers(summaries, group)):
+            summary = summaries.slice(start, end - start)
+            key = [summary[name][0] for name in keys]
+            rows = pa.concat_tables([state, summary]) if key == state_key else summary
+            step = fold.advance(rows, np.zeros(rows.num_rows, np.int64))
+            state, state_key = _state_rows(rows, step, keys), key
+            following = np.full(state.num_rows, summary[CHUNK][0].as_py() + 1, np.int32)
+            opening = {**columns_of(state), CHUNK: following}
+            yield from build_table(state.schema, opening, state.num_rows).to_batches()
 
 
 def _nullable(*fields: StructField) -> StructType:
@@ -170,60 +132,72 @@ def _sorted_by(rows: DataFrame, shuffle: Sequence[str], group: Sequence[str]) ->
     return placed.sortWithinPartitions(*group, IS_ROW, "arrival_seq")
 
 
-@dataclass(frozen=True)
-class Scanned:
-    """The outcome of a scan. Persist or stage ``both`` before using both of its parts."""
+def _state_columns(keys: Sequence[str], fold: Fold) -> list[str]:
+    return [*keys, "arrival_seq", *StructType.fromDDL(fold.state_schema).names]
 
-    both: DataFrame
-    row_columns: Sequence[str]
-    state_columns: Sequence[str]
 
-    @property
-    def rows(self) -> DataFrame:
-        """The input rows with the fold's result columns."""
-        return self.both.where(F.col(IS_ROW)).select(*self.row_columns)
+def _row_columns(rows: DataFrame, fold: Fold) -> list[str]:
+    return [*rows.columns, *StructType.fromDDL(fold.result_schema).names]
 
-    @property
-    def state(self) -> DataFrame:
-        """Each key's state rows after its last row, for a later scan to start from."""
-        is_final = ~F.col(IS_ROW) & (F.col(CHUNK) == LAST_CHUNK)
-        return self.both.where(is_final).select(*self.state_columns)
 
-
-def scan(
-    rows: DataFrame, keys: Sequence[str], fold: Fold, state: DataFrame | None = None
-) -> Scanned:
-    """Run ``fold`` over each key's rows by ``arrival_seq``, continuing from ``state``.
-
-    ``rows`` is read several times, so it should be cheap to compute, cached or staged.
-    """
-    state_fields = StructType.fromDDL(fold.state_schema).fields
-    result_fields = StructType.fromDDL(fold.result_schema).fields
-    state_columns = [*keys, "arrival_seq", *(field.name for field in state_fields)]
-    row_columns = [*rows.columns, *(field.name for field in result_fields)]
+def _scan(
+    rows: DataFrame, keys: Sequence[str], fold: Fold, state: DataFrame | None, with_state: bool
+) -> DataFrame:
+    """Return the rows with their results and, if asked for, the final state rows among them."""
     group = [*keys, CHUNK]
 
-    blanks = {f.name: F.lit(None).cast(f.dataType) for f in state_fields if f.name not in rows.columns}
+    def scanned(mixed: DataFrame, schema: StructType, **wanted: bool) -> DataFrame:
+        task = partial(_scan_partition, fold=fold, group=group, output=to_arrow_schema(schema))
+        return _sorted_by(mixed, group, group).mapInArrow(partial(task, **wanted), schema)
+
+    blanks = {
+        field.name: F.lit(None).cast(field.dataType)
+        for field in StructType.fromDDL(fold.state_schema)
+        if field.name not in rows.columns
+    }
     mixed = rows.withColumns({**blanks, IS_ROW: F.lit(True)})
     if state is not None:
-        opening = state.select(*state_columns, F.lit(False).alias(IS_ROW))
+        opening = state.select(*_state_columns(keys, fold), F.lit(False).alias(IS_ROW))
         mixed = mixed.unionByName(opening, allowMissingColumns=True)
     chunks = Chunks.plan(rows, keys) if fold.can_split else Chunks(tuple(keys))
     mixed = chunks.assign(mixed, F.when(F.col(IS_ROW), F.col("arrival_seq")))
 
     if chunks.any_split:
-        narrow = mixed.select(*dict.fromkeys([*state_columns, *fold.inputs, CHUNK, IS_ROW]))
+        needed = dict.fromkeys([*_state_columns(keys, fold), *fold.inputs, CHUNK, IS_ROW])
+        narrow = mixed.select(*needed).where(F.col(CHUNK) < LAST_CHUNK)
         schema = _nullable(*narrow.schema)
-        summaries = _sorted_by(narrow.where(F.col(CHUNK) < LAST_CHUNK), group, group).mapInArrow(
-            partial(_scan_partition, fold, group, to_arrow_schema(schema)), schema
-        )
+        summaries = scanned(narrow, schema, with_rows=False, with_state=True)
         openings = _sorted_by(summaries, keys, group).mapInArrow(
-            partial(_open_chunks, fold, keys), schema
+            partial(_open_chunks, fold=fold, keys=keys), schema
         )
         mixed = mixed.unionByName(openings, allowMissingColumns=True)
 
-    schema = _nullable(*mixed.schema, *result_fields)
-    both = _sorted_by(mixed, group, group).mapInArrow(
-        partial(_scan_partition, fold, group, to_arrow_schema(schema)), schema
+    schema = _nullable(*mixed.schema, *StructType.fromDDL(fold.result_schema))
+    return scanned(mixed, schema, with_rows=True, with_state=with_state)
+
+
+def scan(rows: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
+    """Add the results of ``fold``, run over each key's rows in order of ``arrival_seq``.
+
+    ``rows`` is read several times, so it should be cheap to compute, cached or staged.
+    """
+    return _scan(rows, keys, fold, state=None, with_state=False).select(*_row_columns(rows, fold))
+
+
+def continue_scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    fold: Fold,
+    state: DataFrame | None,
+    hold: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`scan`, but start from ``state`` and also return the state after the last row.
+
+    One pass yields both; ``hold`` caches or stages it.
+    """
+    both = hold(_scan(rows, keys, fold, state, with_state=True))
+    is_final_state = ~F.col(IS_ROW) & (F.col(CHUNK) == LAST_CHUNK)
+    return (
+        both.where(F.col(IS_ROW)).select(*_row_columns(rows, fold)),
+        both.where(is_final_state).select(*_state_columns(keys, fold)),
     )
-    return Scanned(both, row_columns, state_columns)

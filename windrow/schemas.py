@@ -4,6 +4,12 @@
 """
 
 MEASURES = ("temperature", "humidity")
+TEMPERATURE = ("temperature",)
+MEANS = ("average_temperature", "average_humidity")
+WINDOW_MEANS = ("window_count", *MEANS)
+
+# What readings are grouped by. With no key, all readings share one window or queue.
+SHARED = ()
 PROJECT = ("project_guid",)
 SENSOR = ("project_guid", "sensor_id")
 
@@ -32,8 +38,5 @@ PROJECT_STATICS = (
     "site_kind string, elevation_m double"
 )
 
-# A JSON reading as a declared record, with its position in the topic it came from.
-WIRE_RECORDS = (
-    "arrival_seq bigint, project_guid string, id string, timestamp string, "
-    "doubles map<string, double>"
-)
+# The declared fields of a raw message's payload.
+WIRE_RECORD = "project_guid string, id string, timestamp string, doubles map<string, double>"

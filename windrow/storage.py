@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -19,14 +19,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def total_bytes(spark: SparkSession, path: str) -> int:
     files, location = _locate(spark, path)
-    return files.isFile(location)
+    return files.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless the path is taken."""
     files, location = _locate(spark, path)
-    files.mkdirs(location)
+    if not files.exists(location):
+        files.mkdirs(location)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -49,7 +51,8 @@ class NewFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self.unique_id = uuid.uuid4().hex
+        self.path = f"{parent.rstrip('/')}/{label}-{self.unique_id}"
 
     def move_to(self, target: str) -> None:
         rename(self._spark, self.path, target)
@@ -77,33 +80,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
-    return NewFolder(spark, f"{shared_folder(spark).rstrip('/')}/windrow", label)
+    """Create a folder in the shared folder that goes when the application ends."""
+    folder = NewFolder(spark, f"{shared_folder(spark).rstrip('/')}/windrow", label)
+    make_folder(spark, folder.path)
+    folder.discard_at_exit()
+    return folder
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return them as read from there.
+    """Compute ``rows`` once into a scratch folder and return them as read from there.
 
-    Later steps then neither repeat the work nor lose it with an executor. The files go
-    when the application ends.
+    Later steps then neither repeat the work nor lose it with an executor, and Spark knows
+    their real size when it chooses how to join them.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder.path)
-    folder.discard_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    path = f"{scratch_folder(rows.sparkSession, 'stage').path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_once(
-    rows: DataFrame, path: str, file_format: str = "parquet", **options: str
-) -> NewFolder | None:
-    """Make ``rows`` appear at ``path`` all at once, unless an earlier attempt already did.
+def write_once(spark: SparkSession, writer: DataFrameWriter, path: str) -> NewFolder | None:
+    """Make a writer's rows appear at ``path`` all at once, unless an earlier attempt did.
 
-    The files are written to a hidden sibling that is then renamed. ``rows`` is evaluated
+    The files are written to a hidden sibling that is then renamed. The rows are computed
     even when ``path`` exists, because a replayed micro-batch has to pass through its
     stateful operators again. Returns the folder if this call made it.
     """
-    spark = rows.sparkSession
     pending = NewFolder(spark, path.rpartition("/")[0], "_pending")
-    rows.write.format(file_format).options(**options).save(pending.path)
+    writer.parquet(pending.path)
     if exists(spark, path):
         pending.discard()
         return None
