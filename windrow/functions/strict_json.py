@@ -1,8 +1,8 @@
 """Strict JSON (RFC 8259) with an open schema, on Spark's variant type.
 
-``from_json`` is too forgiving for validation: it reads quoted numbers as numbers and numbers
-as strings. Here a text is parsed once into a variant, and each accessor returns null unless
-the member has the JSON type asked for.
+Parsing into a struct loses undeclared fields, and reads numbers and objects as strings. Here a
+text is parsed once into a variant, and each accessor returns null unless the member has the
+JSON type asked for.
 """
 
 import json
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.columns import evaluate_once
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHITE_SPACE = " \t\r\n"
 
 
@@ -25,12 +26,12 @@ def with_json_object(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     text = F.col(text_column)
     # Spark's parser ignores whatever follows the first value. Parsing "[text, checksum]"
     # and finding the checksum in second place proves that nothing else did.
-    checksum = F.xxhash64(text).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    starts_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{") & F.is_valid_utf8(text)
-    parsed = rows.withColumn(name, F.when(starts_object, pair))
-    first, second = (F.try_variant_get(name, f"$[{index}]", "variant") for index in (0, 1))
-    return evaluate_once(parsed, {name: F.when(F.to_json(second) == checksum, first)})
+    checksum = F.xxhash64(text)
+    pair = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+    is_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{") & F.is_valid_utf8(text)
+    parsed = rows.withColumn(name, F.when(is_object, F.from_json(pair, "array<variant>", _STRICT)))
+    is_whole = F.get(name, 1).try_cast("bigint") == checksum
+    return evaluate_once(parsed, {name: F.when(is_whole, F.get(name, 0))})
 
 
 def member(document: Column | str, *names: str) -> Column:
@@ -45,7 +46,8 @@ def members(value: Column | str) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """Return a JSON string. Any value could be cast to text, but only a string to bytes."""
+    return F.try_variant_get(value, "$", "binary").cast("string")
 
 
 def as_boolean(value: Column) -> Column:

@@ -17,7 +17,7 @@ from windrow.operators.sliding import SlidingWindows, sliding_means
 from windrow.operators.totals import last_arrival
 from windrow.schemas import MEASURES, PROJECT, PUBLISHED_DIGITS, SHARED, TRAILING_SECONDS
 from windrow.sources.tables import write_by_day
-from windrow.storage import stage
+from windrow.storage import staging
 
 
 def backfill_trailing_features(
@@ -30,10 +30,11 @@ def backfill_trailing_features(
     digits: int = PUBLISHED_DIGITS,
 ) -> DataFrame:
     """Recompute from raw messages the rounded queue means that the live job publishes."""
-    readings, faulty = screen_messages(messages, keys, measures, [], stage)
-    write_by_day(faulty, quarantine, "received_at")
-    features = scan(readings, keys, Queue(measures, seconds, digits))
-    return write_by_day(features.drop(*measures), table, "event_time")
+    with staging(messages.sparkSession) as stage:
+        readings, faulty = screen_messages(messages, keys, measures, [], stage)
+        write_by_day(faulty, quarantine, "received_at")
+        features = scan(readings, keys, Queue(measures, seconds, digits))
+        return write_by_day(features.drop(*measures), table, "event_time")
 
 
 def backfill_queue_means(
@@ -44,9 +45,10 @@ def backfill_queue_means(
     seconds: int = TRAILING_SECONDS,
 ) -> DataFrame:
     """Recompute the unrounded queue means of typed readings, as a live job would have."""
-    history = stage(usable_readings(readings, keys, measures, ["data_id"]))
-    features = scan(history, keys, Queue(measures, seconds))
-    return write_by_day(features.drop(*measures), table, "event_time")
+    with staging(readings.sparkSession) as stage:
+        history = stage(usable_readings(readings, keys, measures, ["data_id"]))
+        features = scan(history, keys, Queue(measures, seconds))
+        return write_by_day(features.drop(*measures), table, "event_time")
 
 
 def backfill_sliding_features(
@@ -58,11 +60,12 @@ def backfill_sliding_features(
     windows: SlidingWindows = SlidingWindows(),
 ) -> DataFrame:
     """Compute all windows of raw messages, late ones included, and mark which are closed."""
-    readings, faulty = screen_messages(messages, keys, measures, ["record_id"], stage)
-    write_by_day(faulty, quarantine, "received_at")
-    means = sliding_means(readings, keys, windows, measures, [last_arrival("record_id")])
-    is_closed = F.col("window_end") <= latest_time(readings, "event_time")
-    return write_by_day(means.withColumn("is_closed", is_closed), table, "window_start")
+    with staging(messages.sparkSession) as stage:
+        readings, faulty = screen_messages(messages, keys, measures, ["record_id"], stage)
+        write_by_day(faulty, quarantine, "received_at")
+        means = sliding_means(readings, keys, windows, measures, [last_arrival("record_id")])
+        is_closed = F.col("window_end") <= latest_time(readings, "event_time")
+        return write_by_day(means.withColumn("is_closed", is_closed), table, "window_start")
 
 
 def backfill_window_means(

@@ -33,31 +33,36 @@ def consume_features(
     stream: StreamSettings,
     measures: Sequence[str] = MEASURES,
     from_start: bool = False,
+    drop_redeliveries: bool = True,
     memory_seconds: int | None = None,
 ) -> None:
     """Decode and log every feature message once, however often it is delivered.
 
-    A new subscription takes only later messages, unless ``from_start`` is set. With
-    ``memory_seconds``, messages received that long before the newest are taken to be logged
-    already, which bounds the state.
+    A new subscription takes only later messages, unless ``from_start`` is set. Recognising
+    redeliveries takes an entry of state per message. With ``memory_seconds``, messages received
+    that long before the newest are taken to be logged already, which bounds the state.
     """
     if from_start:
         messages = source.read_stream(spark, FEATURE_MESSAGES)
     else:
         messages = source.subscribe(spark, FEATURE_MESSAGES, stream.checkpoint)
-    position = ["arrival_seq", "received_at"]
-    columns = [*position, "project_guid", "record_id", "reading_time", *map(feature_name, measures)]
+    header = ["arrival_seq", "received_at", "project_guid", "record_id", "reading_time"]
+    columns = [*header, *map(feature_name, measures)]
     decoded = decode_feature_messages(messages, measures)
     marked = mark_faults(decoded, JSON_OBJECT, columns, messages.columns)
-    if memory_seconds is not None:
-        marked = marked.withWatermark("received_at", f"{memory_seconds} seconds")
+    if drop_redeliveries:
+        identity = {"_position": F.col("arrival_seq"), "_received": F.col("received_at")}
+        marked = marked.withColumns(identity)
+        if memory_seconds is not None:
+            marked = marked.withWatermark("_received", f"{memory_seconds} seconds")
+        marked = first_arrivals(marked, *identity)
 
     def handle(batch: MicroBatch) -> None:
         sound, faulty = split_faults(batch.hold(batch.rows))
         batch.deliver(faulty, quarantine)
         batch.deliver(sound, log)
 
-    run_batches(first_arrivals(marked, position), handle, stream, "update")
+    run_batches(marked, handle, stream, "update")
 
 
 def upsert_latest_features(
@@ -103,7 +108,7 @@ def _audit_entries(deliveries: DataFrame, slow_ms: int) -> DataFrame:
         F.lit(-1).alias("republished_count"),
     )
     candidates = per_position.unionByName(per_payload, allowMissingColumns=True)
-    firsts = first_arrivals(candidates, ["_identity"]).drop("_identity", "arrival_seq")
+    firsts = first_arrivals(candidates, "_identity").drop("arrival_seq")
     per_row = hourly.select("hour_start", F.lit(1).alias("delivery_count"))
     return firsts.unionByName(per_row, allowMissingColumns=True)
 

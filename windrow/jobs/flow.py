@@ -30,7 +30,9 @@ def run_feature_flow(
     while True:
         publish_readings(spark, source, raw_topic, publisher)
         publish_trailing_features(spark, raw_topic, feature_topic, quarantine, features)
-        consume_features(spark, feature_topic, log, quarantine, consumer, from_start=True)
+        consume_features(
+            spark, feature_topic, log, quarantine, consumer, from_start=True, drop_redeliveries=False
+        )
         if not stream.follow:
             return
         time.sleep(stream.interval_seconds or 1)

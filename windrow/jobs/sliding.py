@@ -45,7 +45,7 @@ def publish_sliding_features(
     def handle(batch: MicroBatch) -> None:
         readings, faulty = screen_messages(batch.rows, keys, measures, ["payload"], batch.hold)
         batch.deliver(faulty, quarantine)
-        closed = close_windows(batch, readings, keys, windows, measures, [last_arrival("payload")])
+        closed = close_windows(batch, readings, keys, windows, measures, ["payload"])
         message = feature_message(surviving_fields("document"), measures)
         parsed = with_json_object(closed, "payload", "document")
         batch.deliver(parsed.withColumn("payload", message).drop("document"), sink)
@@ -70,8 +70,7 @@ def stream_closed_windows(
 
     def handle(batch: MicroBatch) -> None:
         readings = batch.hold(usable_readings(batch.rows, keys, measures, carried))
-        closed = close_windows(batch, readings, keys, windows, measures, [last_arrival(*carried)])
-        batch.deliver(closed, sink)
+        batch.deliver(close_windows(batch, readings, keys, windows, measures, carried), sink)
 
     run_batches(source.read_stream(spark, TYPED_READINGS), handle, stream)
 

@@ -179,7 +179,7 @@ def stream_resend_free_means(
         features = fold_batch(batch, batch.hold(batch.rows), keys, Queue(measures, seconds))
         batch.deliver(features.drop(*measures), sink)
 
-    run_batches(first_arrivals(readings, ["_print"]).drop("_print"), handle, stream, "update")
+    run_batches(first_arrivals(readings, "_print"), handle, stream, "update")
 
 
 def stream_state_function(

@@ -1,15 +1,18 @@
 """Batch jobs that judge and decode records, and set the faulty ones aside.
 
-Their tables are divided by day, and a second run replaces the days it writes.
+Most write two tables under one folder, ``table=clean`` and ``table=quarantine``. A single write
+fills both, so every record is decoded once and lands in exactly one of them. These jobs return
+both tables together, told apart by ``status``. A second run replaces the partitions it writes.
 """
 
 import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.event_time import utc_date
 from windrow.functions.messages import DECLARED_FIELDS
 from windrow.functions.strict_json import members_except
 from windrow.operators.decoding import (
@@ -18,11 +21,7 @@ from windrow.operators.decoding import (
     decode_messages,
     decode_readings,
     decode_table_rows,
-    mark_faults,
-    message_needs,
-    screen,
-    screen_messages,
-    split_faults,
+    judge_messages,
     valid_messages,
     with_status,
 )
@@ -31,33 +30,58 @@ from windrow.operators.sliding import SlidingWindows
 from windrow.schemas import MEASURES, SHARED
 from windrow.sources.tables import replace_partitions, write_by_day
 from windrow.sources.topics import Sink
-from windrow.storage import stage
+from windrow.storage import staging
+
+CLEAN = "clean"
+QUARANTINE = "quarantine"
 
 
 class FaultyMessage(ValueError):
     """Strict decoding met a message that is not valid."""
 
 
+def clean_rows(both: DataFrame) -> DataFrame:
+    """Return the clean table of a job's result, without reading the quarantine."""
+    return both.where(F.col("table") == CLEAN)
+
+
+def _if_faulty(evidence: Column) -> Column:
+    return F.when(F.col("status") != OK, evidence)
+
+
+def _write_both(judged: DataFrame, folder: str, partition: str) -> DataFrame:
+    table = _if_faulty(F.lit(QUARANTINE)).otherwise(CLEAN)
+    return replace_partitions(judged.withColumn("table", table), folder, "table", partition)
+
+
+def _write_both_by_day(judged: DataFrame, folder: str) -> DataFrame:
+    dated = judged.withColumn("received_date", utc_date("received_at"))
+    return _write_both(dated, folder, "received_date")
+
+
 def validate_messages(
-    messages: DataFrame, table: str, quarantine: str, measures: Sequence[str] = MEASURES
+    messages: DataFrame, folder: str, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
-    """Write each raw message either to the clean table or, with its status, to the quarantine.
+    """Write each raw message either to the clean table or, with its fault, to the quarantine."""
+    judged = judge_messages(messages, measures).select(*messages.columns, "status")
+    return _write_both_by_day(judged, folder)
 
-    Returns both tables together.
-    """
-    decoded, columns = decode_messages(messages, measures), messages.columns
-    sound, faulty = screen(decoded, message_needs(SHARED, measures), columns, columns, stage)
-    clean = write_by_day(sound.withColumn("status", F.lit(OK)), table, "received_at")
-    return clean.unionByName(write_by_day(faulty, quarantine, "received_at"))
+
+def _first_fault(messages: DataFrame, measures: Sequence[str]) -> tuple[int | None, str | None]:
+    """Return the position and status of the first faulty message, if there is one."""
+    # A missing payload is found without parsing, and nothing after it can be the first fault.
+    plain_fault = messages.where(F.col("payload").isNull()).agg(F.min("arrival_seq")).first()[0]
+    if plain_fault is not None:
+        messages = messages.where(F.col("arrival_seq") <= plain_fault)
+    first = F.min(_if_faulty(F.struct("arrival_seq", "status")))
+    return judge_messages(messages, measures).agg(first).first()[0] or (None, None)
 
 
 def check_strictly(
     messages: DataFrame, sink: Sink, reports: Sink, measures: Sequence[str] = MEASURES
 ) -> None:
     """Pass on the raw messages before the first faulty one, record the outcome, and fail on it."""
-    judged = with_status(decode_messages(messages, measures), message_needs(SHARED, measures))
-    fault = F.when(F.col("status") != OK, F.struct("arrival_seq", "status"))
-    bad_position, bad_status = judged.agg(F.min(fault)).first()[0] or (None, None)
+    bad_position, bad_status = _first_fault(messages, measures)
     position, stop = F.col("arrival_seq"), F.lit(bad_position).cast("bigint")
     passes = stop.isNull() | (position < stop)
     report = messages.agg(
@@ -76,41 +100,39 @@ def check_strictly(
 
 
 def store_decoded_messages(
-    messages: DataFrame, table: str, quarantine: str, measures: Sequence[str] = MEASURES
+    messages: DataFrame, folder: str, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """Decode raw JSON once into a typed table; undeclared fields are kept in ``extra_json``."""
-    extras = members_except("document", DECLARED_FIELDS)
-    also = [
+    judged = judge_messages(messages, measures)
+    typed = judged.withColumn("_extras", members_except("document", DECLARED_FIELDS)).select(
+        "arrival_seq",
+        "received_at",
         "project_guid",
         "record_id",
+        "event_time",
         F.unix_millis("event_time").alias("event_ms"),
-        F.size(extras).alias("extra_count"),
-        F.to_json(extras).alias("extra_json"),
-    ]
-    readings, faulty = screen_messages(messages, SHARED, measures, also, stage)
-    write_by_day(faulty, quarantine, "received_at")
-    return write_by_day(readings, table, "event_time")
-
+        *measures,
+        F.size("_extras").alias("extra_count"),
+        F.to_json("_extras").alias("extra_json"),
+        "status",
+        _if_faulty(F.col("payload")).alias("payload"),
+    )
+    return _write_both_by_day(typed, folder)
 
-def store_decoded_frames(frames: DataFrame, table: str, quarantine: str) -> DataFrame:
-    """Decode binary messages into a table of typed readings, and quarantine the unreadable.
 
-    Returns both tables together, told apart by ``readable``.
-    """
-    columns = ["arrival_seq", "received_at", "record.*"]
-    readings, faulty = screen(decode_frames(frames), ["record"], columns, frames.columns, stage)
-    both = write_by_day(readings, table, "received_at").unionByName(
-        write_by_day(faulty, quarantine, "received_at"), allowMissingColumns=True
+def store_decoded_frames(frames: DataFrame, folder: str) -> DataFrame:
+    """Decode binary messages into typed readings; unreadable ones are quarantined as they came."""
+    records = with_status(decode_frames(frames), ["record"]).select(
+        "arrival_seq", "received_at", "record.*", "status", _if_faulty(F.col("frame")).alias("frame")
     )
-    return both.withColumn("readable", F.col("status").isNull())
+    return _write_both_by_day(records, folder)
 
 
 def unify_records(
     messages: DataFrame,
     readings: DataFrame,
     rows: DataFrame,
-    table: str,
-    quarantine: str,
+    folder: str,
     measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """Bring raw messages, typed readings and SQL source rows into one typed table.
@@ -122,19 +144,19 @@ def unify_records(
         "map": (readings, decode_readings, "data_id"),
         "sql": (rows, decode_table_rows, "sensor_id"),
     }
-    columns = ["source", "project_guid", "record_id", "event_time", *measures]
-    marked = []
-    for source, (records, decode, identifier) in layouts.items():
-        common = {
-            "source": F.lit(source),
-            "record_id": F.col(identifier),
-            "original": F.to_json(F.struct(*records.columns)),
-        }
-        decoded = decode(records, measures).withColumns(common)
-        marked.append(mark_faults(decoded, ["event_time"], columns, ["source", "original"]))
-    sound, faulty = split_faults(stage(reduce(DataFrame.unionByName, marked)))
-    replace_partitions(faulty, quarantine, "source")
-    return write_by_day(sound, table, "event_time")
+    typed = [
+        with_status(decode(records, measures), ["event_time"]).select(
+            F.lit(source).alias("source"),
+            "project_guid",
+            F.col(identifier).alias("record_id"),
+            "event_time",
+            *measures,
+            "status",
+            _if_faulty(F.to_json(F.struct(*records.columns))).alias("original"),
+        )
+        for source, (records, decode, identifier) in layouts.items()
+    ]
+    return _write_both(reduce(DataFrame.unionByName, typed), folder, "source")
 
 
 def store_late_messages(
@@ -144,6 +166,7 @@ def store_late_messages(
     windows: SlidingWindows = SlidingWindows(),
 ) -> DataFrame:
     """Write the raw messages that the sliding job drops from some window, with their payload."""
-    evidence = ["received_at", "project_guid", "payload"]
-    readings = stage(valid_messages(messages, SHARED, measures, evidence).drop(*measures))
-    return write_by_day(late_arrivals(readings, windows), table, "received_at")
+    with staging(messages.sparkSession) as stage:
+        stamps = stage(valid_messages(messages, SHARED, measures, ["project_guid"]).drop(*measures))
+        late = stage(late_arrivals(stamps, windows))
+        return write_by_day(messages.join(late, "arrival_seq"), table, "received_at")

@@ -1,12 +1,18 @@
-"""Blocks of event time that overlap, so that work on neighbours in time can be done per block."""
+"""Overlapping blocks of event time, so that no window partition holds a key's whole history."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import round_down
 
 BLOCK = "_block"
 IS_OWN = "_is_own"
+_SECOND = "_second"
+
+# Blocks are this many times as long as their overlap, which bounds the share of copied rows.
+OVERLAPS_PER_BLOCK = 20
 
 
 def with_time_blocks(rows: DataFrame, seconds: int, before: int = 0, after: int = 0) -> DataFrame:
@@ -16,8 +22,22 @@ def with_time_blocks(rows: DataFrame, seconds: int, before: int = 0, after: int
     ``_block`` is the block's first second, and ``_is_own`` is false for the copies.
     """
     if seconds <= 0:
-        raise ValueError(f"a window must last at least one second, not {seconds}")
+        raise ValueError("a window must last at least one second")
     second = F.unix_seconds("event_time")
     first, last = round_down(second - after, seconds), round_down(second + before, seconds)
     copies = rows.withColumn(BLOCK, F.explode(F.sequence(first, last, F.lit(seconds))))
     return copies.withColumn(IS_OWN, F.col(BLOCK) == round_down(second, seconds))
+
+
+def in_time_order(keys: Sequence[str]) -> WindowSpec:
+    """Return the window for :func:`with_window_columns`. Its range frames count seconds."""
+    return Window.partitionBy(BLOCK, *keys).orderBy(_SECOND)
+
+
+def with_window_columns(
+    rows: DataFrame, columns: Mapping[str, Column], before: int, after: int = 0
+) -> DataFrame:
+    """Add columns over :func:`in_time_order` that look so many seconds back and ahead at most."""
+    blocks = with_time_blocks(rows, OVERLAPS_PER_BLOCK * (before + after), before, after)
+    timed = blocks.withColumn(_SECOND, F.unix_seconds("event_time"))
+    return timed.withColumns(dict(columns)).where(IS_OWN).drop(BLOCK, IS_OWN, _SECOND)

@@ -17,7 +17,7 @@ from windrow.functions.event_time import parse_event_time
 from windrow.functions.messages import ENVELOPE_FIELD, PROCESSED_FLAG, feature_name
 from windrow.functions.protobuf import decode_frame
 from windrow.functions.strict_json import as_boolean, as_number, as_text, member, with_json_object
-from windrow.schemas import MEASURES, PROJECT, SENSOR
+from windrow.schemas import MEASURES, PROJECT, SENSOR, SHARED
 
 OK = "ok"
 JSON_OBJECT = ("payload", "document")
@@ -166,7 +166,7 @@ def usable_readings(
 
 def valid_messages(
     messages: DataFrame,
-    keys: Sequence[str] = (),
+    keys: Sequence[str] = SHARED,
     measures: Sequence[str] = MEASURES,
     also: Sequence[str | Column] = (),
 ) -> DataFrame:
@@ -182,11 +182,16 @@ def usable_table_rows(
     return usable(decoded, [*SENSOR, "event_time", *measures])
 
 
-def message_needs(keys: Sequence[str] = (), measures: Sequence[str] = MEASURES) -> list[str]:
+def _message_needs(keys: Sequence[str], measures: Sequence[str]) -> list[str]:
     """List what a valid raw message has, in the order in which its faults are reported."""
     return [*JSON_OBJECT, "event_time", *measures, *keys]
 
 
+def judge_messages(messages: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Decode raw messages and add the ``status`` of each."""
+    return with_status(decode_messages(messages, measures), _message_needs(SHARED, measures))
+
+
 def screen_messages(
     messages: DataFrame,
     keys: Sequence[str],
@@ -197,4 +202,4 @@ def screen_messages(
     """Split raw messages into valid readings, with the columns in ``also``, and the others."""
     columns = ["arrival_seq", *keys, "event_time", *measures, *also]
     decoded = decode_messages(messages, measures)
-    return screen(decoded, message_needs(keys, measures), columns, messages.columns, hold)
+    return screen(decoded, _message_needs(keys, measures), columns, messages.columns, hold)

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from windrow.functions.strict_json import as_number, member, with_json_object
 from windrow.operators.decoding import usable_table_rows
 from windrow.operators.totals import Total, total_by
-from windrow.operators.trailing import trailing_totals
+from windrow.operators.trailing import step_key, trailing_totals
 from windrow.schemas import MEASURES, SENSOR
 
-# A fault shows as unrest within the last minute and as drift from the last hour.
-RECENT_SECONDS = 60
-USUAL_SECONDS = 3600
+# A fault shows as unrest within the last minute and as drift from the last ten minutes.
+_HORIZONS = {"_recent": 60, "_usual": 600}
 
 # The score of every example when there is no model.
 UNDECIDED = 0.5
@@ -59,9 +58,8 @@ def fault_examples(rows: DataFrame) -> DataFrame:
     label = Total("label", F.when(verdict.isin(0.0, 1.0), verdict).cast("int"), F.max)
     totals = [total for name in _SIGNALS for total in _totals(name)]
     labelled = with_json_object(readings, "labels_json", "_labels")
-    steps = total_by(labelled, [*SENSOR, "event_time"], [label, *totals])
-    steps = trailing_totals(steps, SENSOR, totals, RECENT_SECONDS, "_recent")
-    steps = trailing_totals(steps, SENSOR, totals, USUAL_SECONDS, "_usual")
+    steps = total_by(labelled, step_key(SENSOR), [label, *totals])
+    steps = trailing_totals(steps, SENSOR, totals, _HORIZONS)
     return steps.select(*SENSOR, "event_time", "label", F.array(*_features()).alias("features"))
 
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.operators.blocks import BLOCK, IS_OWN, with_time_blocks
+from windrow.operators.blocks import in_time_order, with_window_columns
 from windrow.operators.totals import mean_totals, total_by
+from windrow.operators.trailing import step_key
 from windrow.schemas import TRAILING_SECONDS
 
 # A line is fitted from this many examples on, if their trailing means span more than this.
@@ -24,20 +25,17 @@ def forecast_examples(
 
     Stamps that have no successor within ``seconds`` give no example.
     """
-    steps = total_by(readings, [*keys, "event_time"], mean_totals([measure]))
-    blocks = with_time_blocks(steps, 100 * seconds, before=seconds, after=seconds)
-    second, total, count = F.col("_second"), F.col(f"sum_{measure}"), F.col("window_count")
-    in_time = Window.partitionBy(*keys, BLOCK).orderBy(second)
+    steps = total_by(readings, step_key(keys), mean_totals([measure]))
+    total, count = F.col(f"sum_{measure}"), F.col("window_count")
+    second, in_time = F.unix_seconds("event_time"), in_time_order(keys)
     trailing = in_time.rangeBetween(-seconds, 0)
-    examples = blocks.withColumn("_second", F.unix_seconds("event_time")).withColumns(
-        {
-            "x": F.sum(total).over(trailing) / F.sum(count).over(trailing),
-            "y": F.lead(total / count).over(in_time),
-            "_wait": F.lead(second).over(in_time) - second,
-        }
-    )
-    is_example = F.col(IS_OWN) & (F.col("_wait") <= seconds)
-    return examples.where(is_example).select(*keys, "event_time", "x", "y")
+    columns = {
+        "x": F.sum(total).over(trailing) / F.sum(count).over(trailing),
+        "y": F.lead(total / count).over(in_time),
+        "_wait": F.lead(second).over(in_time) - second,
+    }
+    examples = with_window_columns(steps, columns, before=seconds, after=seconds)
+    return examples.where(F.col("_wait") <= seconds).select(*keys, "event_time", "x", "y")
 
 
 def predict(x: Column) -> Column:

@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame
 from windrow.functions.exact import Decimals
 from windrow.functions.messages import feature_name
 from windrow.functions.sorted_runs import run_starts, value_codes
-from windrow.operators.blocks import BLOCK, IS_OWN, with_time_blocks
+from windrow.operators.blocks import BLOCK, IS_OWN, OVERLAPS_PER_BLOCK, with_time_blocks
 from windrow.operators.scan import Step, scan
 from windrow.schemas import MEASURES, TRAILING_SECONDS
 
 _MICROS = 1_000_000
-_WINDOWS_PER_BLOCK = 10
 
 
 def _micros(times: pa.ChunkedArray) -> np.ndarray:
@@ -218,6 +217,6 @@ def with_means_known_on_arrival(
     Unlike a queue, the window holds nothing stamped after the reading, and nothing expires.
     These are the features to train on: they leak no future and lose no history.
     """
-    blocks = with_time_blocks(readings, _WINDOWS_PER_BLOCK * seconds, before=seconds)
-    means = scan(blocks, [*keys, BLOCK], _KnownOnArrival(measures, seconds))
+    blocks = with_time_blocks(readings, OVERLAPS_PER_BLOCK * seconds, before=seconds)
+    means = scan(blocks, [BLOCK, *keys], _KnownOnArrival(measures, seconds))
     return means.where(IS_OWN).drop(BLOCK, IS_OWN)

@@ -57,10 +57,10 @@ def window_distinct_counts(
     """Return ``row_count`` per window, and estimate how many distinct values it holds.
 
     ``counted`` maps each result column to the columns whose combinations it counts. Rows are
-    sketched once per slide, and the sketches merged per window. A theta sketch keeps the
+    sketched once per pane, and the sketches merged per window. A theta sketch keeps the
     smallest hashes, so the estimates depend on neither the order nor the repetition of rows.
     """
-    pane = floor_time("event_time", math.gcd(windows.size, windows.slide)).alias("event_time")
+    pane = floor_time("event_time", windows.pane).alias("event_time")
     sketches = (
         F.theta_sketch_agg(F.xxhash64(*columns), _THETA_BITS).alias(name)
         for name, columns in counted.items()

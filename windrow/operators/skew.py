@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from windrow.functions.messages import feature_name
 from windrow.operators.queue import Queue
 from windrow.operators.scan import scan
-from windrow.operators.totals import mean_totals, total_by, with_means
-from windrow.operators.trailing import trailing_totals
+from windrow.operators.trailing import step_key, step_means
 from windrow.schemas import SHARED, TRAILING_SECONDS
 
 # Means that are no further apart than this count as equal.
@@ -32,10 +31,8 @@ def queue_against_event_time(
     readings: DataFrame, keys: Sequence[str], measure: str, seconds: int = TRAILING_SECONDS
 ) -> DataFrame:
     """Compare each key's live queue with the event-time window that a batch job would use."""
-    step, totals = [*keys, "event_time"], mean_totals([measure])
-    windows = trailing_totals(total_by(readings, step, totals), keys, totals, seconds)
-    other = F.col(feature_name(measure)).alias("_other")
-    offline = with_means(windows, [measure]).select(*step, other)
+    step, other = step_key(keys), F.col(feature_name(measure)).alias("_other")
+    offline = step_means(readings, keys, [measure], seconds).select(*step, other)
     return _gaps(scan(readings, keys, Queue([measure], seconds)).join(offline, step), keys, measure)
 
 

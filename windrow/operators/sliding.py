@@ -1,5 +1,6 @@
 """Sliding windows in event time."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import round_down
+from windrow.functions.event_time import floor_time
 from windrow.functions.messages import feature_name
 from windrow.operators.totals import Total, mean_totals, merge_by, total_by, with_means
 from windrow.schemas import MEASURES
 
 BOUNDS = ("window_start", "window_end")
 
-# With more windows per reading than this, it pays to total each slide before copying it.
+# With more windows per reading than this, it pays to total each pane before copying it.
 _FEW_WINDOWS = 8
 
 
@@ -46,17 +48,30 @@ class SlidingWindows:
         skipped = self.first_start(F.greatest(second, clock)) - self.first_start(second)
         return F.least(skipped / self.slide, self.count_holding(second)).cast("int")
 
-    def spread(self, rows: DataFrame, first: Column, last: Column) -> DataFrame:
-        """Copy each row to the windows that start from ``first`` to ``last``."""
-        start = F.col("window_start")
-        starts = F.explode(F.sequence(first, last, F.lit(self.slide)))
-        bounds = map(F.timestamp_seconds, (start, start + self.size))
-        return rows.withColumn("window_start", starts).withColumns(dict(zip(BOUNDS, bounds)))
+    @property
+    def pane(self) -> int:
+        """The longest period whose readings all fall in the same windows."""
+        return math.gcd(self.size, self.slide)
+
+    @property
+    def overlap_heavily(self) -> bool:
+        return self.size > _FEW_WINDOWS * self.slide
+
+    def as_column(self) -> Column:
+        return F.window("event_time", f"{self.size} seconds", f"{self.slide} seconds")
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Copy each row to the windows that hold its ``event_time``."""
-        second = F.unix_seconds("event_time")
-        return self.spread(rows, self.first_start(second), self.last_start(second))
+        """Copy each row to the windows that hold its ``event_time``, and add their bounds."""
+        if not self.overlap_heavily:
+            copies = rows.withColumn("_window", self.as_column())
+            bounds = F.col("_window.start"), F.col("_window.end")
+        else:
+            # Spark's window function would generate code for each of the many copies.
+            second, start = F.unix_seconds("event_time"), F.col("_window")
+            starts = F.sequence(self.first_start(second), self.last_start(second), F.lit(self.slide))
+            copies = rows.withColumn("_window", F.explode(starts))
+            bounds = F.timestamp_seconds(start), F.timestamp_seconds(start + self.size)
+        return copies.withColumns(dict(zip(BOUNDS, bounds))).drop("_window")
 
 
 def window_totals(
@@ -65,33 +80,28 @@ def window_totals(
     windows: SlidingWindows,
     totals: Sequence[Total],
     clock: Column | None = None,
-    carried: DataFrame | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Return one row per key and non-empty window, with its bounds and ``totals``.
 
     With ``clock``, a timestamp per reading, a reading misses the windows that end at or before
-    it. ``carried`` is an earlier result to add to.
+    it. ``earlier`` is a previous result to add to.
     """
-    second = F.unix_seconds("event_time")
-    first = windows.first_start(second if clock is None else F.greatest(second, F.unix_seconds(clock)))
-    parts = readings.select(
-        *keys,
-        first.alias("_first"),
-        windows.last_start(second).alias("_last"),
-        *(total.of_reading.alias(total.name) for total in totals),
-    )
+    names = [total.name for total in totals]
+    parts = readings.withColumns({total.name: total.of_reading for total in totals})
+    if clock is None and (windows.overlap_heavily or not keys):
+        pane = floor_time("event_time", windows.pane).alias("event_time")
+        parts = merge_by(parts, [pane, *keys], totals)
+        if windows.overlap_heavily:
+            # Neighbouring panes feed the same windows; in one task they merge before the shuffle.
+            parts = parts.repartition(floor_time("event_time", windows.size), *keys)
+    parts = windows.assign(parts)
     if clock is not None:
-        parts = parts.where(F.col("_first") <= F.col("_last"))
-    many_windows = windows.size > _FEW_WINDOWS * windows.slide
-    if many_windows or not keys:
-        parts = merge_by(parts, [*keys, "_first", "_last"], totals)
-    if many_windows:
-        # Neighbouring slides feed the same windows; in one task they merge before the shuffle.
-        parts = parts.repartition(*keys, round_down(F.col("_last"), windows.size))
-    parts = windows.spread(parts, F.col("_first"), F.col("_last")).drop("_first", "_last")
-    if carried is not None:
-        parts = parts.unionByName(carried)
-    return merge_by(parts, [*keys, *BOUNDS], totals)
+        parts = parts.where(clock.isNull() | (F.col("window_end") > clock))
+    parts = parts.select(*keys, *BOUNDS, *names)
+    if earlier is not None:
+        parts = parts.union(earlier.select(*parts.columns))
+    return merge_by(parts, [*BOUNDS, *keys], totals).select(*parts.columns)
 
 
 def sliding_means(
@@ -140,5 +150,5 @@ def same_stamp_means(
     """
     end = F.col("event_time").alias("window_end")
     start = F.timestamp_seconds(F.unix_seconds("event_time") - seconds).alias("window_start")
-    totals = total_by(readings, [*keys, end, start], [*mean_totals(measures), *also])
+    totals = total_by(readings, [end, start, *keys], [*mean_totals(measures), *also])
     return with_means(totals, measures)

@@ -1,84 +1,106 @@
 """Trailing windows in event time, in which the order of arrival plays no part.
 
-Readings are first totalled per key and second. Time is then cut into blocks as long as the
-window, so that every window is the end of one block plus the start of the next. Both halves
-are running aggregates: the cost per second is the same for any window length, nothing is ever
-subtracted, and a window partition has at most two rows per second of the window however busy
-the key is.
+Readings are first totalled into *steps*, one per key and second. The windows are computed on
+the steps, block by block, and joined back to the readings. However busy a key or a second is,
+a window partition thus has at most one row per second of its block.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import add_present
 from windrow.functions.event_time import floor_time
-from windrow.operators.blocks import BLOCK, IS_OWN, with_time_blocks
+from windrow.operators.blocks import (
+    BLOCK,
+    IS_OWN,
+    in_time_order,
+    with_time_blocks,
+    with_window_columns,
+)
 from windrow.operators.totals import Total, mean_totals, merge_by, total_by, with_means
 from windrow.schemas import MEASURES, TRAILING_SECONDS
 
-# How the values of two halves are joined, for each way of merging totals.
-_JOIN_HALVES = {F.sum: add_present, F.min: F.least, F.max: F.greatest}
+# Spark adds up a sliding frame anew for every row. Beyond this many seconds, two running
+# totals are cheaper.
+_LONGEST_SLIDING_FRAME = 600
 
+# How two values are joined, for each way of merging totals.
+_JOIN_TWO = {F.sum: add_present, F.min: F.least, F.max: F.greatest}
 
-@dataclass(frozen=True)
-class _Half:
-    """The part of a row's window that lies in one block."""
 
-    members: Column
-    frame: WindowSpec
+def step_key(keys: Sequence[str]) -> list[str]:
+    """Name a step. Time comes first, because Spark sorts fastest on a distinctive first column."""
+    return ["event_time", *keys]
 
-    def running(self, aggregate: Callable[[Column], Column], value: Column) -> Column:
-        return aggregate(F.when(self.members, value)).over(self.frame)
 
+def _with_long_window(
+    steps: DataFrame, keys: Sequence[str], totals: Sequence[Total], seconds: int, suffix: str
+) -> DataFrame:
+    """Merge totals at a cost that does not depend on the window's length.
 
-def _halves(keys: Sequence[str], seconds: int, include_own: bool) -> tuple[_Half, _Half]:
-    """Return the halves of a window in the previous block and in the row's own block."""
-    offset = F.pmod(F.unix_seconds("event_time"), seconds)
-    block = Window.partitionBy(*keys, BLOCK)
-    backwards = block.orderBy(offset.desc(), IS_OWN).rowsBetween(Window.unboundedPreceding, 0)
-    forwards = block.orderBy(offset).rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
-    return _Half(~F.col(IS_OWN), backwards), _Half(F.col(IS_OWN), forwards)
+    In blocks as long as the window, every window is the end of the previous block plus the
+    start of the step's own. Nothing is subtracted, so a wild value spoils no later window.
+    """
+    offset, block = F.pmod(F.unix_seconds("event_time"), seconds), Window.partitionBy(BLOCK, *keys)
+    from_end = block.orderBy(offset.desc(), IS_OWN).rowsBetween(Window.unboundedPreceding, 0)
+    from_start = block.orderBy(offset).rowsBetween(Window.unboundedPreceding, 0)
+    merged = {
+        total.name + suffix: _JOIN_TWO[total.merge](
+            total.merge(F.when(~F.col(IS_OWN), F.col(total.name))).over(from_end),
+            total.merge(F.when(F.col(IS_OWN), F.col(total.name))).over(from_start),
+        )
+        for total in totals
+    }
+    blocks = with_time_blocks(steps, seconds, before=seconds)
+    return blocks.withColumns(merged).where(IS_OWN).drop(BLOCK, IS_OWN)
 
 
 def trailing_totals(
-    steps: DataFrame,
-    keys: Sequence[str],
-    totals: Sequence[Total],
-    seconds: int,
-    suffix: str = "",
-    include_own: bool = True,
+    steps: DataFrame, keys: Sequence[str], totals: Sequence[Total], horizons: Mapping[str, int]
 ) -> DataFrame:
-    """Merge ``totals`` over the ``seconds`` before each step, both ends included.
+    """Merge ``totals`` over the time before each step, both ends included.
 
-    ``steps`` has one row per key and ``event_time``. The merged totals are added under their
-    names plus ``suffix``. Without ``include_own``, a step is not part of its own window.
+    ``horizons`` maps the suffix under which the merged totals are added to a length in seconds.
     """
-    halves = _halves(keys, seconds, include_own)
+    short = {suffix: s for suffix, s in horizons.items() if s <= _LONGEST_SLIDING_FRAME}
+    for suffix, seconds in horizons.items():
+        if suffix not in short:
+            steps = _with_long_window(steps, keys, totals, seconds, suffix)
+    if not short:
+        return steps
+    frames = {suffix: in_time_order(keys).rangeBetween(-s, 0) for suffix, s in short.items()}
     merged = {
-        total.name + suffix: _JOIN_HALVES[total.merge](
-            *(half.running(total.merge, F.col(total.name)) for half in halves)
-        )
+        total.name + suffix: total.merge(F.col(total.name)).over(frame)
+        for suffix, frame in frames.items()
         for total in totals
     }
-    blocks = with_time_blocks(steps, seconds, before=seconds)
-    return blocks.withColumns(merged).where(IS_OWN).drop(BLOCK, IS_OWN)
+    return with_window_columns(steps, merged, before=max(short.values()))
 
 
-def with_trailing_means(
+def step_means(
     readings: DataFrame,
     keys: Sequence[str],
     measures: Sequence[str] = MEASURES,
     seconds: int = TRAILING_SECONDS,
     also: Sequence[Total] = (),
 ) -> DataFrame:
-    """Add ``window_count``, the means and the totals in ``also`` for each reading's window."""
-    step = [*keys, "event_time"]
+    """Return ``window_count``, the means and the totals in ``also`` for each key and stamp."""
     totals = [*mean_totals(measures), *also]
-    windows = trailing_totals(total_by(readings, step, totals), keys, totals, seconds)
-    return readings.join(with_means(windows, measures), step)
+    steps = total_by(readings, step_key(keys), totals)
+    return with_means(trailing_totals(steps, keys, totals, {"": seconds}), measures)
+
+
+def with_trailing_means(
+    readings: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str] = MEASURES,
+    seconds: int = TRAILING_SECONDS,
+    also: Sequence[Total] = (),
+) -> DataFrame:
+    """Add the columns of :func:`step_means` to every reading."""
+    return readings.join(step_means(readings, keys, measures, seconds, also), step_key(keys))
 
 
 def with_horizon_means(
@@ -88,17 +110,15 @@ def with_horizon_means(
     measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """Add ``count_<h>s`` and ``<measure>_<h>s`` for trailing windows of several lengths."""
-    step = [*keys, "event_time"]
-    totals = mean_totals(measures)
-    steps = total_by(readings, step, totals)
+    step, totals = step_key(keys), mean_totals(measures)
+    suffixes = {f"_{seconds}s": seconds for seconds in horizons}
+    windows = trailing_totals(total_by(readings, step, totals), keys, totals, suffixes)
     features = []
-    for seconds in horizons:
-        suffix = f"_{seconds}s"
-        steps = trailing_totals(steps, keys, totals, seconds, suffix)
+    for suffix in suffixes:
         count = F.col(f"window_count{suffix}")
         features.append(count.alias(f"count{suffix}"))
         features += [(F.col(f"sum_{m}{suffix}") / count).alias(m + suffix) for m in measures]
-    return readings.join(steps.select(*step, *features), step)
+    return readings.join(windows.select(*step, *features), step)
 
 
 def with_coarse_trailing_means(
@@ -115,16 +135,17 @@ def with_coarse_trailing_means(
     """
     if seconds % resolution:
         raise ValueError(f"{seconds} seconds are no multiple of the resolution {resolution}")
-    step, period = [*keys, "event_time"], [*keys, "_period"]
-    totals = mean_totals(measures)
+    step, period, totals = step_key(keys), ["_period", *keys], mean_totals(measures)
     steps = total_by(readings, step, totals)
     steps = steps.withColumn("_period", floor_time("event_time", resolution))
+
     periods = merge_by(steps, period, totals).withColumn("event_time", F.col("_period"))
-    earlier = trailing_totals(periods, keys, totals, seconds, "_earlier", include_own=False)
-    earlier = earlier.select(*period, *(f"{total.name}_earlier" for total in totals))
+    before = in_time_order(keys).rangeBetween(-seconds, -1)
+    earlier = {f"{total.name}_earlier": F.sum(total.name).over(before) for total in totals}
+    history = with_window_columns(periods, earlier, before=seconds).select(*period, *earlier)
 
     so_far = Window.partitionBy(*period).orderBy("event_time")
-    windows = steps.join(earlier, period).select(
+    windows = steps.join(history, period).select(
         *step,
         F.timestamp_seconds(F.unix_seconds("_period") - seconds).alias("window_start"),
         *(
@@ -135,27 +156,6 @@ def with_coarse_trailing_means(
     return readings.join(with_means(windows, measures), step)
 
 
-def _with_moments(steps: DataFrame, name: str, half: _Half) -> DataFrame:
-    """Add a struct of the half's count, mean, sum of squared deviations and extremes.
-
-    Deviations are first taken from a member of the half, which keeps the sums small and the
-    result precise when the values are large and their spread is not.
-    """
-    origin = half.running(lambda mean: F.first(mean, ignorenulls=True), F.col("_mean"))
-    weight, gap = F.col("_count"), F.col("_mean") - F.col("_origin")
-    count = half.running(F.sum, weight)
-    gaps = half.running(F.sum, weight * gap)
-    squares = half.running(F.sum, weight * (F.col("_variance") + gap * gap))
-    moments = F.struct(
-        count.alias("count"),
-        (F.col("_origin") + gaps / count).alias("mean"),
-        (squares - gaps * gaps / count).alias("squares"),
-        half.running(F.min, F.col("_min")).alias("min"),
-        half.running(F.max, F.col("_max")).alias("max"),
-    )
-    return steps.withColumn("_origin", origin).withColumn(name, moments)
-
-
 def with_trailing_spread(
     readings: DataFrame,
     keys: Sequence[str],
@@ -168,32 +168,30 @@ def with_trailing_spread(
     The deviation is that of the population, and exactly 0 if all values are equal. Without
     ``include_own`` the window ends before the reading's second; if it is empty, all are null.
     """
-    step = [*keys, "event_time"]
+    step = step_key(keys)
     steps = readings.groupBy(*step).agg(
         F.count(measure).alias("_count"),
+        F.sum(measure).alias("_sum"),
         F.avg(measure).alias("_mean"),
-        F.var_pop(measure).alias("_variance"),
+        (F.var_pop(measure) * F.count(measure)).alias("_squares"),
         F.min(measure).alias("_min"),
         F.max(measure).alias("_max"),
     )
-    blocks = with_time_blocks(steps, seconds, before=seconds)
-    for name, half in zip(("_early", "_late"), _halves(keys, seconds, include_own)):
-        blocks = _with_moments(blocks, name, half)
-
-    early, late = F.col("_early"), F.col("_late")
-    count = add_present(early["count"], late["count"])
-    least, greatest = F.least(early["min"], late["min"]), F.greatest(early["max"], late["max"])
-    shift, late_share = late["mean"] - early["mean"], late["count"] / count
-    mean = F.coalesce(early["mean"] + shift * late_share, early["mean"], late["mean"])
-    within = add_present(early["squares"], late["squares"])
-    squares = add_present(within, shift * shift * early["count"] * late_share)
-    deviation = F.when(least == greatest, 0.0).otherwise(F.sqrt(F.abs(squares) / count))
-    windows = blocks.where(IS_OWN).select(
-        *step,
-        count.alias("window_count"),
-        least.alias(f"min_{measure}"),
-        greatest.alias(f"max_{measure}"),
-        F.least(F.greatest(mean, least), greatest).alias(f"average_{measure}"),
-        deviation.alias(f"stddev_{measure}"),
+    frame = in_time_order(keys).rangeBetween(-seconds, 0 if include_own else -1)
+    count, least = F.sum("_count").over(frame), F.min("_min").over(frame)
+    mean, greatest = F.sum("_sum").over(frame) / count, F.max("_max").over(frame)
+    # The sum of count * (step's mean - window's mean)^2, written with covariances. Unlike a
+    # sum of squares, they stay precise when the values are large and their spread is not.
+    between_steps = F.count("*").over(frame) * (
+        F.covar_pop("_sum", "_mean").over(frame) - mean * F.covar_pop("_count", "_mean").over(frame)
     )
-    return readings.join(windows, step)
+    deviation = F.sqrt(F.abs(F.sum("_squares").over(frame) + between_steps) / count)
+    features = {
+        "window_count": count,
+        f"min_{measure}": least,
+        f"max_{measure}": greatest,
+        f"average_{measure}": F.least(F.greatest(mean, least), greatest),
+        f"stddev_{measure}": F.when(least == greatest, 0.0).otherwise(deviation),
+    }
+    windows = with_window_columns(steps, features, before=seconds)
+    return readings.join(windows.select(*step, *features), step)

@@ -9,7 +9,7 @@ from windrow.examples import climate
 from windrow.functions.user_code import load_from_file
 from windrow.jobs import sql_tables, validation
 from windrow.operators import fields
-from windrow.operators.decoding import decode_envelopes, decode_readings
+from windrow.operators.decoding import OK, decode_envelopes, decode_readings
 from windrow.plans.workspace import Workspace
 from windrow.schemas import MEASURES, SENSOR
 
@@ -17,9 +17,8 @@ from windrow.schemas import MEASURES, SENSOR
 def validate_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every raw message: ``ok``, or the first fault found."""
     work = Workspace(spark, data_dir)
-    judged = validation.validate_messages(
-        work.table("raw_messages", spread=True), work.path("clean"), work.path("quarantine")
-    )
+    messages = work.table("raw_messages", spread=True)
+    judged = validation.validate_messages(messages, work.path("messages"))
     return judged.select("arrival_seq", "status")
 
 
@@ -37,9 +36,8 @@ def fail_fast_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid raw messages as typed rows, with their undeclared fields as JSON."""
     work = Workspace(spark, data_dir)
-    table = validation.store_decoded_messages(
-        work.table("raw_messages", spread=True), work.path("readings"), work.path("quarantine")
-    )
+    messages = work.table("raw_messages", spread=True)
+    table = validation.clean_rows(validation.store_decoded_messages(messages, work.path("typed")))
     header = ["arrival_seq", "project_guid", "record_id", "event_time", "event_ms"]
     return table.select(*header, *MEASURES, "extra_count", "extra_json")
 
@@ -54,10 +52,9 @@ def unwrap_flagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def protobuf_decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every binary frame as a typed record, or marked as unreadable."""
     work = Workspace(spark, data_dir)
-    records = validation.store_decoded_frames(
-        work.table("proto_frames"), work.path("readings"), work.path("quarantine")
-    )
-    header = ["arrival_seq", "readable", "project_guid", "data_id", "reading_time"]
+    records = validation.store_decoded_frames(work.table("proto_frames"), work.path("typed"))
+    readable = (F.col("status") == OK).alias("readable")
+    header = ["arrival_seq", readable, "project_guid", "data_id", "reading_time"]
     measure_count = F.array_size(F.map_keys("doubles")).alias("measure_count")
     return decode_readings(records).select(*header, measure_count, *MEASURES)
 
@@ -70,9 +67,9 @@ def unify_record_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
         work.table("sensor_readings"),
         work.table("sql_sensor_rows"),
         work.path("records"),
-        work.path("quarantine"),
     )
-    return table.select("source", "project_guid", "record_id", "event_time", *MEASURES)
+    header = ["source", "project_guid", "record_id", "event_time"]
+    return validation.clean_rows(table).select(*header, *MEASURES)
 
 
 def decode_sql_rows(spark: SparkSession, data_dir: str) -> DataFrame:

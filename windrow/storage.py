@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -87,15 +90,29 @@ def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     return folder
 
 
+def _stage_in(folder: NewFolder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch folder and return them as read from there.
 
     Later steps then neither repeat the work nor lose it with an executor, and Spark knows
     their real size when it chooses how to join them.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'stage').path}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stage_in(scratch_folder(rows.sparkSession, "stage"), rows)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Provide a function like :func:`stage` whose files go at the end of the ``with`` block."""
+    folder = scratch_folder(spark, "stage")
+    try:
+        yield partial(_stage_in, folder)
+    finally:
+        folder.discard()
 
 
 def write_once(spark: SparkSession, writer: DataFrameWriter, path: str) -> NewFolder | None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from windrow.operators.lateness import CLOCK, latest_time, with_clock
 from windrow.operators.sliding import SlidingWindows, window_totals
-from windrow.operators.totals import Total, mean_totals, total_by, with_means
+from windrow.operators.totals import Total, last_arrival, mean_totals, total_by, with_means
 from windrow.streaming.batches import MicroBatch
 
 _OPEN_WINDOWS = "open_windows"
@@ -19,21 +19,28 @@ def close_windows(
     keys: Sequence[str],
     windows: SlidingWindows,
     measures: Sequence[str],
-    also: Sequence[Total] = (),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Add the batch's readings, which should be held, to their windows; return those that close.
 
     All keys share one clock, which moves with every reading. Spark's watermark moves only
     between batches, so what it drops depends on where they are cut. The state is the totals of
     the open windows. The newest reading is always in one of them, so they also hold the clock.
+
+    A window takes the ``carried`` columns from its last-arrived reading. They may be wide, so
+    they are joined to the totals instead of being sorted and copied with every reading.
     """
-    totals = [*mean_totals(measures), *also, Total("_newest", F.col("event_time"), F.max)]
+    totals = [*mean_totals(measures), last_arrival(), Total("_newest", F.col("event_time"), F.max)]
     still_open = batch.state(_OPEN_WINDOWS)
-    clock_before = latest_time(still_open, "_newest")
-    clock_met = F.greatest(CLOCK, clock_before)
-    updated = window_totals(with_clock(readings), keys, windows, totals, clock_met, still_open)
-    updated = batch.hold(updated)
-    is_closed = F.col("window_end") <= F.greatest(clock_before, latest_time(readings, "event_time"))
+    clock = F.greatest(CLOCK, latest_time(still_open, "_newest"))
+    timed = with_clock(readings.drop(*carried))
+    updated = batch.hold(window_totals(timed, keys, windows, totals, clock, still_open))
+    is_closed = F.col("window_end") <= latest_time(updated, "_newest")
+    if carried:
+        members = readings.select(F.col("arrival_seq").alias("last_seq"), *carried)
+        if still_open is not None:
+            members = members.union(still_open.select(*members.columns).distinct())
+        updated = batch.hold(updated.join(members, "last_seq"))
     batch.save_state(updated.where(~is_closed), _OPEN_WINDOWS)
     return with_means(updated.where(is_closed).drop("_newest"), measures)
 
@@ -49,9 +56,8 @@ def streaming_means(
 
     The stream's watermark, if it has one, decides when windows close and their state is freed.
     """
-    window = F.window("event_time", f"{windows.size} seconds", f"{windows.slide} seconds")
     totals = [*mean_totals(measures), *also]
-    bounded = total_by(stream, [*keys, window], totals).select(
+    bounded = total_by(stream, [*keys, windows.as_column()], totals).select(
         *keys,
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
