@@ -1,6 +1,15 @@
 """Plain Python versions of the queries, row by row, that share no code with the library."""
 
-from tests.brute_force import lateness, models, records, sliding, trailing
+from tests.brute_force import lateness, models, producers, records, sliding, trailing
 from tests.brute_force.inputs import EXPECTED, Tables
 
-__all__ = ["EXPECTED", "Tables", "lateness", "models", "records", "sliding", "trailing"]
+__all__ = [
+    "EXPECTED",
+    "Tables",
+    "lateness",
+    "models",
+    "producers",
+    "records",
+    "sliding",
+    "trailing",
+]

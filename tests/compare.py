@@ -7,6 +7,7 @@ import json
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,13 @@ class Json:
 
 def rows_of(result: DataFrame) -> list[tuple]:
     """Return the rows with times in UTC, whatever the time zone of the machine."""
-    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+    columns = result.toArrow().columns
+    return list(zip(*(column.to_pylist(maps_as_pydicts="strict") for column in columns)))
+
+
+def in_utc(value):
+    """Read a time without a zone as UTC, and leave any other value as it is."""
+    return value.replace(tzinfo=UTC) if isinstance(value, datetime) else value
 
 
 def matches(actual, expected) -> bool:

@@ -180,7 +180,9 @@ def _payloads(readings: list[tuple], parent: str, prefix: str = "") -> list[tupl
 def _feature_messages(chance: random.Random) -> list[tuple]:
     readings = _readings(chance)
     rows = _payloads(readings, "features", "average_")
-    for index, (position, received_at, inner) in list(enumerate(_payloads(readings, "doubles")))[::3]:
+    raw = _payloads(readings, "doubles")
+    for index in range(0, len(rows), 3):
+        position, received_at, inner = raw[index]
         name = "f\\u0030" if index % 7 == 0 else "f0"
         rows[index] = position, received_at, f'{{"{name}": {json.dumps(inner)}}}'
     return rows + chance.sample(rows, 40) + rows[7:8] * 200

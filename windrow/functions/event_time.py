@@ -16,12 +16,26 @@ DAY = 24 * HOUR
 # yyyy-MM-ddTHH:mm:ssZ with nothing around it. The calendar has no year 0.
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
+# The same with unpadded fields, a space for the T, a fraction, an offset or white space around.
+_SLOPPY_TIME_TEXT = (
+    r"\A\s*(\d{4}-\d\d?-\d\d?[T ]\d\d?:\d\d?:\d\d?(?:\.\d+)?(?:Z|[+-]\d\d:\d\d))\s*\z"
+)
+
 
 def parse_event_time(text: Column) -> Column:
     """Return the UTC second that a time text names, or null if its form or date is wrong."""
     return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp"))
 
 
+def mend_time_text(text: Column) -> Column:
+    """Rewrite a sloppy time text in the strict form; null if it names no date, time and zone."""
+    second = F.unix_seconds(
+        F.regexp_extract(F.upper(text), _SLOPPY_TIME_TEXT, 1).try_cast("timestamp")
+    )
+    on_utc_clock = F.timestamp_add("SECOND", second, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.concat(F.translate(on_utc_clock.cast("string"), " ", "T"), F.lit("Z"))
+
+
 def floor_time(time: Column | str, seconds: int) -> Column:
     """Return the start of the period of ``seconds``, counted from the epoch, holding ``time``."""
     return F.timestamp_seconds(round_down(F.unix_seconds(time), seconds))

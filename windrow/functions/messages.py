@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import finite_entries
-from windrow.functions.strict_json import member, members_except, with_member
+from windrow.functions.strict_json import members, with_member, without
 
 # Field names of the wire format.
 DECLARED_FIELDS = ("project_guid", "id", "timestamp", "doubles")
@@ -30,9 +30,9 @@ def reading_message() -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def surviving_fields(document: Column | str) -> Column:
+def surviving_fields(document: str) -> Column:
     """Return, as JSON text, the part of a raw message that its feature message keeps."""
-    return F.to_json(members_except(document, ["doubles", "features"]))
+    return F.to_json(without(members(document), ["doubles", "features"]))
 
 
 def feature_message(surviving: Column, measures: Sequence[str]) -> Column:
@@ -48,9 +48,9 @@ def with_flagged_message(rows: DataFrame, document: str, name: str) -> DataFrame
     ``doubles`` is an object.
     """
     flag = F.create_map(F.lit(PROCESSED_FLAG), F.parse_json(F.lit("true")))
-    doubles = F.map_concat(members_except(member(document, "doubles"), [PROCESSED_FLAG]), flag)
+    doubles = F.map_concat(without(members(document, "doubles"), [PROCESSED_FLAG]), flag)
     flagged = rows.withColumns(
-        {"_doubles": doubles, "_others": F.to_json(members_except(document, ["doubles"]))}
+        {"_doubles": doubles, "_others": F.to_json(without(members(document), ["doubles"]))}
     )
     record = with_member(F.col("_others"), "doubles", F.to_json("_doubles"))
     is_object = F.col("_doubles").isNotNull()

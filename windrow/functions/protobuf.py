@@ -7,28 +7,26 @@ Raw and feature messages share one proto3 layout::
     string timestamp = 3;
     map<string, double> doubles = 4;    // named "features" in feature messages
 
-Frames are handled in Arrow batches by the protobuf runtime, an optional dependency.
+Frames are read by the protobuf runtime, an optional dependency. They are written a column at a
+time with Arrow's string kernels, which is much faster and fixes the order of the map's entries.
 """
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import finite_entries
 
-_TEXT_FIELDS = ("project_guid", "data_id", "timestamp")
 _DECODED = "project_guid string, data_id string, reading_time string, doubles map<string, double>"
 
-# The map is declared as the list of entries that it is on the wire, so that their order can
-# be chosen. Marking both halves optional makes the runtime write them even when empty or 0.
+# The map is declared as the list of entries that it is on the wire.
 _DESCRIPTOR = """
 name: "sensor_record.proto" syntax: "proto3"
 message_type {
   name: "Entry"
-  field { name: "name" number: 1 type: TYPE_STRING proto3_optional: true oneof_index: 0 }
-  field { name: "value" number: 2 type: TYPE_DOUBLE proto3_optional: true oneof_index: 1 }
-  oneof_decl { name: "_name" }
-  oneof_decl { name: "_value" }
+  field { name: "name" number: 1 type: TYPE_STRING }
+  field { name: "value" number: 2 type: TYPE_DOUBLE }
 }
 message_type {
   name: "Record"
@@ -39,13 +37,19 @@ message_type {
 }
 """
 
+# The byte that opens each field on the wire: its number and its wire type.
+_TEXT_TAGS = (b"\x0a", b"\x12", b"\x1a")
+_ENTRY_TAG = b"\x22"
+_NAME_TAG = b"\x0a"
+_VALUE_TAG = b"\x11"
+
 
 def _runtime():
     """Return the message class and the error that parsing raises."""
     try:
         from google.protobuf import descriptor_pb2, message, message_factory, text_format
     except ImportError as error:
-        raise ImportError("binary messages need the 'protobuf' package") from error
+        raise ImportError("reading binary messages needs the 'protobuf' package") from error
     descriptor = text_format.Parse(_DESCRIPTOR, descriptor_pb2.FileDescriptorProto())
     return message_factory.GetMessages([descriptor])["Record"], message.DecodeError
 
@@ -61,17 +65,34 @@ def _decode(frames: pa.Array) -> pa.Array:
         except decode_error:
             return None
         measures = {entry.name: entry.value for entry in record.entries}
-        return record.project_guid, record.data_id, record.timestamp, measures
+        return record.project_guid, record.data_id, record.timestamp, list(measures.items())
 
     texts = [(name, pa.string()) for name in ("project_guid", "data_id", "reading_time")]
     kind = pa.struct([*texts, ("doubles", pa.map_(pa.string(), pa.float64()))])
-    return pa.array([read(frame) for frame in frames.to_pylist()], kind)
+    return pa.array([read(frame) for frame in frames.to_numpy(zero_copy_only=False)], kind)
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + _varint(number // 128)
+
+
+def _concat(*parts: pa.Array | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"", null_handling="replace")
+
+
+def _field(tag: bytes, bodies: pa.Array) -> pa.Array:
+    """Put the tag and the length in front of each body. A null body gives no bytes."""
+    lengths = pc.binary_length(bodies).dictionary_encode()
+    heads = pa.array([tag + _varint(n) for n in lengths.dictionary.to_pylist()], pa.binary())
+    return _concat(heads.take(lengths.indices), bodies.cast(pa.binary()))
 
 
-def _encode(records: pa.Array) -> pa.Array:
-    record_class, _ = _runtime()
-    frames = [record_class(**fields).SerializeToString() for fields in records.to_pylist()]
-    return pa.array(frames, pa.binary())
+def _encode(entries: pa.Array, *texts: pa.Array) -> pa.Array:
+    names, values = entries.values.flatten()
+    value_bytes = values.view(pa.binary(8)).cast(pa.binary())
+    fields = _field(_ENTRY_TAG, _concat(_field(_NAME_TAG, names), _VALUE_TAG, value_bytes))
+    maps = pc.binary_join(pa.ListArray.from_arrays(entries.offsets, fields), b"")
+    return _concat(*map(_field, _TEXT_TAGS, texts), maps)
 
 
 def decode_frame(frame: Column) -> Column:
@@ -87,7 +108,6 @@ def encode_frame(project_guid: Column, data_id: Column, time: Column, measures:
 
     Entries are sorted by name. Null and empty texts, and values that are not finite, are left out.
     """
-    texts = (text.alias(name) for text, name in zip((project_guid, data_id, time), _TEXT_FIELDS))
+    texts = (F.nullif(text, F.lit("")) for text in (project_guid, data_id, time))
     entries = F.sort_array(F.map_entries(finite_entries(measures)))
-    named = entries.cast("array<struct<name: string, value: double>>").alias("entries")
-    return F.arrow_udf(_encode, "binary")(F.struct(*texts, named))
+    return F.arrow_udf(_encode, "binary")(entries, *texts)

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from windrow.functions.columns import evaluate_once
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHITE_SPACE = " \t\r\n"
 
 
 def with_json_object(rows: DataFrame, text_column: str, name: str) -> DataFrame:
-    """Add the variant column ``name``: the parsed text, or null if it is no strict JSON object.
+    """Add ``name``, a *document* for the functions below; null unless the text is a JSON object.
 
     Of a repeated member name the last counts, for which a session setting is switched on.
     """
@@ -29,25 +28,29 @@ def with_json_object(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     checksum = F.xxhash64(text)
     pair = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
     is_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{") & F.is_valid_utf8(text)
-    parsed = rows.withColumn(name, F.when(is_object, F.from_json(pair, "array<variant>", _STRICT)))
-    is_whole = F.get(name, 1).try_cast("bigint") == checksum
-    return evaluate_once(parsed, {name: F.when(is_whole, F.get(name, 0))})
+    parsed = rows.withColumn(name, F.when(is_object, F.try_parse_json(pair)))
+    is_whole = F.try_variant_get(name, "$[1]", "bigint") == checksum
+    return evaluate_once(parsed, {name: F.when(is_whole, F.col(name))})
 
 
-def member(document: Column | str, *names: str) -> Column:
-    """Follow exact member names down from an object; null if one is missing."""
-    path = "$" + "".join(f"['{name}']" if '"' in name else f'["{name}"]' for name in names)
-    return F.try_variant_get(document, path, "variant")
+def _get(document: str, names: Sequence[str], kind: str) -> Column:
+    path = "".join(f"['{name}']" if '"' in name else f'["{name}"]' for name in names)
+    return F.try_variant_get(document, f"$[0]{path}", kind)
 
 
-def members(value: Column | str) -> Column:
-    """Return an object as a map from names to variants, or null if it is no object."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
+def member(document: str, *names: str) -> Column:
+    """Follow exact member names down from a document to a variant; null if one is missing."""
+    return _get(document, names, "variant")
 
 
-def as_text(value: Column) -> Column:
+def members(document: str, *names: str) -> Column:
+    """Return the object under ``names`` as a map of variants, or null if there is no object."""
+    return _get(document, names, "map<string, variant>")
+
+
+def text_member(document: str, *names: str) -> Column:
     """Return a JSON string. Any value could be cast to text, but only a string to bytes."""
-    return F.try_variant_get(value, "$", "binary").cast("string")
+    return _get(document, names, "binary").cast("string")
 
 
 def as_boolean(value: Column) -> Column:
@@ -66,9 +69,9 @@ def as_integer(value: Column) -> Column:
     return F.when((exact == whole) & (whole.cast("double") == as_number(value)), whole)
 
 
-def number_members(value: Column) -> Column:
-    """Return the finite numbers of an object as a map, or null if it is no object."""
-    numbers = F.transform_values(members(value), lambda _, item: as_number(item))
+def only_numbers(variants: Column) -> Column:
+    """Reduce a map of variants to its finite numbers."""
+    numbers = F.transform_values(variants, lambda _, item: as_number(item))
     return F.map_filter(numbers, lambda _, number: number.isNotNull())
 
 
@@ -85,8 +88,8 @@ def json_type(value: Column) -> Column:
     )
 
 
-def members_except(value: Column | str, names: Sequence[str]) -> Column:
-    return F.map_filter(members(value), lambda name, _: ~name.isin(*names))
+def without(variants: Column, names: Sequence[str]) -> Column:
+    return F.map_filter(variants, lambda name, _: ~name.isin(*names))
 
 
 def with_member(object_text: Column, name: str, value_text: Column) -> Column:

@@ -15,6 +15,7 @@ from windrow.operators.queue import Queue
 from windrow.operators.scan import scan
 from windrow.operators.sliding import SlidingWindows, sliding_means
 from windrow.operators.totals import last_arrival
+from windrow.operators.user_functions import WindowFunction, apply_to_windows
 from windrow.schemas import MEASURES, PROJECT, PUBLISHED_DIGITS, SHARED, TRAILING_SECONDS
 from windrow.sources.tables import write_by_day
 from windrow.storage import staging
@@ -82,6 +83,18 @@ def backfill_window_means(
     return write_by_day(means, table, "window_start")
 
 
+def backfill_window_function(
+    readings: DataFrame,
+    table: str,
+    function: WindowFunction,
+    keys: Sequence[str] = PROJECT,
+    windows: SlidingWindows = SlidingWindows(),
+) -> DataFrame:
+    """Store the row that a user's function makes of each window of typed readings."""
+    history = usable_readings(readings, keys, function.inputs)
+    return write_by_day(apply_to_windows(history, keys, function, windows), table, "window_start")
+
+
 def backfill_trailing_maps(
     readings: DataFrame, table: str, keys: Sequence[str] = PROJECT, seconds: int = TRAILING_SECONDS
 ) -> DataFrame:

@@ -50,12 +50,10 @@ def consume_features(
     columns = [*header, *map(feature_name, measures)]
     decoded = decode_feature_messages(messages, measures)
     marked = mark_faults(decoded, JSON_OBJECT, columns, messages.columns)
+    if memory_seconds is not None:
+        marked = marked.withWatermark("received_at", f"{memory_seconds} seconds")
     if drop_redeliveries:
-        identity = {"_position": F.col("arrival_seq"), "_received": F.col("received_at")}
-        marked = marked.withColumns(identity)
-        if memory_seconds is not None:
-            marked = marked.withWatermark("_received", f"{memory_seconds} seconds")
-        marked = first_arrivals(marked, *identity)
+        marked = first_arrivals(marked, marked.columns)
 
     def handle(batch: MicroBatch) -> None:
         sound, faulty = split_faults(batch.hold(batch.rows))
@@ -108,7 +106,7 @@ def _audit_entries(deliveries: DataFrame, slow_ms: int) -> DataFrame:
         F.lit(-1).alias("republished_count"),
     )
     candidates = per_position.unionByName(per_payload, allowMissingColumns=True)
-    firsts = first_arrivals(candidates, "_identity").drop("arrival_seq")
+    firsts = first_arrivals(candidates, ["_identity"]).drop("_identity", "arrival_seq")
     per_row = hourly.select("hour_start", F.lit(1).alias("delivery_count"))
     return firsts.unionByName(per_row, allowMissingColumns=True)
 

@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -27,12 +28,11 @@ def run_feature_flow(
     """
     drain = replace(stream, follow=False)
     publisher, features, consumer = map(drain.part, ("publisher", "features", "consumer"))
+    consume_all = partial(consume_features, from_start=True, drop_redeliveries=False)
     while True:
         publish_readings(spark, source, raw_topic, publisher)
         publish_trailing_features(spark, raw_topic, feature_topic, quarantine, features)
-        consume_features(
-            spark, feature_topic, log, quarantine, consumer, from_start=True, drop_redeliveries=False
-        )
+        consume_all(spark, feature_topic, log, quarantine, consumer)
         if not stream.follow:
             return
         time.sleep(stream.interval_seconds or 1)

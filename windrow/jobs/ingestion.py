@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from windrow.functions.columns import finite_entries
 from windrow.functions.messages import reading_message, with_flagged_message
 from windrow.functions.protobuf import encode_frame
-from windrow.functions.strict_json import member, number_members
+from windrow.functions.strict_json import members, only_numbers
 from windrow.operators.decoding import JSON_OBJECT, parse_messages, screen
 from windrow.operators.statics import current_statics
 from windrow.schemas import PROJECT, RAW_MESSAGES, TYPED_READINGS
@@ -70,7 +70,7 @@ def forward_records(
         "project_guid",
         F.col("record_id").alias("id"),
         F.col("reading_time").alias("timestamp"),
-        number_members(member("document", "doubles")).alias("doubles"),
+        only_numbers(members("document", "doubles")).alias("doubles"),
     )
     payload = F.to_json(record, {"ignoreNullFields": "false"}).alias("payload")
     columns = ["arrival_seq", "received_at", "msg_key", payload]

@@ -2,49 +2,46 @@
 
 import datetime
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrow import storage
 from windrow.functions.columns import round_down
 from windrow.functions.event_time import day_start, utc_date
-from windrow.jobs.sliding import window_table
 from windrow.operators.blocks import BLOCK, with_time_blocks
 from windrow.operators.decoding import usable_readings
 from windrow.operators.lateness import CLOCK, latest_time, with_clock
-from windrow.operators.sliding import SlidingWindows, sliding_means
+from windrow.operators.sliding import BOUNDS, SlidingWindows, sliding_means
 from windrow.operators.totals import Total, last_arrival
 from windrow.operators.trailing import with_trailing_means
 from windrow.schemas import MEASURES, PROJECT, TRAILING_SECONDS
-from windrow.sources.tables import KeyedTable
-from windrow.storage import stage
+from windrow.sources.tables import KeyedTable, same_days
+from windrow.streaming.windows import window_table
 
 
 def _stored_neighbours(
     load: DataFrame, table: KeyedTable, keys: Sequence[str], seconds: int
 ) -> DataFrame:
     """Return the stored readings that may share a window with one of the load."""
-    second = F.unix_seconds("event_time")
-    first, last = (utc_date(F.timestamp_seconds(second + shift)) for shift in (-seconds, seconds))
-    days = [day for (day,) in load.select(F.explode(F.sequence(first, last))).distinct().collect()]
-    near = with_time_blocks(load, seconds, before=seconds, after=seconds)
-    return (
-        table.read(load.sparkSession, load.schema)
-        .where(F.col("event_date").isin(days))
-        .withColumn(BLOCK, round_down(second, seconds))
-        .join(near.select(*keys, BLOCK).distinct(), [*keys, BLOCK], "left_semi")
-        .select(*load.columns)
-    )
+    near = with_time_blocks(load, seconds, before=seconds, after=seconds).select(BLOCK, *keys)
+    edges = (utc_date(F.timestamp_seconds(F.col(BLOCK) + shift)) for shift in (0, seconds - 1))
+    days = same_days(near.select(F.explode(F.sequence(*edges)).alias("event_date")), "event_date")
+
+    def neighbours(rows: DataFrame) -> DataFrame:
+        block = round_down(F.unix_seconds("event_time"), seconds)
+        return rows.where(days).withColumn(BLOCK, block).join(near.distinct(), near.columns, "semi")
+
+    return table.read(load.sparkSession, neighbours).select(*load.columns)
 
 
 def _changed_features(
     load: DataFrame, stored: DataFrame, keys: Sequence[str], measures: Sequence[str], seconds: int
 ) -> DataFrame:
     """Return the features of all readings whose window has a member that was not yet stored."""
-    both = load.withColumn("_is_new", F.lit(True)).union(stored.withColumn("_is_new", F.lit(False)))
-    members = both.groupBy(*load.drop("loaded_on").columns).agg(
-        F.min("loaded_on").alias("loaded_on"), F.min("_is_new").alias("_is_new")
-    )
+    new = load.join(stored, "arrival_seq", "left_anti").withColumn("_is_new", F.lit(True))
+    members = new.unionByName(stored.withColumn("_is_new", F.lit(False)))
     revised_on = Total("revised_on", F.col("loaded_on"), F.max)
     gains = Total("_gains", F.col("_is_new"), F.max)
     features = with_trailing_means(members, keys, measures, seconds, [revised_on, gains])
@@ -67,13 +64,14 @@ def apply_load(
     received, next_day = F.col("received_at"), day + datetime.timedelta(days=1)
     of_day = readings.where((received >= day_start(day)) & (received < day_start(next_day)))
     dates = [F.lit(day).alias("loaded_on"), utc_date("event_time").alias("event_date")]
-    load = usable_readings(of_day, keys, measures, dates)
-    # The position alone is a key. Naming the others lets filters on them reach the files.
-    target = KeyedTable(table, ["event_date", *keys, "event_time", "arrival_seq"], ["event_date"])
-    stored = _stored_neighbours(load, target, keys, seconds)
-    changed = _changed_features(load, stored, keys, measures, seconds)
-    target.write(changed)
-    return target.read(readings.sparkSession, changed.schema)
+    open_table = partial(KeyedTable, table, ["arrival_seq"], ["event_date"])
+    with storage.staging(readings.sparkSession) as stage:
+        load = stage(usable_readings(of_day, keys, measures, dates))
+        stored = stage(_stored_neighbours(load, open_table(load.schema), keys, seconds))
+        changed = _changed_features(load, stored, keys, measures, seconds)
+        target = open_table(changed.schema)
+        target.write(changed)
+    return target.read(readings.sparkSession)
 
 
 def refresh_features(
@@ -91,6 +89,12 @@ def refresh_features(
     return features
 
 
+def _closed(windows: DataFrame, history: DataFrame) -> DataFrame:
+    """Return the windows that ``history`` has closed, as they are stored."""
+    is_closed = F.col("window_end") <= latest_time(history, "event_time")
+    return windows.where(is_closed).withColumn("window_date", utc_date("window_start"))
+
+
 def store_live_windows(
     readings: DataFrame,
     table: str,
@@ -99,10 +103,10 @@ def store_live_windows(
     windows: SlidingWindows = SlidingWindows(),
 ) -> None:
     """Write, in one batch, the closed windows that the live job makes of these typed readings."""
-    history, clock = stage(usable_readings(readings, keys, measures)), F.col(CLOCK)
-    live = sliding_means(with_clock(history), keys, windows, measures, [last_arrival()], clock)
-    closed = live.where(F.col("window_end") <= latest_time(history, "event_time"))
-    window_table(table, keys).write(closed)
+    with storage.staging(readings.sparkSession) as stage:
+        history, clock = stage(usable_readings(readings, keys, measures)), F.col(CLOCK)
+        live = sliding_means(with_clock(history), keys, windows, measures, [last_arrival()], clock)
+        window_table(table, keys).write(_closed(live, history))
 
 
 def repair_windows(
@@ -117,14 +121,14 @@ def repair_windows(
     Returns the corrections with the ``live_count`` they replace and the ``action`` taken.
     Other windows are not written, and a second repair finds nothing to do.
     """
-    history, target = usable_readings(readings, keys, measures), window_table(table, keys)
-    complete = sliding_means(history, keys, windows, measures, [last_arrival()])
-    closed = complete.where(F.col("window_end") <= latest_time(history, "event_time"))
-    stored = target.read(readings.sparkSession, complete.schema)
-    live = stored.select(*target.keys, F.col("window_count").alias("live_count"))
+    history = usable_readings(readings, keys, measures)
+    complete = _closed(sliding_means(history, keys, windows, measures, [last_arrival()]), history)
+    target = window_table(table, keys, complete.schema)
+    stored = target.read(readings.sparkSession)
+    live = stored.select(*BOUNDS, *keys, F.col("window_count").alias("live_count"))
     live_count = F.zeroifnull("live_count")
     action = F.when(live_count == 0, "insert").otherwise("update")
-    short = closed.join(live, target.keys, "left").where(F.col("window_count") > live_count)
-    corrections = stage(short.withColumns({"live_count": live_count, "action": action}))
+    short = complete.join(live, [*BOUNDS, *keys], "left").where(F.col("window_count") > live_count)
+    corrections = storage.stage(short.withColumns({"live_count": live_count, "action": action}))
     target.write(corrections.select(*complete.columns))
     return corrections

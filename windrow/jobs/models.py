@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from windrow.functions.event_time import day_start
 from windrow.functions.messages import feature_name
 from windrow.operators.decoding import usable_readings, usable_table_rows
-from windrow.operators.faults import fault_examples, train_detector, with_fault_scores
+from windrow.operators.fault_model import fault_examples, train_detector, with_fault_scores
 from windrow.operators.forecast import fit_lines, forecast_examples, predict
 from windrow.operators.queue import Queue
 from windrow.operators.statics import current_statics

@@ -19,12 +19,7 @@ from windrow.sources.tables import KeyedTable
 from windrow.sources.topics import Sink, Source
 from windrow.streaming.batches import MicroBatch
 from windrow.streaming.runner import StreamSettings, run_batches, run_into
-from windrow.streaming.windows import close_windows, streaming_means
-
-
-def window_table(path: str, keys: Sequence[str] = PROJECT) -> KeyedTable:
-    """Open a table with one row per key and window."""
-    return KeyedTable(path, [*keys, "window_start"])
+from windrow.streaming.windows import CorrectedWindows, close_windows, streaming_means
 
 
 def publish_sliding_features(
@@ -103,15 +98,10 @@ def update_windows(
     measures: Sequence[str] = MEASURES,
     windows: SlidingWindows = SlidingWindows(),
 ) -> KeyedTable:
-    """Keep a table of all windows of typed readings, corrected after every batch.
-
-    No reading is too late, so the totals of every window stay in the state store.
-    """
+    """Keep a table of all windows of typed readings, corrected after every batch."""
     readings = usable_readings(source.read_stream(spark, TYPED_READINGS), keys, measures)
-    means = streaming_means(readings, keys, windows, measures, [last_arrival()])
-    target = window_table(table, keys)
-    run_into(means, target, stream, "update")
-    return target
+    corrected = CorrectedWindows(table, keys, windows, measures, [last_arrival()])
+    return corrected.follow(readings, stream)
 
 
 def update_joint_windows(
@@ -133,7 +123,5 @@ def update_joint_windows(
         Total(f"{topic}_count", (F.col("topic") == topic).cast("bigint"))
         for topic in ("json", "typed")
     ]
-    means = streaming_means(from_json.unionByName(typed), keys, windows, measures, counts)
-    target = window_table(table, keys)
-    run_into(means, target, stream, "update")
-    return target
+    corrected = CorrectedWindows(table, keys, windows, measures, counts)
+    return corrected.follow(from_json.unionByName(typed), stream)

@@ -1,4 +1,4 @@
-"""Jobs on tables that are declared by name and filled with SQL."""
+"""Jobs that are stated in SQL, on topics and on tables that are declared by name."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 from windrow.functions.strict_json import with_json_object
 from windrow.functions.user_code import register_row_function
 from windrow.operators.decoding import decode_readings, screen, usable_table_rows
-from windrow.schemas import MEASURES, SQL_ROWS, TRAILING_SECONDS
+from windrow.schemas import MEASURES, RAW_MESSAGES, SQL_ROWS, TRAILING_SECONDS
 from windrow.sources.catalog import NamedTable, packaged_sql
-from windrow.sources.topics import Sink
+from windrow.sources.topics import Sink, Source
 from windrow.streaming.batches import MicroBatch
-from windrow.streaming.runner import StreamSettings, run_batches
+from windrow.streaming.runner import StreamSettings, run_batches, run_into
 
 
 def _sql(name: str) -> str:
@@ -64,6 +64,27 @@ def insert_features(
     return spark.table(sink.name)
 
 
+def stream_select(
+    spark: SparkSession,
+    source: Source,
+    sink: Sink,
+    stream: StreamSettings,
+    query: str,
+    schema: str = RAW_MESSAGES,
+    function: Callable | None = None,
+    function_name: str = "extract_features",
+    return_type: str = "string",
+) -> None:
+    """Publish the rows of a SQL query, which sees the source as a view named ``topic``.
+
+    The view has the columns of ``schema``. The query may call a user's ``function`` by name.
+    """
+    if function is not None:
+        register_row_function(spark, function_name, function, return_type)
+    source.read_stream(spark, schema).createOrReplaceTempView("topic")
+    run_into(spark.sql(query), sink, stream)
+
+
 def copy_rows(spark: SparkSession, source: NamedTable, sink: NamedTable) -> DataFrame:
     """Append the record columns of a source table, unchanged, to a sink table; return the sink."""
     for table in (source, sink):

@@ -32,12 +32,14 @@ from windrow.schemas import (
 )
 from windrow.sources.tables import KeyedTable
 from windrow.sources.topics import Sink, Source, after_last_position
-from windrow.storage import stage
+from windrow.storage import staging
 from windrow.streaming.batches import BEFORE_FIRST_BATCH, CarriedState, MicroBatch
 from windrow.streaming.queues import FOLD_STATE, fold_batch, fold_expiring_batch, queue_members
 from windrow.streaming.repeats import fingerprint, first_arrivals
 from windrow.streaming.runner import StreamSettings, run_batches
 
+Tags = Mapping[str, str | int]
+
 
 def publish_trailing_features(
     spark: SparkSession,
@@ -95,10 +97,28 @@ def publish_binary_features(
     run_batches(source.read_stream(spark, FRAMES), handle, stream)
 
 
-def _tagged(features: DataFrame, tags: Mapping[str, str | int] | None) -> DataFrame:
+def _tagged(features: DataFrame, tags: Tags | None) -> DataFrame:
     return features.withColumns({name: F.lit(value) for name, value in (tags or {}).items()})
 
 
+def _follow_queues(
+    topic: DataFrame,
+    sink: Sink,
+    stream: StreamSettings,
+    keys: Sequence[str],
+    queue: Queue,
+    tags: Tags | None = None,
+) -> None:
+    fold = fold_expiring_batch if isinstance(queue, ExpiringQueue) else fold_batch
+
+    def handle(batch: MicroBatch) -> None:
+        readings = batch.hold(usable_readings(batch.rows, keys, queue.measures, ["received_at"]))
+        features = fold(batch, readings, keys, queue).drop(*queue.measures)
+        batch.deliver(_tagged(features, tags), sink)
+
+    run_batches(topic, handle, stream)
+
+
 def stream_queue_means(
     spark: SparkSession,
     source: Source,
@@ -108,24 +128,27 @@ def stream_queue_means(
     measures: Sequence[str] = MEASURES,
     seconds: int = TRAILING_SECONDS,
     idle_seconds: int | None = None,
-    tags: Mapping[str, str | int] | None = None,
+    tags: Tags | None = None,
 ) -> None:
     """Write every typed reading with the unrounded means of its key's queue.
 
     With ``idle_seconds``, the queues of silent keys expire. ``tags`` are constant columns, for
     instance to tell deployments apart.
     """
+    if idle_seconds is None:
+        queue = Queue(measures, seconds)
+    else:
+        queue = ExpiringQueue(measures, seconds, idle_seconds=idle_seconds)
+    _follow_queues(source.read_stream(spark, TYPED_READINGS), sink, stream, keys, queue, tags)
 
-    def handle(batch: MicroBatch) -> None:
-        readings = batch.hold(usable_readings(batch.rows, keys, measures, ["received_at"]))
-        if idle_seconds is None:
-            features = fold_batch(batch, readings, keys, Queue(measures, seconds))
-        else:
-            queue = ExpiringQueue(measures, seconds, idle_seconds=idle_seconds)
-            features = fold_expiring_batch(batch, readings, keys, queue)
-        batch.deliver(_tagged(features.drop(*measures), tags), sink)
 
-    run_batches(source.read_stream(spark, TYPED_READINGS), handle, stream)
+def _snapshot_table(path: str) -> KeyedTable:
+    return KeyedTable(path, ["arrival_seq"])
+
+
+def _rest_of_topic(source: Source, done: DataFrame, stream: StreamSettings) -> DataFrame:
+    topic = source.read_stream(done.sparkSession, TYPED_READINGS)
+    return after_last_position(topic, done, f"{stream.checkpoint}/handover")
 
 
 def backfill_and_go_live(
@@ -142,21 +165,36 @@ def backfill_and_go_live(
     The stream skips all positions up to history's last. On a restart only the stream resumes.
     """
     spark, queue = history.sparkSession, Queue(measures, seconds)
-    topic = source.read_stream(spark, TYPED_READINGS)
-    rest = after_last_position(topic, history, f"{stream.checkpoint}/handover")
-    carried = CarriedState(stream.checkpoint)
-    if not carried.has(spark, FOLD_STATE, BEFORE_FIRST_BATCH):
-        past = stage(usable_readings(history, keys, measures))
-        features, queues = continue_scan(past, keys, queue, state=None, hold=stage)
-        sink.write(_tagged(features.drop(*measures), {"phase": "backfill"}), "backfill")
-        carried.save(queues, FOLD_STATE, BEFORE_FIRST_BATCH)
+    rest, carried = _rest_of_topic(source, history, stream), CarriedState(stream.checkpoint)
+    if carried.is_new(spark, FOLD_STATE):
+        with staging(spark) as stage:
+            past = stage(usable_readings(history, keys, measures, ["received_at"]))
+            features, queues = continue_scan(past, keys, queue, state=None, hold=stage)
+            sink.write(_tagged(features.drop(*measures), {"phase": "backfill"}), "backfill")
+            carried.save(queues, FOLD_STATE, BEFORE_FIRST_BATCH)
+    _follow_queues(rest, sink, stream, keys, queue, {"phase": "live"})
 
-    def handle(batch: MicroBatch) -> None:
-        readings = batch.hold(usable_readings(batch.rows, keys, measures))
-        live = fold_batch(batch, readings, keys, queue).drop(*measures)
-        batch.deliver(_tagged(live, {"phase": "live"}), sink)
 
-    run_batches(rest, handle, stream)
+def start_from_snapshot(
+    spark: SparkSession,
+    snapshot: str,
+    source: Source,
+    sink: Sink,
+    stream: StreamSettings,
+    keys: Sequence[str] = PROJECT,
+    measures: Sequence[str] = MEASURES,
+    seconds: int = TRAILING_SECONDS,
+) -> None:
+    """Stream queue means from where a table of queue members was left, with those queues.
+
+    The last usable arrival is always in a queue, so the snapshot also tells where to go on.
+    """
+    members, queue = _snapshot_table(snapshot).read(spark), Queue(measures, seconds)
+    rest, carried = _rest_of_topic(source, members, stream), CarriedState(stream.checkpoint)
+    if carried.is_new(spark, FOLD_STATE):
+        _, queues = continue_scan(members, keys, queue, state=None, hold=lambda rows: rows)
+        carried.save(queues, FOLD_STATE, BEFORE_FIRST_BATCH)
+    _follow_queues(rest, sink, stream, keys, queue)
 
 
 def stream_resend_free_means(
@@ -179,7 +217,8 @@ def stream_resend_free_means(
         features = fold_batch(batch, batch.hold(batch.rows), keys, Queue(measures, seconds))
         batch.deliver(features.drop(*measures), sink)
 
-    run_batches(first_arrivals(readings, "_print"), handle, stream, "update")
+    content = readings.drop("arrival_seq").columns
+    run_batches(first_arrivals(readings, content).drop("_print"), handle, stream, "update")
 
 
 def stream_state_function(
@@ -213,7 +252,7 @@ def snapshot_queues(
     seconds: int = TRAILING_SECONDS,
 ) -> KeyedTable:
     """Keep a table of the readings in each key's queue, numbered by ``queue_position``."""
-    snapshot = KeyedTable(table, ["arrival_seq"])
+    snapshot = _snapshot_table(table)
 
     def handle(batch: MicroBatch) -> None:
         members = queue_members(batch, usable_readings(batch.rows, keys, measures), keys, seconds)

@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.event_time import utc_date
+from windrow.functions.event_time import mend_time_text, parse_event_time, utc_date
 from windrow.functions.messages import DECLARED_FIELDS
-from windrow.functions.strict_json import members_except
+from windrow.functions.strict_json import members, with_member, without
 from windrow.operators.decoding import (
     OK,
     decode_frames,
@@ -22,6 +22,7 @@ from windrow.operators.decoding import (
     decode_readings,
     decode_table_rows,
     judge_messages,
+    usable,
     valid_messages,
     with_status,
 )
@@ -99,12 +100,30 @@ def check_strictly(
         raise FaultyMessage(f"message {bad_position} is faulty: {bad_status}")
 
 
+def salvage_messages(
+    messages: DataFrame, sink: Sink, label: str = "salvage", measures: Sequence[str] = MEASURES
+) -> None:
+    """Publish again, mended, the raw messages whose only fault is a sloppy time text.
+
+    ``messages`` is typically a quarantine. Texts without a zone are not guessed at. A folder
+    topic takes each ``label`` once, so that a repeated run publishes nothing twice.
+    """
+    sloppy = usable(judge_messages(messages, measures), measures).where(F.col("status") != OK)
+    mended = sloppy.withColumn("_mended", mend_time_text(F.col("reading_time")))
+    timed = mended.withColumn("event_time", parse_event_time(F.col("_mended")))
+    others = F.to_json(without(members("document"), ["timestamp"]))
+    payload = with_member(others, "timestamp", F.format_string('"%s"', "_mended"))
+    salvaged = usable(timed, ["event_time"]).withColumn("payload", payload)
+    original = F.col("reading_time").alias("original_time")
+    sink.write(salvaged.select(*messages.columns, original, "event_time"), label)
+
+
 def store_decoded_messages(
     messages: DataFrame, folder: str, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """Decode raw JSON once into a typed table; undeclared fields are kept in ``extra_json``."""
     judged = judge_messages(messages, measures)
-    typed = judged.withColumn("_extras", members_except("document", DECLARED_FIELDS)).select(
+    typed = judged.withColumn("_extras", without(members("document"), DECLARED_FIELDS)).select(
         "arrival_seq",
         "received_at",
         "project_guid",
@@ -122,9 +141,8 @@ def store_decoded_messages(
 
 def store_decoded_frames(frames: DataFrame, folder: str) -> DataFrame:
     """Decode binary messages into typed readings; unreadable ones are quarantined as they came."""
-    records = with_status(decode_frames(frames), ["record"]).select(
-        "arrival_seq", "received_at", "record.*", "status", _if_faulty(F.col("frame")).alias("frame")
-    )
+    judged, evidence = with_status(decode_frames(frames), ["record"]), _if_faulty(F.col("frame"))
+    records = judged.select(*frames.columns, "record.*", "status").withColumn("frame", evidence)
     return _write_both_by_day(records, folder)
 
 

@@ -37,10 +37,11 @@ class Chunks:
     """
 
     keys: tuple[str, ...]
+    tasks: int
     cuts: pa.Table | None = None
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str]) -> "Chunks":
+    def plan(cls, rows: DataFrame, keys: Sequence[str], split: bool = True) -> "Chunks":
         """Choose the cuts for ``rows``, at the cost of a count and a sampling pass."""
         conf = rows.sparkSession.conf
         partitions = int(conf.get("spark.sql.shuffle.partitions"))
@@ -48,8 +49,9 @@ class Chunks:
         least_rows = int(conf.get(MIN_CHUNK_ROWS_SETTING, str(_DEFAULT_MIN_CHUNK_ROWS)))
         row_count = rows.count()
         chunk_rows = max(math.ceil(row_count / most_chunks), least_rows)
-        if row_count <= chunk_rows:
-            return cls(tuple(keys))
+        tasks = min(row_count // least_rows + 1, partitions)
+        if row_count <= chunk_rows or not split:
+            return cls(tuple(keys), tasks)
         stride = min(_SAMPLES_PER_CHUNK, chunk_rows)
         positions = F.sort_array(F.collect_list("arrival_seq"))
         starts = F.filter(positions, lambda _, index: (index > 0) & (index % stride == 0))
@@ -61,7 +63,7 @@ class Chunks:
             .where(F.size("_cuts") > 0)
             .toArrow()
         )
-        return cls(tuple(keys), cuts if cuts.num_rows else None)
+        return cls(tuple(keys), tasks, cuts if cuts.num_rows else None)
 
     @property
     def any_split(self) -> bool:
@@ -91,6 +93,10 @@ class Chunks:
         cut_count = F.coalesce(F.array_size("_cuts"), F.lit(0))
         return evaluate_once(rows, {CHUNK: passed - cut_count}).drop("_cuts")
 
+    def shuffle(self, chunked: DataFrame) -> DataFrame:
+        """Bring each chunk together. The rows compress too well for their bytes to size tasks."""
+        return chunked.repartition(self.tasks, *self.keys, CHUNK)
+
     def of_split_keys(self, chunked: DataFrame) -> DataFrame:
         """Keep the rows of keys that have more than one chunk."""
         if not self.keys:
@@ -118,7 +124,8 @@ def _with_running(
     chunks = Chunks.plan(rows, keys)
     chunked = chunks.assign(rows)
     group = [*keys, CHUNK]
-    running = chunked.withColumn(name, aggregate(value).over(before(group, "arrival_seq")))
+    in_chunk = aggregate(value).over(before(group, "arrival_seq"))
+    running = chunks.shuffle(chunked).withColumn(name, in_chunk)
     if not chunks.any_split:
         return running.drop(CHUNK)
     other_chunks = (

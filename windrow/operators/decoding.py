@@ -16,7 +16,13 @@ from windrow.functions.columns import evaluate_once, finite
 from windrow.functions.event_time import parse_event_time
 from windrow.functions.messages import ENVELOPE_FIELD, PROCESSED_FLAG, feature_name
 from windrow.functions.protobuf import decode_frame
-from windrow.functions.strict_json import as_boolean, as_number, as_text, member, with_json_object
+from windrow.functions.strict_json import (
+    as_boolean,
+    as_number,
+    member,
+    text_member,
+    with_json_object,
+)
 from windrow.schemas import MEASURES, PROJECT, SENSOR, SHARED
 
 OK = "ok"
@@ -79,7 +85,7 @@ def screen(
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``document``, the parsed payload, and the texts that identify it if they are strings."""
     fields = {"project_guid": "project_guid", "record_id": "id", "reading_time": "timestamp"}
-    texts = {column: as_text(member("document", field)) for column, field in fields.items()}
+    texts = {column: text_member("document", field) for column, field in fields.items()}
     return with_json_object(messages, "payload", "document").withColumns(texts)
 
 
@@ -116,7 +122,7 @@ def decode_envelopes(messages: DataFrame, measures: Sequence[str] = MEASURES) ->
     payload = F.col("payload")
     candidates = messages.where(payload.contains(f'"{ENVELOPE_FIELD}"') | payload.contains("\\u"))
     outer = with_json_object(candidates, "payload", "_envelope")
-    inner = evaluate_once(outer, {"payload": as_text(member("_envelope", ENVELOPE_FIELD))})
+    inner = evaluate_once(outer, {"payload": text_member("_envelope", ENVELOPE_FIELD)})
     return decode_messages(usable(inner.drop("_envelope"), ["payload"]), measures).withColumns(
         {
             "readable": F.col("document").isNotNull(),

@@ -9,7 +9,6 @@ from windrow.functions.strict_json import (
     as_integer,
     as_number,
     json_type,
-    member,
     members,
     with_json_object,
 )
@@ -48,12 +47,11 @@ def typed_members(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Count the messages per field name and JSON type, at the top level and in ``doubles``."""
-    scopes = {"top": F.col("document"), "doubles": member("document", "doubles")}
-    objects = with_json_object(messages, "payload", "document").select(
-        "arrival_seq", _labelled("scope", "_object", scopes)
-    )
-    fields = objects.select(
-        "arrival_seq", "scope", F.explode(members("_object")).alias("field_name", "_value")
+    scopes = {"top": members("document"), "doubles": members("document", "doubles")}
+    fields = (
+        with_json_object(messages, "payload", "document")
+        .select("arrival_seq", _labelled("scope", "_members", scopes))
+        .select("arrival_seq", "scope", F.explode("_members").alias("field_name", "_value"))
     )
     return fields.groupBy("scope", "field_name", json_type(F.col("_value")).alias("json_type")).agg(
         F.count("*").alias("message_count"),

@@ -37,13 +37,14 @@ def fold_features(means: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Gather the means of unfolded measures into the maps ``features`` and ``value_counts``.
 
     Both maps are sorted by name. ``identity`` names one output record, so a group is only as
-    large as that record.
+    large as that record. Its rows are scattered, so nothing is gathered before the shuffle.
     """
     mean = F.col(feature_name("value")).alias("mean")
     entry = F.when(F.col("feature") != _NO_FEATURE, F.struct("feature", mean, "window_count"))
     entries = F.col("_entries")
     return (
-        means.groupBy(*identity)
+        means.repartition(*identity)
+        .groupBy(*identity)
         .agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
         .select(
             *identity,
@@ -80,4 +81,4 @@ def sliding_feature_maps(
     """Return each non-empty window with the mean of every measure that occurs in it."""
     values = unfold_measures(readings, [*keys, "event_time"])
     means = sliding_means(values, [*keys, "feature"], windows, VALUE)
-    return fold_features(means, [*keys, *BOUNDS])
+    return fold_features(means, [*BOUNDS, *keys])

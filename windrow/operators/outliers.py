@@ -91,6 +91,9 @@ def _clip_across_tasks(
     """Clip groups of any size. Each pass is an aggregation that narrows their range of values."""
     value, count = F.col("value"), F.col("count")
     mean, reach = F.col("baseline_mean"), fence.reach(F.col("baseline_stddev"))
+    weighted_mean = F.sum(count * value) / F.sum(count)
+    variance = F.sum(count * (value - mean) * (value - mean)) / F.sum(count)
+    stddev = F.when(F.count(value) > 1, F.sqrt(variance)).otherwise(0.0)
     is_settled = (F.col("_low") >= mean - reach) & (F.col("_high") <= mean + reach)
     is_settled |= F.isnan(mean - reach) | F.isnan(mean + reach)
     unbounded = {"_low": F.lit(-np.inf), "_high": F.lit(np.inf), "rounds": F.lit(0)}
@@ -98,15 +101,14 @@ def _clip_across_tasks(
     while True:
         kept = join_on_keys(histogram, ranges, keys)
         kept = kept.where(value.between(F.col("_low"), F.col("_high")))
-        means = kept.groupBy(*keys).agg((F.sum(value * count) / F.sum(count)).alias("baseline_mean"))
-        variance = F.sum(count * (value - mean) * (value - mean)) / F.sum(count)
+        means = kept.groupBy(*keys).agg(weighted_mean.alias("baseline_mean"))
         described = (
             join_on_keys(kept, means, keys)
             .groupBy(*keys, "reading_count", "rounds")
             .agg(
                 F.sum(count).alias("kept_count"),
                 F.max(mean).alias("baseline_mean"),
-                F.when(F.count(value) > 1, F.sqrt(variance)).otherwise(0.0).alias("baseline_stddev"),
+                stddev.alias("baseline_stddev"),
                 F.min(value).alias("_low"),
                 F.max(value).alias("_high"),
             )

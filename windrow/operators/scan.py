@@ -127,11 +127,6 @@ def _nullable(*fields: StructField) -> StructType:
     return StructType([StructField(name, kind) for name, kind in kinds.items()])
 
 
-def _sorted_by(rows: DataFrame, shuffle: Sequence[str], group: Sequence[str]) -> DataFrame:
-    placed = rows.repartition(*shuffle) if shuffle else rows.repartition(1)
-    return placed.sortWithinPartitions(*group, IS_ROW, "arrival_seq")
-
-
 def _state_columns(keys: Sequence[str], fold: Fold) -> list[str]:
     return [*keys, "arrival_seq", *StructType.fromDDL(fold.state_schema).names]
 
@@ -144,11 +139,14 @@ def _scan(
     rows: DataFrame, keys: Sequence[str], fold: Fold, state: DataFrame | None, with_state: bool
 ) -> DataFrame:
     """Return the rows with their results and, if asked for, the final state rows among them."""
+    chunks = Chunks.plan(rows, keys, fold.can_split)
     group = [*keys, CHUNK]
+    order = [*group, IS_ROW, "arrival_seq"]
 
     def scanned(mixed: DataFrame, schema: StructType, **wanted: bool) -> DataFrame:
         task = partial(_scan_partition, fold=fold, group=group, output=to_arrow_schema(schema))
-        return _sorted_by(mixed, group, group).mapInArrow(partial(task, **wanted), schema)
+        ordered = chunks.shuffle(mixed).sortWithinPartitions(*order)
+        return ordered.mapInArrow(partial(task, **wanted), schema)
 
     blanks = {
         field.name: F.lit(None).cast(field.dataType)
@@ -159,7 +157,6 @@ def _scan(
     if state is not None:
         opening = state.select(*_state_columns(keys, fold), F.lit(False).alias(IS_ROW))
         mixed = mixed.unionByName(opening, allowMissingColumns=True)
-    chunks = Chunks.plan(rows, keys) if fold.can_split else Chunks(tuple(keys))
     mixed = chunks.assign(mixed, F.when(F.col(IS_ROW), F.col("arrival_seq")))
 
     if chunks.any_split:
@@ -167,7 +164,8 @@ def _scan(
         narrow = mixed.select(*needed).where(F.col(CHUNK) < LAST_CHUNK)
         schema = _nullable(*narrow.schema)
         summaries = scanned(narrow, schema, with_rows=False, with_state=True)
-        openings = _sorted_by(summaries, keys, group).mapInArrow(
+        by_key = summaries.repartition(*keys) if keys else summaries.repartition(1)
+        openings = by_key.sortWithinPartitions(*order).mapInArrow(
             partial(_open_chunks, fold=fold, keys=keys), schema
         )
         mixed = mixed.unionByName(openings, allowMissingColumns=True)

@@ -16,7 +16,9 @@ _QUANTILE_MARGIN = 10
 _THETA_BITS = 14
 
 
-def _quantiles(value: Column, name: str, percents: Sequence[int], rank_error: float) -> list[Column]:
+def _quantiles(
+    value: Column, name: str, percents: Sequence[int], rank_error: float
+) -> list[Column]:
     """Return the columns ``p<percent>_<name>``, all read from one sketch."""
     accuracy = math.ceil(_QUANTILE_MARGIN / rank_error)
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
@@ -67,7 +69,8 @@ def window_distinct_counts(
     )
     panes = rows.groupBy(pane).agg(F.count("*").alias("row_count"), *sketches)
     estimates = (
-        F.theta_sketch_estimate(F.theta_union_agg(name, _THETA_BITS)).alias(name) for name in counted
+        F.theta_sketch_estimate(F.theta_union_agg(name, _THETA_BITS)).alias(name)
+        for name in counted
     )
     by_window = windows.assign(panes).groupBy(*BOUNDS)
     return by_window.agg(F.sum("row_count").alias("row_count"), *estimates)

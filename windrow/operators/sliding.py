@@ -68,7 +68,8 @@ class SlidingWindows:
         else:
             # Spark's window function would generate code for each of the many copies.
             second, start = F.unix_seconds("event_time"), F.col("_window")
-            starts = F.sequence(self.first_start(second), self.last_start(second), F.lit(self.slide))
+            first, last = self.first_start(second), self.last_start(second)
+            starts = F.sequence(first, last, F.lit(self.slide))
             copies = rows.withColumn("_window", F.explode(starts))
             bounds = F.timestamp_seconds(start), F.timestamp_seconds(start + self.size)
         return copies.withColumns(dict(zip(BOUNDS, bounds))).drop("_window")

@@ -5,9 +5,10 @@ the steps, block by block, and joined back to the readings. However busy a key o
 a window partition thus has at most one row per second of its block.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import add_present
@@ -22,9 +23,10 @@ from windrow.operators.blocks import (
 from windrow.operators.totals import Total, mean_totals, merge_by, total_by, with_means
 from windrow.schemas import MEASURES, TRAILING_SECONDS
 
-# Spark adds up a sliding frame anew for every row. Beyond this many seconds, two running
-# totals are cheaper.
-_LONGEST_SLIDING_FRAME = 600
+# Spark adds up a sliding frame anew for every row. For windows longer than these many seconds,
+# two running aggregates are cheaper.
+_LONGEST_FRAME_OF_TOTALS = 600
+_LONGEST_FRAME_OF_MOMENTS = 60
 
 # How two values are joined, for each way of merging totals.
 _JOIN_TWO = {F.sum: add_present, F.min: F.least, F.max: F.greatest}
@@ -35,26 +37,47 @@ def step_key(keys: Sequence[str]) -> list[str]:
     return ["event_time", *keys]
 
 
-def _with_long_window(
-    steps: DataFrame, keys: Sequence[str], totals: Sequence[Total], seconds: int, suffix: str
+@dataclass(frozen=True)
+class _Part:
+    """The whole or a part of each step's window: the ``members`` within a frame."""
+
+    frame: WindowSpec
+    members: Column
+
+    def aggregate(self, function: Callable[..., Column], *columns: str) -> Column:
+        return function(*(F.when(self.members, F.col(name)) for name in columns)).over(self.frame)
+
+
+def _over_halves(
+    steps: DataFrame,
+    keys: Sequence[str],
+    seconds: int,
+    columns: Callable[[_Part, _Part], Mapping[str, Column]],
+    include_own: bool = True,
 ) -> DataFrame:
-    """Merge totals at a cost that does not depend on the window's length.
+    """Add columns from the two halves of each window, at a cost that its length does not affect.
 
     In blocks as long as the window, every window is the end of the previous block plus the
     start of the step's own. Nothing is subtracted, so a wild value spoils no later window.
     """
     offset, block = F.pmod(F.unix_seconds("event_time"), seconds), Window.partitionBy(BLOCK, *keys)
-    from_end = block.orderBy(offset.desc(), IS_OWN).rowsBetween(Window.unboundedPreceding, 0)
-    from_start = block.orderBy(offset).rowsBetween(Window.unboundedPreceding, 0)
-    merged = {
-        total.name + suffix: _JOIN_TWO[total.merge](
-            total.merge(F.when(~F.col(IS_OWN), F.col(total.name))).over(from_end),
-            total.merge(F.when(F.col(IS_OWN), F.col(total.name))).over(from_start),
-        )
-        for total in totals
-    }
+    first, last = Window.unboundedPreceding, 0 if include_own else -1
+    early = _Part(block.orderBy(offset.desc(), IS_OWN).rowsBetween(first, 0), ~F.col(IS_OWN))
+    late = _Part(block.orderBy(offset).rowsBetween(first, last), F.col(IS_OWN))
     blocks = with_time_blocks(steps, seconds, before=seconds)
-    return blocks.withColumns(merged).where(IS_OWN).drop(BLOCK, IS_OWN)
+    return blocks.withColumns(dict(columns(early, late))).where(IS_OWN).drop(BLOCK, IS_OWN)
+
+
+def _with_long_totals(
+    steps: DataFrame, keys: Sequence[str], totals: Sequence[Total], seconds: int, suffix: str
+) -> DataFrame:
+    def merged(*halves: _Part) -> dict[str, Column]:
+        return {
+            t.name + suffix: _JOIN_TWO[t.merge](*(h.aggregate(t.merge, t.name) for h in halves))
+            for t in totals
+        }
+
+    return _over_halves(steps, keys, seconds, merged)
 
 
 def trailing_totals(
@@ -64,10 +87,10 @@ def trailing_totals(
 
     ``horizons`` maps the suffix under which the merged totals are added to a length in seconds.
     """
-    short = {suffix: s for suffix, s in horizons.items() if s <= _LONGEST_SLIDING_FRAME}
+    short = {suffix: s for suffix, s in horizons.items() if s <= _LONGEST_FRAME_OF_TOTALS}
     for suffix, seconds in horizons.items():
         if suffix not in short:
-            steps = _with_long_window(steps, keys, totals, seconds, suffix)
+            steps = _with_long_totals(steps, keys, totals, seconds, suffix)
     if not short:
         return steps
     frames = {suffix: in_time_order(keys).rangeBetween(-s, 0) for suffix, s in short.items()}
@@ -156,6 +179,51 @@ def with_coarse_trailing_means(
     return readings.join(with_means(windows, measures), step)
 
 
+def _moments(part: _Part) -> Column:
+    """Return a part's count, mean, sum of squared deviations and extremes, as a struct."""
+    count = part.aggregate(F.sum, "_count")
+    mean = part.aggregate(F.sum, "_sum") / count
+    # The sum of count * (step's mean - part's mean)^2, written with covariances. Unlike a plain
+    # sum of squares, they stay precise when the values are large and their spread is not.
+    of_sums, of_counts = (part.aggregate(F.covar_pop, name, "_mean") for name in ("_sum", "_count"))
+    between_steps = part.aggregate(F.count, "_count") * (of_sums - mean * of_counts)
+    return F.struct(
+        count.alias("count"),
+        mean.alias("mean"),
+        (part.aggregate(F.sum, "_squares") + between_steps).alias("squares"),
+        part.aggregate(F.min, "_min").alias("min"),
+        part.aggregate(F.max, "_max").alias("max"),
+    )
+
+
+def _merge_moments(early: Column, late: Column) -> Column:
+    """Merge the moments of two parts, either of which may be empty."""
+    count = add_present(early["count"], late["count"])
+    shift, late_share = late["mean"] - early["mean"], late["count"] / count
+    within = add_present(early["squares"], late["squares"])
+    return F.struct(
+        count.alias("count"),
+        F.coalesce(early["mean"] + shift * late_share, early["mean"], late["mean"]).alias("mean"),
+        add_present(within, shift * shift * early["count"] * late_share).alias("squares"),
+        F.least(early["min"], late["min"]).alias("min"),
+        F.greatest(early["max"], late["max"]).alias("max"),
+    )
+
+
+def _with_moments(
+    steps: DataFrame, keys: Sequence[str], seconds: int, include_own: bool
+) -> DataFrame:
+    if seconds <= _LONGEST_FRAME_OF_MOMENTS:
+        frame = in_time_order(keys).rangeBetween(-seconds, 0 if include_own else -1)
+        return with_window_columns(steps, {"_all": _moments(_Part(frame, F.lit(True)))}, seconds)
+
+    def of_halves(early: _Part, late: _Part) -> dict[str, Column]:
+        return {"_early": _moments(early), "_late": _moments(late)}
+
+    halved = _over_halves(steps, keys, seconds, of_halves, include_own)
+    return halved.withColumn("_all", _merge_moments(F.col("_early"), F.col("_late")))
+
+
 def with_trailing_spread(
     readings: DataFrame,
     keys: Sequence[str],
@@ -177,21 +245,14 @@ def with_trailing_spread(
         F.min(measure).alias("_min"),
         F.max(measure).alias("_max"),
     )
-    frame = in_time_order(keys).rangeBetween(-seconds, 0 if include_own else -1)
-    count, least = F.sum("_count").over(frame), F.min("_min").over(frame)
-    mean, greatest = F.sum("_sum").over(frame) / count, F.max("_max").over(frame)
-    # The sum of count * (step's mean - window's mean)^2, written with covariances. Unlike a
-    # sum of squares, they stay precise when the values are large and their spread is not.
-    between_steps = F.count("*").over(frame) * (
-        F.covar_pop("_sum", "_mean").over(frame) - mean * F.covar_pop("_count", "_mean").over(frame)
+    count, least, greatest = F.col("_all.count"), F.col("_all.min"), F.col("_all.max")
+    deviation = F.when(least == greatest, 0.0).otherwise(F.sqrt(F.abs("_all.squares") / count))
+    windows = _with_moments(steps, keys, seconds, include_own).select(
+        *step,
+        count.alias("window_count"),
+        least.alias(f"min_{measure}"),
+        greatest.alias(f"max_{measure}"),
+        F.least(F.greatest("_all.mean", least), greatest).alias(f"average_{measure}"),
+        deviation.alias(f"stddev_{measure}"),
     )
-    deviation = F.sqrt(F.abs(F.sum("_squares").over(frame) + between_steps) / count)
-    features = {
-        "window_count": count,
-        f"min_{measure}": least,
-        f"max_{measure}": greatest,
-        f"average_{measure}": F.least(F.greatest(mean, least), greatest),
-        f"stddev_{measure}": F.when(least == greatest, 0.0).otherwise(deviation),
-    }
-    windows = with_window_columns(steps, features, before=seconds)
-    return readings.join(windows.select(*step, *features), step)
+    return readings.join(windows, step)

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from windrow.functions.columns import join_on_keys
+from windrow.functions.event_time import floor_time
 from windrow.functions.sorted_runs import (
     build_table,
     columns_of,
@@ -47,7 +48,7 @@ def _apply_to_partition(
     for rows in whole_groups(batches, window):
         bounds = group_bounds(group_numbers(rows, window))
         inputs = [rows[name].to_numpy() for name in function.inputs]
-        results = [function.apply(*(column[start:end] for column in inputs)) for start, end in bounds]
+        results = [function.apply(*(values[slice(*span)] for values in inputs)) for span in bounds]
         columns = columns_of(rows.select(window).take([start for start, _ in bounds]))
         columns.update(zip(output.names[len(window) :], zip(*results), strict=True))
         yield from build_table(output, columns, len(bounds)).to_batches()
@@ -62,7 +63,7 @@ def apply_to_windows(
 ) -> DataFrame:
     """Return each key's non-empty windows with the row that ``function`` makes of them.
 
-    A task holds one Arrow batch and one window at a time. Windows with more than
+    A task holds one Arrow batch and one window at a time. Windows that may have more than
     ``members_per_task`` members are computed from the function's ``aggregates`` instead, if it
     has them, and so are never brought together.
     """
@@ -77,16 +78,17 @@ def apply_to_windows(
         ordered = rows.repartition(*window).sortWithinPartitions(*BOUNDS, *keys, "arrival_seq")
         return ordered.mapInArrow(partial(task, output=to_arrow_schema(schema)), schema)
 
-    crowded = members.groupBy(*window).count().where(F.col("count") > members_per_task)
-    if function.aggregates is None or crowded.isEmpty():
+    panes = readings.groupBy(floor_time("event_time", windows.pane).alias("event_time"), *keys)
+    busy = panes.count().where(F.col("count") * (windows.size // windows.pane) > members_per_task)
+    if function.aggregates is None or busy.isEmpty():
         return applied(members)
-    crowded = stage(crowded)
+    crowded = stage(windows.assign(busy).select(*window))
     aggregates = (
         F.expr(text).cast(field.dataType).alias(field.name)
         for text, field in zip(function.aggregates, result_fields, strict=True)
     )
-    aggregated = join_on_keys(members, crowded, window, "left_semi").groupBy(*window).agg(*aggregates)
-    return applied(join_on_keys(members, crowded, window, "left_anti")).unionByName(aggregated)
+    large, small = (join_on_keys(members, crowded, window, how) for how in ("semi", "anti"))
+    return applied(small).unionByName(large.groupBy(*window).agg(*aggregates))
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrow.functions.event_time import DAY
 from windrow.jobs import backfill, maintenance, sql_tables
-from windrow.operators import outliers, skew, trailing
+from windrow.operators import comparison, outliers, trailing
 from windrow.operators.decoding import usable_readings
 from windrow.operators.measure_maps import one_row_per_feature
 from windrow.operators.queue import with_means_known_on_arrival
@@ -101,10 +101,10 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 def online_offline_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each project's live queue strays from the event-time window."""
     readings = stage(usable_readings(_readings(spark, data_dir), PROJECT, TEMPERATURE))
-    return skew.queue_against_event_time(readings, PROJECT, "temperature")
+    return comparison.queue_against_event_time(readings, PROJECT, "temperature")
 
 
 def shared_queue_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much one queue for all projects distorts each project's mean temperature."""
     readings = stage(usable_readings(_readings(spark, data_dir), PROJECT, TEMPERATURE))
-    return skew.own_against_shared_queue(readings, PROJECT, "temperature")
+    return comparison.own_against_shared_queue(readings, PROJECT, "temperature")

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 _VALUE_COLUMNS = ("payload", "frame")
 _KEY_COLUMNS = ("msg_key", "project_guid")
 
+# Columns that have another name in a record's JSON.
+_WIRE_NAMES = {"reading_time": "timestamp"}
+
 # A position is the offset, followed by this many bits for the partition.
 _PARTITION_BITS = 16
 
@@ -32,16 +35,22 @@ def from_kafka_records(records: DataFrame, schema: str) -> DataFrame:
         "payload": F.col("value").cast("string"),
         "frame": F.col("value"),
     }
-    in_value = StructType([column for column in fields if column.name not in given])
-    parsed = F.from_json(F.col("value").cast("string"), in_value)
-    return records.select(*(given.get(name, parsed[name]).alias(name) for name in fields.names))
+    in_value = StructType()
+    for column in fields:
+        if column.name not in given:
+            wire_name = _WIRE_NAMES.get(column.name, column.name)
+            in_value.add(wire_name, column.dataType)
+            given[column.name] = F.col("_record")[wire_name]
+    parsed = records.withColumn("_record", F.from_json(F.col("value").cast("string"), in_value))
+    return parsed.select(*(given[name].alias(name) for name in fields.names))
 
 
 def to_kafka_records(rows: DataFrame) -> DataFrame:
     """Turn rows into ``key``, ``value`` and ``headers``, keyed by project where there is one."""
     key = next((F.col(name) for name in _KEY_COLUMNS if name in rows.columns), F.lit(None))
     body = next((name for name in _VALUE_COLUMNS if name in rows.columns), None)
-    value = F.col(body) if body else F.to_json(F.struct("*"))
+    record = F.struct(*(F.col(name).alias(_WIRE_NAMES.get(name, name)) for name in rows.columns))
+    value = F.col(body) if body else F.to_json(record)
     headers = (
         F.struct(F.lit(name), F.col(name).cast("string").cast("binary"))
         for name in rows.columns

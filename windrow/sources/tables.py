@@ -1,13 +1,13 @@
 """Parquet tables that jobs write: by day for backfills, and by key for merges."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow.functions.event_time import utc_date
-from windrow.storage import NewFolder, list_names, write_once
+from windrow.storage import NewFolder, list_names, total_bytes, write_once
 
 # The partition column that each kind of time gives a table.
 _DAY_COLUMNS = {
@@ -33,13 +33,19 @@ def write_by_day(rows: DataFrame, path: str, time: str) -> DataFrame:
     return replace_partitions(rows.withColumn(day, utc_date(time)), path, day)
 
 
+def same_days(rows: DataFrame, day_column: str) -> Column:
+    """Return a filter for the days that occur in ``rows``, which lets a scan skip all others."""
+    days = rows.agg(F.collect_set(day_column)).first()[0]
+    return F.col(day_column).isin(days)
+
+
 class KeyedTable:
     """A table with one row per key, into which rows are merged.
 
     Parquet cannot update in place, and rewriting the table would make every merge as costly as
     the table is large. So a merge only adds a numbered folder with the changed rows, and reading
-    takes each key's newest row. After ``compact_after`` merges the rows are written out whole.
-    One job at a time may write.
+    takes each key's newest row. After every ``compact_after`` merges the rows are written out
+    whole, if the merges outweigh the last such snapshot. One job at a time may write.
     """
 
     def __init__(
@@ -47,10 +53,12 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
+        schema: StructType | None = None,
         compact_after: int = 50,
     ):
+        """A table that may be empty needs its ``schema``."""
         self.path, self.keys = path, list(keys)
-        self._partition_by, self._compact_after = partition_by, compact_after
+        self._partition_by, self._schema, self._compact_after = partition_by, schema, compact_after
         self._current: list[NewFolder] = []
         self._superseded: list[NewFolder] = []
 
@@ -76,16 +84,24 @@ class KeyedTable:
         folder = write_once(rows.sparkSession, writer, self._folder(number, label))
         return [folder] if folder else []
 
-    def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
-        """Return the current rows. A table that may be empty needs its ``schema``."""
+    def _needs_compaction(self, spark: SparkSession) -> bool:
+        base, *merges = self._needed(spark)
+        if not merges or len(merges) % self._compact_after:
+            return False
+        return sum(total_bytes(spark, folder) for folder in merges) >= total_bytes(spark, base)
+
+    def read(
+        self, spark: SparkSession, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Return the current rows. ``only`` picks keys before their versions are compared."""
         folders = self._needed(spark)
-        if not folders and schema is None:
+        if not folders and self._schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         if not folders:
-            return spark.createDataFrame([], schema).limit(0)
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        if len(folders) > 1:
+            return spark.createDataFrame([], self._schema).limit(0)
+        reader = spark.read if self._schema is None else spark.read.schema(self._schema)
+        rows = only(reader.option("basePath", self.path).parquet(*folders))
+        if len(folders) > 1 and _VERSION in rows.columns:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return rows.drop(_VERSION)
@@ -93,8 +109,8 @@ class KeyedTable:
     def write(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or update ``rows``, which hold each key once. A known ``label`` is skipped."""
         self._current += self._add(rows, label or "merge", once=label is not None)
-        if len(self._needed(rows.sparkSession)) > self._compact_after:
-            self.replace(self.read(rows.sparkSession, rows.schema))
+        if self._needs_compaction(rows.sparkSession):
+            self.replace(self.read(rows.sparkSession))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table.

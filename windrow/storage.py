@@ -123,9 +123,13 @@ def write_once(spark: SparkSession, writer: DataFrameWriter, path: str) -> NewFo
     stateful operators again. Returns the folder if this call made it.
     """
     pending = NewFolder(spark, path.rpartition("/")[0], "_pending")
-    writer.parquet(pending.path)
-    if exists(spark, path):
+    try:
+        writer.parquet(pending.path)
+        if not exists(spark, path):
+            pending.move_to(path)
+            return pending
+    except Exception:
         pending.discard()
-        return None
-    pending.move_to(path)
-    return pending
+        raise
+    pending.discard()
+    return None

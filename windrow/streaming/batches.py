@@ -11,7 +11,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.sources.topics import Sink
-from windrow.storage import NewFolder, exists, write_once
+from windrow.storage import NewFolder, exists, list_names, write_once
 
 # State saved under this number is what the job's first batch starts from.
 BEFORE_FIRST_BATCH = -1
@@ -27,14 +27,16 @@ class CarriedState:
     def _path(self, name: str, number: int) -> str:
         return f"{self._root}/{name}/before-{number + 1:010}"
 
-    def has(self, spark: SparkSession, name: str, number: int) -> bool:
-        return exists(spark, self._path(name, number))
+    def is_new(self, spark: SparkSession, name: str) -> bool:
+        """Tell whether nothing has ever been saved under ``name``."""
+        return not list_names(spark, f"{self._root}/{name}")
 
     def load(self, spark: SparkSession, name: str, number: int) -> DataFrame | None:
         """Return the state after a batch. Only a job's first batch may find none."""
-        if number == BEFORE_FIRST_BATCH and not self.has(spark, name, number):
+        path = self._path(name, number)
+        if number == BEFORE_FIRST_BATCH and not exists(spark, path):
             return None
-        return spark.read.parquet(self._path(name, number))
+        return spark.read.parquet(path)
 
     def save(self, rows: DataFrame, name: str, number: int) -> None:
         if folder := write_once(rows.sparkSession, rows.write, self._path(name, number)):

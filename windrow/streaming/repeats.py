@@ -1,5 +1,7 @@
 """Telling first arrivals from repeats, across batches and restarts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,22 +11,25 @@ def fingerprint(text: Column | str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def first_arrivals(stream: DataFrame, *identity: str) -> DataFrame:
-    """Keep the first arrival of the rows that are equal in ``identity``, without those columns.
+def first_arrivals(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Keep, of the rows that are equal in ``identity``, the one that arrived first.
 
     The query must run in update mode. ``dropDuplicates`` would keep an arbitrary row of the first
     batch, and send all copies to one task; an aggregation merges them before the shuffle. It
     reports an identity whenever a batch touches it, and that batch is its first if the earliest
-    and the latest batch time are the same. A watermark on an identity column bounds the state.
+    and the latest batch time are the same.
+
+    A watermark on an identity column bounds the state. Texts belong in the identity: outside
+    it, they would make Spark sort instead of hash.
     """
-    kept = [name for name in stream.columns if name not in identity]
+    others = [name for name in stream.columns if name not in identity]
     batch_time = F.col("_batch_time")
     firsts = (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*identity)
         .agg(
-            F.min_by(F.struct(*kept), "arrival_seq").alias("_first"),
+            *(F.min_by(name, "arrival_seq").alias(name) for name in others),
             (F.min(batch_time) == F.max(batch_time)).alias("_is_new"),
         )
     )
-    return firsts.where("_is_new").select("_first.*")
+    return firsts.where("_is_new").select(*stream.columns)

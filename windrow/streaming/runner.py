@@ -15,12 +15,14 @@ from windrow.streaming.batches import CarriedState, MicroBatch
 
 _log = logging.getLogger(__name__)
 
-# Used unless the session says otherwise: state on disk, and only its changes uploaded.
+# Used unless the session says otherwise: state on disk, only its changes uploaded, and no extra
+# lookup per write to count its rows.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -49,7 +51,7 @@ class StreamSettings:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+def _session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a ``with`` block."""
     before = {key: spark.conf.get(key, None) for key in values}
     try:
@@ -77,7 +79,7 @@ def run_query(spark: SparkSession, writer: DataStreamWriter, settings: StreamSet
     for retries_left in reversed(range(settings.retries + 1)):
         try:
             # A query takes a copy of the session's settings when it starts.
-            with session_settings(spark, own):
+            with _session_settings(spark, own):
                 query = writer.start()
             query.awaitTermination()
             return
@@ -105,8 +107,10 @@ def run_batches(
     carried = CarriedState(settings.checkpoint)
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        started = time.monotonic()
         with MicroBatch(rows, number, carried) as batch:
             handle(batch)
+        _log.info("batch %d done in %.1f seconds", number, time.monotonic() - started)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     run_query(stream.sparkSession, writer, settings)

@@ -1,14 +1,27 @@
 """Sliding windows over streams."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from windrow.functions.event_time import utc_date
+from windrow.functions.messages import feature_name
 from windrow.operators.lateness import CLOCK, latest_time, with_clock
-from windrow.operators.sliding import SlidingWindows, window_totals
-from windrow.operators.totals import Total, last_arrival, mean_totals, total_by, with_means
+from windrow.operators.sliding import BOUNDS, SlidingWindows, window_totals
+from windrow.operators.totals import (
+    Total,
+    last_arrival,
+    mean_totals,
+    merge_by,
+    total_by,
+    with_means,
+)
+from windrow.sources.tables import KeyedTable, same_days
 from windrow.streaming.batches import MicroBatch
+from windrow.streaming.runner import StreamSettings, run_batches
 
 _OPEN_WINDOWS = "open_windows"
 
@@ -45,22 +58,56 @@ def close_windows(
     return with_means(updated.where(is_closed).drop("_newest"), measures)
 
 
+def window_table(path: str, keys: Sequence[str], schema: StructType | None = None) -> KeyedTable:
+    """Open a table with one row per key and window, divided by ``window_date``."""
+    return KeyedTable(path, ["window_start", *keys], ["window_date"], schema)
+
+
+@dataclass(frozen=True)
+class CorrectedWindows:
+    """Windows that never close. Their totals are kept in their table, so the job has no state."""
+
+    path: str
+    keys: Sequence[str]
+    windows: SlidingWindows
+    measures: Sequence[str]
+    also: Sequence[Total] = ()
+
+    @property
+    def _totals(self) -> list[Total]:
+        return [*mean_totals(self.measures), *self.also]
+
+    def _as_stored(self, totals: DataFrame) -> DataFrame:
+        means = {feature_name(m): F.col(f"sum_{m}") / F.col("window_count") for m in self.measures}
+        return totals.withColumns({**means, "window_date": utc_date("window_start")})
+
+    def follow(self, readings: DataFrame, stream: StreamSettings) -> KeyedTable:
+        """Insert or update the windows that each batch touches, reading only their days."""
+        layout = self._as_stored(window_totals(readings, self.keys, self.windows, self._totals))
+        table = window_table(self.path, self.keys, layout.schema)
+
+        def handle(batch: MicroBatch) -> None:
+            gains = batch.hold(window_totals(batch.rows, self.keys, self.windows, self._totals))
+
+            def touched(rows: DataFrame) -> DataFrame:
+                return rows.where(days).join(gains, table.keys, "left_semi")
+
+            days = same_days(self._as_stored(gains), "window_date")
+            before = table.read(gains.sparkSession, touched).select(*gains.columns)
+            updated = merge_by(gains.union(before), [*BOUNDS, *self.keys], self._totals)
+            batch.deliver(self._as_stored(updated), table)
+
+        run_batches(readings, handle, stream)
+        return table
+
+
 def streaming_means(
-    stream: DataFrame,
-    keys: Sequence[str],
-    windows: SlidingWindows,
-    measures: Sequence[str],
-    also: Sequence[Total] = (),
+    stream: DataFrame, keys: Sequence[str], windows: SlidingWindows, measures: Sequence[str]
 ) -> DataFrame:
     """Aggregate a stream into windows, with their totals in Spark's state store.
 
-    The stream's watermark, if it has one, decides when windows close and their state is freed.
+    The stream's watermark decides when windows close and their state is freed.
     """
-    totals = [*mean_totals(measures), *also]
-    bounded = total_by(stream, [*keys, windows.as_column()], totals).select(
-        *keys,
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *(total.name for total in totals),
-    )
-    return with_means(bounded, measures)
+    totals = total_by(stream, [*keys, windows.as_column()], mean_totals(measures))
+    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    return with_means(totals.withColumns(bounds).drop("window"), measures)
