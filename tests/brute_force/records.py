@@ -1,4 +1,4 @@
-"""Queries that judge, decode, publish and consume records."""
+"""Queries that check, decode, publish and consume records."""
 
 from datetime import UTC, datetime
 from decimal import Decimal

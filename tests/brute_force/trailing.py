@@ -56,9 +56,13 @@ def _shortest_decimal(value: float) -> Fraction:
     return Fraction(repr(value))
 
 
-def rounded_mean(values) -> Decimal:
+def decimal_mean(values) -> Fraction:
     exact = [_shortest_decimal(value) for value in values]
-    return Decimal(repr(float(round(sum(exact) / len(exact), 2))))
+    return sum(exact) / len(exact)
+
+
+def rounded_mean(values) -> Decimal:
+    return Decimal(repr(float(round(decimal_mean(values), 2))))
 
 
 def _rounded_means(queue) -> tuple[Decimal, Decimal]:

@@ -1,16 +1,22 @@
 """A session that exercises the paths for large data on small data, and the input tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tests.brute_force import Tables
 from tests.odd_tables import odd_tables, write_tables
 from tests.pipes import Pipes
+from tests.runs import CASE, Result, run_query
 from windrow.operators.chunks import MIN_CHUNK_ROWS_SETTING
 from windrow.session import build_session
 
+hypothesis.settings.register_profile("spark", deadline=None, database=None)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -50,6 +56,11 @@ def larger_sample(data_dir) -> Tables:
     return Tables(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def largest_sample(data_dir) -> Tables:
+    return Tables(data_dir / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory) -> Tables:
     folder = tmp_path_factory.mktemp("odd")
@@ -64,9 +75,32 @@ def empty(tmp_path_factory) -> Tables:
     return Tables(folder)
 
 
-@pytest.fixture(params=["odd", "sample", "empty"])
-def tables(request) -> Tables:
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def tables(request, data) -> Tables:
+    return request.getfixturevalue(data)
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: "result" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_queries(request):
+    """Run the selected tests' queries in the background, since each leaves most cores idle."""
+    started = {}
+    with ThreadPoolExecutor(4) as pool:
+        for item in request.session.items:
+            if "result" in item.fixturenames:
+                query, data, stretches = case = tuple(map(item.callspec.params.get, CASE))
+                spark, inputs = map(request.getfixturevalue, ("spark", data))
+                started[case] = pool.submit(run_query, spark, query, inputs.folder, stretches)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries, query, data, stretches) -> Result:
+    return started_queries[query, data, stretches].result()
 
 
 @pytest.fixture

@@ -2,12 +2,12 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from collections import namedtuple
 from datetime import UTC, datetime
 from itertools import pairwise
 
 import pytest
 
-from tests.brute_force import Tables
 from tests.brute_force.inputs import (
     by_project,
     complete,
@@ -26,8 +26,9 @@ from tests.brute_force.inputs import (
 from tests.brute_force.records import current_sites
 from tests.brute_force.sliding import newest_time, windows
 from tests.brute_force.trailing import queues
-from tests.compare import assert_rows, assert_same_rows, matches, rows_of
+from tests.compare import assert_same_rows, matches, rows_of
 from tests.odd_tables import write_tables
+from tests.runs import runs
 from windrow.operators.sketches import window_distinct_counts, window_quantiles
 from windrow.operators.sliding import SlidingWindows
 from windrow.plans import lateness, models, sliding, sliding_streams
@@ -44,32 +45,32 @@ def _assert_quantiles(estimates, values, shares, error):
         assert below <= (share + error) * len(values) and up_to >= (share - error) * len(values)
 
 
-def test_lag_quantiles_are_within_their_rank_error(spark, tables):
+@runs(lateness.approx_lateness_quantiles)
+def test_lag_quantiles_are_within_their_rank_error(tables, result):
     hours = grouped(having(tables.readings, "second"), lambda row: hour_of(row.received_at))
-    result = rows_of(lateness.approx_lateness_quantiles(spark, tables.folder))
-    assert sorted(row[0] for row in result) == sorted(hours)
-    for hour, count, *estimates, greatest in result:
+    assert sorted(row[0] for row in result.rows) == sorted(hours)
+    for hour, count, *estimates, greatest in result.rows:
         lags = [millis(row.received_at) - row.second * 1000 for row in hours[hour]]
         assert (count, greatest) == (len(lags), max(lags))
         _assert_quantiles(estimates, lags, (0.5, 0.95, 0.99), 0.002)
 
 
-def test_window_quantiles_are_within_their_rank_error(spark, tables):
+@runs(sliding.approx_window_quantiles)
+def test_window_quantiles_are_within_their_rank_error(tables, result):
     expected = windows(tables.temperatures, by_project, 3600, 900)
-    result = rows_of(sliding.approx_window_quantiles(spark, tables.folder))
-    assert sorted(row[:3] for row in result) == sorted(expected)
-    for row in result:
+    assert sorted(row[:3] for row in result.rows) == sorted(expected)
+    for row in result.rows:
         values = [member.temperature for member in expected[row[:3]]]
         assert row[3] == len(values)
         _assert_quantiles(row[4:], values, (0.05, 0.5, 0.95), 0.01)
 
 
-def test_active_sensor_counts_are_close(spark, tables):
+@runs(sliding.approx_active_sensors)
+def test_active_sensor_counts_are_close(tables, result):
     reporting = having(tables.sql_rows, "project_guid", "sensor_id", "second")
     expected = windows(reporting, shared, 3600, 900)
-    result = rows_of(sliding.approx_active_sensors(spark, tables.folder))
-    assert len(result) == len(expected)
-    for start, end, count, sensors, projects in result:
+    assert len(result.rows) == len(expected)
+    for start, end, count, sensors, projects in result.rows:
         members = expected[None, start, end]
         assert count == len(members)
         pairs = {(member.project_guid, member.sensor_id) for member in members}
@@ -91,13 +92,13 @@ def test_sketches_keep_their_bounds_on_windows_far_larger_than_themselves(spark)
     assert once == twice == pytest.approx(size, rel=0.05)
 
 
-def test_allowed_delay_loses_only_overdue_readings(spark, tables):
+@runs(sliding_streams.sliding_allowed_delay_stream)
+def test_allowed_delay_loses_only_overdue_readings(tables, result):
     readings = tables.project_readings
     certain, possible = windows(readings, by_project, delay=60), windows(readings, by_project)
     newest = newest_time(readings)
-    result = rows_of(sliding_streams.sliding_allowed_delay_stream(spark, tables.folder))
-    published = {row[:3]: row[3:] for row in result}
-    assert len(published) == len(result)
+    published = {row[:3]: row[3:] for row in result.rows}
+    assert len(published) == len(result.rows)
     assert {w for w in certain if (newest - w[2]).total_seconds() > 60} <= published.keys()
     for window, figures in published.items():
         assert (newest - window[2]).total_seconds() >= 60
@@ -117,32 +118,30 @@ def _scored_examples(tables) -> list[tuple]:
     return [(*key, label(rows)) for key, rows in examples.items() if key[2] >= SCORED_FROM]
 
 
-def test_every_later_example_gets_a_fault_score(spark, tables):
-    result = rows_of(models.fault_classifier(spark, tables.folder))
-    assert_same_rows([row[:4] for row in result], _scored_examples(tables))
-    assert all(0 <= row[4] <= 1 for row in result)
+@runs(models.fault_classifier)
+def test_every_later_example_gets_a_fault_score(tables, result):
+    assert_same_rows([row[:4] for row in result.rows], _scored_examples(tables))
+    assert all(0 <= row[4] <= 1 for row in result.rows)
 
 
-def test_fault_scores_rank_held_out_faults_without_seeing_their_labels(
-    spark, larger_sample, tmp_path
-):
-    result = rows_of(models.fault_classifier(spark, larger_sample.folder))
-    sound, faulty = (sorted(row[4] for row in result if row[3] == label) for label in (0, 1))
+@runs(models.fault_classifier, on=["larger_sample"])
+def test_fault_scores_rank_held_out_faults_without_their_labels(spark, tables, result, tmp_path):
+    sound, faulty = (sorted(row[4] for row in result.rows if row[3] == label) for label in (0, 1))
     assert min(len(sound), len(faulty)) >= 50
     ranks = (bisect_left(sound, score) + bisect_right(sound, score) for score in faulty)
     assert mean(ranks) / 2 / len(sound) >= 0.8
 
-    unlabelled = [
-        tuple((stored | {"labels_json": None} if is_scored else stored).values())
-        for stored, row in zip(larger_sample.rows("sql_sensor_rows"), larger_sample.sql_rows)
-        for is_scored in [row.second is not None and instant(row.second) >= SCORED_FROM]
-    ]
-    write_tables(tmp_path, {"sql_sensor_rows": unlabelled})
+    stored = tables.rows("sql_sensor_rows")
+    for record, row in zip(stored, tables.sql_rows):
+        if row.second is not None and instant(row.second) >= SCORED_FROM:
+            record["labels_json"] = None
+    write_tables(tmp_path, {"sql_sensor_rows": [tuple(record.values()) for record in stored]})
     blind = {row[:3]: row[4] for row in rows_of(models.fault_classifier(spark, str(tmp_path)))}
-    assert blind == pytest.approx({row[:3]: row[4] for row in result}, abs=1e-9)
+    assert blind == pytest.approx({row[:3]: row[4] for row in result.rows}, abs=1e-9)
 
 
-def test_live_predictions_carry_the_site_and_the_queue_mean(spark, tables):
+@runs(models.live_model_inference)
+def test_live_predictions_carry_the_site_and_the_queue_mean(tables, result):
     live = tables.readings[len(tables.readings) // 2 :]
     usable = having(live, "project_guid", "second", "temperature")
     kinds = {project: site["site_kind"] for project, site in current_sites(tables).items()}
@@ -150,16 +149,15 @@ def test_live_predictions_carry_the_site_and_the_queue_mean(spark, tables):
         (row.arrival_seq, kinds.get(row.project_guid), mean(m.temperature for m in queue))
         for row, queue in queues(usable, by_project)
     ]
-    result = models.live_model_inference(spark, tables.folder)
-    assert_rows(result.select("arrival_seq", "site_kind", "average_temperature"), expected)
-    assert all(math.isfinite(row.predicted_temperature) for row in result.collect())
+    assert_same_rows(result.select("arrival_seq", "site_kind", "average_temperature"), expected)
+    assert all(math.isfinite(value) for (value,) in result.select("predicted_temperature"))
 
 
-def test_live_predictions_are_close_to_the_held_out_next_reading(spark, data_dir):
-    tables = Tables(data_dir / "sf0.1")
-    result = models.live_model_inference(spark, tables.folder).orderBy("arrival_seq").collect()
+@runs(models.live_model_inference, on=["largest_sample"])
+def test_live_predictions_beat_the_plain_mean_on_held_out_readings(result):
+    predictions = map(namedtuple("Prediction", result.schema.names)._make, sorted(result.rows))
     errors = {"model": [], "mean": []}
-    for rows in grouped(result, by_project).values():
+    for rows in grouped(predictions, by_project).values():
         for row, following in pairwise(rows):
             wait = (following.event_time - row.event_time).total_seconds()
             if row.model_scope != "none" and 0 < wait <= 30:

@@ -17,7 +17,7 @@ from windrow.functions.messages import reading_message, with_flagged_message
 from windrow.functions.protobuf import decode_frame, encode_frame
 from windrow.functions.strict_json import member, with_json_object
 from windrow.jobs.sql_tables import apply_row_function
-from windrow.operators.decoding import judge_messages
+from windrow.operators.decoding import check_messages
 from windrow.schemas import RAW_MESSAGES, TYPED_READINGS
 from windrow.sources.addresses import open_topic
 from windrow.sources.kafka import from_kafka_records, to_kafka_records
@@ -44,7 +44,7 @@ def _texts(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "arrival_seq bigint, payload string")
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10)
 @given(texts=st.lists(damaged_texts(), min_size=10, max_size=20))
 def test_only_strict_json_objects_are_accepted(spark, texts):
     parsed = with_json_object(_texts(spark, texts), "payload", "document")
@@ -52,7 +52,7 @@ def test_only_strict_json_objects_are_accepted(spark, texts):
     assert_rows(parsed.select("payload", F.col("document").isNotNull()), expected)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10)
 @given(texts=st.lists(json_texts, min_size=10, max_size=20))
 def test_any_field_survives_parsing(spark, texts):
     parsed = with_json_object(_texts(spark, texts), "payload", "document")
@@ -64,8 +64,8 @@ def test_infinite_numbers_and_bad_utf8_are_faults(spark):
     sound = raw(0, 0, 10)[3].encode()
     payloads = [sound.replace(b"10.0", b"1e999"), sound.replace(b'"a"', b'"\xff"')]
     messages = spark.createDataFrame(enumerate(payloads), "arrival_seq bigint, payload binary")
-    judged = judge_messages(messages.withColumn("payload", F.col("payload").cast("string")))
-    assert_rows(judged.select("arrival_seq", "status"), [(0, "bad_temperature"), (1, "bad_json")])
+    checked = check_messages(messages.withColumn("payload", F.col("payload").cast("string")))
+    assert_rows(checked.select("arrival_seq", "status"), [(0, "bad_temperature"), (1, "bad_json")])
 
 
 def test_flagging_a_flagged_record_changes_nothing(spark):

@@ -1,14 +1,12 @@
 """Every query with an exact result against its brute-force version, and against its SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import duckdb
-import pytest
 from pyspark.sql.types import StructType
 
 from tests.brute_force import EXPECTED
-from tests.compare import assert_same_rows, in_utc, rows_of
+from tests.compare import assert_same_rows, in_utc
 from tests.odd_tables import LAYOUTS
+from tests.runs import runs
 from windrow.plans import (
     duckdb_sql,
     lateness,
@@ -20,7 +18,6 @@ from windrow.plans import (
     trailing_streams,
 )
 from windrow.plans.export import all_queries
-from windrow.sources.replay import STRETCHES_SETTING
 
 STATEMENTS = {
     trailing.trailing_event_time_window: duckdb_sql.SHARED_TRAILING_MEANS,
@@ -47,7 +44,7 @@ STATEMENTS = {
     record_streams.raw_archive_job: duckdb_sql.HOURLY_RECONCILIATION,
 }
 
-# One job for each kind of state. They are also run with more batch boundaries and restarts.
+# One job for each kind of state.
 STATEFUL = [
     trailing_streams.trailing_features_job,
     trailing_streams.trailing_idle_expiry_stream,
@@ -60,12 +57,6 @@ STATEFUL = [
     record_streams.feature_delivery_audit,
 ]
 
-CASE = ("query", "data", "stretches")
-CASES = [
-    *((query, data, 2) for data in ("odd", "sample", "empty") for query in EXPECTED),
-    *((query, "odd", 5) for query in STATEFUL),
-]
-
 
 def test_only_estimates_lack_a_brute_force_version():
     assert set(all_queries().values()) - set(EXPECTED) == {
@@ -85,32 +76,15 @@ def _sql_rows(statement: str, folder: str) -> list[tuple]:
         return [tuple(map(in_utc, row)) for row in database.execute(statement).fetchall()]
 
 
-@pytest.fixture(scope="module")
-def results(spark, request):
-    """Start the queries of all selected tests side by side: alone, each leaves most cores idle."""
-
-    def run(query, folder: str, stretches: int):
-        session = spark.newSession()
-        session.conf.set(STRETCHES_SETTING, stretches)
-        result = query(session, folder)
-        return result.schema, rows_of(result)
-
-    started = {}
-    with ThreadPoolExecutor(5) as pool:
-        for item in request.session.items:
-            if "results" in item.fixturenames:
-                query, data, stretches = map(item.callspec.params.get, CASE)
-                folder = request.getfixturevalue(data).folder
-                started[query, data, stretches] = pool.submit(run, query, folder, stretches)
-        yield started
-        pool.shutdown(cancel_futures=True)
+@runs(*EXPECTED)
+def test_query_returns_the_expected_rows(query, tables, result):
+    expected = EXPECTED[query]
+    assert result.schema.simpleString() == StructType.fromDDL(expected.schema).simpleString()
+    assert_same_rows(result.rows, expected.rows(tables))
+    if query in STATEMENTS and tables.readings:
+        assert_same_rows(result.rows, _sql_rows(STATEMENTS[query], tables.folder))
 
 
-@pytest.mark.parametrize(CASE, CASES, ids=lambda value: getattr(value, "__name__", None))
-def test_query_returns_the_expected_rows(results, request, query, data, stretches):
-    tables, expected = request.getfixturevalue(data), EXPECTED[query]
-    schema, rows = results[query, data, stretches].result()
-    assert schema.simpleString() == StructType.fromDDL(expected.schema).simpleString()
-    assert_same_rows(rows, expected.rows(tables))
-    if query in STATEMENTS and tables.readings:
-        assert_same_rows(rows, _sql_rows(STATEMENTS[query], tables.folder))
+@runs(*STATEFUL, on=["odd"], stretches=5)
+def test_batch_boundaries_and_restarts_change_nothing(query, tables, result):
+    assert_same_rows(result.rows, EXPECTED[query].rows(tables))

@@ -16,6 +16,7 @@ from windrow.jobs import consumer, ingestion, sliding, sql_tables, trailing
 from windrow.schemas import FEATURE_MESSAGES, SQL_ROWS, TYPED_READINGS
 from windrow.sources.archive import read_archive
 from windrow.sources.catalog import NamedTable
+from windrow.sources.topics import FolderTopic
 from windrow.storage import list_names
 from windrow.streaming.batches import CarriedState
 from windrow.streaming.drill import FailAfterWrite
@@ -117,6 +118,17 @@ def test_a_replayed_sql_insert_adds_no_rows(spark, pipes):
     assert_rows(pipes.quarantined("doubles_json", "status"), [("{", "bad_json")])
 
 
+def test_a_batch_without_usable_readings_leaves_queues_windows_and_clock_as_they_are(spark, pipes):
+    queues, windows = pipes.stream.part("queues"), pipes.stream.part("windows")
+    closed = FolderTopic(pipes.path("closed"))
+    for reading in (typed(1, 100, 10), typed(2, 9999, 0, None), typed(3, 99, 20), typed(4, 120, 0)):
+        pipes.publish([reading])
+        trailing.stream_queue_means(spark, pipes.source, pipes.sink, queues, idle_seconds=600)
+        sliding.stream_closed_windows(spark, pipes.source, closed, windows)
+    assert_rows(pipes.delivered("fresh_queue", "window_count"), [(True, 1), (False, 2), (False, 3)])
+    assert_rows(closed.read(spark).select("average_temperature"), [*[(15.0,)] * 3, (10.0,)])
+
+
 def test_closed_windows_leave_the_state_even_if_their_project_is_silent(spark, pipes):
     for reading in (typed(1, 0, 10, "silent"), typed(2, 100, 20, "busy")):
         pipes.publish([reading])

@@ -15,7 +15,7 @@ from tests.compare import assert_rows, rows_of
 from tests.pipes import decoded
 from windrow.examples.median_and_change import MEDIAN_AND_CHANGE
 from windrow.operators.decoding import usable_readings
-from windrow.operators.lateness import CLOCK, late_arrivals, with_clock
+from windrow.operators.lateness import CLOCK, late_arrivals, with_clock, with_coarse_clock
 from windrow.operators.outliers import clipped_means
 from windrow.operators.sliding import SlidingWindows, sliding_means
 from windrow.operators.trailing import with_trailing_means, with_trailing_spread
@@ -49,6 +49,14 @@ def test_sliding_windows_of_any_size_and_slide(odd, temperatures, size, slide):
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize(("size", "slide"), [(7, 7), (10, 4), (100, 6), (120, 1)])
+def test_late_readings_miss_closed_windows_of_any_size_and_slide(odd, temperatures, size, slide):
+    shape, live = SlidingWindows(size, slide), windows(odd.temperatures, by_project, size, slide, 0)
+    timed = with_coarse_clock(temperatures, shape)
+    result = sliding_means(timed, PROJECT, shape, measures=(), clock=F.col(CLOCK))
+    assert_rows(result, [(*window, len(members)) for window, members in live.items()])
+
+
 @pytest.mark.parametrize(("size", "slide"), [(20, 0), (5, 20)])
 def test_windows_that_would_skip_readings_are_refused(size, slide):
     with pytest.raises(ValueError):

@@ -14,7 +14,7 @@ from windrow.operators.statics import current_statics
 from windrow.schemas import PROJECT, RAW_MESSAGES, TYPED_READINGS
 from windrow.sources.archive import archive_writer
 from windrow.sources.topics import Sink, Source
-from windrow.storage import stage
+from windrow.storage import staging
 from windrow.streaming.batches import MicroBatch
 from windrow.streaming.runner import StreamSettings, run_batches, run_into, run_query
 
@@ -94,7 +94,6 @@ def enrich_readings(
     The static data is read once per run. Spark broadcasts it only if its staged size allows,
     and otherwise splits the busy projects' share of the join.
     """
-    sites = stage(current_statics(statics))
 
     def handle(batch: MicroBatch) -> None:
         columns = batch.rows.columns
@@ -103,7 +102,9 @@ def enrich_readings(
         enriched = readings.join(sites, "project_guid", "left")
         batch.deliver(enriched.withColumn("msg_key", F.col("project_guid")), sink)
 
-    run_batches(source.read_stream(statics.sparkSession, TYPED_READINGS), handle, stream)
+    with staging(statics.sparkSession) as stage:
+        sites = stage(current_statics(statics))
+        run_batches(source.read_stream(statics.sparkSession, TYPED_READINGS), handle, stream)
 
 
 def archive_messages(

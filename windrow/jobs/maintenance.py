@@ -12,7 +12,7 @@ from windrow.functions.columns import round_down
 from windrow.functions.event_time import day_start, utc_date
 from windrow.operators.blocks import BLOCK, with_time_blocks
 from windrow.operators.decoding import usable_readings
-from windrow.operators.lateness import CLOCK, latest_time, with_clock
+from windrow.operators.lateness import CLOCK, latest_time, with_coarse_clock
 from windrow.operators.sliding import BOUNDS, SlidingWindows, sliding_means
 from windrow.operators.totals import Total, last_arrival
 from windrow.operators.trailing import with_trailing_means
@@ -21,19 +21,22 @@ from windrow.sources.tables import KeyedTable, same_days
 from windrow.streaming.windows import window_table
 
 
-def _stored_neighbours(
-    load: DataFrame, table: KeyedTable, keys: Sequence[str], seconds: int
-) -> DataFrame:
-    """Return the stored readings that may share a window with one of the load."""
-    near = with_time_blocks(load, seconds, before=seconds, after=seconds).select(BLOCK, *keys)
+def _blocks_near(load: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+    """Return each key's blocks of time in which a reading may share a window with the load."""
+    blocks = with_time_blocks(load, seconds, before=seconds, after=seconds)
+    return blocks.select(BLOCK, *keys).distinct()
+
+
+def _stored_in(blocks: DataFrame, table: KeyedTable, seconds: int) -> DataFrame:
+    """Return the stored readings in the given blocks, reading only their days."""
     edges = (utc_date(F.timestamp_seconds(F.col(BLOCK) + shift)) for shift in (0, seconds - 1))
-    days = same_days(near.select(F.explode(F.sequence(*edges)).alias("event_date")), "event_date")
+    days = same_days(blocks.select(F.explode(F.sequence(*edges)).alias("event_date")), "event_date")
 
-    def neighbours(rows: DataFrame) -> DataFrame:
+    def in_blocks(rows: DataFrame) -> DataFrame:
         block = round_down(F.unix_seconds("event_time"), seconds)
-        return rows.where(days).withColumn(BLOCK, block).join(near.distinct(), near.columns, "semi")
+        return rows.where(days).withColumn(BLOCK, block).join(blocks, blocks.columns, "left_semi")
 
-    return table.read(load.sparkSession, neighbours).select(*load.columns)
+    return table.read(blocks.sparkSession, in_blocks)
 
 
 def _changed_features(
@@ -67,7 +70,8 @@ def apply_load(
     open_table = partial(KeyedTable, table, ["arrival_seq"], ["event_date"])
     with storage.staging(readings.sparkSession) as stage:
         load = stage(usable_readings(of_day, keys, measures, dates))
-        stored = stage(_stored_neighbours(load, open_table(load.schema), keys, seconds))
+        near = stage(_blocks_near(load, keys, seconds))
+        stored = stage(_stored_in(near, open_table(load.schema), seconds).select(*load.columns))
         changed = _changed_features(load, stored, keys, measures, seconds)
         target = open_table(changed.schema)
         target.write(changed)
@@ -104,8 +108,9 @@ def store_live_windows(
 ) -> None:
     """Write, in one batch, the closed windows that the live job makes of these typed readings."""
     with storage.staging(readings.sparkSession) as stage:
-        history, clock = stage(usable_readings(readings, keys, measures)), F.col(CLOCK)
-        live = sliding_means(with_clock(history), keys, windows, measures, [last_arrival()], clock)
+        history = stage(usable_readings(readings, keys, measures))
+        timed = with_coarse_clock(history, windows, materialize=stage)
+        live = sliding_means(timed, keys, windows, measures, [last_arrival()], F.col(CLOCK))
         window_table(table, keys).write(_closed(live, history))
 
 

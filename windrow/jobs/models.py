@@ -17,7 +17,7 @@ from windrow.operators.statics import current_statics
 from windrow.schemas import PROJECT, SENSOR, TRAILING_SECONDS, TYPED_READINGS
 from windrow.sources.tables import KeyedTable, write_by_day
 from windrow.sources.topics import Sink, Source
-from windrow.storage import stage
+from windrow.storage import staging
 from windrow.streaming.batches import MicroBatch
 from windrow.streaming.queues import fold_batch
 from windrow.streaming.runner import StreamSettings, run_batches
@@ -29,7 +29,8 @@ def fit_sensor_forecasts(
     """Fit per project how a sensor's trailing mean predicts its next value, into a model table."""
     examples = forecast_examples(usable_table_rows(rows, [measure]), SENSOR, measure, seconds)
     models = KeyedTable(table, PROJECT)
-    models.replace(fit_lines(stage(examples.select(*PROJECT, "x", "y")), PROJECT))
+    with staging(rows.sparkSession) as stage:
+        models.replace(fit_lines(stage(examples.select(*PROJECT, "x", "y")), PROJECT))
     return models.read(rows.sparkSession)
 
 
@@ -46,16 +47,15 @@ def fit_project_forecasts(
     tells which it has.
     """
     history = usable_readings(readings, PROJECT, [measure])
-    examples = stage(forecast_examples(history, PROJECT, measure, seconds).drop("event_time"))
-    kinds = current_statics(statics).select(*PROJECT, "site_kind")
-    own = fit_lines(examples, PROJECT)
-    of_kind = fit_lines(examples.join(kinds, "project_guid"), ["site_kind"])
-    borrowed = kinds.join(own, "project_guid", "left_anti").join(of_kind, "site_kind")
-    lines = own.withColumn("model_scope", F.lit("project")).unionByName(
-        borrowed.drop("site_kind").withColumn("model_scope", F.lit("site_kind"))
-    )
     models = KeyedTable(table, PROJECT)
-    models.replace(lines)
+    with staging(readings.sparkSession) as stage:
+        examples = stage(forecast_examples(history, PROJECT, measure, seconds).drop("event_time"))
+        kinds = stage(current_statics(statics).select(*PROJECT, "site_kind"))
+        own = stage(fit_lines(examples, PROJECT).withColumn("model_scope", F.lit("project")))
+        of_kind = fit_lines(examples.join(kinds, "project_guid"), ["site_kind"])
+        borrowed = kinds.join(own, "project_guid", "left_anti").join(of_kind, "site_kind")
+        borrowed = borrowed.drop("site_kind").withColumn("model_scope", F.lit("site_kind"))
+        models.replace(own.unionByName(borrowed))
     return models.read(readings.sparkSession)
 
 
@@ -73,22 +73,26 @@ def publish_forecasts(
     The model table is read anew for each batch, so retraining needs no restart. For a project
     without a model the prediction is the mean itself, and ``model_scope`` is ``none``.
     """
-    sites, queue = stage(current_statics(statics)), Queue([measure], seconds)
-    mean = F.col(feature_name(measure))
+    spark, queue = statics.sparkSession, Queue([measure], seconds)
+    mean, model = F.col(feature_name(measure)), F.col("model")
 
     def handle(batch: MicroBatch) -> None:
-        readings = batch.hold(usable_readings(batch.rows, PROJECT, [measure], ["data_id"]))
-        enriched = fold_batch(batch, readings, PROJECT, queue).join(sites, "project_guid", "left")
         lines = KeyedTable(models, PROJECT).read(batch.rows.sparkSession)
-        predictions = enriched.join(lines, "project_guid", "left").select(
-            *enriched.columns,
-            F.coalesce("model_scope", F.lit("none")).alias("model_scope"),
-            F.coalesce(predict(mean), mean).alias(f"predicted_{measure}"),
-            F.col("rmse").alias("expected_error"),
-        )
-        batch.deliver(predictions, sink)
+        lines = lines.select(*PROJECT, F.struct("*").alias("model"))
+        projects = batch.hold(lines.join(sites, "project_guid", "full"))
+        readings = batch.hold(usable_readings(batch.rows, PROJECT, [measure], ["data_id"]))
+        features = fold_batch(batch, readings, PROJECT, queue)
+        enriched = features.join(projects, "project_guid", "left")
+        forecast = {
+            "model_scope": F.coalesce(model["model_scope"], F.lit("none")),
+            f"predicted_{measure}": F.coalesce(predict(model, mean), mean),
+            "expected_error": model["rmse"],
+        }
+        batch.deliver(enriched.withColumns(forecast).drop("model"), sink)
 
-    run_batches(source.read_stream(statics.sparkSession, TYPED_READINGS), handle, stream)
+    with staging(spark) as stage:
+        sites = stage(current_statics(statics))
+        run_batches(source.read_stream(spark, TYPED_READINGS), handle, stream)
 
 
 def detect_faults(rows: DataFrame, models: str, table: str, first_day: datetime.date) -> DataFrame:
@@ -97,10 +101,12 @@ def detect_faults(rows: DataFrame, models: str, table: str, first_day: datetime.
     Each run saves its model in a new folder under ``models`` and scores with what it saved.
     If training lacks one of the two labels, there is no model and every score is 0.5.
     """
-    examples, is_past = stage(fault_examples(rows)), F.col("event_time") < day_start(first_day)
-    model = train_detector(examples.where(is_past))
-    if model is not None:
-        path = f"{models}/{first_day}-{uuid.uuid4().hex}"
-        model.save(path)
-        model = LogisticRegressionModel.load(path)
-    return write_by_day(with_fault_scores(examples.where(~is_past), model), table, "event_time")
+    is_past = F.col("event_time") < day_start(first_day)
+    with staging(rows.sparkSession) as stage:
+        examples = stage(fault_examples(rows))
+        model = train_detector(examples.where(is_past))
+        if model is not None:
+            path = f"{models}/{first_day}-{uuid.uuid4().hex}"
+            model.save(path)
+            model = LogisticRegressionModel.load(path)
+        return write_by_day(with_fault_scores(examples.where(~is_past), model), table, "event_time")

@@ -11,7 +11,7 @@ from windrow.functions.user_code import register_row_function
 from windrow.operators.decoding import decode_readings, screen, usable_table_rows
 from windrow.schemas import MEASURES, RAW_MESSAGES, SQL_ROWS, TRAILING_SECONDS
 from windrow.sources.catalog import NamedTable, packaged_sql
-from windrow.sources.topics import Sink, Source
+from windrow.sources.topics import Sink, Source, file_stream
 from windrow.streaming.batches import MicroBatch
 from windrow.streaming.runner import StreamSettings, run_batches, run_into
 
@@ -57,9 +57,7 @@ def insert_features(
         batch.deliver(faulty, quarantine)
         batch.deliver(readable, _FeatureInsert(sink.name, function_name))
 
-    # Without this option, Spark cannot stream a table whose location is a single file.
-    rows = spark.readStream.option("recursiveFileLookup", True).table(source.name)
-    run_batches(rows, handle, stream)
+    run_batches(file_stream(spark, ordered=False).table(source.name), handle, stream)
     spark.catalog.refreshTable(sink.name)
     return spark.table(sink.name)
 

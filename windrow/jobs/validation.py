@@ -1,4 +1,4 @@
-"""Batch jobs that judge and decode records, and set the faulty ones aside.
+"""Batch jobs that check and decode records, and set the faulty ones aside.
 
 Most write two tables under one folder, ``table=clean`` and ``table=quarantine``. A single write
 fills both, so every record is decoded once and lands in exactly one of them. These jobs return
@@ -17,11 +17,11 @@ from windrow.functions.messages import DECLARED_FIELDS
 from windrow.functions.strict_json import members, with_member, without
 from windrow.operators.decoding import (
     OK,
+    check_messages,
     decode_frames,
     decode_messages,
     decode_readings,
     decode_table_rows,
-    judge_messages,
     usable,
     valid_messages,
     with_status,
@@ -50,13 +50,13 @@ def _if_faulty(evidence: Column) -> Column:
     return F.when(F.col("status") != OK, evidence)
 
 
-def _write_both(judged: DataFrame, folder: str, partition: str) -> DataFrame:
+def _write_both(checked: DataFrame, folder: str, partition: str) -> DataFrame:
     table = _if_faulty(F.lit(QUARANTINE)).otherwise(CLEAN)
-    return replace_partitions(judged.withColumn("table", table), folder, "table", partition)
+    return replace_partitions(checked.withColumn("table", table), folder, "table", partition)
 
 
-def _write_both_by_day(judged: DataFrame, folder: str) -> DataFrame:
-    dated = judged.withColumn("received_date", utc_date("received_at"))
+def _write_both_by_day(checked: DataFrame, folder: str) -> DataFrame:
+    dated = checked.withColumn("received_date", utc_date("received_at"))
     return _write_both(dated, folder, "received_date")
 
 
@@ -64,8 +64,8 @@ def validate_messages(
     messages: DataFrame, folder: str, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """Write each raw message either to the clean table or, with its fault, to the quarantine."""
-    judged = judge_messages(messages, measures).select(*messages.columns, "status")
-    return _write_both_by_day(judged, folder)
+    checked = check_messages(messages, measures).select(*messages.columns, "status")
+    return _write_both_by_day(checked, folder)
 
 
 def _first_fault(messages: DataFrame, measures: Sequence[str]) -> tuple[int | None, str | None]:
@@ -75,7 +75,7 @@ def _first_fault(messages: DataFrame, measures: Sequence[str]) -> tuple[int | No
     if plain_fault is not None:
         messages = messages.where(F.col("arrival_seq") <= plain_fault)
     first = F.min(_if_faulty(F.struct("arrival_seq", "status")))
-    return judge_messages(messages, measures).agg(first).first()[0] or (None, None)
+    return check_messages(messages, measures).agg(first).first()[0] or (None, None)
 
 
 def check_strictly(
@@ -85,11 +85,13 @@ def check_strictly(
     bad_position, bad_status = _first_fault(messages, measures)
     position, stop = F.col("arrival_seq"), F.lit(bad_position).cast("bigint")
     passes = stop.isNull() | (position < stop)
-    report = messages.agg(
+    culprit = messages.where(position == stop).select("payload")
+    report = messages.select(position).unionByName(culprit, allowMissingColumns=True)
+    report = report.agg(
         stop.isNotNull().alias("failed"),
         stop.alias("first_bad_seq"),
         F.lit(bad_status).cast("string").alias("first_bad_status"),
-        F.max(F.when(position == stop, F.col("payload"))).alias("first_bad_payload"),
+        F.max("payload").alias("first_bad_payload"),
         F.count_if(passes).alias("passed_count"),
         F.count_if(position > stop).alias("blocked_count"),
     )
@@ -108,7 +110,7 @@ def salvage_messages(
     ``messages`` is typically a quarantine. Texts without a zone are not guessed at. A folder
     topic takes each ``label`` once, so that a repeated run publishes nothing twice.
     """
-    sloppy = usable(judge_messages(messages, measures), measures).where(F.col("status") != OK)
+    sloppy = usable(check_messages(messages, measures), measures).where(F.col("status") != OK)
     mended = sloppy.withColumn("_mended", mend_time_text(F.col("reading_time")))
     timed = mended.withColumn("event_time", parse_event_time(F.col("_mended")))
     others = F.to_json(without(members("document"), ["timestamp"]))
@@ -122,8 +124,8 @@ def store_decoded_messages(
     messages: DataFrame, folder: str, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """Decode raw JSON once into a typed table; undeclared fields are kept in ``extra_json``."""
-    judged = judge_messages(messages, measures)
-    typed = judged.withColumn("_extras", without(members("document"), DECLARED_FIELDS)).select(
+    checked = check_messages(messages, measures)
+    typed = checked.withColumn("_extras", without(members("document"), DECLARED_FIELDS)).select(
         "arrival_seq",
         "received_at",
         "project_guid",
@@ -141,8 +143,8 @@ def store_decoded_messages(
 
 def store_decoded_frames(frames: DataFrame, folder: str) -> DataFrame:
     """Decode binary messages into typed readings; unreadable ones are quarantined as they came."""
-    judged, evidence = with_status(decode_frames(frames), ["record"]), _if_faulty(F.col("frame"))
-    records = judged.select(*frames.columns, "record.*", "status").withColumn("frame", evidence)
+    checked, evidence = with_status(decode_frames(frames), ["record"]), _if_faulty(F.col("frame"))
+    records = checked.select(*frames.columns, "record.*", "status").withColumn("frame", evidence)
     return _write_both_by_day(records, folder)
 
 

@@ -10,7 +10,6 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -82,7 +81,8 @@ class Chunks:
             cuts = F.broadcast(rows.sparkSession.createDataFrame(self.cuts))
             rows = join_on_keys(rows, cuts, self.keys, "left")
         else:
-            rows = rows.withColumn("_cuts", F.lit(np.array(self.cuts["_cuts"][0].as_py())))
+            as_text = F.lit(str(self.cuts["_cuts"][0].as_py()))
+            rows = rows.withColumn("_cuts", F.from_json(as_text, "array<bigint>"))
         # A binary search for the number of cuts at or before the position, one bit per step.
         passed = F.col(CHUNK)
         rows = rows.withColumn(CHUNK, F.lit(0))

@@ -1,7 +1,7 @@
 """From the record layouts to typed readings, and the verdict on each.
 
 A decoder keeps every row and adds ``event_time`` and one double column per measure, null
-where the record has no sound value. :func:`usable` and :func:`screen` then judge the rows by
+where the record has no sound value. :func:`usable` and :func:`screen` then check the rows by
 the columns that a job needs.
 """
 
@@ -193,7 +193,7 @@ def _message_needs(keys: Sequence[str], measures: Sequence[str]) -> list[str]:
     return [*JSON_OBJECT, "event_time", *measures, *keys]
 
 
-def judge_messages(messages: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+def check_messages(messages: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Decode raw messages and add the ``status`` of each."""
     return with_status(decode_messages(messages, measures), _message_needs(SHARED, measures))
 

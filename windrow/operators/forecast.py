@@ -9,6 +9,7 @@ from windrow.operators.blocks import in_time_order, with_window_columns
 from windrow.operators.totals import mean_totals, total_by
 from windrow.operators.trailing import step_key
 from windrow.schemas import TRAILING_SECONDS
+from windrow.storage import stage
 
 # A line is fitted from this many examples on, if their trailing means span more than this.
 LEAST_EXAMPLES = 10
@@ -38,33 +39,32 @@ def forecast_examples(
     return examples.where(F.col("_wait") <= seconds).select(*keys, "event_time", "x", "y")
 
 
-def predict(x: Column) -> Column:
-    """Evaluate the row's ``intercept`` and ``slope``."""
-    return F.col("intercept") + F.col("slope") * x
+def predict(line: Column, x: Column) -> Column:
+    """Evaluate a struct of ``intercept`` and ``slope``."""
+    return line["intercept"] + line["slope"] * x
 
 
 def fit_lines(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return each group's ``example_count``, least-squares line and its ``rmse``.
 
     The error is measured in a second pass over ``examples``: deriving it from the sums of the
-    fit would lose all precision for close fits.
+    fit would lose all precision for close fits. The lines are staged for that join, so that
+    Spark broadcasts them if they are few, and otherwise splits a busy group's examples.
     """
-    fits = examples.groupBy(*keys).agg(
-        F.count("*").alias("_count"),
-        (F.max("x") - F.min("x")).alias("_span"),
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
+    line = F.struct(
+        *keys, F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept")
     )
-    lines = fits.where((F.col("_count") >= LEAST_EXAMPLES) & (F.col("_span") > LEAST_SPAN))
-    residual = F.col("y") - predict(F.col("x"))
-    figures = {
-        "slope": F.max("slope"),
-        "intercept": F.max("intercept"),
-        "rmse": F.sqrt(F.avg(residual * residual)),
-    }
-    reported = (
-        F.when(F.abs(figure) < _NOISE, 0.0).otherwise(figure).alias(name)
-        for name, figure in figures.items()
+    is_sound = (F.count("*") >= LEAST_EXAMPLES) & (F.max("x") - F.min("x") > LEAST_SPAN)
+    fits = examples.groupBy(*keys).agg(line.alias("line"), is_sound.alias("is_sound"))
+    residual = F.col("y") - predict(F.col("line"), F.col("x"))
+    errors = (
+        examples.join(stage(fits.where("is_sound")), list(keys))
+        .groupBy("line")
+        .agg(F.count("*").alias("example_count"), F.sqrt(F.avg(residual * residual)).alias("rmse"))
+        .select("line.*", "example_count", "rmse")
+    )
+    figures = (
+        F.when(F.abs(name) < _NOISE, 0.0).otherwise(F.col(name)).alias(name)
+        for name in ("slope", "intercept", "rmse")
     )
-    by_group = examples.join(lines, list(keys)).groupBy(*keys)
-    return by_group.agg(F.count("*").alias("example_count"), *reported)
+    return errors.select(*keys, "example_count", *figures)

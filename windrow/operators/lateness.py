@@ -2,19 +2,25 @@
 
 The clock is the greatest ``event_time`` among all earlier arrivals. It moves with every
 reading, not with every micro-batch, so that these verdicts do not depend on batching. The
-operators read their input several times: it should be cached or staged.
+operators read their input several times: it should be cheap to compute, cached or staged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrow.functions.event_time import DAY, floor_time
+from windrow.operators.blocks import BLOCK, IS_OWN, with_time_blocks
 from windrow.operators.chunks import with_earlier_max
 from windrow.operators.sliding import SlidingWindows
+from windrow.storage import stage
 
 CLOCK = "newest_before"
 
+# A coarse clock takes a column for each time that it tells. Beyond this, the exact one is cheaper.
+_MOST_COARSE_TIMES = 60
+
 
 def latest_time(rows: DataFrame | None, column: str) -> Column:
     """Compute the greatest value of a timestamp column and return it as a constant."""
@@ -27,6 +33,56 @@ def with_clock(readings: DataFrame) -> DataFrame:
     return with_earlier_max(readings, CLOCK, "event_time")
 
 
+def _first_arrivals_ahead(readings: DataFrame, pane: int, leads: Sequence[int]) -> DataFrame:
+    """Return for each ``_pane`` the first position stamped at least each lead after its start.
+
+    The panes are searched day by day. What lies beyond a day's reach is one number per day.
+    """
+    second, reach = F.col("_second"), max(leads)
+    firsts = readings.groupBy(floor_time("event_time", pane).alias("event_time")).agg(
+        F.min("arrival_seq").alias("_first")
+    )
+    days = with_time_blocks(firsts, DAY, after=reach)
+    days = days.withColumn("_second", F.unix_seconds("event_time"))
+    out_of_earlier_reach = F.min(F.when(second >= F.col(BLOCK) + reach, F.col("_first")))
+    later_days = Window.orderBy(F.desc(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = days.groupBy(BLOCK).agg(F.min(out_of_earlier_reach).over(later_days).alias("_beyond"))
+
+    def first_ahead(lead: int) -> Column:
+        newest_first = Window.partitionBy(BLOCK).orderBy(second.desc())
+        near = F.min("_first").over(newest_first.rangeBetween(Window.unboundedPreceding, -lead))
+        return F.least(near, "_beyond").alias(f"_ahead_{lead}")
+
+    found = days.join(beyond, BLOCK).select(
+        F.col("event_time").alias("_pane"), IS_OWN, *map(first_ahead, leads)
+    )
+    return found.where(IS_OWN).drop(IS_OWN)
+
+
+def with_coarse_clock(
+    readings: DataFrame,
+    windows: SlidingWindows,
+    delays: Sequence[int] = (0,),
+    materialize: Callable[[DataFrame], DataFrame] = stage,
+) -> DataFrame:
+    """Like :func:`with_clock`, but only as exact as is needed to tell which windows had closed.
+
+    A reading needs to know if the clock had reached the end of each of its windows, plus each of
+    the ``delays``. The positions at which it did are the same for a whole pane, so they form a
+    table that grows with time and not with the readings. Once Spark knows its size, it can
+    broadcast that table, and the readings are neither shuffled nor sorted.
+    """
+    ends = range(windows.pane, windows.size + 1, windows.pane)
+    leads = sorted({end + delay for end in ends for delay in delays}, reverse=True)
+    if len(leads) > _MOST_COARSE_TIMES:
+        return with_clock(readings)
+    positions = materialize(_first_arrivals_ahead(readings, windows.pane, leads))
+    reached = (F.when(F.col(f"_ahead_{lead}") < F.col("arrival_seq"), lead) for lead in leads)
+    clock = F.timestamp_seconds(F.unix_seconds("_pane") + F.coalesce(*reached))
+    in_panes = readings.withColumn("_pane", floor_time("event_time", windows.pane))
+    return in_panes.join(positions, "_pane").select(*readings.columns, clock.alias(CLOCK))
+
+
 def with_watermark(readings: DataFrame) -> DataFrame:
     """Add ``event_ms``, the zero-delay ``watermark_ms`` that the reading met, and ``is_late``."""
     event_ms, watermark_ms = F.unix_millis("event_time"), F.unix_millis(CLOCK) - 1
@@ -61,5 +117,5 @@ def losses_by_delay(
             F.count_if(lost == windows.count_holding(second)).alias("readings_lost"),
         )
 
-    counted = with_clock(readings).agg(F.array(*map(losses, delays)).alias("_losses"))
-    return counted.select(F.inline("_losses"))
+    timed = with_coarse_clock(readings, windows, delays)
+    return timed.agg(F.array(*map(losses, delays)).alias("_losses")).select(F.inline("_losses"))

@@ -14,13 +14,13 @@ from windrow.operators.sliding import SlidingWindows
 OUTAGE_SECONDS = 60
 
 
-def fault_rates(judged: DataFrame) -> DataFrame:
+def fault_rates(checked: DataFrame) -> DataFrame:
     """Count each sender's faulty messages by status, with their share of all that it sent.
 
     The sender is the payload's project, or the routing key where the payload names none.
     """
     sender = F.coalesce("project_guid", "msg_key").alias("sender")
-    counts = judged.groupBy(sender, "status").agg(
+    counts = checked.groupBy(sender, "status").agg(
         F.count("*").alias("message_count"),
         F.min("arrival_seq").alias("first_seq"),
         F.max("arrival_seq").alias("last_seq"),
@@ -43,9 +43,9 @@ def drops_by_cause(readings: DataFrame, windows: SlidingWindows = SlidingWindows
         "project_guid",
         (-delay_ms("received_at", "event_time")).alias("lead_ms"),
     )
-    judged = with_earlier_max(readings.withColumn("_stamp", stamp), "_cause", "_stamp")
+    clocked = with_earlier_max(readings.withColumn("_stamp", stamp), "_cause", "_stamp")
     lost = windows.count_closed(F.unix_seconds("event_time"), F.unix_seconds("_cause.event_time"))
-    hits = judged.where(lost > 0).select(
+    hits = clocked.where(lost > 0).select(
         "_cause.project_guid",
         "_cause.lead_ms",
         lost.alias("lost"),

@@ -141,7 +141,7 @@ class Queue(_ArrivalMeans):
 
 @dataclass(frozen=True)
 class ExpiringQueue(Queue):
-    """A queue that is emptied when its key has been idle, judged by the column ``clock``.
+    """A queue that is emptied when its key has been idle, going by the column ``clock``.
 
     ``clock`` must never fall in arrival order. The result ``fresh_queue`` tells which readings
     found the queue empty.

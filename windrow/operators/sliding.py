@@ -89,16 +89,17 @@ def window_totals(
     it. ``earlier`` is a previous result to add to.
     """
     names = [total.name for total in totals]
-    parts = readings.withColumns({total.name: total.of_reading for total in totals})
-    if clock is None and (windows.overlap_heavily or not keys):
+    met = {} if clock is None else {"_clock": clock}
+    parts = readings.withColumns({total.name: total.of_reading for total in totals} | met)
+    if windows.overlap_heavily or not keys:
         pane = floor_time("event_time", windows.pane).alias("event_time")
-        parts = merge_by(parts, [pane, *keys], totals)
+        parts = merge_by(parts, [pane, *keys, *met], totals)
         if windows.overlap_heavily:
             # Neighbouring panes feed the same windows; in one task they merge before the shuffle.
             parts = parts.repartition(floor_time("event_time", windows.size), *keys)
     parts = windows.assign(parts)
-    if clock is not None:
-        parts = parts.where(clock.isNull() | (F.col("window_end") > clock))
+    if met:
+        parts = parts.where(F.col("_clock").isNull() | (F.col("window_end") > F.col("_clock")))
     parts = parts.select(*keys, *BOUNDS, *names)
     if earlier is not None:
         parts = parts.union(earlier.select(*parts.columns))

@@ -82,9 +82,18 @@ _HELP = {
     "retries": "how often a failed run is restarted",
     "retry_seconds": "pause before a restart",
     "partitions": "shuffle and state partitions",
+    "source": "what the job reads",
+    "sink": "where the results go",
     "quarantine": "where faulty records go",
     "table": "folder of the table that the job writes",
     "folder": "folder for the clean table and the quarantine",
+    "messages": "stored raw messages",
+    "readings": "stored typed readings",
+    "history": "stored typed readings up to the handover",
+    "frames": "stored binary messages",
+    "rows": "stored rows of the SQL source table",
+    "statics": "stored static data about projects",
+    "function": "a Python file and the name that it gives the function",
     "keys": "columns to group by; an empty text lets all readings share one group",
     "measures": "the measures that a reading must have",
     "seconds": "length of the trailing window",

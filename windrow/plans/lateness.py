@@ -32,7 +32,7 @@ def late_window_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the sliding job would lose under each of several allowed delays."""
     readings = usable_readings(Workspace(spark, data_dir).table("sensor_readings"), SHARED)
-    return losses_by_delay(stage(readings.select("arrival_seq", "event_time")), SWEPT_DELAYS)
+    return losses_by_delay(readings, SWEPT_DELAYS)
 
 
 def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,11 +41,11 @@ def live_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live forecasts for the later half of the readings, by models fitted to the earlier half."""
     work = Workspace(spark, data_dir)
     statics, table = work.table("project_statics"), work.path("models")
-    source, sink = work.topic("readings"), work.topic("predictions")
+    sink, stream = work.topic("predictions"), work.stream("sensor_readings")
     history, live = split_by_arrival(work.table("sensor_readings"), 0.5)
     models.fit_project_forecasts(history, statics, table)
-    source.write(live, "live")
-    models.publish_forecasts(statics, table, source, sink, work.stream("sensor_readings"))
+    for source in work.replay("sensor_readings", live):
+        models.publish_forecasts(statics, table, source, sink, stream)
     return sink.read(spark).select(
         "arrival_seq",
         "project_guid",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from windrow.jobs.validation import salvage_messages
 from windrow.operators import producers
-from windrow.operators.decoding import judge_messages, usable, valid_messages, with_event_time
+from windrow.operators.decoding import check_messages, usable, valid_messages, with_event_time
 from windrow.plans.workspace import Workspace
 from windrow.schemas import MEASURES, SENSOR
 from windrow.storage import stage
@@ -14,7 +14,7 @@ from windrow.storage import stage
 def fault_rates_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each sender's raw messages are quarantined, and why."""
     messages = Workspace(spark, data_dir).table("raw_messages", spread=True)
-    return producers.fault_rates(judge_messages(messages))
+    return producers.fault_rates(check_messages(messages))
 
 
 def salvage_time_texts(spark: SparkSession, data_dir: str) -> DataFrame:

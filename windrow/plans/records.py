@@ -1,11 +1,11 @@
-"""Judging, decoding and profiling records, in a batch."""
+"""Checking, decoding and profiling records, in a batch."""
 
 from contextlib import suppress
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.examples import climate
 from windrow.functions.user_code import load_from_file
 from windrow.jobs import sql_tables, validation
 from windrow.operators import fields
@@ -18,8 +18,8 @@ def validate_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every raw message: ``ok``, or the first fault found."""
     work = Workspace(spark, data_dir)
     messages = work.table("raw_messages", spread=True)
-    judged = validation.validate_messages(messages, work.path("messages"))
-    return judged.select("arrival_seq", "status")
+    checked = validation.validate_messages(messages, work.path("messages"))
+    return checked.select("arrival_seq", "status")
 
 
 def fail_fast_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +93,7 @@ def table_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_feature_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's dew point, from a function that is loaded from a file and called in SQL."""
     readings = Workspace(spark, data_dir).table("sensor_readings")
-    function = load_from_file(climate.__file__, "dew_point")
+    with resources.as_file(resources.files("windrow.examples") / "climate.py") as path:
+        function = load_from_file(str(path), "dew_point")
     features = sql_tables.apply_row_function(readings, function, "dew_point")
     return features.select("arrival_seq", "project_guid", "dew_point")

@@ -47,20 +47,20 @@ def end_to_end_feature_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_features_redeploy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue means from two deployments: the second takes over at half of the rows."""
     work = Workspace(spark, data_dir)
-    source, sink = work.topic("readings"), work.topic("features")
-    stream = work.stream("sensor_readings")
+    sink, stream = work.topic("features"), work.stream("sensor_readings")
     for run_no, half in enumerate(split_by_arrival(work.table("sensor_readings"), 0.5), start=1):
-        source.write(half, f"half-{run_no}")
-        trailing.stream_queue_means(spark, source, sink, stream, tags={"run_no": run_no})
+        for source in work.replay("sensor_readings", half):
+            trailing.stream_queue_means(spark, source, sink, stream, tags={"run_no": run_no})
     return sink.read(spark).select("arrival_seq", "project_guid", "run_no", *WINDOW_MEANS)
 
 
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue means from a batch over three quarters of the rows, and from a stream after that."""
     work = Workspace(spark, data_dir)
-    source, sink = work.source("sensor_readings"), work.topic("features")
-    history, _ = split_by_arrival(work.table("sensor_readings"), 0.75)
-    trailing.backfill_and_go_live(history, source, sink, work.stream("sensor_readings"))
+    sink, stream = work.topic("features"), work.stream("sensor_readings")
+    history, live = split_by_arrival(work.table("sensor_readings"), 0.75)
+    for source in work.replay("sensor_readings", live):
+        trailing.backfill_and_go_live(history, source, sink, stream)
     return sink.read(spark).select("arrival_seq", "project_guid", "phase", *WINDOW_MEANS)
 
 

@@ -53,13 +53,17 @@ class Workspace:
         return rows.repartition(partitions) if partitions else rows
 
     def source(self, name: str) -> FolderTopic:
-        """Return an input as a topic that is read where it lies, in one batch."""
-        return FolderTopic(self._input_path(name), self._spread_over(name))
+        """Return an input as a topic that is read where it lies, in no particular order."""
+        return FolderTopic(self._input_path(name), self._spread_over(name), ordered=False)
 
-    def replay(self, name: str) -> Iterator[FolderTopic]:
-        """Yield a topic each time it has gained the next stretch of an input."""
+    def replay(self, name: str, part: DataFrame | None = None) -> Iterator[FolderTopic]:
+        """Yield a topic each time it has gained the next stretch of an input, or of a part of it.
+
+        A whole input comes in two stretches at least, so that the job has to resume from its state.
+        """
         topic = self.topic(name)
-        for _ in replay(self.table(name), topic):
+        rows, least_stretches = (self.table(name), 2) if part is None else (part, 1)
+        for _ in replay(rows, topic, least_stretches):
             yield topic
 
     def path(self, name: str) -> str:

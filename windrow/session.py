@@ -1,19 +1,20 @@
-"""A Spark session with the settings that suit the jobs."""
+"""A Spark session with the settings that suit the jobs. No result depends on them."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# No result depends on these. Settings given to spark-submit or to build_session win.
-DEFAULT_SETTINGS = {
+# These can only be set before the session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster, spark-submit or the caller has set them.
+_DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -21,9 +22,12 @@ def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or return the running one."""
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
+    builder = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS)
     if master:
-        conf.setMaster(master)
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in _DEFAULT_SETTINGS.items():
+        if not given.contains(key) and key not in (settings or {}):
+            spark.conf.set(key, value)
+    return spark

@@ -6,6 +6,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from windrow.storage import absolute
+
 
 def packaged_sql(package: str, name: str) -> str:
     """Return the text of ``sql/<name>.sql`` in a package."""
@@ -22,4 +24,4 @@ class NamedTable:
 
     def declare(self, spark: SparkSession, default_sql: str) -> None:
         text = Path(self.definition).read_text(encoding="utf-8") if self.definition else default_sql
-        spark.sql(text, args={"name": self.name, "location": self.location})
+        spark.sql(text, args={"name": self.name, "location": absolute(spark, self.location)})

@@ -11,13 +11,11 @@ from windrow.storage import NewFolder, list_names, rename
 
 STRETCHES_SETTING = "spark.windrow.replayStretches"
 
-# At least two, so that every replay carries state from one batch to the next.
-_LEAST_STRETCHES = 2
 _MOST_STRETCHES = 100
 _ROWS_PER_CORE = 2_000_000
 
 
-def replay(rows: DataFrame, topic: FolderTopic) -> Iterator[str]:
+def replay(rows: DataFrame, topic: FolderTopic, least_stretches: int = 1) -> Iterator[str]:
     """Publish all ``rows`` in stretches of consecutive positions, and pause after each.
 
     The caller runs its job during the pauses. The rows are written once, without a shuffle, to
@@ -34,7 +32,7 @@ def replay(rows: DataFrame, topic: FolderTopic) -> Iterator[str]:
         return
 
     cores = spark.sparkContext.defaultParallelism
-    fitting = max(_LEAST_STRETCHES, math.ceil(count / cores / _ROWS_PER_CORE))
+    fitting = max(least_stretches, math.ceil(count / cores / _ROWS_PER_CORE))
     stretches = min(int(spark.conf.get(STRETCHES_SETTING, str(fitting))), _MOST_STRETCHES)
     cuts = [marks[step * _MOST_STRETCHES // stretches] for step in range(1, stretches)]
     before_cuts = (F.when(F.col("arrival_seq") < cut, f"{i:03}") for i, cut in enumerate(cuts))

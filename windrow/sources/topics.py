@@ -5,9 +5,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from windrow.storage import exists, make_folder, write_once
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 class Source(Protocol):
     """A stream of records. Batches come in arrival order; the rows within one need not."""
@@ -28,6 +31,17 @@ class Topic(Source, Sink, Protocol):
     """Written by one job and read by the next."""
 
 
+def file_stream(spark: SparkSession, ordered: bool) -> DataStreamReader:
+    """Return a reader of all files below a path.
+
+    The files of one written batch are in no order, so an ``ordered`` stream has to take all new
+    files at once. Any other works off a backlog in batches of a size that suits the cluster.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader if ordered else reader.option("maxBytesPerTrigger", limit)
+
+
 def after_last_position(stream: DataFrame, seen: DataFrame, path: str) -> DataFrame:
     """Skip the records of a stream up to the last position in ``seen``.
 
@@ -45,7 +59,7 @@ class FolderTopic:
     """A topic on the shared file system, with one subfolder per batch written.
 
     A batch appears all at once and only once, which makes delivery exactly-once. Any other
-    Parquet file or folder can be read as a topic too; all that is new forms one batch.
+    Parquet file or folder can be read as a topic too.
     """
 
     path: str
@@ -53,9 +67,12 @@ class FolderTopic:
     partitions: int | None = None
     """Spread each batch over this many tasks, for topics with fewer files than there are cores."""
 
+    ordered: bool = True
+    """Whether the job that reads the topic depends on the order of arrival."""
+
     def read_stream(self, spark: SparkSession, schema: str) -> DataFrame:
         make_folder(spark, self.path)
-        rows = spark.readStream.schema(schema).parquet(self.path, recursiveFileLookup=True)
+        rows = file_stream(spark, self.ordered).schema(schema).parquet(self.path)
         return rows.repartition(self.partitions) if self.partitions else rows
 
     def subscribe(self, spark: SparkSession, schema: str, checkpoint: str) -> DataFrame:

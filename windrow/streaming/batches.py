@@ -72,6 +72,11 @@ class MicroBatch:
         self._cached.append(rows.persist())
         return rows
 
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`hold`, but compute the rows now, so that joins can go by their real size."""
+        self.hold(rows).write.format("noop").mode("append").save()
+        return rows
+
     def state(self, name: str) -> DataFrame | None:
         """Return what the previous batch saved under ``name``."""
         return self._carried.load(self.rows.sparkSession, name, self._number - 1)

@@ -51,7 +51,7 @@ def queue_members(
     before = batch.state(_MEMBERS_STATE)
     candidates = batch.hold(readings if before is None else readings.unionByName(before))
     lead = F.unix_seconds("_newest_after") - F.unix_seconds("event_time")
-    judged = with_later_max(candidates, "_newest_after", "event_time", keys)
-    members = batch.hold(judged.where(F.zeroifnull(lead) <= seconds).select(*readings.columns))
+    compared = with_later_max(candidates, "_newest_after", "event_time", keys)
+    members = batch.hold(compared.where(F.zeroifnull(lead) <= seconds).select(*readings.columns))
     batch.save_state(members, _MEMBERS_STATE)
     return members

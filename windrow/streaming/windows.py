@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from windrow.functions.event_time import utc_date
 from windrow.functions.messages import feature_name
-from windrow.operators.lateness import CLOCK, latest_time, with_clock
+from windrow.operators.lateness import CLOCK, latest_time, with_coarse_clock
 from windrow.operators.sliding import BOUNDS, SlidingWindows, window_totals
 from windrow.operators.totals import (
     Total,
@@ -39,23 +39,17 @@ def close_windows(
     All keys share one clock, which moves with every reading. Spark's watermark moves only
     between batches, so what it drops depends on where they are cut. The state is the totals of
     the open windows. The newest reading is always in one of them, so they also hold the clock.
-
-    A window takes the ``carried`` columns from its last-arrived reading. They may be wide, so
-    they are joined to the totals instead of being sorted and copied with every reading.
+    A window takes the ``carried`` columns from its last-arrived reading.
     """
-    totals = [*mean_totals(measures), last_arrival(), Total("_newest", F.col("event_time"), F.max)]
+    newest = Total("_newest", F.col("event_time"), F.max)
+    totals = [*mean_totals(measures), last_arrival(*carried), newest]
     still_open = batch.state(_OPEN_WINDOWS)
-    clock = F.greatest(CLOCK, latest_time(still_open, "_newest"))
-    timed = with_clock(readings.drop(*carried))
+    clock = F.greatest(CLOCK, latest_time(still_open, newest.name))
+    timed = with_coarse_clock(readings, windows, materialize=batch.materialize)
     updated = batch.hold(window_totals(timed, keys, windows, totals, clock, still_open))
-    is_closed = F.col("window_end") <= latest_time(updated, "_newest")
-    if carried:
-        members = readings.select(F.col("arrival_seq").alias("last_seq"), *carried)
-        if still_open is not None:
-            members = members.union(still_open.select(*members.columns).distinct())
-        updated = batch.hold(updated.join(members, "last_seq"))
+    is_closed = F.col("window_end") <= latest_time(updated, newest.name)
     batch.save_state(updated.where(~is_closed), _OPEN_WINDOWS)
-    return with_means(updated.where(is_closed).drop("_newest"), measures)
+    return with_means(updated.where(is_closed).drop(newest.name), measures)
 
 
 def window_table(path: str, keys: Sequence[str], schema: StructType | None = None) -> KeyedTable:
