@@ -158,6 +158,7 @@ def _readings(chance: random.Random, count: int = 600) -> list[tuple]:
         if index % 19 == 18:
             record = chance.choice(rows)[2:]
         rows.append((position, received_at, *record))
+    rows[1], rows[-1] = (-(2**63), *rows[1][1:]), (2**63 - 1, *rows[-1][1:])
     return rows
 
 

@@ -88,3 +88,13 @@ def test_query_returns_the_expected_rows(query, tables, result):
 @runs(*STATEFUL, on=["odd"], stretches=5)
 def test_batch_boundaries_and_restarts_change_nothing(query, tables, result):
     assert_same_rows(result.rows, EXPECTED[query].rows(tables))
+
+
+@runs(
+    sliding_streams.sliding_features_job,
+    sliding_streams.sliding_by_project_stream,
+    on=["larger_sample"],
+    stretches=3,
+)
+def test_batches_too_large_to_sort_close_the_same_windows(query, tables, result):
+    assert_same_rows(result.rows, EXPECTED[query].rows(tables))

@@ -15,7 +15,7 @@ from windrow.functions.event_time import DAY
 from windrow.jobs import backfill, maintenance, sliding, validation
 from windrow.plans.workspace import Workspace
 from windrow.schemas import PROJECT, RAW_MESSAGES, TYPED_READINGS
-from windrow.sources.tables import KeyedTable
+from windrow.sources.tables import KeyedTable, replace_partitions, same_days
 from windrow.streaming.windows import window_table
 
 
@@ -41,6 +41,16 @@ def test_compaction_keeps_the_rows_and_removes_only_its_own_folders(spark, tmp_p
     assert names[0].endswith("earlier-run") and len(names) <= 6
 
 
+def test_only_the_days_asked_for_are_read_even_at_the_ends_of_the_calendar(spark, tmp_path):
+    days = ["0000-12-31", "0999-01-01", "1582-10-10", "2025-03-30", "+10000-01-01"]
+    rows = spark.createDataFrame(zip(days), "text string").selectExpr("*", "date(text) AS day")
+    table = replace_partitions(rows, str(tmp_path), "day")
+    for file in (tmp_path / "day=2025-03-30").glob("*.parquet"):
+        file.write_text("unreadable")
+    asked = same_days(rows.where("text != '2025-03-30'"), "day")
+    assert_rows(table.where(asked).select("text"), [(day,) for day in days if day != "2025-03-30"])
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_the_job_ends(spark):
     with storage.staging(spark) as stage:
         (file,) = stage(spark.range(3).coalesce(1)).inputFiles()

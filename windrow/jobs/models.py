@@ -70,8 +70,8 @@ def publish_forecasts(
 ) -> None:
     """Publish every typed reading with its site, its queue's mean and the predicted next value.
 
-    The model table is read anew for each batch, so retraining needs no restart. For a project
-    without a model the prediction is the mean itself, and ``model_scope`` is ``none``.
+    ``models`` is a table of project forecasts. It is read anew for each batch, so retraining needs
+    no restart. Without a model the prediction is the mean itself, and ``model_scope`` is ``none``.
     """
     spark, queue = statics.sparkSession, Queue([measure], seconds)
     mean, model = F.col(feature_name(measure)), F.col("model")

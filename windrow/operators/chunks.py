@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import add_present, evaluate_once, join_on_keys
@@ -27,6 +27,11 @@ _MOST_CHUNKS = 100_000
 _SAMPLES_PER_CHUNK = 20
 
 
+def least_chunk_rows(spark: SparkSession) -> int:
+    """Return the number of rows below which splitting costs more than it saves."""
+    return int(spark.conf.get(MIN_CHUNK_ROWS_SETTING, str(_DEFAULT_MIN_CHUNK_ROWS)))
+
+
 @dataclass(frozen=True)
 class Chunks:
     """The positions at which busy keys are cut.
@@ -42,10 +47,9 @@ class Chunks:
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], split: bool = True) -> "Chunks":
         """Choose the cuts for ``rows``, at the cost of a count and a sampling pass."""
-        conf = rows.sparkSession.conf
-        partitions = int(conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         most_chunks = min(_CHUNKS_PER_PARTITION * partitions, _MOST_CHUNKS)
-        least_rows = int(conf.get(MIN_CHUNK_ROWS_SETTING, str(_DEFAULT_MIN_CHUNK_ROWS)))
+        least_rows = least_chunk_rows(rows.sparkSession)
         row_count = rows.count()
         chunk_rows = max(math.ceil(row_count / most_chunks), least_rows)
         tasks = min(row_count // least_rows + 1, partitions)

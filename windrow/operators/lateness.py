@@ -1,7 +1,7 @@
 """Out-of-order arrival: the clock that each reading met, and the windows it came too late for.
 
 The clock is the greatest ``event_time`` among all earlier arrivals. It moves with every
-reading, not with every micro-batch, so that these verdicts do not depend on batching. The
+reading, not with every micro-batch, so that the results do not depend on batching. The
 operators read their input several times: it should be cheap to compute, cached or staged.
 """
 

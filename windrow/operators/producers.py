@@ -39,7 +39,7 @@ def drops_by_cause(readings: DataFrame, windows: SlidingWindows = SlidingWindows
     """
     stamp = F.struct(
         "event_time",
-        (-F.col("arrival_seq")).alias("earliness"),
+        F.bitwise_not("arrival_seq").alias("earliness"),
         "project_guid",
         (-delay_ms("received_at", "event_time")).alias("lead_ms"),
     )

@@ -164,6 +164,7 @@ def _scan(
         narrow = mixed.select(*needed).where(F.col(CHUNK) < LAST_CHUNK)
         schema = _nullable(*narrow.schema)
         summaries = scanned(narrow, schema, with_rows=False, with_state=True)
+        # Only the few state rows of each chunk meet here, never the rows themselves.
         by_key = summaries.repartition(*keys) if keys else summaries.repartition(1)
         openings = by_key.sortWithinPartitions(*order).mapInArrow(
             partial(_open_chunks, fold=fold, keys=keys), schema

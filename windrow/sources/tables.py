@@ -34,9 +34,12 @@ def write_by_day(rows: DataFrame, path: str, time: str) -> DataFrame:
 
 
 def same_days(rows: DataFrame, day_column: str) -> Column:
-    """Return a filter for the days that occur in ``rows``, which lets a scan skip all others."""
-    days = rows.agg(F.collect_set(day_column)).first()[0]
-    return F.col(day_column).isin(days)
+    """Return a filter for the days that occur in ``rows``, which lets a scan skip all others.
+
+    The days are fetched as numbers, since a broken clock may name one that Python has no date for.
+    """
+    day = F.unix_date(day_column)
+    return day.isin(rows.agg(F.collect_set(day)).first()[0])
 
 
 class KeyedTable:

@@ -69,6 +69,7 @@ class NewFolder:
     def discard(self) -> None:
         files, location = _locate(self._spark, self.path)
         files.delete(location, True)
+        files.cancelDeleteOnExit(location)
 
     def discard_at_exit(self) -> None:
         files, location = _locate(self._spark, self.path)

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from windrow.functions.event_time import utc_date
 from windrow.functions.messages import feature_name
-from windrow.operators.lateness import CLOCK, latest_time, with_coarse_clock
+from windrow.operators.chunks import least_chunk_rows
+from windrow.operators.lateness import CLOCK, latest_time, with_clock, with_coarse_clock
 from windrow.operators.sliding import BOUNDS, SlidingWindows, window_totals
 from windrow.operators.totals import (
     Total,
@@ -20,11 +21,21 @@ from windrow.operators.totals import (
     with_means,
 )
 from windrow.sources.tables import KeyedTable, same_days
+from windrow.storage import staging
 from windrow.streaming.batches import MicroBatch
 from windrow.streaming.runner import StreamSettings, run_batches
 
 _OPEN_WINDOWS = "open_windows"
 
+# Up to this many of the smallest chunks, sorting a batch is faster than building a coarse clock.
+_MOST_CHUNKS_TO_SORT = 50
+
+
+def _with_batch_clock(batch: MicroBatch, readings: DataFrame, windows: SlidingWindows) -> DataFrame:
+    if readings.count() <= _MOST_CHUNKS_TO_SORT * least_chunk_rows(readings.sparkSession):
+        return with_clock(readings)
+    return with_coarse_clock(readings, windows, materialize=batch.materialize)
+
 
 def close_windows(
     batch: MicroBatch,
@@ -45,7 +56,7 @@ def close_windows(
     totals = [*mean_totals(measures), last_arrival(*carried), newest]
     still_open = batch.state(_OPEN_WINDOWS)
     clock = F.greatest(CLOCK, latest_time(still_open, newest.name))
-    timed = with_coarse_clock(readings, windows, materialize=batch.materialize)
+    timed = _with_batch_clock(batch, readings, windows)
     updated = batch.hold(window_totals(timed, keys, windows, totals, clock, still_open))
     is_closed = F.col("window_end") <= latest_time(updated, newest.name)
     batch.save_state(updated.where(~is_closed), _OPEN_WINDOWS)
@@ -71,25 +82,30 @@ class CorrectedWindows:
     def _totals(self) -> list[Total]:
         return [*mean_totals(self.measures), *self.also]
 
+    def _gains(self, readings: DataFrame) -> DataFrame:
+        return window_totals(readings, self.keys, self.windows, self._totals)
+
     def _as_stored(self, totals: DataFrame) -> DataFrame:
         means = {feature_name(m): F.col(f"sum_{m}") / F.col("window_count") for m in self.measures}
         return totals.withColumns({**means, "window_date": utc_date("window_start")})
 
-    def follow(self, readings: DataFrame, stream: StreamSettings) -> KeyedTable:
-        """Insert or update the windows that each batch touches, reading only their days."""
-        layout = self._as_stored(window_totals(readings, self.keys, self.windows, self._totals))
-        table = window_table(self.path, self.keys, layout.schema)
+    def _updated(self, table: KeyedTable, gains: DataFrame) -> DataFrame:
+        """Add the stored totals to a batch's, reading only the days that it touches."""
+        days = same_days(self._as_stored(gains), "window_date")
 
-        def handle(batch: MicroBatch) -> None:
-            gains = batch.hold(window_totals(batch.rows, self.keys, self.windows, self._totals))
+        def touched(rows: DataFrame) -> DataFrame:
+            return rows.where(days).join(gains, table.keys, "left_semi")
+
+        before = table.read(gains.sparkSession, touched).select(*gains.columns)
+        return self._as_stored(merge_by(gains.union(before), [*BOUNDS, *self.keys], self._totals))
 
-            def touched(rows: DataFrame) -> DataFrame:
-                return rows.where(days).join(gains, table.keys, "left_semi")
+    def follow(self, readings: DataFrame, stream: StreamSettings) -> KeyedTable:
+        """Insert or update the windows that each batch of a stream touches."""
+        table = window_table(self.path, self.keys, self._as_stored(self._gains(readings)).schema)
 
-            days = same_days(self._as_stored(gains), "window_date")
-            before = table.read(gains.sparkSession, touched).select(*gains.columns)
-            updated = merge_by(gains.union(before), [*BOUNDS, *self.keys], self._totals)
-            batch.deliver(self._as_stored(updated), table)
+        def handle(batch: MicroBatch) -> None:
+            with staging(readings.sparkSession) as stage:
+                batch.deliver(self._updated(table, stage(self._gains(batch.rows))), table)
 
         run_batches(readings, handle, stream)
         return table
