@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.columns import evaluate_once
 from windrow.functions.event_time import mend_time_text, parse_event_time, utc_date
 from windrow.functions.messages import DECLARED_FIELDS
 from windrow.functions.strict_json import members, with_member, without
@@ -111,7 +112,7 @@ def salvage_messages(
     topic takes each ``label`` once, so that a repeated run publishes nothing twice.
     """
     sloppy = usable(check_messages(messages, measures), measures).where(F.col("status") != OK)
-    mended = sloppy.withColumn("_mended", mend_time_text(F.col("reading_time")))
+    mended = evaluate_once(sloppy, {"_mended": mend_time_text(F.col("reading_time"))})
     timed = mended.withColumn("event_time", parse_event_time(F.col("_mended")))
     others = F.to_json(without(members("document"), ["timestamp"]))
     payload = with_member(others, "timestamp", F.format_string('"%s"', "_mended"))
