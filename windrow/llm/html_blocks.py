@@ -107,9 +107,12 @@ class Page:
         if any(element is not holder for _, element in sizes):
             holder = self.elements[holder.block]
         linked = sum(size for size, element in sizes if element.in_link)
-        distance = self._last_depth + holder.depth - 2 * self._least_depth
+        # Text that shares its element with an earlier block counts as a paragraph inside it.
+        is_loose = bool(self.blocks) and self.blocks[-1].holder.number >= holder.block
+        depth = holder.depth + is_loose
+        distance = self._last_depth + depth - 2 * self._least_depth
         self.blocks.append(Block(text, holder, linked / sum(size for size, _ in sizes), distance))
-        self._last_depth = self._least_depth = holder.depth
+        self._last_depth, self._least_depth = depth, holder.depth
 
     def _start(self, tag: str, attribute_text: str) -> None:
         is_block = tag in _BLOCK_TAGS

@@ -9,7 +9,7 @@ inside a menu goes.
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -70,15 +70,24 @@ def _names(element: Element) -> set[str]:
     return {element.tag, *map(str.lower, _NAME_WORD.findall(_MODIFIER.sub(" ", given)))}
 
 
+def _plain_size(block: Block) -> float:
+    return 1 + len(block.text) * (1 - block.link_share)
+
+
 class _Layout:
     """For each element of a page: is it in an article, in boilerplate, in the main region?"""
 
     def __init__(self, page: Page):
         self._page = page
         self._names = [_names(element) for element in page.elements]
-        self.in_article = self._inherited([element.tag == "article" for element in page.elements])
         self.in_boilerplate = self._find_boilerplate()
-        region = self._find_main_region()
+        blocks = [block for block in page.blocks if not self.in_boilerplate[block.holder.number]]
+        headlines = self._totals([block for block in blocks if self._tag(block) == "h1"])
+        # Beside an article with a headline, other articles are teasers or comments.
+        articles = [element.tag == "article" for element in page.elements]
+        leading = [is_article and size > 0 for is_article, size in zip(articles, headlines)]
+        self.in_article = self._inherited(leading if any(leading) else articles)
+        region = self._find_main_region(blocks, headlines, any(leading))
         self.in_main_region = self._inherited([e.number == region for e in page.elements])
 
     def _inherited(self, marks: list[bool]) -> list[bool]:
@@ -87,11 +96,11 @@ class _Layout:
             marks[element.number] |= marks[element.parent]
         return marks
 
-    def _totals(self, blocks: list[Block]) -> list[float]:
-        """Count the characters of these blocks, outside links, that each element holds."""
+    def _totals(self, blocks: list[Block], size: Callable = _plain_size) -> list[float]:
+        """Add up, for each element, the sizes of those of the blocks that it holds."""
         totals = [0.0] * len(self._page.elements)
         for block in blocks:
-            totals[block.holder.number] += _plain_size(block)
+            totals[block.holder.number] += size(block)
         for element in reversed(self._page.elements[1:]):
             totals[element.parent] += totals[element.number]
         return totals
@@ -125,23 +134,20 @@ class _Layout:
         wraps = (held and 2 * size > sizes[0] for held, size in zip(sure, sizes))
         return self._inherited([mark and not wrap for mark, wrap in zip(marks, wraps)])
 
-    def _find_main_region(self) -> int:
+    def _find_main_region(self, blocks: list[Block], headlines: list[float], is_led: bool) -> int:
         """Return the element that holds the article: the one richest in paragraphs, or its frame."""
-        elements = self._page.elements
-        blocks = [b for b in self._page.blocks if not self.in_boilerplate[b.holder.number]]
-        headlines = self._totals([block for block in blocks if self._tag(block) == "h1"])
-        richness = [0.0] * len(elements)
+        elements, counts = self._page.elements, self._totals(blocks, lambda _: 1)
+        richness, named = [0.0] * len(elements), self._named(_CONTENT_WORDS)
         for block in blocks:
-            own = elements[block.holder.block]
-            richness[own.parent] += _plain_size(block)
-            if own.parent:
-                richness[elements[own.parent].parent] += _plain_size(block) / 2
-        named = self._named(_CONTENT_WORDS)
-        leading = self._inherited([e.tag == "article" and headlines[e.number] > 0 for e in elements])
+            own = block.holder.block
+            container = own if counts[own] > 1 else elements[own].parent
+            richness[container] += _plain_size(block)
+            if container:
+                richness[elements[container].parent] += _plain_size(block) / 2
 
         def merit(number: int) -> tuple[bool, float]:
             signs = named[number] + self.in_article[number] + bool(number and headlines[number])
-            return leading[number], richness[number] * 3**signs
+            return is_led and self.in_article[number], richness[number] * 3**signs
 
         ancestors = [max(range(len(elements)), key=merit)]
         while parent := elements[ancestors[-1]].parent:
@@ -165,10 +171,6 @@ class _Layout:
         }
 
 
-def _plain_size(block: Block) -> float:
-    return 1 + len(block.text) * (1 - block.link_share)
-
-
 def _smoothness_edges(page: Page) -> Iterator[tuple[int, int, int]]:
     """Tie each block to the one before it, and to its last like sibling across any insertion."""
     full, last_sibling = _SMOOTHNESS * _CAPACITY_PER_UNIT, {}
