@@ -67,8 +67,8 @@ class QualityModel:
 
 
 def _statistics(saved: Column | np.ndarray, size: Column | np.ndarray) -> tuple:
-    """Return the saving per byte, and the weight that a text so short leaves to the prior."""
-    return saved / (size + _PRIOR_BYTES), _PRIOR_BYTES / (size + _PRIOR_BYTES)
+    """Return the saving in percent, and the weight that a text so short leaves to the prior."""
+    return 100 * saved / (size + _PRIOR_BYTES), _PRIOR_BYTES / (size + _PRIOR_BYTES)
 
 
 def _sample_blocks(examples: DataFrame, label: int, count: int) -> pa.Table:

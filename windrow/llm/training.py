@@ -70,7 +70,8 @@ class Calibration:
     def fit(cls, statistics: np.ndarray, labels: np.ndarray, share: float) -> "Calibration":
         """Fit to one row per example, weighted as if ``share`` of them had label 1.
 
-        Unless both labels occur, the result is that share for every text.
+        The statistics should be of the order of 1, since large slopes are penalised. Unless both
+        labels occur, the result is that share for every text.
         """
         counts = np.bincount(labels, minlength=2)
         if not counts.all():
@@ -78,8 +79,7 @@ class Calibration:
         order = np.lexsort([labels, *statistics.T])
         statistics, labels = statistics[order], labels[order]
         weights = (np.array([1 - share, share]) * len(labels) / counts)[labels]
-        centre, spread = statistics.mean(axis=0), np.maximum(statistics.std(axis=0), 1e-6)
-        design = np.column_stack([np.ones(len(labels)), (statistics - centre) / spread])
+        design = np.column_stack([np.ones(len(labels)), statistics])
         fitted, ridge = np.zeros(design.shape[1]), _RIDGE * np.eye(design.shape[1])
         for _ in range(_NEWTON_STEPS):
             chance = np.exp(-np.logaddexp(0, -design @ fitted))
@@ -87,8 +87,7 @@ class Calibration:
             curvature = (design.T * weights * chance * (1 - chance)) @ design + ridge
             step = np.linalg.solve(curvature, gradient)
             fitted += step / max(1, np.abs(step).max() / 2)
-        slopes = fitted[1:] / spread
-        return cls(float(fitted[0] - slopes @ centre), tuple(slopes.tolist()))
+        return cls(float(fitted[0]), tuple(fitted[1:].tolist()))
 
     def probability(self, *statistics: Column) -> Column:
         terms = (slope * value for slope, value in zip(self.slopes, statistics, strict=True))
