@@ -2,9 +2,11 @@
 
 A running sum of doubles drifts, and one huge value spoils it for good. So each double is
 read as its shortest decimal form and scaled to a whole number. Sensor values have few
-digits and fit 64 bits; any other batch uses Python's unbounded integers, with equal results.
+digits and fit 64 bits. The few that do not are kept beside them as Python's unbounded integers,
+and only the means that they enter take the slow way.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -16,12 +18,26 @@ _SAFE_MAGNITUDE = 10**15
 _COMMON_SCALES = (2, 4, 6, 9)
 
 
+def _quotients(units: np.ndarray, scale: int, counts: np.ndarray, digits: int | None) -> np.ndarray:
+    if digits is None:
+        return (units / (counts.astype(units.dtype) * 10**scale)).astype(np.float64)
+    kind = units.dtype if digits <= scale else object
+    dividends = units.astype(kind) * 10 ** max(digits - scale, 0)
+    divisors = counts.astype(kind) * 10 ** max(scale - digits, 0)
+    floors = dividends // divisors
+    twice_rest = 2 * (dividends - floors * divisors)
+    up = (twice_rest > divisors) | ((twice_rest == divisors) & (floors % 2 == 1))
+    return (np.where(up, floors + 1, floors) / 10**digits).astype(np.float64)
+
+
 @dataclass(frozen=True)
 class Decimals:
-    """The numbers ``units / 10**scale``."""
+    """The numbers ``units / 10**scale + rest / 10**rest_scale``, most of them without a rest."""
 
     units: np.ndarray
     scale: int
+    rest: np.ndarray | None = None
+    rest_scale: int = 0
 
     @classmethod
     def read(cls, values: np.ndarray, texts: pa.Array, total_count: int) -> "Decimals":
@@ -29,43 +45,54 @@ class Decimals:
 
         ``total_count`` bounds the divisor of any mean that will be taken.
         """
-        if texts.null_count == len(texts):
-            for scale in _COMMON_SCALES:
-                with np.errstate(over="ignore"):
-                    units = np.rint(values * 10**scale)
-                    magnitude = max(np.abs(units).sum(), total_count * 10**scale)
-                if magnitude < _SAFE_MAGNITUDE and np.array_equal(units / 10**scale, values):
-                    return cls(units.astype(np.int64), scale)
-        numbers = [Decimal(t or repr(v)) for v, t in zip(values.tolist(), texts.to_pylist())]
-        scale = max(0, -min(number.as_tuple().exponent for number in numbers))
-        ratios = (number.as_integer_ratio() for number in numbers)
-        power = 10**scale
-        return cls(np.array([top * power // bottom for top, bottom in ratios], object), scale)
+        has_no_text, attempts = np.asarray(texts.is_null()), []
+        for scale in _COMMON_SCALES:
+            with np.errstate(over="ignore"):
+                units = np.rint(values * 10**scale)
+                magnitude = np.maximum(np.abs(units) * len(units), float(total_count * 10**scale))
+            fits = has_no_text & (magnitude < _SAFE_MAGNITUDE) & (units / 10**scale == values)
+            attempts.append((np.flatnonzero(~fits), np.where(fits, units, 0).astype(np.int64), scale))
+            if fits.all():
+                return cls(*attempts[-1][1:])
+
+        odd, units, scale = min(attempts, key=lambda attempt: len(attempt[0]))
+        spelled = zip(values[odd].tolist(), texts.take(odd).to_pylist())
+        numbers = [Decimal(text or repr(value)) for value, text in spelled]
+        rest_scale = max(scale, -min(number.as_tuple().exponent for number in numbers))
+        ratios, power = (number.as_integer_ratio() for number in numbers), 10**rest_scale
+        rest = np.zeros(len(values), object)
+        rest[odd] = np.array([top * power // bottom for top, bottom in ratios], object)
+        return cls(units, scale, rest, rest_scale)
+
+    def summed(self, add_up: Callable[[np.ndarray], np.ndarray]) -> "Decimals":
+        """Apply a function that forms sums of whole numbers."""
+        rest = None if self.rest is None else add_up(self.rest)
+        return Decimals(add_up(self.units), self.scale, rest, self.rest_scale)
+
+    def _with_a_rest(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return which numbers have a rest, and these numbers in units of ``rest_scale``."""
+        odd = np.flatnonzero(self.rest)
+        return odd, self.units[odd].astype(object) * 10 ** (self.rest_scale - self.scale) + self.rest[odd]
 
     def write(self) -> tuple[np.ndarray, pa.Array]:
         """Return doubles and texts for :meth:`read`, with a text only where digits are lost."""
-        if self.units.dtype != object:
-            return self.units / 10**self.scale, pa.nulls(len(self.units), pa.string())
-        numbers = [Decimal(f"{units}e-{self.scale}") for units in self.units]
-        values = [float(number) for number in numbers]
-        texts = [None if Decimal(repr(v)) == n else str(n) for v, n in zip(values, numbers)]
-        return np.array(values, np.float64), pa.array(texts, pa.string())
-
-    def with_units(self, units: np.ndarray) -> "Decimals":
-        return Decimals(units, self.scale)
+        values = self.units / 10**self.scale
+        if self.rest is None:
+            return values, pa.nulls(len(values), pa.string())
+        texts = np.full(len(values), None, object)
+        for index, units in zip(*self._with_a_rest()):
+            number = Decimal(f"{units}e-{self.rest_scale}")
+            values[index] = value = float(number)
+            texts[index] = None if Decimal(repr(value)) == number else str(number)
+        return values, pa.array(texts, pa.string())
 
     def divide(self, counts: np.ndarray, digits: int | None = None) -> np.ndarray:
         """Return the doubles nearest to the exact quotients.
 
         With ``digits``, each exact quotient is first rounded to that many places, halves to even.
         """
-        if digits is None:
-            divisors = counts.astype(self.units.dtype) * 10**self.scale
-            return (self.units / divisors).astype(np.float64)
-        kind = self.units.dtype if digits <= self.scale else object
-        dividends = self.units.astype(kind) * 10 ** max(digits - self.scale, 0)
-        divisors = counts.astype(kind) * 10 ** max(self.scale - digits, 0)
-        floors = dividends // divisors
-        twice_rest = 2 * (dividends - floors * divisors)
-        up = (twice_rest > divisors) | ((twice_rest == divisors) & (floors % 2 == 1))
-        return (np.where(up, floors + 1, floors) / 10**digits).astype(np.float64)
+        quotients = _quotients(self.units, self.scale, counts, digits)
+        if self.rest is not None:
+            odd, units = self._with_a_rest()
+            quotients[odd] = _quotients(units, self.rest_scale, counts[odd], digits)
+        return quotients

@@ -97,9 +97,9 @@ class _ArrivalMeans:
         }
         for name in self.measures:
             values = Decimals.read(rows[name].to_numpy(), rows[f"exact_{name}"], int(counts.sum()))
-            sums = values.with_units(window_sums(values.units))
+            sums = values.summed(window_sums)
             results[feature_name(name)] = sums.divide(results["window_count"], self.digits)
-            totals = values.with_units(np.add.reduceat(values.units[kept], starts))
+            totals = values.summed(lambda units: np.add.reduceat(units[kept], starts))
             state[name], state[f"exact_{name}"] = totals.write()
         return Step(results, state, kept[starts])
 
