@@ -1,24 +1,18 @@
 """A window function: it sees all readings of one window, in arrival order."""
 
-import statistics
-
 import numpy as np
 
 from windrow.operators.user_functions import WindowFunction
 
 
 def _describe(temperature: np.ndarray) -> tuple[int, float, float]:
-    values = temperature.tolist()
-    return len(values), statistics.median(values), values[-1] - values[0]
+    count, ascending = len(temperature), np.sort(temperature)
+    median = (ascending[(count - 1) // 2] + ascending[count // 2]) / 2
+    return count, median, temperature[-1] - temperature[0]
 
 
 MEDIAN_AND_CHANGE = WindowFunction(
     inputs=["temperature"],
     result_schema="window_count bigint, median_temperature double, temperature_change double",
     apply=_describe,
-    aggregates=[
-        "count(*)",
-        "median(temperature)",
-        "max_by(temperature, arrival_seq) - min_by(temperature, arrival_seq)",
-    ],
 )

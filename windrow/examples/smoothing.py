@@ -1,6 +1,7 @@
 """A stateful function: exponential smoothing of a key's temperatures in arrival order."""
 
 import numpy as np
+import pandas as pd
 
 from windrow.operators.user_functions import StateFunction
 
@@ -12,13 +13,10 @@ State = tuple[int, float, float]
 
 
 def _smooth(state: State | None, temperature: np.ndarray) -> tuple[State, tuple]:
-    seen, first, level = state or (0, temperature[0], None)
-    levels = []
-    for value in temperature.tolist():
-        level = value if level is None else NEW_WEIGHT * value + OLD_WEIGHT * level
-        levels.append(level)
-    total = seen + len(levels)
-    return (total, first, level), (range(seen + 1, total + 1), levels)
+    seen, first, level = state or (0, temperature[0], temperature[0])
+    weighted = pd.Series(np.append(level, temperature)).ewm(alpha=NEW_WEIGHT, adjust=False)
+    levels, total = weighted.mean().to_numpy()[1:], seen + len(temperature)
+    return (total, first, levels[-1]), (np.arange(seen + 1, total + 1), levels)
 
 
 def _merge(earlier: State, later: State) -> State:

@@ -7,12 +7,9 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from windrow.functions.columns import join_on_keys
-from windrow.functions.event_time import floor_time
 from windrow.functions.sorted_runs import (
     build_table,
     columns_of,
@@ -22,7 +19,6 @@ from windrow.functions.sorted_runs import (
 )
 from windrow.operators.scan import IS_ROW, Step
 from windrow.operators.sliding import BOUNDS, SlidingWindows
-from windrow.storage import stage
 
 
 @dataclass(frozen=True)
@@ -35,9 +31,6 @@ class WindowFunction:
     apply: Callable[..., tuple]
     """Gets one numpy array per input, in arrival order, and returns the row's values."""
 
-    aggregates: Sequence[str] | None = None
-    """The same values as SQL aggregates, if there are such, for windows too large for a task."""
-
 
 def _apply_to_partition(
     batches: Iterator[pa.RecordBatch],
@@ -59,36 +52,20 @@ def apply_to_windows(
     keys: Sequence[str],
     function: WindowFunction,
     windows: SlidingWindows = SlidingWindows(),
-    members_per_task: int = 100_000,
 ) -> DataFrame:
     """Return each key's non-empty windows with the row that ``function`` makes of them.
 
-    A task holds one Arrow batch and one window at a time. Windows that may have more than
-    ``members_per_task`` members are computed from the function's ``aggregates`` instead, if it
-    has them, and so are never brought together.
+    The function gets every window whole, whatever its size. Windows are spread over the tasks by
+    key and time, and a task holds one Arrow batch and one window's inputs at a time.
     """
     window = [*keys, *BOUNDS]
     columns = dict.fromkeys([*window, "arrival_seq", *function.inputs])
     members = windows.assign(readings).select(*columns)
     result_fields = StructType.fromDDL(function.result_schema).fields
     schema = StructType([*members.select(*window).schema, *result_fields])
-
-    def applied(rows: DataFrame) -> DataFrame:
-        task = partial(_apply_to_partition, function=function, window=window)
-        ordered = rows.repartition(*window).sortWithinPartitions(*BOUNDS, *keys, "arrival_seq")
-        return ordered.mapInArrow(partial(task, output=to_arrow_schema(schema)), schema)
-
-    panes = readings.groupBy(floor_time("event_time", windows.pane).alias("event_time"), *keys)
-    busy = panes.count().where(F.col("count") * (windows.size // windows.pane) > members_per_task)
-    if function.aggregates is None or busy.isEmpty():
-        return applied(members)
-    crowded = stage(windows.assign(busy).select(*window))
-    aggregates = (
-        F.expr(text).cast(field.dataType).alias(field.name)
-        for text, field in zip(function.aggregates, result_fields, strict=True)
-    )
-    large, small = (join_on_keys(members, crowded, window, how) for how in ("semi", "anti"))
-    return applied(small).unionByName(large.groupBy(*window).agg(*aggregates))
+    task = partial(_apply_to_partition, function=function, window=window)
+    ordered = members.repartition(*window).sortWithinPartitions(*BOUNDS, *keys, "arrival_seq")
+    return ordered.mapInArrow(partial(task, output=to_arrow_schema(schema)), schema)
 
 
 @dataclass(frozen=True)
@@ -121,7 +98,7 @@ class StateFold:
     def __init__(self, function: StateFunction):
         self._function = function
         self._state_names = StructType.fromDDL(function.state_schema).names
-        self._result_names = StructType.fromDDL(function.result_schema).names
+        self._results = to_arrow_schema(StructType.fromDDL(function.result_schema))
         self.inputs = function.inputs
         self.state_schema = function.state_schema
         self.result_schema = function.result_schema
@@ -131,7 +108,7 @@ class StateFold:
         inputs = [rows[name].to_numpy() for name in self.inputs]
         is_state = ~rows[IS_ROW].to_numpy()
         saved = zip(*(rows[name].filter(is_state).to_pylist() for name in self._state_names))
-        results = {name: np.full(rows.num_rows, None, object) for name in self._result_names}
+        parts = {field: [] for field in self._results}
         bounds, states = group_bounds(groups), []
         for start, end in bounds:
             earlier = [next(saved) for _ in range(np.count_nonzero(is_state[start:end]))]
@@ -139,8 +116,10 @@ class StateFold:
             fresh = slice(start + len(earlier), end)
             if fresh.start < end:
                 state, values = self._function.process(state, *(column[fresh] for column in inputs))
-                for name, column in zip(self._result_names, values, strict=True):
-                    results[name][fresh] = column
+                for (field, part), column in zip(parts.items(), values, strict=True):
+                    part.append(pa.array(column, field.type))
             states.append(state)
+        places = pa.array(np.cumsum(~is_state) - 1, mask=is_state)
+        results = {f.name: pa.chunked_array(part, f.type).take(places) for f, part in parts.items()}
         state_columns = dict(zip(self._state_names, zip(*states), strict=True))
         return Step(results, state_columns, np.array([start for start, _ in bounds]))
