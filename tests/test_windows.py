@@ -2,24 +2,22 @@
 
 import random
 import statistics
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force.inputs import by_project, grouped, instant, mean
 from tests.brute_force.models import clip
-from tests.brute_force.sliding import medians, windows
+from tests.brute_force.sliding import windows
 from tests.brute_force.trailing import time_windows
 from tests.compare import assert_rows, rows_of
 from tests.pipes import decoded
-from windrow.examples.median_and_change import MEDIAN_AND_CHANGE
 from windrow.operators.decoding import usable_readings
 from windrow.operators.lateness import CLOCK, late_arrivals, with_clock, with_coarse_clock
 from windrow.operators.outliers import clipped_means
-from windrow.operators.sliding import SlidingWindows, sliding_means
+from windrow.operators.sliding import BOUNDS, SlidingWindows, sliding_means
 from windrow.operators.trailing import with_trailing_means, with_trailing_spread
-from windrow.operators.user_functions import apply_to_windows
+from windrow.operators.user_functions import WindowFunction, apply_to_windows
 from windrow.plans.workspace import Workspace
 from windrow.schemas import PROJECT, SHARED, TEMPERATURE
 
@@ -92,16 +90,35 @@ def test_a_small_spread_of_large_values_stays_precise(spark, seconds):
         assert deviation == pytest.approx(statistics.pstdev(values), abs=1e-6)
 
 
-def test_crowded_windows_never_reach_the_users_function(odd, temperatures):
-    describe = MEDIAN_AND_CHANGE.apply
-
-    def only_small(temperature):
-        if len(temperature) > 8:
-            raise MemoryError
-        return describe(temperature)
-
-    function = replace(MEDIAN_AND_CHANGE, apply=only_small)
-    assert_rows(apply_to_windows(temperatures, PROJECT, function, members_per_task=8), medians(odd))
+def test_a_crowded_window_reaches_the_users_function_whole_and_in_order(spark):
+    session, size = spark.newSession(), 120_000
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    readings = session.range(size, numPartitions=4).selectExpr(
+        "-id AS arrival_seq", "timestamp_seconds(id % 5) AS event_time", "double(-id) AS temperature"
+    )
+    function = WindowFunction(
+        TEMPERATURE, "n bigint, rising boolean", lambda t: (len(t), bool((t[1:] > t[:-1]).all()))
+    )
+    assert_rows(apply_to_windows(readings, SHARED, function).drop(*BOUNDS), [(size, True)] * 4)
+
+
+@pytest.mark.parametrize(
+    "add_features",
+    [
+        lambda readings: with_trailing_means(readings, SHARED, TEMPERATURE),
+        lambda readings: with_trailing_spread(readings, SHARED, "temperature"),
+    ],
+)
+def test_no_task_gets_most_of_a_busy_second_even_without_adaptive_execution(spark, add_features):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    readings = session.range(9000).selectExpr(
+        "id AS arrival_seq", "timestamp_seconds(if(id % 3 = 0, 0, id)) AS event_time", "1D temperature"
+    )
+    sizes = dict(rows_of(add_features(readings).groupBy(F.spark_partition_id()).count())).values()
+    assert sum(sizes) == 9000 and max(sizes) < 1500
 
 
 @pytest.mark.parametrize("values_per_task", [10, 1000])

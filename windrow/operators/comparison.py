@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from windrow.functions.messages import feature_name
 from windrow.operators.queue import Queue
 from windrow.operators.scan import scan
-from windrow.operators.trailing import step_key, step_means
+from windrow.operators.trailing import with_trailing_means
 from windrow.schemas import SHARED, TRAILING_SECONDS
+from windrow.storage import stage
 
 # Means that are no further apart than this count as equal.
 TOLERANCE = 1e-6
@@ -31,9 +32,9 @@ def queue_against_event_time(
     readings: DataFrame, keys: Sequence[str], measure: str, seconds: int = TRAILING_SECONDS
 ) -> DataFrame:
     """Compare each key's live queue with the event-time window that a batch job would use."""
-    step, other = step_key(keys), F.col(feature_name(measure)).alias("_other")
-    offline = step_means(readings, keys, [measure], seconds).select(*step, other)
-    return _gaps(scan(readings, keys, Queue([measure], seconds)).join(offline, step), keys, measure)
+    other = F.col(feature_name(measure)).alias("_other")
+    offline = with_trailing_means(readings, keys, [measure], seconds).select(*readings.columns, other)
+    return _gaps(scan(stage(offline), keys, Queue([measure], seconds)), keys, measure)
 
 
 def own_against_shared_queue(

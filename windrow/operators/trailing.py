@@ -2,7 +2,8 @@
 
 Readings are first totalled into *steps*, one per key and second. The windows are computed on
 the steps, block by block, and joined back to the readings. However busy a key or a second is,
-a window partition thus has at most one row per second of its block.
+a window partition thus has at most one row per second of its block. The steps also tell which
+seconds are so busy that the join has to share their readings among tasks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,8 +21,10 @@ from windrow.operators.blocks import (
     with_time_blocks,
     with_window_columns,
 )
+from windrow.operators.skew import join_spread
 from windrow.operators.totals import Total, mean_totals, merge_by, total_by, with_means
 from windrow.schemas import MEASURES, TRAILING_SECONDS
+from windrow.storage import stage
 
 # Spark adds up a sliding frame anew for every row. For windows longer than these many seconds,
 # two running aggregates are cheaper.
@@ -37,6 +40,14 @@ def step_key(keys: Sequence[str]) -> list[str]:
     return ["event_time", *keys]
 
 
+def _joined_back(
+    readings: DataFrame, features: DataFrame, keys: Sequence[str], steps: DataFrame, count: str
+) -> DataFrame:
+    """Give each reading the features of its step. Column ``count`` of ``steps`` tells their sizes."""
+    counts = steps.withColumn("count", F.col(count))
+    return join_spread(readings, features, step_key(keys), "arrival_seq", counts=counts)
+
+
 @dataclass(frozen=True)
 class _Part:
     """The whole or a part of each step's window: the ``members`` within a frame."""
@@ -102,19 +113,6 @@ def trailing_totals(
     return with_window_columns(steps, merged, before=max(short.values()))
 
 
-def step_means(
-    readings: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str] = MEASURES,
-    seconds: int = TRAILING_SECONDS,
-    also: Sequence[Total] = (),
-) -> DataFrame:
-    """Return ``window_count``, the means and the totals in ``also`` for each key and stamp."""
-    totals = [*mean_totals(measures), *also]
-    steps = total_by(readings, step_key(keys), totals)
-    return with_means(trailing_totals(steps, keys, totals, {"": seconds}), measures)
-
-
 def with_trailing_means(
     readings: DataFrame,
     keys: Sequence[str],
@@ -122,8 +120,11 @@ def with_trailing_means(
     seconds: int = TRAILING_SECONDS,
     also: Sequence[Total] = (),
 ) -> DataFrame:
-    """Add the columns of :func:`step_means` to every reading."""
-    return readings.join(step_means(readings, keys, measures, seconds, also), step_key(keys))
+    """Add ``window_count``, the means and the totals in ``also`` to every reading."""
+    totals = [*mean_totals(measures), *also]
+    steps = stage(total_by(readings, step_key(keys), totals))
+    means = with_means(trailing_totals(steps, keys, totals, {"": seconds}), measures)
+    return _joined_back(readings, means, keys, steps, "window_count")
 
 
 def with_horizon_means(
@@ -135,13 +136,14 @@ def with_horizon_means(
     """Add ``count_<h>s`` and ``<measure>_<h>s`` for trailing windows of several lengths."""
     step, totals = step_key(keys), mean_totals(measures)
     suffixes = {f"_{seconds}s": seconds for seconds in horizons}
-    windows = trailing_totals(total_by(readings, step, totals), keys, totals, suffixes)
+    steps = stage(total_by(readings, step, totals))
+    windows = trailing_totals(steps, keys, totals, suffixes)
     features = []
     for suffix in suffixes:
         count = F.col(f"window_count{suffix}")
         features.append(count.alias(f"count{suffix}"))
         features += [(F.col(f"sum_{m}{suffix}") / count).alias(m + suffix) for m in measures]
-    return readings.join(windows.select(*step, *features), step)
+    return _joined_back(readings, windows.select(*step, *features), keys, steps, "window_count")
 
 
 def with_coarse_trailing_means(
@@ -159,7 +161,7 @@ def with_coarse_trailing_means(
     if seconds % resolution:
         raise ValueError(f"{seconds} seconds are no multiple of the resolution {resolution}")
     step, period, totals = step_key(keys), ["_period", *keys], mean_totals(measures)
-    steps = total_by(readings, step, totals)
+    steps = stage(total_by(readings, step, totals))
     steps = steps.withColumn("_period", floor_time("event_time", resolution))
 
     periods = merge_by(steps, period, totals).withColumn("event_time", F.col("_period"))
@@ -176,7 +178,7 @@ def with_coarse_trailing_means(
             for t in totals
         ),
     )
-    return readings.join(with_means(windows, measures), step)
+    return _joined_back(readings, with_means(windows, measures), keys, steps, "window_count")
 
 
 def _moments(part: _Part) -> Column:
@@ -237,7 +239,7 @@ def with_trailing_spread(
     ``include_own`` the window ends before the reading's second; if it is empty, all are null.
     """
     step = step_key(keys)
-    steps = readings.groupBy(*step).agg(
+    moments = readings.groupBy(*step).agg(
         F.count(measure).alias("_count"),
         F.sum(measure).alias("_sum"),
         F.avg(measure).alias("_mean"),
@@ -245,6 +247,7 @@ def with_trailing_spread(
         F.min(measure).alias("_min"),
         F.max(measure).alias("_max"),
     )
+    steps = stage(moments)
     count, least, greatest = F.col("_all.count"), F.col("_all.min"), F.col("_all.max")
     deviation = F.when(least == greatest, 0.0).otherwise(F.sqrt(F.abs("_all.squares") / count))
     windows = _with_moments(steps, keys, seconds, include_own).select(
@@ -255,4 +258,4 @@ def with_trailing_spread(
         F.least(F.greatest("_all.mean", least), greatest).alias(f"average_{measure}"),
         deviation.alias(f"stddev_{measure}"),
     )
-    return readings.join(windows, step)
+    return _joined_back(readings, windows, keys, steps, "_count")
