@@ -19,12 +19,13 @@ UNDECIDED = 0.5
 
 _SIGNALS = (*MEASURES, "vibration")
 
-# Measures are held within this magnitude, so that their squares stay finite.
-_LIMIT = 1e6
+# Measures enter on a scale that is linear far below this magnitude and logarithmic far above it.
+# It keeps all values distinct and in order, and the square of any double finite.
+_KNEE = 1e6
 
 
 def _totals(name: str) -> list[Total]:
-    value = F.signum(name) * F.least(F.abs(name), F.lit(_LIMIT))
+    value = F.signum(name) * _KNEE * F.log1p(F.abs(name) / _KNEE)
     return [
         Total(f"count_{name}", value.isNotNull().cast("bigint")),
         Total(f"sum_{name}", value),
