@@ -7,14 +7,17 @@ Raw and feature messages share one proto3 layout::
     string timestamp = 3;
     map<string, double> doubles = 4;    // named "features" in feature messages
 
-Frames are read by the protobuf runtime, an optional dependency. They are written a column at a
-time with Arrow's string kernels, which is much faster and fixes the order of the map's entries.
+Frames are read in the JVM if Spark's ``spark-protobuf`` is on the class path, and otherwise one by
+one in the Python workers. Both ways need the ``protobuf`` package, an optional dependency. Frames are
+written a column at a time with Arrow's string kernels, which fixes the order of the map's entries.
 """
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.protobuf.functions import from_protobuf
+from pyspark.sql.types import StructType
 
 from windrow.functions.columns import finite_entries
 
@@ -37,6 +40,9 @@ message_type {
 }
 """
 
+_JVM_DECODER = "org.apache.spark.sql.protobuf.ProtobufDataToCatalyst"
+_JVM_OPTIONS = {"mode": "PERMISSIVE", "emit.default.values": "true"}
+
 # The byte that opens each field on the wire: its number and its wire type.
 _TEXT_TAGS = (b"\x0a", b"\x12", b"\x1a")
 _ENTRY_TAG = b"\x22"
@@ -95,11 +101,34 @@ def _encode(entries: pa.Array, *texts: pa.Array) -> pa.Array:
     return _concat(*map(_field, _TEXT_TAGS, texts), maps)
 
 
+def as_reading(record: Column) -> Column:
+    """Turn a record with its list of entries into a reading. Of a repeated name the last counts."""
+    entries = record["entries"]
+    backwards = F.reverse(entries)
+    names = F.array_distinct(entries["name"])
+    places = F.transform(names, lambda name: F.array_position(backwards["name"], name).cast("int"))
+    values = F.transform(places, lambda place: F.element_at(backwards["value"], place))
+    fields = [record[name] for name in ("project_guid", "data_id", "timestamp")]
+    reading = F.struct(*fields, F.map_from_arrays(names, values)).cast(StructType.fromDDL(_DECODED))
+    return F.when(record.isNotNull(), reading)
+
+
+def _decode_in_jvm(frame: Column) -> Column:
+    record_class, _ = _runtime()
+    # A descriptor set is a message whose first field holds the files.
+    file = pa.array([record_class.DESCRIPTOR.file.serialized_pb])
+    descriptors = _field(_NAME_TAG, file)[0].as_py()
+    record = from_protobuf(frame, "Record", binaryDescriptorSet=descriptors, options=_JVM_OPTIONS)
+    return F.transform(F.array(record), as_reading)[0]
+
+
 def decode_frame(frame: Column) -> Column:
     """Return a frame as a struct of project_guid, data_id, reading_time and doubles.
 
     The struct is null if the frame is null, breaks the wire format or holds bad UTF-8.
     """
+    if getattr(SparkSession.active()._jvm, "org.apache.spark.util.Utils").classIsLoadable(_JVM_DECODER):
+        return _decode_in_jvm(frame)
     return F.arrow_udf(_decode, _DECODED)(frame)
 
 
