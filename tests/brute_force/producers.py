@@ -1,5 +1,6 @@
 """Queries on the producers' faults."""
 
+from bisect import bisect_left
 from contextlib import suppress
 from datetime import UTC, datetime
 from itertools import pairwise
@@ -52,26 +53,30 @@ def salvaged(tables):
     "max_lead_ms bigint",
 )
 def causes(tables):
-    hits, cause = [], None
+    hits, record_holders = [], []
     for row in complete(tables.messages):
-        if cause is None or row.second > cause.second:
-            cause = row
-        elif lost := sum(end <= cause.second for end in window_ends(row.second)):
-            lead = cause.second * 1000 - millis(cause.received_at)
-            hits.append((cause.project_guid, row.project_guid != cause.project_guid, lost, lead))
-    for project, rows in grouped(hits, lambda hit: hit[0]).items():
-        _, foreign, lost, leads = zip(*rows)
-        yield project, len(rows), sum(foreign), sum(lost), max(leads)
+        for end in window_ends(row.second):
+            first = bisect_left(record_holders, end, key=lambda holder: holder.second)
+            hits += [(cause, row) for cause in record_holders[first : first + 1]]
+        if not record_holders or row.second > record_holders[-1].second:
+            record_holders.append(row)
+    for project, charged in grouped(hits, lambda hit: hit[0].project_guid).items():
+        victims = {row.arrival_seq: row.project_guid != project for _, row in charged}
+        lead = max(cause.second * 1000 - millis(cause.received_at) for cause, _ in charged)
+        yield project, len(victims), sum(victims.values()), len(charged), lead
 
 
 @expects(
     producers.sensor_outages,
     "project_guid string, sensor_id string, silent_since timestamp, resumed_at timestamp, "
-    "silent_seconds bigint",
+    "silent_seconds bigint, unset_clock_count bigint",
 )
 def outages(tables):
     usable = having(tables.sql_rows, "project_guid", "sensor_id", "second")
+    newest = max((row.second for row in usable), default=0)
     for sensor, rows in grouped(usable, lambda row: (row.project_guid, row.sensor_id)).items():
-        for before, after in pairwise(sorted(row.second for row in rows)):
-            if after - before > 60:
-                yield *sensor, instant(before), instant(after), after - before
+        stamps = sorted(row.second for row in rows if instant(row.second).year >= 2000)
+        for before, after in pairwise([*stamps, None]):
+            if (length := (after or newest) - before) > 60:
+                spell = instant(before), after and instant(after), length
+                yield *sensor, *spell, len(rows) - len(stamps)

@@ -45,12 +45,19 @@ class Chunks:
     cuts: pa.Table | None = None
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], split: bool = True) -> "Chunks":
-        """Choose the cuts for ``rows``, at the cost of a count and a sampling pass."""
+    def at(cls, cuts: Sequence[int]) -> "Chunks":
+        """Cut all rows, as one key, before each of the given ascending positions."""
+        return cls((), len(cuts) + 1, pa.table({"_cuts": [cuts]}) if cuts else None)
+
+    @classmethod
+    def plan(
+        cls, rows: DataFrame, keys: Sequence[str], split: bool = True, row_count: int | None = None
+    ) -> "Chunks":
+        """Choose the cuts for ``rows`` by a sampling pass, after counting them if need be."""
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         most_chunks = min(_CHUNKS_PER_PARTITION * partitions, _MOST_CHUNKS)
         least_rows = least_chunk_rows(rows.sparkSession)
-        row_count = rows.count()
+        row_count = rows.count() if row_count is None else row_count
         chunk_rows = max(math.ceil(row_count / most_chunks), least_rows)
         tasks = min(row_count // least_rows + 1, partitions)
         if row_count <= chunk_rows or not split:
@@ -117,6 +124,7 @@ def _with_running(
     combine: Callable[[Column, Column], Column],
     keys: Sequence[str],
     backwards: bool = False,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add an aggregate of ``value`` over the key's earlier rows, or its later ones."""
     direction = F.desc if backwards else F.asc
@@ -125,7 +133,7 @@ def _with_running(
         ordered = Window.partitionBy(*partition).orderBy(direction(order))
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-    chunks = Chunks.plan(rows, keys)
+    chunks = Chunks.plan(rows, keys, row_count=row_count)
     chunked = chunks.assign(rows)
     group = [*keys, CHUNK]
     in_chunk = aggregate(value).over(before(group, "arrival_seq"))
@@ -142,9 +150,11 @@ def _with_running(
     return joined.withColumn(name, combine(F.col(name), F.col("_total"))).drop(CHUNK, "_total")
 
 
-def with_earlier_max(rows: DataFrame, name: str, of: str, keys: Sequence[str] = ()) -> DataFrame:
+def with_earlier_max(
+    rows: DataFrame, name: str, of: str, keys: Sequence[str] = (), row_count: int | None = None
+) -> DataFrame:
     """Add the greatest value of column ``of`` among the key's earlier arrivals, if any."""
-    return _with_running(rows, name, F.col(of), F.max, F.greatest, keys)
+    return _with_running(rows, name, F.col(of), F.max, F.greatest, keys, row_count=row_count)
 
 
 def with_later_max(rows: DataFrame, name: str, of: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -17,6 +17,7 @@ from windrow.operators.sliding import SlidingWindows
 from windrow.storage import stage
 
 CLOCK = "newest_before"
+PANE = "_pane"
 
 # A coarse clock takes a column for each time that it tells. Beyond this, the exact one is cheaper.
 _MOST_COARSE_TIMES = 60
@@ -28,42 +29,64 @@ def latest_time(rows: DataFrame | None, column: str) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
-def with_clock(readings: DataFrame) -> DataFrame:
-    """Add ``newest_before``; it is null for the first arrival."""
-    return with_earlier_max(readings, CLOCK, "event_time")
+def with_clock(
+    readings: DataFrame, keys: Sequence[str] = (), row_count: int | None = None
+) -> DataFrame:
+    """Add ``newest_before``; it is null for the first arrival. Each key has a clock of its own."""
+    return with_earlier_max(readings, CLOCK, "event_time", keys, row_count)
 
 
-def _first_arrivals_ahead(readings: DataFrame, pane: int, leads: Sequence[int]) -> DataFrame:
-    """Return for each ``_pane`` the first position stamped at least each lead after its start.
+def _first_arrivals_ahead(
+    readings: DataFrame, keys: Sequence[str], pane: int, leads: Sequence[int]
+) -> DataFrame:
+    """Return for each ``_pane`` its ``count``, and the first position stamped each lead ahead.
 
     The panes are searched day by day. What lies beyond a day's reach is one number per day.
     """
-    second, reach = F.col("_second"), max(leads)
-    firsts = readings.groupBy(floor_time("event_time", pane).alias("event_time")).agg(
-        F.min("arrival_seq").alias("_first")
+    second, reach, day = F.col("_second"), max(leads), [BLOCK, *keys]
+    firsts = readings.groupBy(floor_time("event_time", pane).alias("event_time"), *keys).agg(
+        F.min("arrival_seq").alias("_first"), F.count("*").alias("count")
     )
     days = with_time_blocks(firsts, DAY, after=reach)
     days = days.withColumn("_second", F.unix_seconds("event_time"))
     out_of_earlier_reach = F.min(F.when(second >= F.col(BLOCK) + reach, F.col("_first")))
-    later_days = Window.orderBy(F.desc(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
-    beyond = days.groupBy(BLOCK).agg(F.min(out_of_earlier_reach).over(later_days).alias("_beyond"))
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc(BLOCK))
+    later_days = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    beyond = days.groupBy(*day).agg(F.min(out_of_earlier_reach).over(later_days).alias("_beyond"))
 
     def first_ahead(lead: int) -> Column:
-        newest_first = Window.partitionBy(BLOCK).orderBy(second.desc())
+        newest_first = Window.partitionBy(*day).orderBy(second.desc())
         near = F.min("_first").over(newest_first.rangeBetween(Window.unboundedPreceding, -lead))
         return F.least(near, "_beyond").alias(f"_ahead_{lead}")
 
-    found = days.join(beyond, BLOCK).select(
-        F.col("event_time").alias("_pane"), IS_OWN, *map(first_ahead, leads)
+    found = days.join(beyond, day).select(
+        F.col("event_time").alias(PANE), *keys, "count", IS_OWN, *map(first_ahead, leads)
     )
     return found.where(IS_OWN).drop(IS_OWN)
 
 
+def window_closers(readings: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Return for each ``_pane``, and each of its windows that has closed, who closed it.
+
+    That is the ``arrival_seq`` of the first reading stamped at or after the window's end.
+    ``count`` is the pane's number of readings.
+    """
+    leads = range(windows.pane, windows.size + 1, windows.pane)
+    starts = (F.unix_seconds(PANE) + lead - windows.size for lead in leads)
+    closers = (
+        F.when(F.pmod(start, windows.slide) == 0, F.col(f"_ahead_{lead}"))
+        for lead, start in zip(leads, starts)
+    )
+    closer = F.explode(F.array_compact(F.array(*closers))).alias("arrival_seq")
+    return _first_arrivals_ahead(readings, (), windows.pane, leads).select(PANE, "count", closer)
+
+
 def with_coarse_clock(
     readings: DataFrame,
     windows: SlidingWindows,
     delays: Sequence[int] = (0,),
     materialize: Callable[[DataFrame], DataFrame] = stage,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Like :func:`with_clock`, but only as exact as is needed to tell which windows had closed.
 
@@ -75,12 +98,12 @@ def with_coarse_clock(
     ends = range(windows.pane, windows.size + 1, windows.pane)
     leads = sorted({end + delay for end in ends for delay in delays}, reverse=True)
     if len(leads) > _MOST_COARSE_TIMES:
-        return with_clock(readings)
-    positions = materialize(_first_arrivals_ahead(readings, windows.pane, leads))
+        return with_clock(readings, keys)
+    positions = materialize(_first_arrivals_ahead(readings, keys, windows.pane, leads))
     reached = (F.when(F.col(f"_ahead_{lead}") < F.col("arrival_seq"), lead) for lead in leads)
-    clock = F.timestamp_seconds(F.unix_seconds("_pane") + F.coalesce(*reached))
-    in_panes = readings.withColumn("_pane", floor_time("event_time", windows.pane))
-    return in_panes.join(positions, "_pane").select(*readings.columns, clock.alias(CLOCK))
+    clock = F.timestamp_seconds(F.unix_seconds(PANE) + F.coalesce(*reached))
+    in_panes = readings.withColumn(PANE, floor_time("event_time", windows.pane))
+    return in_panes.join(positions, [PANE, *keys]).select(*readings.columns, clock.alias(CLOCK))
 
 
 def with_watermark(readings: DataFrame) -> DataFrame:

@@ -1,18 +1,24 @@
 """Finding the producers that harm the features: by faulty messages, fast clocks or silence."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.functions.event_time import delay_ms, floor_time
-from windrow.operators.chunks import with_earlier_max
+from windrow.functions.event_time import day_start, delay_ms, floor_time
 from windrow.operators.decoding import OK
+from windrow.operators.lateness import PANE, latest_time, window_closers
+from windrow.operators.skew import join_spread
 from windrow.operators.sliding import SlidingWindows
+from windrow.storage import stage
 
 # Producers report at least every 20 seconds, so a minute without a reading is an outage.
 OUTAGE_SECONDS = 60
 
+# A clock that has not been set since a boot counts from 1970, and stays far below this day.
+CLOCK_SET_FROM = datetime.date(2000, 1, 1)
+
 
 def fault_rates(checked: DataFrame) -> DataFrame:
     """Count each sender's faulty messages by status, with their share of all that it sent.
@@ -32,43 +38,65 @@ def fault_rates(checked: DataFrame) -> DataFrame:
 def drops_by_cause(readings: DataFrame, windows: SlidingWindows = SlidingWindows()) -> DataFrame:
     """Charge every lost window to the project whose stamp had moved the shared clock past it.
 
-    Of equally new stamps, the first to arrive set the clock. ``foreign_count`` counts the
-    readings of other projects among those hit. ``max_lead_ms`` is how far such a stamp was ahead
-    of its own receipt at most: well above zero, the project has a fast clock. ``readings`` should
-    be cached or staged.
+    That is the first arrival stamped at or after the window's end, so one reading's windows may be
+    charged to several projects. ``foreign_count`` counts the readings of other projects among those
+    hit. ``max_lead_ms`` is how far such a stamp was ahead of its own receipt at most: well above
+    zero, the project has a fast clock. ``readings`` should be cached or staged.
     """
-    stamp = F.struct(
-        "event_time",
-        F.bitwise_not("arrival_seq").alias("earliness"),
-        "project_guid",
-        (-delay_ms("received_at", "event_time")).alias("lead_ms"),
-    )
-    clocked = with_earlier_max(readings.withColumn("_stamp", stamp), "_cause", "_stamp")
-    lost = windows.count_closed(F.unix_seconds("event_time"), F.unix_seconds("_cause.event_time"))
-    hits = clocked.where(lost > 0).select(
-        "_cause.project_guid",
-        "_cause.lead_ms",
-        lost.alias("lost"),
-        F.col("project_guid").eqNullSafe(F.col("_cause.project_guid")).alias("is_own"),
+    closer = F.struct("arrival_seq", (-delay_ms("received_at", "event_time")).alias("lead_ms"))
+    causes = (
+        readings.join(stage(window_closers(readings, windows)), "arrival_seq")
+        .groupBy(PANE, "count", "project_guid")
+        .agg(F.collect_list(closer).alias("closers"))
     )
-    return hits.groupBy("project_guid").agg(
-        F.count("*").alias("readings_hit"),
-        F.count_if(~F.col("is_own")).alias("foreign_count"),
-        F.sum("lost").alias("windows_lost"),
-        F.max("lead_ms").alias("max_lead_ms"),
+    pane, victim = floor_time("event_time", windows.pane), F.col("project_guid")
+    in_panes = readings.select("arrival_seq", pane.alias(PANE), victim.alias("victim"))
+    lost = F.filter("closers", lambda closer: closer["arrival_seq"] < F.col("arrival_seq"))
+    return (
+        join_spread(in_panes, stage(causes), [PANE], "arrival_seq")
+        .withColumn("lost", lost)
+        .where(F.size("lost") > 0)
+        .groupBy("project_guid")
+        .agg(
+            F.count("*").alias("readings_hit"),
+            F.count_if(~F.col("victim").eqNullSafe(F.col("project_guid"))).alias("foreign_count"),
+            F.sum(F.size("lost")).alias("windows_lost"),
+            F.max(F.array_max("lost.lead_ms")).alias("max_lead_ms"),
+        )
     )
 
 
-def outages(readings: DataFrame, keys: Sequence[str], seconds: int = OUTAGE_SECONDS) -> DataFrame:
-    """Return every gap of more than ``seconds`` between two consecutive stamps of a key.
+def outages(
+    readings: DataFrame,
+    keys: Sequence[str],
+    seconds: int = OUTAGE_SECONDS,
+    clock_set_from: datetime.date = CLOCK_SET_FROM,
+) -> DataFrame:
+    """Return every spell of more than ``seconds`` in which a key has no stamp.
 
-    No such gap fits within a period of ``seconds``, so only the first and last stamp of each
-    period are compared, however many readings it has.
+    A spell that has not ended has no ``resumed_at``, and is measured up to the newest stamp of any
+    key. Stamps of a clock that was not set neither start nor end a spell; ``unset_clock_count``
+    tells how many the key has, any of which may really lie within the spell.
+
+    No spell fits within a period of ``seconds``, so only the first and last stamp of each period
+    are compared, however many readings it has.
     """
-    periods = readings.groupBy(floor_time("event_time", seconds), *keys).agg(
-        F.min("event_time").alias("resumed_at"), F.max("event_time").alias("_last")
+    stamp = F.when(F.col("event_time") >= day_start(clock_set_from), F.col("event_time"))
+    periods = stage(
+        readings.groupBy(floor_time(stamp, seconds).alias("_period"), *keys).agg(
+            F.min(stamp).alias("_first"),
+            F.max(stamp).alias("silent_since"),
+            F.count_if(stamp.isNull()).alias("_unset"),
+        )
+    )
+    in_order = Window.partitionBy(*keys).orderBy("_period")
+    spells = periods.select(
+        *keys,
+        "silent_since",
+        F.lead("_first").over(in_order).alias("resumed_at"),
+        F.sum("_unset").over(in_order).alias("unset_clock_count"),
     )
-    previous = F.lag("_last").over(Window.partitionBy(*keys).orderBy("resumed_at"))
-    gaps = periods.select(*keys, previous.alias("silent_since"), "resumed_at")
-    length = F.unix_seconds("resumed_at") - F.unix_seconds("silent_since")
-    return gaps.withColumn("silent_seconds", length).where(length > seconds)
+    end = F.coalesce("resumed_at", latest_time(periods, "silent_since"))
+    length = (F.unix_seconds(end) - F.unix_seconds("silent_since")).alias("silent_seconds")
+    columns = [*keys, "silent_since", "resumed_at", length, "unset_clock_count"]
+    return spells.select(columns).where(F.col("silent_seconds") > seconds)
