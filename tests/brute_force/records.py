@@ -1,5 +1,6 @@
 """Queries that check, decode, publish and consume records."""
 
+import json
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -193,6 +194,19 @@ def inserted_features(tables):
             yield row.project_guid, row.sensor_id, row.reading_time, Json(row.measures | added)
 
 
+@expects(record_streams.sql_topic_to_topic_job, f"{SENSOR_TIME}, fahrenheit double")
+def fahrenheit_messages(tables):
+    def as_text(value):
+        return value if value is None or isinstance(value, str) else json.dumps(value)
+
+    for row in having(tables.messages, "document"):
+        doubles = row.document.get("doubles")
+        measures = json_object(doubles) if isinstance(doubles, str) else doubles
+        celsius = number(mapping(measures).get("temperature"))
+        header = (as_text(row.document.get(name)) for name in ("project_guid", "id", "timestamp"))
+        yield *header, None if celsius is None else number(1.8 * celsius + 32)
+
+
 @expects(
     record_streams.publish_readings_job, "arrival_seq bigint, measure_count int, message string"
 )

@@ -72,6 +72,14 @@ def project_closed_windows(tables):
         yield *window, *_totals(members), members[-1].data_id
 
 
+@expects(sliding_streams.sliding_allowed_delay_stream, f"{KEYED}, {WINDOW_MEANS}")
+def delayed_windows(tables):
+    newest = newest_time(tables.project_readings)
+    for window, members in windows(tables.project_readings, by_project, delay=60).items():
+        if (newest - window[2]).total_seconds() >= 60:
+            yield *window, *window_means(members)
+
+
 @expects(sliding_streams.sliding_update_stream, f"{KEYED}, {TOTALS}")
 def corrected_windows(tables):
     for window, members in windows(tables.project_readings, by_project).items():

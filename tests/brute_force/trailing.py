@@ -119,6 +119,18 @@ def history_and_live(tables):
     return _handed_over(tables, len(tables.readings) * 3 // 4, ("backfill", "live"))
 
 
+@expects(
+    trailing_streams.trailing_warm_start,
+    f"{KEYED}, job_no int, window_count bigint, inherited_count bigint, {MEANS}",
+)
+def warm_start(tables):
+    early = {row.arrival_seq for row in tables.readings[: len(tables.readings) // 2]}
+    for row, queue in queues(tables.project_readings, by_project):
+        is_late, (count, *means) = row.arrival_seq not in early, window_means(queue)
+        inherited = sum(is_late and member.arrival_seq in early for member in queue)
+        yield row.arrival_seq, row.project_guid, 1 + is_late, count, inherited, *means
+
+
 @expects(
     trailing_streams.trailing_idle_expiry_stream, f"{KEYED}, fresh_queue boolean, {WINDOW_MEANS}"
 )

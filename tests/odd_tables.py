@@ -79,6 +79,9 @@ ODD_PAYLOADS = [
     '{"project\\u005fguid": "b\\u0075sy", "id": "\\"\\\\\\n\\ud83c\\udf21", @, #}',
     '{"project_guid": "busy", "Id": "1", "a.b": [1, {"c": null}], "": null, "größe": "é", @, #}',
     '{"project_guid": "busy", "ticks": 9223372036854775807, "more": 12345678901234567890123, @, #}',
+    '{"project_guid": "busy", "serial": 1234567890123456789012345678901234567890, @, #}',
+    '{"project_guid": "busy", "far": [1e999], "half": "\\ud83d x", "d\\u006Fubles": 1, @, #}',
+    '{"project_guid": "busy", "note": "}],\\"doubles\\":{[\\\\", @, #}',
     '{"project_guid": "busy", "features": {"old": 1}, "nested": {"doubles": true}, @, #}',
     '{@, "doubles": {}}',
     '{@, "doubles": null}',

@@ -59,9 +59,9 @@ class Pipes:
     def quarantined(self, *columns: str) -> DataFrame:
         return self.quarantine.read(self._spark).select(*columns)
 
-    def lose_last_commit(self) -> None:
+    def lose_last_commit(self, part: str = "") -> None:
         """Leave the checkpoint as if the job had died just before it saved its progress."""
-        commits = self._folder / "checkpoint" / "commits"
+        commits = self._folder / "checkpoint" / part / "commits"
         last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
         last.unlink()
         (commits / f".{last.name}.crc").unlink(missing_ok=True)

@@ -26,12 +26,16 @@ from tests.brute_force.inputs import (
 from tests.brute_force.records import current_sites
 from tests.brute_force.sliding import newest_time, windows
 from tests.brute_force.trailing import queues
-from tests.compare import assert_same_rows, matches, rows_of
+from tests.compare import assert_rows, assert_same_rows, matches, rows_of
 from tests.odd_tables import write_tables
+from tests.pipes import decoded
 from tests.runs import runs
+from windrow.operators.fault_model import fault_examples
+from windrow.operators.forecast import queue_examples
 from windrow.operators.sketches import window_distinct_counts, window_quantiles
 from windrow.operators.sliding import SlidingWindows
 from windrow.plans import lateness, models, sliding, sliding_streams
+from windrow.schemas import PROJECT, SQL_ROWS
 
 SCORED_FROM = datetime(2025, 4, 1, tzinfo=UTC)
 
@@ -142,12 +146,12 @@ def test_fault_scores_rank_held_out_faults_without_their_labels(spark, tables, r
 
 @runs(models.live_model_inference)
 def test_live_predictions_carry_the_site_and_the_queue_mean(tables, result):
-    live = tables.readings[len(tables.readings) // 2 :]
-    usable = having(live, "project_guid", "second", "temperature")
+    live = {row.arrival_seq for row in tables.readings[len(tables.readings) // 2 :]}
     kinds = {project: site["site_kind"] for project, site in current_sites(tables).items()}
     expected = [
         (row.arrival_seq, kinds.get(row.project_guid), mean(m.temperature for m in queue))
-        for row, queue in queues(usable, by_project)
+        for row, queue in queues(tables.temperatures, by_project)
+        if row.arrival_seq in live
     ]
     assert_same_rows(result.select("arrival_seq", "site_kind", "average_temperature"), expected)
     assert all(math.isfinite(value) for (value,) in result.select("predicted_temperature"))
@@ -165,3 +169,18 @@ def test_live_predictions_beat_the_plain_mean_on_held_out_readings(result):
                 errors["mean"].append((row.average_temperature - following.temperature) ** 2)
     assert len(errors["model"]) > 10_000
     assert mean(errors["model"]) < mean(errors["mean"])
+
+
+def test_forecasts_are_trained_on_the_queue_mean_and_not_on_later_arrivals(spark):
+    readings = decoded(spark, [("a", 10, 1), ("a", 20, 3), ("a", 5, 8)])
+    examples = queue_examples(readings, PROJECT, "temperature")
+    assert_rows(examples.select("arrival_seq", "x", "y"), [(0, 1.0, 3.0), (2, 4.0, 1.0)])
+
+
+def test_huge_measures_give_finite_features_that_keep_their_order(spark):
+    measures = '{"temperature": -1e308, "humidity": 40, "vibration": 1e%d}'
+    rows = [("p", str(n), "2025-04-01T00:00:00Z", measures % n, *[None] * 3) for n in (7, 8, 308)]
+    examples = fault_examples(spark.createDataFrame(rows, SQL_ROWS))
+    features = dict(rows_of(examples.select("sensor_id", "features")))
+    assert all(math.isfinite(value) for values in features.values() for value in values)
+    assert features["7"][0] < features["8"][0] < features["308"][0]

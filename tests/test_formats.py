@@ -13,8 +13,9 @@ from tests.brute_force.inputs import instant, json_object
 from tests.compare import Json, assert_rows, rows_of
 from tests.pipes import raw, typed
 from windrow.functions.event_time import mend_time_text
+from windrow.functions.json_text import member_text, without_members
 from windrow.functions.messages import reading_message, with_flagged_message
-from windrow.functions.protobuf import decode_frame, encode_frame
+from windrow.functions.protobuf import as_reading, decode_frame, encode_frame
 from windrow.functions.strict_json import member, with_json_object
 from windrow.jobs.sql_tables import apply_row_function
 from windrow.operators.decoding import check_messages
@@ -71,7 +72,7 @@ def test_infinite_numbers_and_bad_utf8_are_faults(spark):
 def test_flagging_a_flagged_record_changes_nothing(spark):
     def flagged(text):
         parsed = with_json_object(_texts(spark, [text]), "payload", "document")
-        envelope = with_flagged_message(parsed, "document", "envelope").first().envelope
+        envelope = with_flagged_message(parsed, "envelope").first().envelope
         return json.loads(envelope)["f0"]
 
     once = flagged('{"doubles": {"processed": 0, "t": 1}, "more": [null]}')
@@ -79,6 +80,42 @@ def test_flagging_a_flagged_record_changes_nothing(spark):
     assert flagged(once) == once
 
 
+def test_members_that_pass_through_keep_their_text(spark):
+    awkward = f'"a": {"1234567890" * 4},"b":1e999,"c" : "\\ud83d x","d": [0.10, -0, 1E+2]'
+    payload = f'{{{awkward}, "doubles": {{{awkward}}}}}'
+    flagged = with_flagged_message(with_json_object(_texts(spark, [payload]), "payload", "document"), "f")
+    assert json.loads(flagged.first().f)["f0"] == f'{{"doubles":{{"processed":true,{awkward}}},{awkward}}}'
+
+
+few_names = st.sampled_from(["a", "é", "ab", '"', "a\\"])
+
+
+@settings(max_examples=10)
+@given(
+    objects=st.lists(st.dictionaries(few_names, json_values), min_size=10, max_size=20),
+    style=st.fixed_dictionaries({"indent": st.none() | st.just(1), "ensure_ascii": st.booleans()}),
+)
+def test_members_are_taken_out_at_any_depth_however_they_are_spelled(spark, objects, style):
+    objects += [{"a": [], "é": json.loads("[" * n + "]" * n), "z": [[]] * 70} for n in (64, 65, 200)]
+    texts, payload = [json.dumps(value, **style) for value in objects], F.col("payload")
+    result = _texts(spark, texts).select(
+        "arrival_seq", without_members(payload, ["a", '"']), member_text(payload, "é")
+    )
+    for position, kept, found in rows_of(result):
+        value = objects[position]
+        assert json.loads(kept) == {name: value[name] for name in value.keys() - {"a", '"'}}
+        assert json.loads(found) == value["é"] if "é" in value else found is None
+
+
+def test_entries_from_the_jvm_decoder_become_a_map_in_which_the_last_counts(spark):
+    fields = "project_guid: string, data_id: string, timestamp: string"
+    schema = f"record struct<{fields}, entries: array<struct<name: string, value: double>>>"
+    records = [(("p", "1", "t", [("a", 1.0), ("b", 2.0), ("a", 3.0)]),), (("", "", "", []),), (None,)]
+    readings = spark.createDataFrame(records, schema).select(as_reading(F.col("record")).alias("r"))
+    expected = [("p", "1", "t", {"a": 3.0, "b": 2.0}), ("", "", "", {}), (None,) * 4]
+    assert_rows(readings.select("r.*"), expected)
+
+
 def test_published_numbers_read_back_exactly(spark):
     bits = np.random.default_rng(0).integers(0, 2**64, 300, np.uint64).view(np.float64)
     measures = {str(n): value for n, value in enumerate(bits[np.isfinite(bits)].tolist())}

@@ -1,7 +1,12 @@
 """Properties of the physical plans that decide how the queries behave on large data."""
 
+import re
+
 import pytest
 
+from tests.pipes import raw
+from windrow.jobs.sliding import publish_sliding_features
+from windrow.jobs.trailing import publish_trailing_features
 from windrow.plans import lateness, producers, records, sliding, trailing
 
 
@@ -10,6 +15,24 @@ def _plan(result, capsys) -> str:
     return capsys.readouterr().out
 
 
+@pytest.fixture
+def explained_writes(spark, monkeypatch):
+    """Print the plan of all that this session, or a stream that it has started, writes."""
+    frame_class = type(spark.range(0))
+    writer_of, marker = frame_class.write.fget, "spark.windrow.tests.explain"
+
+    def explained(rows):
+        if rows.sparkSession.conf.get(marker, None):
+            rows.explain("formatted")
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_class, "write", property(explained))
+    spark.conf.set(marker, "yes")
+    yield
+    spark.conf.unset(marker)
+
+
+@pytest.mark.usefixtures("explained_writes")
 @pytest.mark.parametrize(
     "query",
     [
@@ -49,3 +72,30 @@ def test_json_is_parsed_once(spark, odd, capsys, query):
 def test_unused_columns_are_not_read(spark, odd, capsys):
     plan = _plan(sliding.approx_active_sensors(spark, odd.folder), capsys)
     assert "struct<project_guid:string,sensor_id:string,reading_time:string>" in plan
+
+
+def _steps(plans: str, kind: str) -> list[str]:
+    """Return the descriptions of all operators of a kind."""
+    return re.findall(rf"^\(\d+\) \w*{kind}.*(?:\n.+)*", plans, re.MULTILINE)
+
+
+@pytest.mark.usefixtures("explained_writes")
+def test_a_backfill_hashes_its_windows_and_rebalances_them_by_day(spark, odd, capsys):
+    sliding.sliding_by_project_backfill(spark, odd.folder)
+    plan = capsys.readouterr().out
+    assert "SortAggregate" not in plan and "REBALANCE" in plan
+    assert not any("data_id" in step for step in _steps(plan, "Aggregate"))
+
+
+@pytest.mark.usefixtures("explained_writes")
+@pytest.mark.parametrize(
+    ("job", "kinds"),
+    [(publish_sliding_features, ["Window", "Aggregate"]), (publish_trailing_features, ["Arrow"])],
+)
+def test_payloads_stay_out_of_clocks_aggregates_and_python(spark, pipes, capsys, job, kinds):
+    pipes.publish_raw([raw(1, 0, 10), raw(2, 30, 10)])
+    job(spark, pipes.source, pipes.sink, pipes.quarantine, pipes.stream)
+    plans = capsys.readouterr().out
+    assert "SortAggregate" not in plans
+    for kind in kinds:
+        assert _steps(plans, kind) and not any("payload" in step for step in _steps(plans, kind))

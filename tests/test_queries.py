@@ -53,7 +53,9 @@ STATEFUL = [
     trailing_streams.smoothing_state_function,
     trailing_streams.protobuf_feature_job,
     sliding_streams.sliding_features_job,
+    sliding_streams.sliding_allowed_delay_stream,
     sliding_streams.sliding_update_stream,
+    record_streams.feature_consumer_job,
     record_streams.feature_delivery_audit,
 ]
 
@@ -63,7 +65,6 @@ def test_only_estimates_lack_a_brute_force_version():
         lateness.approx_lateness_quantiles,
         sliding.approx_window_quantiles,
         sliding.approx_active_sensors,
-        sliding_streams.sliding_allowed_delay_stream,
         models.fault_classifier,
         models.live_model_inference,
     }
@@ -93,6 +94,7 @@ def test_batch_boundaries_and_restarts_change_nothing(query, tables, result):
 @runs(
     sliding_streams.sliding_features_job,
     sliding_streams.sliding_by_project_stream,
+    sliding_streams.sliding_allowed_delay_stream,
     on=["larger_sample"],
     stretches=3,
 )

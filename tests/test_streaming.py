@@ -1,6 +1,5 @@
 """Restarts, replays, quarantines and the release of state. Corrupted texts here are made up."""
 
-import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -8,15 +7,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from tests.brute_force import wire
 from tests.brute_force.inputs import instant
-from tests.compare import Json, assert_rows
+from tests.compare import assert_rows
 from tests.pipes import raw, typed
-from windrow.jobs import consumer, ingestion, sliding, sql_tables, trailing
-from windrow.schemas import FEATURE_MESSAGES, SQL_ROWS, TYPED_READINGS
+from windrow.jobs import consumer, ingestion, sliding, trailing
+from windrow.schemas import FEATURE_MESSAGES, FRAMES, TYPED_READINGS
 from windrow.sources.archive import read_archive
-from windrow.sources.catalog import NamedTable
-from windrow.sources.topics import FolderTopic
+from windrow.sources.topics import ConsoleSink, FolderTopic
 from windrow.storage import list_names
 from windrow.streaming.batches import CarriedState
 from windrow.streaming.drill import FailAfterWrite
@@ -107,17 +108,6 @@ def test_the_archive_holds_each_message_once_and_unchanged(spark, pipes):
     assert list_names(spark, pipes.path("archive")) == days
 
 
-def test_a_replayed_sql_insert_adds_no_rows(spark, pipes):
-    source = NamedTable("replayed_source", pipes.source.path)
-    sink = NamedTable("replayed_sink", pipes.path("features"))
-    arguments = spark, source, sink, pipes.quarantine, pipes.stream, lambda *columns: columns[3]
-    pipes.publish([("a", "s", None, text, None, None, None) for text in ("{}", "{")], SQL_ROWS)
-    sql_tables.insert_features(*arguments)
-    pipes.lose_last_commit()
-    assert_rows(sql_tables.insert_features(*arguments).select("doubles_json"), [("{}",)])
-    assert_rows(pipes.quarantined("doubles_json", "status"), [("{", "bad_json")])
-
-
 def test_a_batch_without_usable_readings_leaves_queues_windows_and_clock_as_they_are(spark, pipes):
     queues, windows = pipes.stream.part("queues"), pipes.stream.part("windows")
     closed = FolderTopic(pipes.path("closed"))
@@ -139,12 +129,57 @@ def test_closed_windows_leave_the_state_even_if_their_project_is_silent(spark, p
 
 
 def test_windows_wait_for_the_allowed_delay_and_then_leave_the_state(spark, pipes):
-    for batch in ([typed(1, 0, 10), typed(2, 64, 0)], [typed(3, 1, 20), typed(4, 81, 0)]):
+    before_the_epoch = typed(0, -100, 5)
+    for batch in ([before_the_epoch, typed(1, 0, 10), typed(2, 64, 0)], [typed(3, 1, 20), typed(4, 81, 0)]):
         pipes.publish(batch)
-        sliding.stream_delayed_windows(spark, pipes.source, pipes.sink, pipes.stream)
-    assert_rows(pipes.delivered("window_count", "average_temperature"), [(2, 15.0)] * 4)
-    state = spark.read.format("statestore").load(pipes.stream.checkpoint)
-    assert_rows(state.selectExpr("min(key.window.end)"), [(instant(65),)])
+        sliding.stream_closed_windows(spark, pipes.source, pipes.sink, pipes.stream, delay_seconds=60)
+    assert_rows(pipes.delivered("window_count", "average_temperature"), [(1, 5.0), (2, 15.0)] * 4)
+    state = CarriedState(pipes.stream.checkpoint).load(spark, "open_windows", 1)
+    assert_rows(state.selectExpr("min(window_end)"), [(instant(65),)])
+
+
+@pytest.mark.parametrize("failing_batch", [2, 3])
+def test_where_the_sliding_job_fails_changes_neither_windows_nor_quarantine(spark, pipes, failing_batch):
+    failing, stream = FailAfterWrite(pipes.sink, failing_batch), replace(pipes.stream, retries=1)
+    cut_off = (3, instant(0), "a", '{"timestamp": ')
+    for batch in ([raw(1, 0, 10, id="1")], [raw(2, 5, 20, id="2"), cut_off], [raw(4, 25, 60)]):
+        pipes.publish_raw(batch)
+        sliding.publish_sliding_features(spark, pipes.source, failing, pipes.quarantine, stream)
+    windows = pipes.delivered("average_temperature", F.get_json_object("payload", "$.id"))
+    assert_rows(windows, [(10.0, "1"), *[(15.0, "2")] * 3, (20.0, "2")])
+    assert_rows(pipes.quarantined("*"), [(*cut_off, "bad_json")])
+
+
+def test_the_binary_job_quarantines_frames_as_they_came(spark, pipes):
+    time = "1970-01-01T00:00:00Z"
+    frames = {
+        wire.encode("a", "1", time, {"t": 1.0}): "ok",
+        wire.encode("a", "2", time, {"t": 1.0})[:-1]: "bad_frame",
+        wire.encode("", "3", time, {}): "no_project",
+        wire.encode("a", "4", "noon", {}): "bad_timestamp",
+    }
+    pipes.publish([(position, instant(0), frame) for position, frame in enumerate(frames)], FRAMES)
+    trailing.publish_binary_features(spark, pipes.source, pipes.sink, pipes.quarantine, pipes.stream)
+    assert_rows(pipes.quarantined("frame", "status"), [*frames.items()][1:])
+
+
+def test_the_forwarding_job_saves_its_progress_once_a_minute(spark, pipes, monkeypatch):
+    def refuse(writer, **trigger):
+        raise RuntimeError(trigger)
+
+    monkeypatch.setattr(DataStreamWriter, "trigger", refuse)
+    following = replace(pipes.stream, follow=True)
+    with pytest.raises(RuntimeError, match="'processingTime': '60 seconds'"):
+        ingestion.forward_records(spark, pipes.source, pipes.sink, pipes.quarantine, following)
+
+
+def test_the_console_gets_one_line_of_json_per_record(spark, capsys, monkeypatch):
+    rows = spark.createDataFrame([(1, "é\n"), (2, None)], "arrival_seq bigint, note string")
+    # The executors' output cannot be captured, so their part is run here.
+    monkeypatch.setattr(type(rows), "foreach", lambda rows, show: [*map(show, rows.collect())])
+    ConsoleSink().write(rows, "batch")
+    lines = capsys.readouterr().out.splitlines()
+    assert lines == ['{"arrival_seq":1,"note":"é\\n"}', '{"arrival_seq":2}']
 
 
 def test_an_idle_queue_is_released_without_a_further_reading(spark, pipes):
@@ -171,10 +206,11 @@ def test_a_new_job_starts_warm_from_a_snapshot(spark, pipes):
     snapshot, old, new = pipes.path("snapshot"), pipes.stream.part("old"), pipes.stream.part("new")
     pipes.publish([typed(1, 0, 90), typed(2, 40, 10), typed(3, 35, 20)])
     trailing.snapshot_queues(spark, pipes.source, snapshot, old)
-    pipes.publish([typed(4, 50, 60)])
-    trailing.start_from_snapshot(spark, snapshot, pipes.source, pipes.sink, new)
-    means = pipes.delivered("arrival_seq", "window_count", "average_temperature")
-    assert_rows(means, [(4, 3, 30.0)])
+    for reading in (typed(4, 50, 60), typed(5, 66, 20)):
+        pipes.publish([reading])
+        trailing.start_from_snapshot(spark, snapshot, pipes.source, pipes.sink, new)
+    means = pipes.delivered("arrival_seq", "window_count", "inherited_count", "average_temperature")
+    assert_rows(means, [(4, 3, 2, 30.0), (5, 3, 1, 30.0)])
 
 
 def test_history_is_backfilled_only_by_the_first_run(spark, pipes):
@@ -187,16 +223,16 @@ def test_history_is_backfilled_only_by_the_first_run(spark, pipes):
     assert_rows(means, [("backfill", 10.0), ("live", 15.0), ("live", 20.0)])
 
 
-@pytest.mark.parametrize("memory_seconds", [None, 3600])
-def test_the_consumer_logs_each_later_message_once(spark, pipes, memory_seconds):
-    old, first, second = (_feature_message(n, n, 20.5) for n in (1, 2, 4))
+def test_the_consumer_logs_each_later_message_once_however_old_it_is(spark, pipes):
+    old, first, second = (_feature_message(n, at, 20.5) for n, at in [(1, 1), (2, 10**8), (4, 0)])
     garbled = (3, instant(3), "{'a': 1}")
-    topics = pipes.source, pipes.sink, pipes.quarantine
-    for batch in ([old], [first, first, garbled], [first, garbled, second]):
+    for batch in ([old], [first, first, garbled], [first, garbled, second], [second]):
         pipes.publish(batch, FEATURE_MESSAGES)
-        consumer.consume_features(spark, *topics, pipes.stream, memory_seconds=memory_seconds)
+        consumer.consume_features(spark, pipes.source, pipes.sink, pipes.quarantine, pipes.stream)
     assert_rows(pipes.delivered("arrival_seq", "average_temperature"), [(2, 20.5), (4, 20.5)])
     assert_rows(pipes.quarantined("*"), [(*garbled, "bad_json")])
+    assert_rows(CarriedState(pipes.stream.checkpoint).load(spark, "positions", 3), [(0, 4)])
+    assert len(list_names(spark, f"{pipes.stream.checkpoint}/carried/positions")) == 2
 
 
 def test_neither_a_late_record_nor_a_replay_replaces_newer_features(spark, pipes):
@@ -220,14 +256,3 @@ def test_a_replayed_batch_is_not_taken_for_resends(spark, pipes):
         pipes.publish_raw(batch)
         trailing.stream_resend_free_means(spark, pipes.source, failing, stream)
     assert_rows(pipes.delivered("arrival_seq", "window_count"), [(1, 1), (3, 2), (5, 3)])
-
-
-def test_a_sql_query_on_a_topic_may_call_a_users_function(spark, pipes):
-    def field_names(payloads):
-        return payloads.map(lambda payload: json.dumps(sorted(json.loads(payload))))
-
-    pipes.publish_raw([raw(1, 0, 10), raw(2, 0, 10, "other")])
-    query = "SELECT extract_features(payload) AS result FROM topic WHERE msg_key = 'a'"
-    topics = pipes.source, pipes.sink
-    sql_tables.stream_select(spark, *topics, pipes.stream, query, function=field_names)
-    assert_rows(pipes.delivered("result"), [(Json(["doubles", "project_guid", "timestamp"]),)])

@@ -1,21 +1,23 @@
 """Tables that jobs write again and again, and the shared folder. Corrupted texts are made up."""
 
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from tests.brute_force import wire
 from tests.brute_force.inputs import instant
 from tests.brute_force.records import status
 from tests.compare import assert_rows, rows_of
 from tests.pipes import raw, typed
 from windrow import storage
-from windrow.functions.event_time import DAY
+from windrow.functions.event_time import DAY, HOUR
 from windrow.jobs import backfill, maintenance, sliding, validation
 from windrow.plans.workspace import Workspace
-from windrow.schemas import PROJECT, RAW_MESSAGES, TYPED_READINGS
-from windrow.sources.tables import KeyedTable, replace_partitions, same_days
+from windrow.schemas import FRAMES, PROJECT, RAW_MESSAGES, SQL_ROWS, TYPED_READINGS
+from windrow.sources.tables import KeyedTable, partitions_of, write_by_day
 from windrow.streaming.windows import window_table
 
 
@@ -41,14 +43,70 @@ def test_compaction_keeps_the_rows_and_removes_only_its_own_folders(spark, tmp_p
     assert names[0].endswith("earlier-run") and len(names) <= 6
 
 
+def _spoil(folder: Path) -> None:
+    for file in folder.rglob("*.parquet"):
+        file.write_text("unreadable")
+
+
 def test_only_the_days_asked_for_are_read_even_at_the_ends_of_the_calendar(spark, tmp_path):
     days = ["0000-12-31", "0999-01-01", "1582-10-10", "2025-03-30", "+10000-01-01"]
     rows = spark.createDataFrame(zip(days), "text string").selectExpr("*", "date(text) AS day")
-    table = replace_partitions(rows, str(tmp_path), "day")
-    for file in (tmp_path / "day=2025-03-30").glob("*.parquet"):
-        file.write_text("unreadable")
-    asked = same_days(rows.where("text != '2025-03-30'"), "day")
-    assert_rows(table.where(asked).select("text"), [(day,) for day in days if day != "2025-03-30"])
+    table = KeyedTable(str(tmp_path), ["text"], "day", rows.schema)
+    table.write(rows)
+    _spoil(tmp_path / "day=2025-03-30")
+    asked = table.read(spark, partitions=partitions_of(rows.where("text != '2025-03-30'"), "day"))
+    assert_rows(asked.select("text"), [(day,) for day in days if day != "2025-03-30"])
+
+
+def test_merges_and_compaction_leave_other_partitions_alone(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), ["key"], "key", compact_after=2)
+    table.write(_pairs(spark, a=0, b=0))
+    for value in range(1, 5):
+        table.write(_pairs(spark, a=value))
+    assert_rows(table.read(spark), [(4, "a"), (0, "b")])
+    assert "snapshot" in storage.list_names(spark, f"{tmp_path}/key=a")[-1]
+    assert len(storage.list_names(spark, f"{tmp_path}/key=b")) == 1
+
+
+def test_a_merge_that_reached_only_some_partitions_is_hidden_until_it_is_repeated(
+    spark, tmp_path, monkeypatch
+):
+    def rename_only_a(spark, source, target):
+        if "key=b" in target:
+            raise OSError("connection lost")
+        rename(spark, source, target)
+
+    rename, table = storage.rename, KeyedTable(str(tmp_path), ["key"], "key")
+    table.write(_pairs(spark, a=0, b=0), "first")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(storage, "rename", rename_only_a)
+        table.write(_pairs(spark, a=1, b=1), "second")
+    assert_rows(table.read(spark), [(0, "a"), (0, "b")])
+    KeyedTable(str(tmp_path), ["key"], "key").write(_pairs(spark, a=1, b=1), "second")
+    assert_rows(table.read(spark), [(1, "a"), (1, "b")])
+
+
+def test_a_batch_reads_only_the_hours_of_windows_that_it_touches(spark, pipes):
+    path = pipes.path("windows")
+    pipes.publish([typed(1, 100, 10), typed(2, HOUR + 100, 20)])
+    sliding.update_windows(spark, pipes.source, path, pipes.stream)
+    _spoil(Path(path, "window_hour=0"))
+    pipes.publish([typed(3, HOUR + 101, 40)])
+    table = sliding.update_windows(spark, pipes.source, path, pipes.stream)
+    later = table.read(spark, partitions=["window_hour=1"])
+    assert_rows(later.select("average_temperature"), [(30.0,)] * 4)
+
+
+def test_a_day_gets_one_file_however_many_tasks_held_its_rows(spark, tmp_path):
+    rows = spark.range(800, numPartitions=8).selectExpr(f"timestamp_seconds(id % 2 * {DAY}) event_time")
+    assert len(write_by_day(rows, str(tmp_path), "event_time").inputFiles()) == 2
+
+
+def test_a_refresh_scans_its_source_once(spark, tmp_path):
+    scanned = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([typed(n, n * DAY, 1) for n in range(3)])
+    readings = spark.createDataFrame(rows.map(lambda row: scanned.add(1) or row), TYPED_READINGS)
+    assert maintenance.refresh_features(readings, str(tmp_path)).count() == scanned.value == 3
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_the_job_ends(spark):
@@ -90,6 +148,44 @@ def test_each_message_lands_in_exactly_one_table(spark, odd, tmp_path):
         assert_rows(table.select("arrival_seq", "payload", "status"), expected)
 
 
+def _quarantine(both, *columns):
+    return both.where(both["table"] == validation.QUARANTINE).select(*columns)
+
+
+def test_decoding_keeps_faulty_messages_and_frames_as_they_came(spark, pipes):
+    messages = [raw(1, 0, 1), (2, instant(0), "a", "{'a': 1}"), (3, instant(0), "a", "{}")]
+    decoded = validation.store_decoded_messages(
+        spark.createDataFrame(messages, RAW_MESSAGES), pipes.path("messages")
+    )
+    faults = [(2, "{'a': 1}", "bad_json"), (3, "{}", "bad_timestamp")]
+    assert_rows(_quarantine(decoded, "arrival_seq", "payload", "status"), faults)
+
+    sound = wire.encode("project", "1", "", {})
+    frames = [(position, instant(0), frame) for position, frame in enumerate([sound, sound[:4], None])]
+    decoded = validation.store_decoded_frames(spark.createDataFrame(frames, FRAMES), pipes.path("frames"))
+    faults = [(1, sound[:4], "bad_frame"), (2, None, "bad_frame")]
+    assert_rows(_quarantine(decoded, "arrival_seq", "frame", "status"), faults)
+
+
+def test_records_of_any_layout_without_a_time_are_quarantined_whole(spark, tmp_path):
+    both = validation.unify_records(
+        spark.createDataFrame([raw(1, 0, 1), (2, instant(0), "a", "cut {")], RAW_MESSAGES),
+        spark.createDataFrame([typed(1, 0, 1), (2, instant(0), "a", "7", "noon", {})], TYPED_READINGS),
+        spark.createDataFrame([("a", "s", None, None, "a note", None, None)], SQL_ROWS),
+        str(tmp_path),
+    )
+    kept = {source: json.loads(text) for source, text in rows_of(_quarantine(both, "source", "original"))}
+    assert kept["wire"]["payload"] == "cut {" and kept["map"]["reading_time"] == "noon"
+    assert kept["sql"] == {"project_guid": "a", "sensor_id": "s", "strings_json": "a note"}
+    assert validation.clean_rows(both).count() == 2
+
+
+def test_late_messages_are_stored_with_their_payload(spark, tmp_path):
+    rows = [raw(1, 100, 1), raw(2, 0, 2, note="late"), raw(3, 101, 3)]
+    late = validation.store_late_messages(spark.createDataFrame(rows, RAW_MESSAGES), str(tmp_path))
+    assert_rows(late.select("arrival_seq", "payload", "windows_lost"), [(2, rows[1][3], 4)])
+
+
 @pytest.mark.parametrize("payload", [None, "{}"])
 def test_strict_decoding_passes_on_only_what_precedes_the_first_fault(spark, pipes, payload):
     rows = [raw(1, 0, 1), (2, instant(0), "a", payload), raw(3, 0, 1), (4, instant(0), "a", None)]
@@ -133,7 +229,7 @@ def test_the_batch_and_the_live_job_close_the_same_windows(spark, odd, pipes):
     maintenance.store_live_windows(readings, pipes.path("windows"))
     pipes.source.write(readings, "all")
     sliding.stream_closed_windows(spark, pipes.source, pipes.sink, pipes.stream)
-    stored = window_table(pipes.path("windows"), PROJECT).read(spark).drop("window_date")
+    stored = window_table(pipes.path("windows"), PROJECT).read(spark).drop("window_hour")
     assert_rows(stored, rows_of(pipes.delivered(*stored.columns)))
 
 

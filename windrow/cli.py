@@ -47,7 +47,7 @@ JOBS = {
     "backfill-and-go-live": trailing.backfill_and_go_live,
     "sliding": sliding.publish_sliding_features,
     "sliding-typed": sliding.stream_closed_windows,
-    "sliding-delayed": sliding.stream_delayed_windows,
+    "sliding-partitioned": sliding.stream_partitioned_windows,
     "sliding-corrected": sliding.update_windows,
     "sliding-two-topics": sliding.update_joint_windows,
     "consume": consumer.consume_features,
@@ -56,6 +56,7 @@ JOBS = {
     "flow": flow.run_feature_flow,
     "sql-select": sql_tables.stream_select,
     "sql-insert": sql_tables.insert_features,
+    "sql-topics": sql_tables.insert_between_topics,
     "sql-sensor-means": sql_tables.insert_sensor_means,
     "copy-table": sql_tables.copy_rows,
     "validate": validation.validate_messages,

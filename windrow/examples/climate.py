@@ -1,6 +1,4 @@
-"""Per-row feature functions. They get and return pandas Series, one element per row."""
-
-import json
+"""A per-row feature function. It gets and returns pandas Series, one element per row."""
 
 import numpy as np
 import pandas as pd
@@ -16,21 +14,3 @@ def dew_point(temperature: pd.Series, humidity: pd.Series) -> pd.Series:
     celsius, percent = temperature.where(in_range), humidity.where(in_range)
     gamma = np.log(percent / 100) + MAGNUS_B * celsius / (MAGNUS_C + celsius)
     return MAGNUS_C * gamma / (MAGNUS_B - gamma)
-
-
-def _finite_numbers(members: dict) -> dict[str, float]:
-    numbers = ((name, value) for name, value in members.items() if isinstance(value, float))
-    return {name: value for name, value in numbers if abs(value) < np.inf}
-
-
-def measures_with_dew_point(
-    project_guid: pd.Series, sensor_id: pd.Series, reading_time: pd.Series, doubles_json: pd.Series
-) -> pd.Series:
-    """Return, as JSON text, each row's numeric measures and the dew point that they give."""
-    records = [_finite_numbers(json.loads(text, parse_int=float)) for text in doubles_json]
-    temperature, humidity = (
-        pd.Series([record.get(name) for record in records], dtype=float)
-        for name in ("temperature", "humidity")
-    )
-    points = zip(records, dew_point(temperature, humidity))
-    return pd.Series([json.dumps(_finite_numbers(r | {"dew_point": point})) for r, point in points])

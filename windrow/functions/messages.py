@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.columns import finite_entries
-from windrow.functions.strict_json import members, with_member, without
+from windrow.functions.columns import evaluate_once, finite_entries
+from windrow.functions.json_text import member_text, with_member, without_members
+from windrow.functions.strict_json import members
 
 # Field names of the wire format.
 DECLARED_FIELDS = ("project_guid", "id", "timestamp", "doubles")
@@ -30,9 +31,9 @@ def reading_message() -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def surviving_fields(document: str) -> Column:
-    """Return, as JSON text, the part of a raw message that its feature message keeps."""
-    return F.to_json(without(members(document), ["doubles", "features"]))
+def surviving_fields(payload: str) -> Column:
+    """Return, as JSON text, the part of a valid raw message that its feature message keeps."""
+    return without_members(F.col(payload), ["doubles", "features"])
 
 
 def feature_message(surviving: Column, measures: Sequence[str]) -> Column:
@@ -41,22 +42,18 @@ def feature_message(surviving: Column, measures: Sequence[str]) -> Column:
     return with_member(surviving, "features", F.to_json(features))
 
 
-def with_flagged_message(rows: DataFrame, document: str, name: str) -> DataFrame:
-    """Add ``name``, the document with ``doubles.processed`` set, inside a one-field envelope.
+def with_flagged_message(parsed: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, the payload with ``doubles.processed`` set, inside a one-field envelope.
 
-    Also adds ``member_count``, the size of the flagged ``doubles``. Both are null unless
-    ``doubles`` is an object.
+    Also adds ``member_count``, the size of the flagged ``doubles``. Both are null unless the
+    parsed ``document`` has an object there.
     """
-    flag = F.create_map(F.lit(PROCESSED_FLAG), F.parse_json(F.lit("true")))
-    doubles = F.map_concat(without(members(document, "doubles"), [PROCESSED_FLAG]), flag)
-    flagged = rows.withColumns(
-        {"_doubles": doubles, "_others": F.to_json(without(members(document), ["doubles"]))}
-    )
-    record = with_member(F.col("_others"), "doubles", F.to_json("_doubles"))
-    is_object = F.col("_doubles").isNotNull()
-    return flagged.withColumns(
-        {
-            "member_count": F.when(is_object, F.size("_doubles")),
-            name: F.when(is_object, F.to_json(F.struct(record.alias(ENVELOPE_FIELD)))),
-        }
-    ).drop("_doubles", "_others")
+    names = F.map_keys(members("document", "doubles"))
+    counted = parsed.withColumn("member_count", F.array_size(F.array_remove(names, PROCESSED_FLAG)) + 1)
+    payload, is_object = F.col("payload"), F.col("member_count").isNotNull()
+    doubles = without_members(F.col("_doubles"), [PROCESSED_FLAG])
+    flagged = with_member(doubles, PROCESSED_FLAG, F.lit("true"))
+    record = with_member(without_members(payload, ["doubles"]), "doubles", flagged)
+    found = counted.withColumn("_doubles", F.when(is_object, member_text(payload, "doubles")))
+    envelope = F.when(is_object, F.to_json(F.struct(record.alias(ENVELOPE_FIELD))))
+    return evaluate_once(found, {name: envelope}).drop("_doubles")

@@ -5,23 +5,30 @@ text is parsed once into a variant, and each accessor returns null unless the me
 JSON type asked for.
 """
 
-import json
+import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import evaluate_once
 
 _WHITE_SPACE = " \t\r\n"
+_REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
-def with_json_object(rows: DataFrame, text_column: str, name: str) -> DataFrame:
-    """Add ``name``, a *document* for the functions below; null unless the text is a JSON object.
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the last of a repeated member name count, where Spark would reject the whole text.
 
-    Of a repeated member name the last counts, for which a session setting is switched on.
+    Every job that parses JSON calls this first.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set(_REPEATED_NAMES_SETTING, "true")
+
+
+def with_json_object(rows: DataFrame, text_column: str, name: str) -> DataFrame:
+    """Add ``name``, a *document* for the functions below; null unless the text is a JSON object."""
+    if rows.sparkSession.conf.get(_REPEATED_NAMES_SETTING) != "true":
+        warnings.warn("objects that repeat a name are rejected: see allow_repeated_names", stacklevel=2)
     text = F.col(text_column)
     # Spark's parser ignores whatever follows the first value. Parsing "[text, checksum]"
     # and finding the checksum in second place proves that nothing else did.
@@ -90,10 +97,3 @@ def json_type(value: Column) -> Column:
 
 def without(variants: Column, names: Sequence[str]) -> Column:
     return F.map_filter(variants, lambda name, _: ~name.isin(*names))
-
-
-def with_member(object_text: Column, name: str, value_text: Column) -> Column:
-    """Add a member, given as JSON text, to an object's text as ``to_json`` writes it."""
-    after_brace = F.substr(object_text, F.lit(2))
-    separator = F.when(object_text == "{}", "").otherwise(",")
-    return F.concat(F.lit(f"{{{json.dumps(name)}:"), value_text, separator, after_brace)

@@ -1,15 +1,20 @@
-"""Users' own feature functions: loading them from a file and naming them in SQL."""
+"""Users' own feature functions: loading them from a file or a folder, and naming them in SQL."""
 
 import importlib.util
+import io
 import logging
 import uuid
+import zipfile
 from collections.abc import Callable
+from pathlib import Path
 from typing import Any
 
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from windrow.storage import scratch_folder, write_file
+
 
 def load_from_file(path: str, name: str) -> Any:
     """Return what a Python file defines as ``name``.
@@ -24,6 +29,25 @@ def load_from_file(path: str, name: str) -> Any:
     return getattr(module, name)
 
 
+def load_from_folder(spark: SparkSession, folder: str, module: str, name: str) -> Any:
+    """Send a whole folder of code to the executors, and return what a module in it calls ``name``.
+
+    Its modules may import each other relatively or by their plain names, so the archive holds them
+    both as a package and at its top.
+    """
+    package, content = f"user_code_{uuid.uuid4().hex}", io.BytesIO()
+    paths = (path for path in Path(folder).rglob("*") if path.is_file() and path.suffix != ".pyc")
+    files = {path.relative_to(folder).as_posix(): path.read_bytes() for path in paths}
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for inner_path, data in ({"__init__.py": b""} | files).items():
+            archive.writestr(inner_path, data)
+            archive.writestr(f"{package}/{inner_path}", data)
+    archive_path = f"{scratch_folder(spark, 'code').path}/{package}.zip"
+    write_file(spark, archive_path, content.getvalue())
+    spark.sparkContext.addPyFile(archive_path)
+    return getattr(importlib.import_module(f"{package}.{module}"), name)
+
+
 def register_row_function(
     spark: SparkSession,
     name: str,

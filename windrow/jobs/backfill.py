@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.strict_json import allow_repeated_names
 from windrow.operators.decoding import screen_messages, usable_readings
 from windrow.operators.lateness import latest_time
 from windrow.operators.measure_maps import sliding_feature_maps, trailing_feature_maps
 from windrow.operators.queue import Queue
 from windrow.operators.scan import scan
 from windrow.operators.sliding import SlidingWindows, sliding_means
-from windrow.operators.totals import last_arrival
+from windrow.operators.totals import last_arrival, with_last_columns
 from windrow.operators.user_functions import WindowFunction, apply_to_windows
 from windrow.schemas import MEASURES, PROJECT, PUBLISHED_DIGITS, SHARED, TRAILING_SECONDS
 from windrow.sources.tables import write_by_day
@@ -31,6 +32,7 @@ def backfill_trailing_features(
     digits: int = PUBLISHED_DIGITS,
 ) -> DataFrame:
     """Recompute from raw messages the rounded queue means that the live job publishes."""
+    allow_repeated_names(messages.sparkSession)
     with staging(messages.sparkSession) as stage:
         readings, faulty = screen_messages(messages, keys, measures, [], stage)
         write_by_day(faulty, quarantine, "received_at")
@@ -61,10 +63,12 @@ def backfill_sliding_features(
     windows: SlidingWindows = SlidingWindows(),
 ) -> DataFrame:
     """Compute all windows of raw messages, late ones included, and mark which are closed."""
+    allow_repeated_names(messages.sparkSession)
     with staging(messages.sparkSession) as stage:
         readings, faulty = screen_messages(messages, keys, measures, ["record_id"], stage)
         write_by_day(faulty, quarantine, "received_at")
-        means = sliding_means(readings, keys, windows, measures, [last_arrival("record_id")])
+        means = stage(sliding_means(readings, keys, windows, measures, [last_arrival()]))
+        means = with_last_columns(means, readings, ["record_id"])
         is_closed = F.col("window_end") <= latest_time(readings, "event_time")
         return write_by_day(means.withColumn("is_closed", is_closed), table, "window_start")
 
@@ -77,10 +81,10 @@ def backfill_window_means(
     windows: SlidingWindows = SlidingWindows(),
 ) -> DataFrame:
     """Compute all windows of typed readings, each carried on its last-arrived reading."""
-    carried = ["data_id", "reading_time"]
-    history = usable_readings(readings, keys, measures, carried)
-    means = sliding_means(history, keys, windows, measures, [last_arrival(*carried)])
-    return write_by_day(means, table, "window_start")
+    history = usable_readings(readings, keys, measures)
+    means = sliding_means(history, keys, windows, measures, [last_arrival()])
+    carried = with_last_columns(means, readings, ["data_id", "reading_time"])
+    return write_by_day(carried, table, "window_start")
 
 
 def backfill_window_function(

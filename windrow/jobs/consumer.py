@@ -1,6 +1,7 @@
 """Streaming jobs on the consumer's side of the feature topic."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,12 @@ from windrow.operators.decoding import (
     usable,
 )
 from windrow.operators.totals import Total, total_by
-from windrow.schemas import FEATURE_MESSAGES, MEASURES, PROJECT
+from windrow.schemas import FEATURE_MESSAGES, MEASURES, PARTITION, PROJECT, with_partition
 from windrow.sources.tables import KeyedTable
 from windrow.sources.topics import Sink, Source
 from windrow.streaming.batches import MicroBatch
-from windrow.streaming.repeats import fingerprint, first_arrivals
-from windrow.streaming.runner import StreamSettings, run_batches, run_into
+from windrow.streaming.repeats import fingerprint, first_arrivals, new_positions
+from windrow.streaming.runner import StreamSettings, deliver_to, run_topic
 
 _AUDITED = ("delivery_count", "message_count", "republished_count", "timed_count", "slow_count")
 
@@ -33,34 +34,24 @@ def consume_features(
     stream: StreamSettings,
     measures: Sequence[str] = MEASURES,
     from_start: bool = False,
-    drop_redeliveries: bool = True,
-    memory_seconds: int | None = None,
 ) -> None:
     """Decode and log every feature message once, however often it is delivered.
 
-    A new subscription takes only later messages, unless ``from_start`` is set. Recognising
-    redeliveries takes an entry of state per message. With ``memory_seconds``, messages received
-    that long before the newest are taken to be logged already, which bounds the state.
+    A new subscription takes only later messages, unless ``from_start`` is set. A redelivery is
+    known by its position, so the state is the last position of each partition.
     """
-    if from_start:
-        messages = source.read_stream(spark, FEATURE_MESSAGES)
-    else:
-        messages = source.subscribe(spark, FEATURE_MESSAGES, stream.checkpoint)
     header = ["arrival_seq", "received_at", "project_guid", "record_id", "reading_time"]
-    columns = [*header, *map(feature_name, measures)]
-    decoded = decode_feature_messages(messages, measures)
-    marked = mark_faults(decoded, JSON_OBJECT, columns, messages.columns)
-    if memory_seconds is not None:
-        marked = marked.withWatermark("received_at", f"{memory_seconds} seconds")
-    if drop_redeliveries:
-        marked = first_arrivals(marked, marked.columns)
+    columns = [*header, *map(feature_name, measures), PARTITION]
 
     def handle(batch: MicroBatch) -> None:
-        sound, faulty = split_faults(batch.hold(batch.rows))
+        decoded, evidence = decode_feature_messages(batch.rows, measures), batch.rows.drop(PARTITION)
+        marked = batch.hold(mark_faults(decoded, JSON_OBJECT, columns, evidence.columns))
+        sound, faulty = split_faults(new_positions(batch, marked))
         batch.deliver(faulty, quarantine)
         batch.deliver(sound, log)
 
-    run_batches(marked, handle, stream, "update")
+    topic = source if from_start else source.from_now_on(spark, stream.checkpoint)
+    run_topic(spark, topic, with_partition(FEATURE_MESSAGES), handle, stream)
 
 
 def upsert_latest_features(
@@ -72,12 +63,15 @@ def upsert_latest_features(
 ) -> KeyedTable:
     """Keep one row per project with its newest features. A late record never replaces a newer."""
     features = [feature_name(name) for name in measures]
-    decoded = decode_feature_messages(source.read_stream(spark, FEATURE_MESSAGES), measures)
-    records = usable(decoded, [*PROJECT, "event_time", *features])
-    newest = F.max(F.struct("event_time", "arrival_seq", "record_id", *features)).alias("_newest")
-    latest = records.groupBy(*PROJECT).agg(newest).select(*PROJECT, "_newest.*")
-    target = KeyedTable(table, PROJECT)
-    run_into(latest, target, stream, "update")
+
+    def latest(messages: DataFrame) -> DataFrame:
+        decoded = decode_feature_messages(messages, measures)
+        records = usable(decoded, [*PROJECT, "event_time", *features])
+        newest = F.max(F.struct("event_time", "arrival_seq", "record_id", *features))
+        return records.groupBy(*PROJECT).agg(newest.alias("_newest")).select(*PROJECT, "_newest.*")
+
+    target, topic = KeyedTable(table, PROJECT), source.in_any_order()
+    run_topic(spark, topic, FEATURE_MESSAGES, deliver_to(target), stream, latest, "update")
     return target
 
 
@@ -127,6 +121,6 @@ def audit_deliveries(
         batch.save_state(hours.drop("_changed"), "hours")
         batch.deliver(hours.where("_changed").drop("_changed"), target)
 
-    deliveries = source.read_stream(spark, FEATURE_MESSAGES)
-    run_batches(_audit_entries(deliveries, slow_ms), handle, stream, "update")
+    entries = partial(_audit_entries, slow_ms=slow_ms)
+    run_topic(spark, source, FEATURE_MESSAGES, handle, stream, entries, "update")
     return target

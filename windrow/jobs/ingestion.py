@@ -10,13 +10,14 @@ from windrow.functions.messages import reading_message, with_flagged_message
 from windrow.functions.protobuf import encode_frame
 from windrow.functions.strict_json import members, only_numbers
 from windrow.operators.decoding import JSON_OBJECT, parse_messages, screen
+from windrow.operators.skew import join_spread
 from windrow.operators.statics import current_statics
 from windrow.schemas import PROJECT, RAW_MESSAGES, TYPED_READINGS
 from windrow.sources.archive import archive_writer
 from windrow.sources.topics import Sink, Source
 from windrow.storage import staging
 from windrow.streaming.batches import MicroBatch
-from windrow.streaming.runner import StreamSettings, run_batches, run_into, run_query
+from windrow.streaming.runner import StreamSettings, run_query, run_topic
 
 FORWARD_INTERVAL_SECONDS = 60
 
@@ -25,21 +26,28 @@ def publish_readings(
     spark: SparkSession, source: Source, sink: Sink, stream: StreamSettings
 ) -> None:
     """Publish typed readings as raw JSON messages, keyed by project."""
-    messages = source.read_stream(spark, TYPED_READINGS).select(
+    columns = [
         "arrival_seq",
         "received_at",
         F.col("project_guid").alias("msg_key"),
         reading_message().alias("payload"),
         F.size(finite_entries(F.col("doubles"))).alias("measure_count"),
-    )
-    run_into(messages, sink, stream)
+    ]
+
+    def handle(batch: MicroBatch) -> None:
+        batch.deliver(batch.rows.select(columns), sink)
+
+    run_topic(spark, source, TYPED_READINGS, handle, stream)
 
 
 def publish_frames(spark: SparkSession, source: Source, sink: Sink, stream: StreamSettings) -> None:
     """Publish typed readings as binary messages."""
     frame = encode_frame(*map(F.col, ("project_guid", "data_id", "reading_time", "doubles")))
-    readings = source.read_stream(spark, TYPED_READINGS)
-    run_into(readings.select("arrival_seq", "received_at", frame.alias("frame")), sink, stream)
+
+    def handle(batch: MicroBatch) -> None:
+        batch.deliver(batch.rows.select("arrival_seq", "received_at", frame.alias("frame")), sink)
+
+    run_topic(spark, source, TYPED_READINGS, handle, stream)
 
 
 def flag_messages(
@@ -50,13 +58,13 @@ def flag_messages(
     columns = ["arrival_seq", "received_at", "project_guid", "member_count", payload]
 
     def handle(batch: MicroBatch) -> None:
-        decoded = with_flagged_message(parse_messages(batch.rows), "document", "flagged")
+        decoded = with_flagged_message(parse_messages(batch.rows), "flagged")
         needed = [*JSON_OBJECT, "flagged"]
         flagged, faulty = screen(decoded, needed, columns, batch.rows.columns, batch.hold)
         batch.deliver(faulty, quarantine)
         batch.deliver(flagged, sink)
 
-    run_batches(source.read_stream(spark, RAW_MESSAGES), handle, stream)
+    run_topic(spark, source, RAW_MESSAGES, handle, stream)
 
 
 def forward_records(
@@ -83,7 +91,7 @@ def forward_records(
 
     if stream.interval_seconds is None:
         stream = replace(stream, interval_seconds=FORWARD_INTERVAL_SECONDS)
-    run_batches(source.read_stream(spark, RAW_MESSAGES), handle, stream)
+    run_topic(spark, source, RAW_MESSAGES, handle, stream)
 
 
 def enrich_readings(
@@ -91,24 +99,26 @@ def enrich_readings(
 ) -> None:
     """Attach each project's current static data to its typed readings, and key them by project.
 
-    The static data is read once per run. Spark broadcasts it only if its staged size allows,
-    and otherwise splits the busy projects' share of the join.
+    The static data is read once per run. Spark broadcasts it only if its staged size allows;
+    otherwise a busy project's readings are shared among tasks.
     """
 
     def handle(batch: MicroBatch) -> None:
         columns = batch.rows.columns
         readings, faulty = screen(batch.rows, PROJECT, columns, columns, batch.hold)
         batch.deliver(faulty, quarantine)
-        enriched = readings.join(sites, "project_guid", "left")
+        counts = readings.groupBy(*PROJECT).count()
+        enriched = join_spread(readings, sites, PROJECT, "arrival_seq", "left", counts)
         batch.deliver(enriched.withColumn("msg_key", F.col("project_guid")), sink)
 
     with staging(statics.sparkSession) as stage:
         sites = stage(current_statics(statics))
-        run_batches(source.read_stream(statics.sparkSession, TYPED_READINGS), handle, stream)
+        run_topic(statics.sparkSession, source, TYPED_READINGS, handle, stream)
 
 
 def archive_messages(
     spark: SparkSession, source: Source, archive: str, stream: StreamSettings
 ) -> None:
     """Land every raw message, valid or not, in JSON-lines folders by day of receipt."""
-    run_query(spark, archive_writer(source.read_stream(spark, RAW_MESSAGES), archive), stream)
+    messages = source.in_any_order().read_stream(spark, RAW_MESSAGES)
+    run_query(spark, archive_writer(messages, archive), stream)

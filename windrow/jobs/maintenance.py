@@ -17,8 +17,8 @@ from windrow.operators.sliding import BOUNDS, SlidingWindows, sliding_means
 from windrow.operators.totals import Total, last_arrival
 from windrow.operators.trailing import with_trailing_means
 from windrow.schemas import MEASURES, PROJECT, TRAILING_SECONDS
-from windrow.sources.tables import KeyedTable, same_days
-from windrow.streaming.windows import window_table
+from windrow.sources.tables import KeyedTable, partitions_of, write_by_day
+from windrow.streaming.windows import window_table, with_window_hour
 
 
 def _blocks_near(load: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
@@ -30,13 +30,13 @@ def _blocks_near(load: DataFrame, keys: Sequence[str], seconds: int) -> DataFram
 def _stored_in(blocks: DataFrame, table: KeyedTable, seconds: int) -> DataFrame:
     """Return the stored readings in the given blocks, reading only their days."""
     edges = (utc_date(F.timestamp_seconds(F.col(BLOCK) + shift)) for shift in (0, seconds - 1))
-    days = same_days(blocks.select(F.explode(F.sequence(*edges)).alias("event_date")), "event_date")
+    days = blocks.select(F.explode(F.sequence(*edges)).alias("event_date"))
 
     def in_blocks(rows: DataFrame) -> DataFrame:
         block = round_down(F.unix_seconds("event_time"), seconds)
-        return rows.where(days).withColumn(BLOCK, block).join(blocks, blocks.columns, "left_semi")
+        return rows.withColumn(BLOCK, block).join(blocks, blocks.columns, "left_semi")
 
-    return table.read(blocks.sparkSession, in_blocks)
+    return table.read(blocks.sparkSession, in_blocks, partitions_of(days, "event_date"))
 
 
 def _changed_features(
@@ -51,6 +51,22 @@ def _changed_features(
     return features.where("_gains").drop("_is_new", "_gains")
 
 
+def _merge_load(
+    load: DataFrame, table: str, keys: Sequence[str], measures: Sequence[str], seconds: int
+) -> KeyedTable:
+    """Merge one day's usable readings, which should be staged, into the feature table."""
+    loaded_on, event_date = utc_date("received_at"), utc_date("event_time")
+    load = load.withColumns({"loaded_on": loaded_on, "event_date": event_date}).drop("received_at")
+    open_table = partial(KeyedTable, table, ["arrival_seq"], "event_date")
+    with storage.staging(load.sparkSession) as stage:
+        near = stage(_blocks_near(load, keys, seconds))
+        stored = stage(_stored_in(near, open_table(load.schema), seconds).select(*load.columns))
+        changed = _changed_features(load, stored, keys, measures, seconds)
+        target = open_table(changed.schema)
+        target.write(changed)
+    return target
+
+
 def apply_load(
     readings: DataFrame,
     table: str,
@@ -66,16 +82,9 @@ def apply_load(
     """
     received, next_day = F.col("received_at"), day + datetime.timedelta(days=1)
     of_day = readings.where((received >= day_start(day)) & (received < day_start(next_day)))
-    dates = [F.lit(day).alias("loaded_on"), utc_date("event_time").alias("event_date")]
-    open_table = partial(KeyedTable, table, ["arrival_seq"], ["event_date"])
     with storage.staging(readings.sparkSession) as stage:
-        load = stage(usable_readings(of_day, keys, measures, dates))
-        near = stage(_blocks_near(load, keys, seconds))
-        stored = stage(_stored_in(near, open_table(load.schema), seconds).select(*load.columns))
-        changed = _changed_features(load, stored, keys, measures, seconds)
-        target = open_table(changed.schema)
-        target.write(changed)
-    return target.read(readings.sparkSession)
+        load = stage(usable_readings(of_day, keys, measures, ["received_at"]))
+        return _merge_load(load, table, keys, measures, seconds).read(readings.sparkSession)
 
 
 def refresh_features(
@@ -85,18 +94,25 @@ def refresh_features(
     measures: Sequence[str] = MEASURES,
     seconds: int = TRAILING_SECONDS,
 ) -> DataFrame:
-    """Apply one load per UTC day of receipt, oldest first, and return the feature table."""
-    days = sorted(day for (day,) in readings.select(utc_date("received_at")).distinct().collect())
-    # Without readings, an empty load still gives the table its columns.
-    for day in days or [datetime.date.today()]:
-        features = apply_load(readings, table, day, keys, measures, seconds)
-    return features
+    """Apply one load per UTC day of receipt, oldest first, and return the feature table.
+
+    The readings are scanned once and laid out by day, so that each load reads only its own.
+    """
+    spark, day = readings.sparkSession, F.unix_date("received_date")
+    with storage.discarding(storage.scratch_folder(spark, "loads")) as folder:
+        history = usable_readings(readings, keys, measures, ["received_at"])
+        loads = write_by_day(history, folder.path, "received_at")
+        # Without readings, an empty load still gives the table its columns.
+        for (number,) in sorted(loads.select(day).distinct().collect()) or [(0,)]:
+            load = loads.where(day == number).drop("received_date")
+            target = _merge_load(load, table, keys, measures, seconds)
+    return target.read(spark)
 
 
 def _closed(windows: DataFrame, history: DataFrame) -> DataFrame:
     """Return the windows that ``history`` has closed, as they are stored."""
     is_closed = F.col("window_end") <= latest_time(history, "event_time")
-    return windows.where(is_closed).withColumn("window_date", utc_date("window_start"))
+    return with_window_hour(windows.where(is_closed))
 
 
 def store_live_windows(

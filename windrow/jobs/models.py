@@ -9,28 +9,31 @@ from pyspark.sql import functions as F
 
 from windrow.functions.event_time import day_start
 from windrow.functions.messages import feature_name
+from windrow.functions.strict_json import allow_repeated_names
 from windrow.operators.decoding import usable_readings, usable_table_rows
 from windrow.operators.fault_model import fault_examples, train_detector, with_fault_scores
-from windrow.operators.forecast import fit_lines, forecast_examples, predict
+from windrow.operators.forecast import fit_lines, forecast_examples, predict, queue_examples
 from windrow.operators.queue import Queue
+from windrow.operators.skew import join_spread
 from windrow.operators.statics import current_statics
 from windrow.schemas import PROJECT, SENSOR, TRAILING_SECONDS, TYPED_READINGS
 from windrow.sources.tables import KeyedTable, write_by_day
-from windrow.sources.topics import Sink, Source
+from windrow.sources.topics import Sink, Source, after_position, last_position
 from windrow.storage import staging
 from windrow.streaming.batches import MicroBatch
-from windrow.streaming.queues import fold_batch
-from windrow.streaming.runner import StreamSettings, run_batches
+from windrow.streaming.queues import fold_batch, start_warm
+from windrow.streaming.runner import StreamSettings, run_topic
 
 
 def fit_sensor_forecasts(
     rows: DataFrame, table: str, measure: str = "temperature", seconds: int = TRAILING_SECONDS
 ) -> DataFrame:
     """Fit per project how a sensor's trailing mean predicts its next value, into a model table."""
+    allow_repeated_names(rows.sparkSession)
     examples = forecast_examples(usable_table_rows(rows, [measure]), SENSOR, measure, seconds)
     models = KeyedTable(table, PROJECT)
     with staging(rows.sparkSession) as stage:
-        models.replace(fit_lines(stage(examples.select(*PROJECT, "x", "y")), PROJECT))
+        models.replace(fit_lines(stage(examples), PROJECT))
     return models.read(rows.sparkSession)
 
 
@@ -41,7 +44,7 @@ def fit_project_forecasts(
     measure: str = "temperature",
     seconds: int = TRAILING_SECONDS,
 ) -> DataFrame:
-    """Fit how each project's trailing mean predicts its next value, into a model table.
+    """Fit how each project's queue mean predicts its next value, into a model table.
 
     A project with too little history gets the line of all sites of its kind; ``model_scope``
     tells which it has.
@@ -49,10 +52,12 @@ def fit_project_forecasts(
     history = usable_readings(readings, PROJECT, [measure])
     models = KeyedTable(table, PROJECT)
     with staging(readings.sparkSession) as stage:
-        examples = stage(forecast_examples(history, PROJECT, measure, seconds).drop("event_time"))
+        examples = stage(queue_examples(stage(history), PROJECT, measure, seconds))
         kinds = stage(current_statics(statics).select(*PROJECT, "site_kind"))
         own = stage(fit_lines(examples, PROJECT).withColumn("model_scope", F.lit("project")))
-        of_kind = fit_lines(examples.join(kinds, "project_guid"), ["site_kind"])
+        counts = examples.groupBy(*PROJECT).count()
+        with_kinds = join_spread(examples, kinds, PROJECT, "arrival_seq", counts=counts)
+        of_kind = fit_lines(with_kinds, ["site_kind"])
         borrowed = kinds.join(own, "project_guid", "left_anti").join(of_kind, "site_kind")
         borrowed = borrowed.drop("site_kind").withColumn("model_scope", F.lit("site_kind"))
         models.replace(own.unionByName(borrowed))
@@ -67,22 +72,28 @@ def publish_forecasts(
     stream: StreamSettings,
     measure: str = "temperature",
     seconds: int = TRAILING_SECONDS,
+    history: DataFrame | None = None,
 ) -> None:
     """Publish every typed reading with its site, its queue's mean and the predicted next value.
 
     ``models`` is a table of project forecasts. It is read anew for each batch, so retraining needs
     no restart. Without a model the prediction is the mean itself, and ``model_scope`` is ``none``.
+    With ``history``, the job takes over the queues that it leaves, and skips its positions.
     """
-    spark, queue = statics.sparkSession, Queue([measure], seconds)
+    spark, queue, after = statics.sparkSession, Queue([measure], seconds), None
     mean, model = F.col(feature_name(measure)), F.col("model")
+    if history is not None:
+        after = last_position(history, f"{stream.checkpoint}/handover")
+        start_warm(stream.checkpoint, usable_readings(history, PROJECT, [measure]), PROJECT, queue)
 
     def handle(batch: MicroBatch) -> None:
         lines = KeyedTable(models, PROJECT).read(batch.rows.sparkSession)
         lines = lines.select(*PROJECT, F.struct("*").alias("model"))
         projects = batch.hold(lines.join(sites, "project_guid", "full"))
-        readings = batch.hold(usable_readings(batch.rows, PROJECT, [measure], ["data_id"]))
-        features = fold_batch(batch, readings, PROJECT, queue)
-        enriched = features.join(projects, "project_guid", "left")
+        rows = after_position(batch.rows, after)
+        readings = batch.hold(usable_readings(rows, PROJECT, [measure], ["data_id"]))
+        features, counts = fold_batch(batch, readings, PROJECT, queue), readings.groupBy(*PROJECT).count()
+        enriched = join_spread(features, projects, PROJECT, "arrival_seq", "left", counts)
         forecast = {
             "model_scope": F.coalesce(model["model_scope"], F.lit("none")),
             f"predicted_{measure}": F.coalesce(predict(model, mean), mean),
@@ -92,7 +103,7 @@ def publish_forecasts(
 
     with staging(spark) as stage:
         sites = stage(current_statics(statics))
-        run_batches(source.read_stream(spark, TYPED_READINGS), handle, stream)
+        run_topic(spark, source, TYPED_READINGS, handle, stream)
 
 
 def detect_faults(rows: DataFrame, models: str, table: str, first_day: datetime.date) -> DataFrame:
@@ -101,6 +112,7 @@ def detect_faults(rows: DataFrame, models: str, table: str, first_day: datetime.
     Each run saves its model in a new folder under ``models`` and scores with what it saved.
     If training lacks one of the two labels, there is no model and every score is 0.5.
     """
+    allow_repeated_names(rows.sparkSession)
     is_past = F.col("event_time") < day_start(first_day)
     with staging(rows.sparkSession) as stage:
         examples = stage(fault_examples(rows))

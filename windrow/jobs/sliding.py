@@ -10,16 +10,25 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.messages import feature_message, surviving_fields
-from windrow.functions.strict_json import with_json_object
+from windrow.functions.strict_json import allow_repeated_names
 from windrow.operators.decoding import screen_messages, usable_readings, valid_messages
 from windrow.operators.sliding import SlidingWindows
 from windrow.operators.totals import Total, last_arrival
-from windrow.schemas import MEASURES, PROJECT, RAW_MESSAGES, SHARED, TYPED_READINGS
+from windrow.schemas import (
+    MEASURES,
+    PARTITION,
+    PARTITIONED_MESSAGES,
+    PROJECT,
+    RAW_MESSAGES,
+    SHARED,
+    TYPED_READINGS,
+    with_partition,
+)
 from windrow.sources.tables import KeyedTable
 from windrow.sources.topics import Sink, Source
 from windrow.streaming.batches import MicroBatch
-from windrow.streaming.runner import StreamSettings, run_batches, run_into
-from windrow.streaming.windows import CorrectedWindows, close_windows, streaming_means
+from windrow.streaming.runner import StreamSettings, run_topic
+from windrow.streaming.windows import ClosingWindows, CorrectedWindows
 
 
 def publish_sliding_features(
@@ -31,46 +40,52 @@ def publish_sliding_features(
     keys: Sequence[str] = SHARED,
     measures: Sequence[str] = MEASURES,
     windows: SlidingWindows = SlidingWindows(),
+    partition_count: int = 1,
 ) -> None:
     """Publish each window of raw JSON readings once, when it closes.
 
     The message is the window's last-arrived reading with the means in place of its measures.
     """
+    closing = ClosingWindows(keys, windows, measures, ["payload"], partition_count)
 
     def handle(batch: MicroBatch) -> None:
-        readings, faulty = screen_messages(batch.rows, keys, measures, ["payload"], batch.hold)
-        batch.deliver(faulty, quarantine)
-        closed = close_windows(batch, readings, keys, windows, measures, ["payload"])
-        message = feature_message(surviving_fields("document"), measures)
-        parsed = with_json_object(closed, "payload", "document")
-        batch.deliver(parsed.withColumn("payload", message).drop("document"), sink)
+        also = ["payload", PARTITION]
+        readings, faulty = screen_messages(batch.rows, keys, measures, also, batch.hold)
+        batch.deliver(faulty.drop(PARTITION), quarantine)
+        message = feature_message(surviving_fields("payload"), measures)
+        batch.deliver(closing.add(batch, readings).withColumn("payload", message), sink)
 
-    run_batches(source.read_stream(spark, RAW_MESSAGES), handle, stream)
+    run_topic(spark, source, with_partition(RAW_MESSAGES), handle, stream)
 
 
-def stream_closed_windows(
+def stream_partitioned_windows(
     spark: SparkSession,
     source: Source,
     sink: Sink,
+    quarantine: Sink,
     stream: StreamSettings,
+    partition_count: int,
     keys: Sequence[str] = PROJECT,
     measures: Sequence[str] = MEASURES,
     windows: SlidingWindows = SlidingWindows(),
-    carried: Sequence[str] = (),
 ) -> None:
-    """Write each window of typed readings once, when it closes.
+    """Write each window of raw JSON readings once, when every partition has reached its end.
 
-    ``carried`` names columns to take from the window's last-arrived reading.
+    Messages are known by partition and offset alone. A partition that lags holds windows open
+    and loses nothing by it; so does one that is silent.
     """
+    closing = ClosingWindows(keys, windows, measures, partition_count=partition_count)
 
     def handle(batch: MicroBatch) -> None:
-        readings = batch.hold(usable_readings(batch.rows, keys, measures, carried))
-        batch.deliver(close_windows(batch, readings, keys, windows, measures, carried), sink)
+        messages = batch.rows.withColumnRenamed("offset", "arrival_seq")
+        readings, faulty = screen_messages(messages, keys, measures, [PARTITION], batch.hold)
+        batch.deliver(faulty.withColumnRenamed("arrival_seq", "offset"), quarantine)
+        batch.deliver(closing.add(batch, readings).drop("last_seq"), sink)
 
-    run_batches(source.read_stream(spark, TYPED_READINGS), handle, stream)
+    run_topic(spark, source, PARTITIONED_MESSAGES, handle, stream)
 
 
-def stream_delayed_windows(
+def stream_closed_windows(
     spark: SparkSession,
     source: Source,
     sink: Sink,
@@ -78,15 +93,21 @@ def stream_delayed_windows(
     keys: Sequence[str] = PROJECT,
     measures: Sequence[str] = MEASURES,
     windows: SlidingWindows = SlidingWindows(),
-    delay_seconds: int = 60,
+    carried: Sequence[str] = (),
+    partition_count: int = 1,
+    delay_seconds: int = 0,
 ) -> None:
     """Write each window of typed readings once, after waiting ``delay_seconds`` for stragglers.
 
-    Readings that are later than that may be counted or lost, depending on batch boundaries.
+    ``carried`` names columns to take from the window's last-arrived reading.
     """
-    readings = usable_readings(source.read_stream(spark, TYPED_READINGS), keys, measures)
-    watermarked = readings.withWatermark("event_time", f"{delay_seconds} seconds")
-    run_into(streaming_means(watermarked, keys, windows, measures), sink, stream)
+    closing = ClosingWindows(keys, windows, measures, carried, partition_count, delay_seconds)
+
+    def handle(batch: MicroBatch) -> None:
+        readings = batch.hold(usable_readings(batch.rows, keys, measures, [*carried, PARTITION]))
+        batch.deliver(closing.add(batch, readings), sink)
+
+    run_topic(spark, source, with_partition(TYPED_READINGS), handle, stream)
 
 
 def update_windows(
@@ -99,9 +120,9 @@ def update_windows(
     windows: SlidingWindows = SlidingWindows(),
 ) -> KeyedTable:
     """Keep a table of all windows of typed readings, corrected after every batch."""
-    readings = usable_readings(source.read_stream(spark, TYPED_READINGS), keys, measures)
+    records = source.in_any_order().read_stream(spark, TYPED_READINGS)
     corrected = CorrectedWindows(table, keys, windows, measures, [last_arrival()])
-    return corrected.follow(readings, stream)
+    return corrected.follow(usable_readings(records, keys, measures), stream)
 
 
 def update_joint_windows(
@@ -115,8 +136,9 @@ def update_joint_windows(
     windows: SlidingWindows = SlidingWindows(),
 ) -> KeyedTable:
     """Keep one table of windows over a JSON topic and a typed topic, counting each one's rows."""
-    messages = json_source.read_stream(spark, RAW_MESSAGES)
-    records = typed_source.read_stream(spark, TYPED_READINGS)
+    allow_repeated_names(spark)
+    messages = json_source.in_any_order().read_stream(spark, RAW_MESSAGES)
+    records = typed_source.in_any_order().read_stream(spark, TYPED_READINGS)
     from_json = valid_messages(messages, keys, measures, [F.lit("json").alias("topic")])
     typed = usable_readings(records, keys, measures, [F.lit("typed").alias("topic")])
     counts = [

@@ -3,9 +3,7 @@ CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) (
     project_guid STRING,
     sensor_id STRING,
     reading_time STRING,
-    doubles_json STRING,
-    batch STRING
+    doubles_json STRING
 )
 USING parquet
-PARTITIONED BY (batch)
 LOCATION :location

@@ -1,35 +1,42 @@
 """Jobs that are stated in SQL, on topics and on tables that are declared by name."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from windrow.functions.strict_json import with_json_object
-from windrow.functions.user_code import register_row_function
-from windrow.operators.decoding import decode_readings, screen, usable_table_rows
+from windrow.functions.json_text import member_text
+from windrow.functions.strict_json import allow_repeated_names, member, text_member, with_json_object
+from windrow.functions.user_code import load_from_folder, register_row_function
+from windrow.operators.decoding import JSON_OBJECT, decode_readings, screen, usable_table_rows
 from windrow.schemas import MEASURES, RAW_MESSAGES, SQL_ROWS, TRAILING_SECONDS
-from windrow.sources.catalog import NamedTable, packaged_sql
+from windrow.sources.catalog import (
+    NamedTable,
+    as_inserted,
+    declared_columns,
+    inserted_query,
+    packaged_sql,
+)
 from windrow.sources.topics import Sink, Source, file_stream
 from windrow.streaming.batches import MicroBatch
-from windrow.streaming.runner import StreamSettings, run_batches, run_into
+from windrow.streaming.runner import (
+    StreamSettings,
+    deliver_to,
+    run_batches,
+    run_query,
+    run_together,
+    run_topic,
+)
 
 
 def _sql(name: str) -> str:
     return packaged_sql(__package__, name)
 
 
-@dataclass(frozen=True)
-class _FeatureInsert:
-    """Runs the insert for a batch. Each batch has its own partition, which a replay replaces."""
-
-    table: str
-    function_name: str
-
-    def write(self, rows: DataFrame, label: str) -> None:
-        arguments = {"sink": self.table, "function": self.function_name, "batch": label}
-        rows.sparkSession.sql(_sql("insert_feature_rows"), arguments, source=rows)
+def _read(*path: str) -> str:
+    return Path(*path).read_text(encoding="utf-8")
 
 
 def insert_features(
@@ -38,28 +45,86 @@ def insert_features(
     sink: NamedTable,
     quarantine: Sink,
     stream: StreamSettings,
-    function: Callable,
+    function: Callable | None = None,
+    function_file: str | None = None,
     function_name: str = "extract_features",
 ) -> DataFrame:
     """Stream a source table through a user's feature function into a sink table; return the sink.
 
-    The function gets pandas Series of project, sensor, time text and ``doubles_json``, and
-    returns JSON texts. Rows whose ``doubles_json`` is no JSON object are quarantined.
+    The function gets project, sensor, time text and ``doubles_json``, and returns JSON text. It is
+    either created by the SQL statements in ``function_file``, or a ``function`` of pandas Series;
+    the default adds the dew point. Rows whose ``doubles_json`` is no JSON object are quarantined.
+    The sink may be any table of files with four columns; it takes each row exactly once.
     """
+    allow_repeated_names(spark)
     source.declare(spark, _sql("create_sensor_rows"))
     sink.declare(spark, _sql("create_feature_rows"))
-    register_row_function(spark, function_name, function, "string")
-    inputs = ["project_guid", "sensor_id", "reading_time", "doubles_json"]
+    if function is not None:
+        register_row_function(spark, function_name, function, "string")
+    else:
+        script = _read(function_file) if function_file else _sql("create_feature_function")
+        for statement in filter(str.strip, script.split(";\n")):
+            spark.sql(statement)
+
+    rows = file_stream(spark, ordered=False).table(source.name)
+    parsed = with_json_object(rows, "doubles_json", "document")
+    readable, faulty = screen(parsed, ["document"], rows.columns, rows.columns, lambda both: both)
+    _, query = inserted_query(_sql("insert_feature_rows"))
+    writer = sink.stream_writer(spark.sql(query, {"function": function_name}, source=readable))
+    run_together(
+        spark,
+        stream,
+        insert=lambda settings: run_query(spark, writer, settings, sink.name),
+        quarantine=lambda settings: run_batches(faulty, deliver_to(quarantine), settings),
+    )
+    spark.catalog.refreshTable(sink.name)
+    return spark.table(sink.name)
+
+
+def _field(column: StructField) -> Column:
+    """Read a top-level field of a payload. In a text column, any other value is its JSON text."""
+    if not isinstance(column.dataType, StringType):
+        return member("document", column.name).try_cast(column.dataType).alias(column.name)
+    as_written = F.nullif(member_text(F.col("payload"), column.name), F.lit("null"))
+    text = F.coalesce(text_member("document", column.name), as_written)
+    return F.when(F.isnotnull("document"), text).alias(column.name)
+
+
+def insert_between_topics(
+    spark: SparkSession,
+    code: str,
+    source: Source,
+    sink: Sink,
+    quarantine: Sink,
+    stream: StreamSettings,
+    function_name: str = "extract_features",
+    return_type: str = "string",
+) -> None:
+    """Run a user's SQL insert from one JSON topic into another, from the earliest message on.
+
+    The folder ``code`` holds ``source.sql`` and ``sink.sql``, which declare the topics as tables of
+    their messages' top-level fields; ``insert.sql``; and ``features.py`` with a function of pandas
+    Series, which the insert may call by its name. The whole folder is sent to the executors.
+    Payloads that are no JSON object are quarantined.
+    """
+    source_name, fields = declared_columns(_read(code, "source.sql"))
+    sink_name, results = declared_columns(_read(code, "sink.sql"))
+    target, query = inserted_query(_read(code, "insert.sql"))
+    if target.lower() != sink_name.lower():
+        raise ValueError(f"the insert must go into {sink_name}, not into {target}")
+    function = load_from_folder(spark, code, "features", function_name)
+    register_row_function(spark, function_name, function, return_type)
 
     def handle(batch: MicroBatch) -> None:
-        parsed = with_json_object(batch.rows, "doubles_json", "document")
-        readable, faulty = screen(parsed, ["document"], inputs, batch.rows.columns, batch.hold)
+        parsed, columns = with_json_object(batch.rows, "payload", "document"), [*map(_field, fields)]
+        records, faulty = screen(parsed, JSON_OBJECT, columns, batch.rows.columns, batch.hold)
         batch.deliver(faulty, quarantine)
-        batch.deliver(readable, _FeatureInsert(sink.name, function_name))
+        records.createOrReplaceTempView(source_name)
+        inserted = as_inserted(records.sparkSession.sql(query), results)
+        message = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        batch.deliver(inserted.select(message.alias("payload")), sink)
 
-    run_batches(file_stream(spark, ordered=False).table(source.name), handle, stream)
-    spark.catalog.refreshTable(sink.name)
-    return spark.table(sink.name)
+    run_topic(spark, source, RAW_MESSAGES, handle, stream)
 
 
 def stream_select(
@@ -79,8 +144,12 @@ def stream_select(
     """
     if function is not None:
         register_row_function(spark, function_name, function, return_type)
-    source.read_stream(spark, schema).createOrReplaceTempView("topic")
-    run_into(spark.sql(query), sink, stream)
+
+    def selected(topic: DataFrame) -> DataFrame:
+        topic.createOrReplaceTempView("topic")
+        return spark.sql(query)
+
+    run_topic(spark, source, schema, deliver_to(sink), stream, selected)
 
 
 def copy_rows(spark: SparkSession, source: NamedTable, sink: NamedTable) -> DataFrame:
@@ -96,6 +165,7 @@ def insert_sensor_means(
     spark: SparkSession, source: NamedTable, sink: NamedTable, seconds: int = TRAILING_SECONDS
 ) -> DataFrame:
     """Append every sensor's trailing means at each of its stamps to a feature table; return it."""
+    allow_repeated_names(spark)
     source.declare(spark, _sql("create_sensor_rows"))
     sink.declare(spark, _sql("create_sensor_means"))
     readings = usable_table_rows(spark.table(source.name))

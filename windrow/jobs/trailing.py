@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.messages import feature_message, surviving_fields
+from windrow.functions.messages import feature_message, feature_name, surviving_fields
 from windrow.functions.protobuf import encode_frame
 from windrow.operators.chunks import with_arrival_number
 from windrow.operators.decoding import (
@@ -31,12 +31,18 @@ from windrow.schemas import (
     TYPED_READINGS,
 )
 from windrow.sources.tables import KeyedTable
-from windrow.sources.topics import Sink, Source, after_last_position
+from windrow.sources.topics import Sink, Source, after_position, last_position
 from windrow.storage import staging
 from windrow.streaming.batches import BEFORE_FIRST_BATCH, CarriedState, MicroBatch
-from windrow.streaming.queues import FOLD_STATE, fold_batch, fold_expiring_batch, queue_members
+from windrow.streaming.queues import (
+    FOLD_STATE,
+    fold_batch,
+    fold_expiring_batch,
+    queue_members,
+    start_warm,
+)
 from windrow.streaming.repeats import fingerprint, first_arrivals
-from windrow.streaming.runner import StreamSettings, run_batches
+from windrow.streaming.runner import StreamSettings, run_topic
 
 Tags = Mapping[str, str | int]
 
@@ -59,14 +65,16 @@ def publish_trailing_features(
     queue = Queue(measures, seconds, digits)
 
     def handle(batch: MicroBatch) -> None:
-        carried = ["received_at", surviving_fields("document").alias("payload")]
+        carried = ["received_at", "payload"]
         readings, faulty = screen_messages(batch.rows, keys, measures, carried, batch.hold)
         batch.deliver(faulty, quarantine)
-        features = fold_batch(batch, readings, keys, queue).drop(*measures)
-        message = feature_message(F.col("payload"), measures)
+        # The queues never read the payloads, so these go around the sort and the Python workers.
+        features = fold_batch(batch, readings.drop("payload"), keys, queue).drop(*measures)
+        features = features.join(readings.select("arrival_seq", "payload"), "arrival_seq")
+        message = feature_message(surviving_fields("payload"), measures)
         batch.deliver(features.withColumn("payload", message), sink)
 
-    run_batches(source.read_stream(spark, RAW_MESSAGES), handle, stream)
+    run_topic(spark, source, RAW_MESSAGES, handle, stream)
 
 
 def publish_binary_features(
@@ -94,29 +102,22 @@ def publish_binary_features(
         frame = encode_frame(*map(F.col, header), F.col("features")).alias("frame")
         batch.deliver(features.select("arrival_seq", "project_guid", frame, "value_counts"), sink)
 
-    run_batches(source.read_stream(spark, FRAMES), handle, stream)
+    run_topic(spark, source, FRAMES, handle, stream)
 
 
 def _tagged(features: DataFrame, tags: Tags | None) -> DataFrame:
     return features.withColumns({name: F.lit(value) for name, value in (tags or {}).items()})
 
 
-def _follow_queues(
-    topic: DataFrame,
-    sink: Sink,
-    stream: StreamSettings,
-    keys: Sequence[str],
-    queue: Queue,
-    tags: Tags | None = None,
-) -> None:
-    fold = fold_expiring_batch if isinstance(queue, ExpiringQueue) else fold_batch
+def _snapshot_table(path: str) -> KeyedTable:
+    return KeyedTable(path, ["arrival_seq"])
 
-    def handle(batch: MicroBatch) -> None:
-        readings = batch.hold(usable_readings(batch.rows, keys, queue.measures, ["received_at"]))
-        features = fold(batch, readings, keys, queue).drop(*queue.measures)
-        batch.deliver(_tagged(features, tags), sink)
 
-    run_batches(topic, handle, stream)
+def _update_snapshot(
+    batch: MicroBatch, table: KeyedTable, readings: DataFrame, keys: Sequence[str], seconds: int
+) -> None:
+    members = queue_members(batch, readings, keys, seconds)
+    table.replace(with_arrival_number(members, "queue_position", keys))
 
 
 def stream_queue_means(
@@ -129,26 +130,31 @@ def stream_queue_means(
     seconds: int = TRAILING_SECONDS,
     idle_seconds: int | None = None,
     tags: Tags | None = None,
+    snapshot: str | None = None,
+    after: int | None = None,
 ) -> None:
     """Write every typed reading with the unrounded means of its key's queue.
 
     With ``idle_seconds``, the queues of silent keys expire. ``tags`` are constant columns, for
-    instance to tell deployments apart.
+    instance to tell deployments apart. With ``snapshot``, the queues' members are kept in that
+    table, from which another job can start. Positions up to ``after`` are skipped.
     """
     if idle_seconds is None:
-        queue = Queue(measures, seconds)
+        queue, fold = Queue(measures, seconds), fold_batch
+    elif snapshot is None:
+        queue, fold = ExpiringQueue(measures, seconds, idle_seconds=idle_seconds), fold_expiring_batch
     else:
-        queue = ExpiringQueue(measures, seconds, idle_seconds=idle_seconds)
-    _follow_queues(source.read_stream(spark, TYPED_READINGS), sink, stream, keys, queue, tags)
-
-
-def _snapshot_table(path: str) -> KeyedTable:
-    return KeyedTable(path, ["arrival_seq"])
+        raise ValueError("a snapshot cannot show queues that expire")
+    table = snapshot and _snapshot_table(snapshot)
 
+    def handle(batch: MicroBatch) -> None:
+        rows = after_position(batch.rows, after)
+        readings = batch.hold(usable_readings(rows, keys, measures, ["received_at"]))
+        batch.deliver(_tagged(fold(batch, readings, keys, queue).drop(*measures), tags), sink)
+        if table:
+            _update_snapshot(batch, table, readings.drop("received_at"), keys, seconds)
 
-def _rest_of_topic(source: Source, done: DataFrame, stream: StreamSettings) -> DataFrame:
-    topic = source.read_stream(done.sparkSession, TYPED_READINGS)
-    return after_last_position(topic, done, f"{stream.checkpoint}/handover")
+    run_topic(spark, source, TYPED_READINGS, handle, stream)
 
 
 def backfill_and_go_live(
@@ -164,15 +170,15 @@ def backfill_and_go_live(
 
     The stream skips all positions up to history's last. On a restart only the stream resumes.
     """
-    spark, queue = history.sparkSession, Queue(measures, seconds)
-    rest, carried = _rest_of_topic(source, history, stream), CarriedState(stream.checkpoint)
+    spark, carried = history.sparkSession, CarriedState(stream.checkpoint)
+    live = {"tags": {"phase": "live"}, "after": last_position(history, f"{stream.checkpoint}/handover")}
     if carried.is_new(spark, FOLD_STATE):
         with staging(spark) as stage:
             past = stage(usable_readings(history, keys, measures, ["received_at"]))
-            features, queues = continue_scan(past, keys, queue, state=None, hold=stage)
+            features, queues = continue_scan(past, keys, Queue(measures, seconds), None, stage)
             sink.write(_tagged(features.drop(*measures), {"phase": "backfill"}), "backfill")
             carried.save(queues, FOLD_STATE, BEFORE_FIRST_BATCH)
-    _follow_queues(rest, sink, stream, keys, queue, {"phase": "live"})
+    stream_queue_means(spark, source, sink, stream, keys, measures, seconds, **live)
 
 
 def start_from_snapshot(
@@ -184,17 +190,27 @@ def start_from_snapshot(
     keys: Sequence[str] = PROJECT,
     measures: Sequence[str] = MEASURES,
     seconds: int = TRAILING_SECONDS,
+    tags: Tags | None = None,
 ) -> None:
     """Stream queue means from where a table of queue members was left, with those queues.
 
-    The last usable arrival is always in a queue, so the snapshot also tells where to go on.
+    The last usable arrival is always in a queue, so the snapshot also tells where to go on. It is
+    applied by the first run only. ``inherited_count`` tells how many members stem from it.
     """
-    members, queue = _snapshot_table(snapshot).read(spark), Queue(measures, seconds)
-    rest, carried = _rest_of_topic(source, members, stream), CarriedState(stream.checkpoint)
-    if carried.is_new(spark, FOLD_STATE):
-        _, queues = continue_scan(members, keys, queue, state=None, hold=lambda rows: rows)
-        carried.save(queues, FOLD_STATE, BEFORE_FIRST_BATCH)
-    _follow_queues(rest, sink, stream, keys, queue)
+    members = _snapshot_table(snapshot).read(spark)
+    after = last_position(members, f"{stream.checkpoint}/handover")
+    # Being inherited is treated as one more measure, whose mean is the share of such members.
+    queue, share = Queue([*measures, "inherited"], seconds), feature_name("inherited")
+    start_warm(stream.checkpoint, members.withColumn("inherited", F.lit(1.0)), keys, queue)
+
+    def handle(batch: MicroBatch) -> None:
+        also = ["received_at", F.lit(0.0).alias("inherited")]
+        readings = batch.hold(usable_readings(after_position(batch.rows, after), keys, measures, also))
+        count = F.round(F.col(share) * F.col("window_count")).cast("bigint")
+        features = fold_batch(batch, readings, keys, queue).withColumn("inherited_count", count)
+        batch.deliver(_tagged(features.drop(share, *queue.measures), tags), sink)
+
+    run_topic(spark, source, TYPED_READINGS, handle, stream)
 
 
 def stream_resend_free_means(
@@ -210,15 +226,16 @@ def stream_resend_free_means(
 
     A resend may come at any later time, so the state keeps an entry for every payload.
     """
-    messages = source.read_stream(spark, RAW_MESSAGES)
-    readings = valid_messages(messages, keys, measures, [fingerprint("payload").alias("_print")])
+
+    def without_resends(messages: DataFrame) -> DataFrame:
+        readings = valid_messages(messages, keys, measures, [fingerprint("payload").alias("_print")])
+        return first_arrivals(readings, readings.drop("arrival_seq").columns).drop("_print")
 
     def handle(batch: MicroBatch) -> None:
         features = fold_batch(batch, batch.hold(batch.rows), keys, Queue(measures, seconds))
         batch.deliver(features.drop(*measures), sink)
 
-    content = readings.drop("arrival_seq").columns
-    run_batches(first_arrivals(readings, content).drop("_print"), handle, stream, "update")
+    run_topic(spark, source, RAW_MESSAGES, handle, stream, without_resends, "update")
 
 
 def stream_state_function(
@@ -239,7 +256,7 @@ def stream_state_function(
         readings = batch.hold(usable_readings(batch.rows, keys, function.inputs))
         batch.deliver(fold_batch(batch, readings, keys, fold), sink)
 
-    run_batches(source.read_stream(spark, TYPED_READINGS), handle, stream)
+    run_topic(spark, source, TYPED_READINGS, handle, stream)
 
 
 def snapshot_queues(
@@ -255,8 +272,7 @@ def snapshot_queues(
     snapshot = _snapshot_table(table)
 
     def handle(batch: MicroBatch) -> None:
-        members = queue_members(batch, usable_readings(batch.rows, keys, measures), keys, seconds)
-        snapshot.replace(with_arrival_number(members, "queue_position", keys))
+        _update_snapshot(batch, snapshot, usable_readings(batch.rows, keys, measures), keys, seconds)
 
-    run_batches(source.read_stream(spark, TYPED_READINGS), handle, stream)
+    run_topic(spark, source, TYPED_READINGS, handle, stream)
     return snapshot

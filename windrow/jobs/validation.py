@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from windrow.functions.columns import evaluate_once
 from windrow.functions.event_time import mend_time_text, parse_event_time, utc_date
+from windrow.functions.json_text import with_member, without_members
 from windrow.functions.messages import DECLARED_FIELDS
-from windrow.functions.strict_json import members, with_member, without
+from windrow.functions.strict_json import allow_repeated_names, members, without
 from windrow.operators.decoding import (
     OK,
     check_messages,
@@ -31,8 +32,8 @@ from windrow.operators.lateness import late_arrivals
 from windrow.operators.sliding import SlidingWindows
 from windrow.schemas import MEASURES, SHARED
 from windrow.sources.tables import replace_partitions, write_by_day
-from windrow.sources.topics import Sink
-from windrow.storage import staging
+from windrow.sources.topics import FolderTopic, Sink
+from windrow.storage import make_folder, staging
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
@@ -65,6 +66,7 @@ def validate_messages(
     messages: DataFrame, folder: str, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """Write each raw message either to the clean table or, with its fault, to the quarantine."""
+    allow_repeated_names(messages.sparkSession)
     checked = check_messages(messages, measures).select(*messages.columns, "status")
     return _write_both_by_day(checked, folder)
 
@@ -83,6 +85,7 @@ def check_strictly(
     messages: DataFrame, sink: Sink, reports: Sink, measures: Sequence[str] = MEASURES
 ) -> None:
     """Pass on the raw messages before the first faulty one, record the outcome, and fail on it."""
+    allow_repeated_names(messages.sparkSession)
     bad_position, bad_status = _first_fault(messages, measures)
     position, stop = F.col("arrival_seq"), F.lit(bad_position).cast("bigint")
     passes = stop.isNull() | (position < stop)
@@ -104,29 +107,42 @@ def check_strictly(
 
 
 def salvage_messages(
-    messages: DataFrame, sink: Sink, label: str = "salvage", measures: Sequence[str] = MEASURES
+    messages: DataFrame, sink: Sink, measures: Sequence[str] = MEASURES, ledger: str | None = None
 ) -> None:
     """Publish again, mended, the raw messages whose only fault is a sloppy time text.
 
-    ``messages`` is typically a quarantine. Texts without a zone are not guessed at. A folder
-    topic takes each ``label`` once, so that a repeated run publishes nothing twice.
+    ``messages`` is typically a quarantine. Texts without a zone are not guessed at. Positions that
+    earlier runs have published are skipped. A folder topic shows them itself; for any other sink
+    they are kept in the folder ``ledger``, if one is named.
     """
+    spark, position = messages.sparkSession, "arrival_seq"
+    allow_repeated_names(spark)
     sloppy = usable(check_messages(messages, measures), measures).where(F.col("status") != OK)
     mended = evaluate_once(sloppy, {"_mended": mend_time_text(F.col("reading_time"))})
     timed = mended.withColumn("event_time", parse_event_time(F.col("_mended")))
-    others = F.to_json(without(members("document"), ["timestamp"]))
+    others = without_members(F.col("payload"), ["timestamp"])
     payload = with_member(others, "timestamp", F.format_string('"%s"', "_mended"))
     salvaged = usable(timed, ["event_time"]).withColumn("payload", payload)
     original = F.col("reading_time").alias("original_time")
-    sink.write(salvaged.select(*messages.columns, original, "event_time"), label)
+
+    record = FolderTopic(ledger) if ledger else sink
+    if isinstance(record, FolderTopic):
+        make_folder(spark, record.path)
+        salvaged = salvaged.join(record.read(spark, f"{position} bigint"), position, "left_anti")
+    with staging(spark) as stage:
+        new, label = stage(salvaged.select(*messages.columns, original, "event_time")), uuid.uuid4().hex
+        sink.write(new, label)
+        if ledger:
+            record.write(new.select(position), label)
 
 
 def store_decoded_messages(
     messages: DataFrame, folder: str, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """Decode raw JSON once into a typed table; undeclared fields are kept in ``extra_json``."""
-    checked = check_messages(messages, measures)
-    typed = checked.withColumn("_extras", without(members("document"), DECLARED_FIELDS)).select(
+    allow_repeated_names(messages.sparkSession)
+    extras = F.when(F.isnotnull("document"), without_members(F.col("payload"), DECLARED_FIELDS))
+    typed = check_messages(messages, measures).select(
         "arrival_seq",
         "received_at",
         "project_guid",
@@ -134,8 +150,8 @@ def store_decoded_messages(
         "event_time",
         F.unix_millis("event_time").alias("event_ms"),
         *measures,
-        F.size("_extras").alias("extra_count"),
-        F.to_json("_extras").alias("extra_json"),
+        F.size(without(members("document"), DECLARED_FIELDS)).alias("extra_count"),
+        extras.alias("extra_json"),
         "status",
         _if_faulty(F.col("payload")).alias("payload"),
     )
@@ -160,6 +176,7 @@ def unify_records(
 
     Records without a real time go to the quarantine, whole, as JSON in ``original``.
     """
+    allow_repeated_names(messages.sparkSession)
     layouts = {
         "wire": (messages, decode_messages, "record_id"),
         "map": (readings, decode_readings, "data_id"),
@@ -187,6 +204,7 @@ def store_late_messages(
     windows: SlidingWindows = SlidingWindows(),
 ) -> DataFrame:
     """Write the raw messages that the sliding job drops from some window, with their payload."""
+    allow_repeated_names(messages.sparkSession)
     with staging(messages.sparkSession) as stage:
         stamps = stage(valid_messages(messages, SHARED, measures, ["project_guid"]).drop(*measures))
         late = stage(late_arrivals(stamps, windows))

@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.messages import feature_name
 from windrow.operators.blocks import in_time_order, with_window_columns
+from windrow.operators.queue import Queue
+from windrow.operators.scan import scan
+from windrow.operators.skew import join_spread
 from windrow.operators.totals import mean_totals, total_by
 from windrow.operators.trailing import step_key
 from windrow.schemas import TRAILING_SECONDS
@@ -24,7 +28,8 @@ def forecast_examples(
 ) -> DataFrame:
     """Pair ``x``, a key's trailing mean at each of its stamps, with ``y``, its mean at the next.
 
-    Stamps that have no successor within ``seconds`` give no example.
+    Stamps that have no successor within ``seconds`` give no example. ``count`` is the number of
+    readings with the stamp.
     """
     steps = total_by(readings, step_key(keys), mean_totals([measure]))
     total, count = F.col(f"sum_{measure}"), F.col("window_count")
@@ -36,7 +41,21 @@ def forecast_examples(
         "_wait": F.lead(second).over(in_time) - second,
     }
     examples = with_window_columns(steps, columns, before=seconds, after=seconds)
-    return examples.where(F.col("_wait") <= seconds).select(*keys, "event_time", "x", "y")
+    followed = examples.where(F.col("_wait") <= seconds)
+    return followed.select(*keys, "event_time", "x", "y", count.alias("count"))
+
+
+def queue_examples(
+    readings: DataFrame, keys: Sequence[str], measure: str, seconds: int = TRAILING_SECONDS
+) -> DataFrame:
+    """Like :func:`forecast_examples`, but for each reading, with its queue's mean as ``x``.
+
+    That is the feature which a live job serves. ``readings`` should be staged.
+    """
+    targets = stage(forecast_examples(readings, keys, measure, seconds).drop("x"))
+    served = scan(readings, keys, Queue([measure], seconds))
+    examples = join_spread(served, targets, step_key(keys), "arrival_seq")
+    return examples.select(*keys, "arrival_seq", F.col(feature_name(measure)).alias("x"), "y")
 
 
 def predict(line: Column, x: Column) -> Column:
@@ -49,16 +68,19 @@ def fit_lines(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The error is measured in a second pass over ``examples``: deriving it from the sums of the
     fit would lose all precision for close fits. The lines are staged for that join, so that
-    Spark broadcasts them if they are few, and otherwise splits a busy group's examples.
+    Spark broadcasts them if they are few; otherwise a busy group's examples are shared out.
     """
     line = F.struct(
         *keys, F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept")
     )
     is_sound = (F.count("*") >= LEAST_EXAMPLES) & (F.max("x") - F.min("x") > LEAST_SPAN)
-    fits = examples.groupBy(*keys).agg(line.alias("line"), is_sound.alias("is_sound"))
+    fits = examples.groupBy(*keys).agg(
+        line.alias("line"), is_sound.alias("is_sound"), F.count("*").alias("count")
+    )
+    examples = examples.drop("count")
     residual = F.col("y") - predict(F.col("line"), F.col("x"))
     errors = (
-        examples.join(stage(fits.where("is_sound")), list(keys))
+        join_spread(examples, stage(fits.where("is_sound")), keys, F.struct(*examples.columns))
         .groupBy("line")
         .agg(F.count("*").alias("example_count"), F.sqrt(F.avg(residual * residual)).alias("rmse"))
         .select("line.*", "example_count", "rmse")

@@ -15,7 +15,7 @@ from windrow.schemas import MEASURES
 
 BOUNDS = ("window_start", "window_end")
 
-# With more windows per reading than this, it pays to total each pane before copying it.
+# With more windows per reading than this, it pays to bring neighbouring panes together.
 _FEW_WINDOWS = 8
 
 
@@ -86,20 +86,20 @@ def window_totals(
     """Return one row per key and non-empty window, with its bounds and ``totals``.
 
     With ``clock``, a timestamp per reading, a reading misses the windows that end at or before
-    it. ``earlier`` is a previous result to add to.
+    it. ``earlier`` is a previous result to add to. Readings are totalled by pane first, and only
+    these totals are copied to the windows.
     """
     names = [total.name for total in totals]
-    met = {} if clock is None else {"_clock": clock}
+    met = {} if clock is None else {"_clock": floor_time(F.greatest(clock, "event_time"), windows.pane)}
     parts = readings.withColumns({total.name: total.of_reading for total in totals} | met)
-    if windows.overlap_heavily or not keys:
-        pane = floor_time("event_time", windows.pane).alias("event_time")
-        parts = merge_by(parts, [pane, *keys, *met], totals)
-        if windows.overlap_heavily:
-            # Neighbouring panes feed the same windows; in one task they merge before the shuffle.
-            parts = parts.repartition(floor_time("event_time", windows.size), *keys)
+    pane = floor_time("event_time", windows.pane).alias("event_time")
+    parts = merge_by(parts, [pane, *keys, *met], totals)
+    if windows.overlap_heavily:
+        # Neighbouring panes feed the same windows; in one task they merge before the shuffle.
+        parts = parts.repartition(floor_time("event_time", windows.size), *keys)
     parts = windows.assign(parts)
     if met:
-        parts = parts.where(F.col("_clock").isNull() | (F.col("window_end") > F.col("_clock")))
+        parts = parts.where(F.col("window_end") > F.col("_clock"))
     parts = parts.select(*keys, *BOUNDS, *names)
     if earlier is not None:
         parts = parts.union(earlier.select(*parts.columns))

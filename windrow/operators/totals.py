@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from windrow.functions.messages import feature_name
 
-_LAST = "_last_arrival"
-
 
 @dataclass(frozen=True)
 class Total:
@@ -30,11 +28,18 @@ def mean_totals(measures: Sequence[str]) -> list[Total]:
     return [Total("window_count", F.lit(1).cast("bigint")), *sums]
 
 
-def last_arrival(*columns: str) -> Total:
-    """Return ``last_seq``, the position of the member that arrived last, and its ``columns``."""
-    if not columns:
-        return Total("last_seq", F.col("arrival_seq"), F.max)
-    return Total(_LAST, F.struct(F.col("arrival_seq").alias("last_seq"), *columns), F.max)
+def last_arrival() -> Total:
+    """Return ``last_seq``, the position of the member that arrived last."""
+    return Total("last_seq", F.col("arrival_seq"), F.max)
+
+
+def with_last_columns(windows: DataFrame, readings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add to each window the ``columns`` of the reading at its ``last_seq``.
+
+    Fetching them afterwards keeps texts out of the aggregation, which can then hash and not sort.
+    """
+    last = readings.select(F.col("arrival_seq").alias("last_seq"), *columns)
+    return windows.join(last, "last_seq").select(*windows.columns, *columns)
 
 
 def total_by(
@@ -50,10 +55,9 @@ def merge_by(parts: DataFrame, group: Sequence[str | Column], totals: Sequence[T
 
 
 def with_means(totals: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Finish totals: each sum becomes ``average_<measure>``, and the last arrival is unpacked."""
+    """Finish totals: each sum becomes ``average_<measure>``."""
     finished = {
         f"sum_{name}": (F.col(f"sum_{name}") / F.col("window_count")).alias(feature_name(name))
         for name in measures
     }
-    finished[_LAST] = F.col(f"{_LAST}.*")
     return totals.select(*(finished.get(name, name) for name in totals.columns))

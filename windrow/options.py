@@ -94,6 +94,10 @@ _HELP = {
     "rows": "stored rows of the SQL source table",
     "statics": "stored static data about projects",
     "function": "a Python file and the name that it gives the function",
+    "function_file": "SQL statements that create the function",
+    "code": "a folder with source.sql, sink.sql, insert.sql and features.py",
+    "partition_count": "the number of partitions of the source topic",
+    "snapshot": "folder of a table of the queues' members",
     "keys": "columns to group by; an empty text lets all readings share one group",
     "measures": "the measures that a reading must have",
     "seconds": "length of the trailing window",
@@ -143,7 +147,7 @@ def job_arguments(job: Callable, options: argparse.Namespace, spark: SparkSessio
             return spark
         if parameter.annotation is StreamSettings:
             return StreamSettings(*(given[field.name] for field in _parameters(StreamSettings)))
-        if parameter.annotation is DataFrame:
+        if parameter.annotation in (DataFrame, DataFrame | None) and given[parameter.name]:
             return read_stored(spark, given[parameter.name], _LAYOUTS[parameter.name])
         return given[parameter.name]
 

@@ -45,7 +45,7 @@ def live_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     history, live = split_by_arrival(work.table("sensor_readings"), 0.5)
     models.fit_project_forecasts(history, statics, table)
     for source in work.replay("sensor_readings", live):
-        models.publish_forecasts(statics, table, source, sink, stream)
+        models.publish_forecasts(statics, table, source, sink, stream, history=history)
     return sink.read(spark).select(
         "arrival_seq",
         "project_guid",

@@ -1,13 +1,14 @@
 """Publishing, forwarding and consuming records with streaming jobs."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.examples.climate import measures_with_dew_point
 from windrow.jobs import consumer, ingestion, sql_tables
 from windrow.operators.statics import STATIC_FIELDS
 from windrow.plans.workspace import Workspace
-from windrow.schemas import FEATURE_MESSAGES, MEANS, MEASURES, PROJECT, SENSOR, WIRE_RECORD
+from windrow.schemas import MEANS, MEASURES, PROJECT, SENSOR, WIRE_RECORD
 from windrow.sources.archive import read_archive, reconcile
 
 
@@ -83,17 +84,29 @@ def sql_feature_insert_job(spark: SparkSession, data_dir: str) -> DataFrame:
         work.named_table("feature_rows"),
         work.topic("quarantine"),
         work.stream("sql_sensor_rows"),
-        measures_with_dew_point,
     )
     return table.select(*SENSOR, "reading_time", "doubles_json")
 
 
+def sql_topic_to_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages, decoded, that a folder of SQL and code makes of the raw topic: Fahrenheit."""
+    work = Workspace(spark, data_dir)
+    source, stream = work.source("raw_messages"), work.stream("raw_messages")
+    sink, quarantine = work.topic("fahrenheit"), work.topic("quarantine")
+    with resources.as_file(resources.files("windrow.examples.fahrenheit")) as code:
+        sql_tables.insert_between_topics(spark, str(code), source, sink, quarantine, stream)
+    fields = F.json_tuple("payload", "projectGuid", "sensorId", "timestamp", "doubles")
+    records = sink.read(spark).select(fields.alias(*SENSOR, "reading_time", "doubles"))
+    fahrenheit = F.from_json("doubles", "fahrenheit double")["fahrenheit"]
+    return records.select(*SENSOR, "reading_time", fahrenheit.alias("fahrenheit"))
+
+
 def feature_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a consumer that subscribed to the feature topic before its first message."""
     work = Workspace(spark, data_dir)
     log, quarantine = work.topic("log"), work.topic("quarantine")
     stream = work.stream("feature_messages")
-    work.topic("feature_messages").subscribe(spark, FEATURE_MESSAGES, stream.checkpoint)
+    work.topic("feature_messages").from_now_on(spark, stream.checkpoint)
     for source in work.replay("feature_messages"):
         consumer.consume_features(spark, source, log, quarantine, stream)
     return log.read(spark).select("arrival_seq", *PROJECT, "record_id", "reading_time", *MEANS)

@@ -9,7 +9,7 @@ from windrow.operators import sketches, sliding
 from windrow.operators.decoding import decode_readings, usable, usable_readings, with_event_time
 from windrow.operators.measure_maps import one_row_per_feature
 from windrow.operators.sliding import BOUNDS, SlidingWindows
-from windrow.operators.totals import last_arrival
+from windrow.operators.totals import last_arrival, with_last_columns
 from windrow.operators.user_functions import apply_to_windows
 from windrow.plans.workspace import Workspace
 from windrow.schemas import PROJECT, SENSOR, SHARED, TEMPERATURE, TRAILING_SECONDS, WINDOW_MEANS
@@ -58,8 +58,8 @@ def same_timestamp_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The means of the readings stamped alike, labelled with a window that ends at their stamp."""
     carried = ["project_guid", "data_id"]
     readings = usable_readings(_readings(spark, data_dir), SHARED, also=carried)
-    last = last_arrival(*carried)
-    return sliding.same_stamp_means(readings, SHARED, TRAILING_SECONDS, also=[last])
+    means = sliding.same_stamp_means(readings, SHARED, TRAILING_SECONDS, also=[last_arrival()])
+    return with_last_columns(means, readings, carried)
 
 
 def sliding_partial_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,10 +25,14 @@ def sliding_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed windows in the sink of a job that failed between writing and saving progress."""
+    """The closed windows in the sink of a job that failed between writing and saving progress.
+
+    It fails in its first batch, and again in its second, when it has state to resume from.
+    """
     work = Workspace(spark, data_dir)
     sink = work.topic("windows")
-    failing, stream = FailAfterWrite(sink), replace(work.stream("sensor_readings"), retry_seconds=0)
+    failing = FailAfterWrite(sink, 1, 3)
+    stream = replace(work.stream("sensor_readings"), retry_seconds=0)
     for source in work.replay("sensor_readings"):
         sliding.stream_closed_windows(spark, source, failing, stream, SHARED)
     return sink.read(spark).select(*BOUNDS, *WINDOW_MEANS, "last_seq")
@@ -48,7 +52,7 @@ def sliding_allowed_delay_stream(spark: SparkSession, data_dir: str) -> DataFram
     work = Workspace(spark, data_dir)
     sink, stream = work.topic("windows"), work.stream("sensor_readings")
     for source in work.replay("sensor_readings"):
-        sliding.stream_delayed_windows(spark, source, sink, stream)
+        sliding.stream_closed_windows(spark, source, sink, stream, delay_seconds=60)
     return sink.read(spark).select(*PROJECT, *BOUNDS, *WINDOW_MEANS)
 
 

@@ -64,6 +64,20 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read(spark).select("arrival_seq", "project_guid", "phase", *WINDOW_MEANS)
 
 
+def trailing_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue means from two jobs that share nothing but the first one's snapshot of its queues."""
+    name, old, new = "sensor_readings", Workspace(spark, data_dir), Workspace(spark, data_dir)
+    old_sink, new_sink, snapshot = old.topic("features"), new.topic("features"), old.path("snapshot")
+    early, late = split_by_arrival(old.table(name), 0.5)
+    for source in old.replay(name, early):
+        trailing.stream_queue_means(spark, source, old_sink, old.stream(name), snapshot=snapshot)
+    for source in new.replay(name, late):
+        trailing.start_from_snapshot(spark, snapshot, source, new_sink, new.stream(name))
+    first = old_sink.read(spark).withColumns({"job_no": F.lit(1), "inherited_count": F.lit(0)})
+    both = first.unionByName(new_sink.read(spark).withColumn("job_no", F.lit(2)))
+    return both.select("arrival_seq", *PROJECT, "job_no", "window_count", "inherited_count", *MEANS)
+
+
 def trailing_idle_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue means per project, with queues that expire after ten idle minutes."""
     work = Workspace(spark, data_dir)

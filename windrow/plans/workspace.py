@@ -1,15 +1,16 @@
 """The inputs and the scratch outputs of one run of a query."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow import schemas
+from windrow.functions.strict_json import allow_repeated_names
 from windrow.sources.catalog import NamedTable
 from windrow.sources.replay import replay
-from windrow.sources.topics import FolderTopic
+from windrow.sources.topics import FolderTopic, batch_bytes
 from windrow.storage import NewFolder, scratch_folder, total_bytes
 from windrow.streaming.runner import StreamSettings
 
@@ -30,6 +31,7 @@ _LEAST_SPLIT_BYTES = 4 * 2**20
 class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark, self._data_dir = spark, str(data_dir).rstrip("/")
+        allow_repeated_names(spark)
 
     @cached_property
     def _scratch(self) -> NewFolder:
@@ -56,14 +58,18 @@ class Workspace:
         """Return an input as a topic that is read where it lies, in no particular order."""
         return FolderTopic(self._input_path(name), self._spread_over(name), ordered=False)
 
-    def replay(self, name: str, part: DataFrame | None = None) -> Iterator[FolderTopic]:
+    def replay(
+        self, name: str, part: DataFrame | None = None, columns: Sequence[str] = ()
+    ) -> Iterator[FolderTopic]:
         """Yield a topic each time it has gained the next stretch of an input, or of a part of it.
 
-        A whole input comes in two stretches at least, so that the job has to resume from its state.
+        No stretch is much larger than a micro-batch should be. A whole input comes in two at least,
+        so that the job has to resume from its state.
         """
         topic = self.topic(name)
-        rows, least_stretches = (self.table(name), 2) if part is None else (part, 1)
-        for _ in replay(rows, topic, least_stretches):
+        rows, least = (self.table(name), 2) if part is None else (part, 1)
+        fitting = math.ceil(total_bytes(self._spark, self._input_path(name)) / batch_bytes(self._spark))
+        for _ in replay(rows, topic, max(least, fitting), columns):
             yield topic
 
     def path(self, name: str) -> str:

@@ -19,6 +19,10 @@ PUBLISHED_DIGITS = 2
 
 RAW_MESSAGES = "arrival_seq bigint, received_at timestamp, msg_key string, payload string"
 
+# The partition of a topic that a record is in; null counts as 0. Partitions share no order.
+PARTITION = "partition"
+PARTITIONED_MESSAGES = "partition int, offset bigint, payload string"
+
 FEATURE_MESSAGES = "arrival_seq bigint, received_at timestamp, payload string"
 
 FRAMES = "arrival_seq bigint, received_at timestamp, frame binary"
@@ -40,3 +44,7 @@ PROJECT_STATICS = (
 
 # The declared fields of a raw message's payload.
 WIRE_RECORD = "project_guid string, id string, timestamp string, doubles map<string, double>"
+
+
+def with_partition(layout: str) -> str:
+    return f"{layout}, {PARTITION} int"

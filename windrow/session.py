@@ -1,9 +1,11 @@
-"""A Spark session with the settings that suit the jobs. No result depends on them."""
+"""A Spark session with the settings that suit the jobs."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from windrow.functions.strict_json import allow_repeated_names
+
 # These can only be set before the session starts.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,4 +32,5 @@ def build_session(
     for key, value in _DEFAULT_SETTINGS.items():
         if not given.contains(key) and key not in (settings or {}):
             spark.conf.set(key, value)
+    allow_repeated_names(spark)
     return spark

@@ -1,19 +1,49 @@
-"""Tables declared by name in Spark's catalog, from SQL definition files."""
+"""Tables and topics that are declared in SQL definition files, and inserts into them."""
 
+import json
+import re
 from dataclasses import dataclass
 from importlib import resources
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from windrow.storage import absolute
 
+# Spark's catalog knows no topics and its INSERT takes no streams. So the heads of these two
+# statements are read here; the columns and the query are left to Spark.
+_COMMENTS = r"(?:\s|--[^\n]*)*"
+_CREATE = re.compile(rf"{_COMMENTS}CREATE\s+TABLE\s+(\w+)\s*\((.*)\)[\s;]*", re.I | re.S)
+_INSERT = re.compile(rf"{_COMMENTS}INSERT\s+INTO\s+(\S+)\s(.*?)[\s;]*", re.I | re.S)
+
 
 def packaged_sql(package: str, name: str) -> str:
     """Return the text of ``sql/<name>.sql`` in a package."""
     return resources.files(package).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
+def declared_columns(statement: str) -> tuple[str, StructType]:
+    """Return the name and the columns of ``CREATE TABLE name (columns)``."""
+    if not (match := _CREATE.fullmatch(statement)):
+        raise ValueError(f"expected CREATE TABLE name (columns), not: {statement}")
+    return match[1], StructType.fromDDL(match[2])
+
+
+def inserted_query(statement: str) -> tuple[str, str]:
+    """Return the target and the query of ``INSERT INTO target query``."""
+    if not (match := _INSERT.fullmatch(statement)):
+        raise ValueError(f"expected INSERT INTO table query, not: {statement}")
+    return match[1], match[2]
+
+
+def as_inserted(rows: DataFrame, columns: StructType) -> DataFrame:
+    """Give a query's columns the names and types of a table's, by position, as an insert does."""
+    named = rows.toDF(*columns.names)
+    return named.select([named[at].cast(column.dataType) for at, column in enumerate(columns)])
+
+
 @dataclass(frozen=True)
 class NamedTable:
     name: str
@@ -25,3 +55,12 @@ class NamedTable:
     def declare(self, spark: SparkSession, default_sql: str) -> None:
         text = Path(self.definition).read_text(encoding="utf-8") if self.definition else default_sql
         spark.sql(text, args={"name": self.name, "location": absolute(spark, self.location)})
+
+    def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Return a writer that appends in the declared table's own columns, format and layout."""
+        spark = stream.sparkSession
+        described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name})
+        table = json.loads(described.first()[0])
+        writer = as_inserted(stream, spark.table(self.name).schema).writeStream.format(table["provider"])
+        partitions = table.get("partition_columns")
+        return writer.partitionBy(*partitions) if partitions else writer

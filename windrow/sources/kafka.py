@@ -5,8 +5,8 @@ record as JSON. Writing is at-least-once: after a failure, a batch may be sent a
 same headers, among them the ``arrival_seq`` that its records had in the job's source.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +21,20 @@ _WIRE_NAMES = {"reading_time": "timestamp"}
 # A position is the offset, followed by this many bits for the partition.
 _PARTITION_BITS = 16
 
+_BATCH_RECORDS_PER_CORE = 1_000_000
+
 
 def from_kafka_records(records: DataFrame, schema: str) -> DataFrame:
     """Turn the connector's rows into the given layout.
 
-    Positions follow each partition's own order. Kafka defines no order between partitions.
+    Positions follow each partition's own order. Kafka defines no order between partitions, so a
+    job that keeps a clock or a position asks for ``partition`` too.
     """
     fields = StructType.fromDDL(schema)
     given = {
         "arrival_seq": F.shiftleft("offset", _PARTITION_BITS) + F.col("partition"),
+        "partition": F.col("partition"),
+        "offset": F.col("offset"),
         "received_at": F.col("timestamp"),
         "msg_key": F.col("key").cast("string"),
         "payload": F.col("value").cast("string"),
@@ -74,15 +79,22 @@ class KafkaTopic:
     def connector_options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
-    def _read(self, spark: SparkSession, schema: str, start: str) -> DataFrame:
-        options = self.connector_options(subscribe=self.name, startingOffsets=start)
+    def read_stream(self, spark: SparkSession, schema: str) -> DataFrame:
+        limit = _BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+        options = self.connector_options(
+            subscribe=self.name, startingOffsets="earliest", maxOffsetsPerTrigger=str(limit)
+        )
         return from_kafka_records(spark.readStream.load(format="kafka", **options), schema)
 
-    def read_stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        return self._read(spark, schema, "earliest")
+    def backlog(self, spark: SparkSession, checkpoint: str) -> Iterator["KafkaTopic"]:
+        """The connector bounds every batch by itself."""
+        return iter(())
+
+    def in_any_order(self) -> "KafkaTopic":
+        return self
 
-    def subscribe(self, spark: SparkSession, schema: str, checkpoint: str) -> DataFrame:
-        return self._read(spark, schema, "latest")
+    def from_now_on(self, spark: SparkSession, checkpoint: str) -> "KafkaTopic":
+        return replace(self, options={"startingOffsets": "latest", **self.options})
 
     def write(self, rows: DataFrame, label: str) -> None:
         to_kafka_records(rows).write.save(format="kafka", **self.connector_options(topic=self.name))

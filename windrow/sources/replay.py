@@ -1,44 +1,47 @@
 """Feeding a stored table to a streaming job in arrival order."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrow.operators.chunks import CHUNK, Chunks
 from windrow.sources.topics import FolderTopic
 from windrow.storage import NewFolder, list_names, rename
 
 STRETCHES_SETTING = "spark.windrow.replayStretches"
 
-_MOST_STRETCHES = 100
-_ROWS_PER_CORE = 2_000_000
+# A stretch is within a tenth of its due size.
+_ACCURACY_PER_STRETCH = 20
 
 
-def replay(rows: DataFrame, topic: FolderTopic, least_stretches: int = 1) -> Iterator[str]:
-    """Publish all ``rows`` in stretches of consecutive positions, and pause after each.
+def replay(
+    rows: DataFrame, topic: FolderTopic, stretches: int = 1, columns: Sequence[str] = ()
+) -> Iterator[str]:
+    """Publish all ``rows``, or some of their columns, in stretches of consecutive positions.
 
-    The caller runs its job during the pauses. The rows are written once, without a shuffle, to
-    a hidden folder from which each stretch is moved into the topic in turn. A stretch has at
-    least about one file per core. There is a pause even if there are no rows.
+    There is a pause after each stretch, and one even if there are no rows; the caller runs its job
+    then. The session's setting, if there is one, takes the place of ``stretches``. The rows are
+    written once, without a shuffle, to a hidden folder from which each stretch is moved into the
+    topic in turn. A stretch has at least about one file per core.
     """
-    spark = rows.sparkSession
-    shares = [step / _MOST_STRETCHES for step in range(_MOST_STRETCHES)]
-    count, marks = rows.agg(F.count("*"), F.percentile_approx("arrival_seq", shares, 1000)).first()
+    spark, columns = rows.sparkSession, columns or rows.columns
+    stretches = int(spark.conf.get(STRETCHES_SETTING, str(stretches)))
+    shares = [(step + 1) / stretches for step in range(stretches)]
+    ends = F.percentile_approx("arrival_seq", shares, max(_ACCURACY_PER_STRETCH * stretches, 1000))
+    count, last_positions = rows.agg(F.count("*"), ends).first()
     pending = NewFolder(spark, topic.path, "_replay")
     if not count:
-        topic.write(rows, pending.unique_id)
+        topic.write(rows.select(*columns), pending.unique_id)
         yield pending.unique_id
         return
 
-    cores = spark.sparkContext.defaultParallelism
-    fitting = max(least_stretches, math.ceil(count / cores / _ROWS_PER_CORE))
-    stretches = min(int(spark.conf.get(STRETCHES_SETTING, str(fitting))), _MOST_STRETCHES)
-    cuts = [marks[step * _MOST_STRETCHES // stretches] for step in range(1, stretches)]
-    before_cuts = (F.when(F.col("arrival_seq") < cut, f"{i:03}") for i, cut in enumerate(cuts))
-    numbered = rows.withColumn("stretch", F.coalesce(*before_cuts, F.lit(f"{len(cuts):03}")))
-    writer = numbered.write.option("maxRecordsPerFile", math.ceil(1.1 * count / stretches / cores))
-    writer.partitionBy("stretch").parquet(pending.path)
+    cores, cuts = spark.sparkContext.defaultParallelism, [last + 1 for last in last_positions[:-1]]
+    numbered = Chunks.at(cuts).assign(rows)
+    stretch = F.lpad((F.col(CHUNK) + len(cuts)).cast("string"), 10, "0").alias("stretch")
+    writer = numbered.select(*columns, stretch).write.partitionBy("stretch")
+    writer.option("maxRecordsPerFile", math.ceil(1.1 * count / stretches / cores)).parquet(pending.path)
     for name in list_names(spark, pending.path):
         label = f"{pending.unique_id}-{name.partition('=')[2]}"
         rename(spark, f"{pending.path}/{name}", f"{topic.path}/{label}")

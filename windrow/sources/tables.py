@@ -1,13 +1,16 @@
 """Parquet tables that jobs write: by day for backfills, and by key for merges."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow.functions.event_time import utc_date
-from windrow.storage import NewFolder, list_names, total_bytes, write_once
+from windrow.storage import NewFolder, discarding, exists, list_names, make_folder, total_bytes
 
 # The partition column that each kind of time gives a table.
 _DAY_COLUMNS = {
@@ -17,7 +20,7 @@ _DAY_COLUMNS = {
 }
 
 _VERSION = "table_version"
-_SNAPSHOT = "snapshot"
+_SNAPSHOT = "snapshot."
 
 
 def replace_partitions(rows: DataFrame, path: str, *columns: str) -> DataFrame:
@@ -28,99 +31,143 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str) -> DataFrame:
 
 
 def write_by_day(rows: DataFrame, path: str, time: str) -> DataFrame:
-    """Replace the UTC days of column ``time`` that ``rows`` fall in, and return the table."""
+    """Replace the UTC days of column ``time`` that ``rows`` fall in, and return the table.
+
+    The rows are brought together by day, so that not every task writes a file to every day.
+    Spark splits a large day among tasks again.
+    """
     day = _DAY_COLUMNS[time]
-    return replace_partitions(rows.withColumn(day, utc_date(time)), path, day)
+    return replace_partitions(rows.withColumn(day, utc_date(time)).hint("rebalance", day), path, day)
 
 
-def same_days(rows: DataFrame, day_column: str) -> Column:
-    """Return a filter for the days that occur in ``rows``, which lets a scan skip all others.
+def partitions_of(rows: DataFrame, column: str) -> list[str]:
+    """Return the folder names of the days or hours that occur in ``rows``."""
+    values = rows.select(column).distinct().select(F.col(column).cast("string"))
+    return [f"{column}={value}" for (value,) in values.collect()]
 
-    The days are fetched as numbers, since a broken clock may name one that Python has no date for.
-    """
-    day = F.unix_date(day_column)
-    return day.isin(rows.agg(F.collect_set(day)).first()[0])
+
+class _Version(NamedTuple):
+    number: int
+    label: str
+    path: str
 
 
 class KeyedTable:
     """A table with one row per key, into which rows are merged.
 
     Parquet cannot update in place, and rewriting the table would make every merge as costly as
-    the table is large. So a merge only adds a numbered folder with the changed rows, and reading
-    takes each key's newest row. After every ``compact_after`` merges the rows are written out
-    whole, if the merges outweigh the last such snapshot. One job at a time may write.
+    the table is large. So a merge only adds a numbered folder with the changed rows to each
+    partition that it touches, and reading takes each key's newest row. After every
+    ``compact_after`` merges a partition is written out whole, if they outweigh its last such
+    snapshot. No other partition is listed, read or written. One job at a time may write.
     """
 
     def __init__(
         self,
         path: str,
         keys: Sequence[str],
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
         schema: StructType | None = None,
-        compact_after: int = 50,
+        compact_after: int = 20,
     ):
-        """A table that may be empty needs its ``schema``."""
+        """A key must always fall in the same partition. A table that may be empty needs ``schema``."""
         self.path, self.keys = path, list(keys)
         self._partition_by, self._schema, self._compact_after = partition_by, schema, compact_after
-        self._current: list[NewFolder] = []
-        self._superseded: list[NewFolder] = []
-
-    def _versions(self, spark: SparkSession) -> list[tuple[int, str]]:
-        """Return the number and label of each folder, oldest first."""
-        names = (name.removeprefix(f"{_VERSION}=") for name in list_names(spark, self.path))
-        return [(int(number), label) for number, _, label in (n.partition("-") for n in names)]
-
-    def _folder(self, number: int, label: str) -> str:
-        return f"{self.path}/{_VERSION}={number:010}-{label}"
-
-    def _needed(self, spark: SparkSession) -> list[str]:
-        """Return the folders from the last snapshot on."""
-        versions = self._versions(spark)
-        first = max((number for number, label in versions if label == _SNAPSHOT), default=0)
-        return [self._folder(*version) for version in versions if version[0] >= first]
-
-    def _add(self, rows: DataFrame, label: str, once: bool) -> list[NewFolder]:
-        versions = self._versions(rows.sparkSession)
-        earlier = [number for number, known in versions if once and known == label]
-        number = earlier[0] if earlier else max((n + 1 for n, _ in versions), default=0)
-        writer = rows.write.partitionBy(*self._partition_by)
-        folder = write_once(rows.sparkSession, writer, self._folder(number, label))
-        return [folder] if folder else []
-
-    def _needs_compaction(self, spark: SparkSession) -> bool:
-        base, *merges = self._needed(spark)
+        self._complete: set[str] = set()
+        self._current: dict[str, list[NewFolder]] = defaultdict(list)
+        self._superseded: dict[str, list[NewFolder]] = {}
+
+    def _marker(self, label: str) -> str:
+        return f"{self.path}/_complete/{label}"
+
+    def _is_complete(self, spark: SparkSession, label: str) -> bool:
+        """Tell whether a write has reached all its partitions. Until then, readers ignore it."""
+        if label not in self._complete and exists(spark, self._marker(label)):
+            self._complete.add(label)
+        return label in self._complete
+
+    def _partitions(self, spark: SparkSession, folder: str) -> list[str]:
+        return list_names(spark, folder) if self._partition_by else [""]
+
+    def _versions(self, spark: SparkSession, partition: str) -> list[_Version]:
+        folder, versions = f"{self.path}/{partition}".rstrip("/"), []
+        for name in list_names(spark, folder):
+            number, _, label = name.removeprefix(f"{_VERSION}=").partition("-")
+            versions.append(_Version(int(number), label, f"{folder}/{name}"))
+        return versions
+
+    def _needed(self, spark: SparkSession, partition: str) -> list[str]:
+        """Return a partition's folders from its last snapshot on."""
+        versions = self._versions(spark, partition)
+        if self._partition_by:
+            versions = [version for version in versions if self._is_complete(spark, version.label)]
+        first = max((v.number for v in versions if v.label.startswith(_SNAPSHOT)), default=0)
+        return [version.path for version in versions if version.number >= first]
+
+    def _add(self, rows: DataFrame, label: str) -> dict[str, NewFolder]:
+        """Give each partition of ``rows`` a new version, unless an earlier attempt has."""
+        spark, added, column = rows.sparkSession, {}, self._partition_by
+        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+        with discarding(NewFolder(spark, self.path, "_pending")) as pending:
+            writer.parquet(pending.path)
+            if self._is_complete(spark, label):
+                return added
+            for partition in self._partitions(spark, pending.path):
+                versions = self._versions(spark, partition)
+                if all(version.label != label for version in versions):
+                    number = versions[-1].number + 1 if versions else 0
+                    make_folder(spark, f"{self.path}/{partition}")
+                    added[partition] = folder = pending.child(partition)
+                    folder.move_to(f"{self.path}/{partition}/{_VERSION}={number:010}-{label}")
+        if column:
+            make_folder(spark, self._marker(label))
+        return added
+
+    def _needs_compaction(self, spark: SparkSession, partition: str) -> bool:
+        base, *merges = self._needed(spark, partition)
         if not merges or len(merges) % self._compact_after:
             return False
         return sum(total_bytes(spark, folder) for folder in merges) >= total_bytes(spark, base)
 
     def read(
-        self, spark: SparkSession, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        spark: SparkSession,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partitions: Iterable[str] | None = None,
     ) -> DataFrame:
-        """Return the current rows. ``only`` picks keys before their versions are compared."""
-        folders = self._needed(spark)
-        if not folders and self._schema is None:
+        """Return the current rows of the given partitions, or of all.
+
+        ``only`` picks keys before their versions are compared.
+        """
+        if partitions is None:
+            partitions = self._partitions(spark, self.path)
+        needed = [self._needed(spark, partition) for partition in partitions]
+        if not any(needed) and self._schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        if not folders:
+        if not any(needed):
             return spark.createDataFrame([], self._schema).limit(0)
         reader = spark.read if self._schema is None else spark.read.schema(self._schema)
+        folders = (folder for of_partition in needed for folder in of_partition)
         rows = only(reader.option("basePath", self.path).parquet(*folders))
-        if len(folders) > 1 and _VERSION in rows.columns:
+        if max(map(len, needed)) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return rows.drop(_VERSION)
 
     def write(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or update ``rows``, which hold each key once. A known ``label`` is skipped."""
-        self._current += self._add(rows, label or "merge", once=label is not None)
-        if self._needs_compaction(rows.sparkSession):
-            self.replace(self.read(rows.sparkSession))
+        spark, added = rows.sparkSession, self._add(rows, label or uuid.uuid4().hex)
+        for partition, folder in added.items():
+            self._current[partition].append(folder)
+        if crowded := [partition for partition in added if self._needs_compaction(spark, partition)]:
+            self.replace(self.read(spark, partitions=crowded))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table.
+        """Make ``rows`` the whole of the partitions that they fall in, or of an undivided table.
 
         Folders that this object wrote are removed one snapshot later, when readers are done.
         """
-        snapshot = self._add(rows, _SNAPSHOT, once=False)
-        for folder in self._superseded:
-            folder.discard()
-        self._superseded, self._current = self._current, snapshot
+        for partition, snapshot in self._add(rows, _SNAPSHOT + uuid.uuid4().hex).items():
+            for folder in self._superseded.get(partition, ()):
+                folder.discard()
+            self._superseded[partition], self._current[partition] = self._current[partition], [snapshot]

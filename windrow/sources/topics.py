@@ -1,15 +1,20 @@
 """What the streaming jobs read and write, and a topic that is a folder of Parquet files."""
 
-from dataclasses import dataclass
+import math
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from windrow.storage import exists, make_folder, write_once
+from windrow.storage import absolute, exists, list_names, make_folder, total_bytes, write_once
 
-_BATCH_BYTES_PER_CORE = 256 * 2**20
+BATCH_BYTES_SETTING = "spark.windrow.batchBytes"
+_BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
 class Source(Protocol):
@@ -18,8 +23,14 @@ class Source(Protocol):
     def read_stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """Read from the earliest record."""
 
-    def subscribe(self, spark: SparkSession, schema: str, checkpoint: str) -> DataFrame:
-        """Read only what arrives after the first call with this ``checkpoint``."""
+    def backlog(self, spark: SparkSession, checkpoint: str) -> Iterator["Source"]:
+        """Yield the parts to read one after another first, lest the first batch be too large."""
+
+    def in_any_order(self) -> "Source":
+        """Return the same records for a job to which the order of batches does not matter."""
+
+    def from_now_on(self, spark: SparkSession, checkpoint: str) -> "Source":
+        """Return only what arrives after the first call with this ``checkpoint``."""
 
 
 class Sink(Protocol):
@@ -31,32 +42,37 @@ class Topic(Source, Sink, Protocol):
     """Written by one job and read by the next."""
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """Return how many stored bytes a micro-batch should take, which by default suits the cluster."""
+    fitting = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(fitting)))
+
+
 def file_stream(spark: SparkSession, ordered: bool) -> DataStreamReader:
     """Return a reader of all files below a path.
 
     The files of one written batch are in no order, so an ``ordered`` stream has to take all new
-    files at once. Any other works off a backlog in batches of a size that suits the cluster.
+    files at once. Any other works off a backlog in batches of bounded size.
     """
     reader = spark.readStream.option("recursiveFileLookup", True)
-    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return reader if ordered else reader.option("maxBytesPerTrigger", limit)
+    return reader if ordered else reader.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
-def after_last_position(stream: DataFrame, seen: DataFrame, path: str) -> DataFrame:
-    """Skip the records of a stream up to the last position in ``seen``.
-
-    The position is looked up once and kept at ``path``, so that it holds across restarts.
-    """
-    spark = stream.sparkSession
+def last_position(seen: DataFrame, path: str) -> int | None:
+    """Return the last position in ``seen``. It is kept at ``path``, to hold across restarts."""
+    spark = seen.sparkSession
     if not exists(spark, path):
         write_once(spark, seen.agg(F.max("arrival_seq").alias("position")).write, path)
-    position = spark.read.schema("position bigint").parquet(path).first().position
-    return stream if position is None else stream.where(F.col("arrival_seq") > position)
+    return spark.read.schema("position bigint").parquet(path).first().position
+
+
+def after_position(rows: DataFrame, position: int | None) -> DataFrame:
+    return rows if position is None else rows.where(F.col("arrival_seq") > position)
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic on the shared file system, with one subfolder per batch written.
+    """A topic on the shared file system, with one subfolder, or *segment*, per batch written.
 
     A batch appears all at once and only once, which makes delivery exactly-once. Any other
     Parquet file or folder can be read as a topic too.
@@ -64,25 +80,73 @@ class FolderTopic:
 
     path: str
 
-    partitions: int | None = None
+    tasks: int | None = None
     """Spread each batch over this many tasks, for topics with fewer files than there are cores."""
 
     ordered: bool = True
     """Whether the job that reads the topic depends on the order of arrival."""
 
+    after: int | None = None
+    """Stream only the records after this position."""
+
+    segments: tuple[str, ...] = ()
+    """Read only these segments."""
+
+    @property
+    def _files(self) -> str:
+        names = ",".join(re.sub(r"[\\{}\[\],*?]", r"\\\g<0>", name) for name in self.segments)
+        return f"{self.path}/{{{names}}}" if names else self.path
+
     def read_stream(self, spark: SparkSession, schema: str) -> DataFrame:
         make_folder(spark, self.path)
-        rows = file_stream(spark, self.ordered).schema(schema).parquet(self.path)
-        return rows.repartition(self.partitions) if self.partitions else rows
-
-    def subscribe(self, spark: SparkSession, schema: str, checkpoint: str) -> DataFrame:
-        stream = self.read_stream(spark, schema)
-        return after_last_position(stream, self.read(spark, schema), f"{checkpoint}/subscription")
+        rows = file_stream(spark, self.ordered).schema(schema).parquet(self._files)
+        rows = after_position(rows, self.after)
+        return rows.repartition(self.tasks) if self.tasks else rows
+
+    def _extents(self, spark: SparkSession) -> list[tuple[int, int, str]]:
+        """Return the first and last position and the name of each segment, in that order."""
+        depth = absolute(spark, self.path).count("/") + 1
+        file = F.regexp_replace("_metadata.file_path", "^file:///", "file:/")
+        segments = self.read(spark, "arrival_seq bigint").groupBy(F.split(file, "/")[depth])
+        extents = segments.agg(F.min("arrival_seq"), F.max("arrival_seq")).collect()
+        return sorted((first, last, unquote(name)) for name, first, last in extents if last is not None)
+
+    def backlog(self, spark: SparkSession, checkpoint: str) -> Iterator["FolderTopic"]:
+        """Yield the waiting segments a batch's worth at a time, all but the last such part.
+
+        Parts are cut only where all positions before the cut are below all those after it. So a
+        batch may be as large as one segment, or as all segments whose positions overlap.
+        """
+        limit, record = batch_bytes(spark), f"{checkpoint}/drained"
+        if not self.ordered or not exists(spark, self.path) or total_bytes(spark, self.path) <= limit:
+            return
+        waiting = set(list_names(spark, self.path)) - set(list_names(spark, record))
+        if len(waiting) < 2:
+            return
+        sizes = {name: total_bytes(spark, f"{self.path}/{name}") for name in waiting}
+        if sum(sizes.values()) <= limit:
+            return
+        part, size, reached = [], 0, -math.inf
+        for first, last, name in replace(self, segments=tuple(waiting))._extents(spark):
+            if part and first >= reached and size + sizes[name] > limit:
+                yield replace(self, segments=tuple(part))
+                for drained in part:
+                    make_folder(spark, f"{record}/{drained}")
+                part, size = [], 0
+            part, size, reached = [*part, name], size + sizes[name], max(reached, last)
+
+    def in_any_order(self) -> "FolderTopic":
+        return replace(self, ordered=False)
+
+    def from_now_on(self, spark: SparkSession, checkpoint: str) -> "FolderTopic":
+        make_folder(spark, self.path)
+        so_far = self.read(spark, "arrival_seq bigint")
+        return replace(self, after=last_position(so_far, f"{checkpoint}/subscription"))
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """Return all records written so far."""
         reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return reader.parquet(self._files, recursiveFileLookup=True)
 
     def write(self, rows: DataFrame, label: str) -> None:
         write_once(rows.sparkSession, rows.write, f"{self.path}/{label}")

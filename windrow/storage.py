@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system: scratch space and all-or-nothing writes."""
 
+import copy
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -48,6 +49,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; an existing one is an error."""
+    files, location = _locate(spark, path)
+    stream = files.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     files, location = _locate(spark, source)
     if not files.rename(location, _locate(spark, target)[1]):
@@ -62,6 +73,12 @@ class NewFolder:
         self.unique_id = uuid.uuid4().hex
         self.path = f"{parent.rstrip('/')}/{label}-{self.unique_id}"
 
+    def child(self, name: str) -> "NewFolder":
+        """Return a folder inside this one, which is just as new."""
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}".rstrip("/")
+        return inner
+
     def move_to(self, target: str) -> None:
         rename(self._spark, self.path, target)
         self.path = target
@@ -112,15 +129,21 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Provide a function like :func:`stage` whose files go at the end of the ``with`` block."""
-    folder = scratch_folder(spark, "stage")
+def discarding(folder: NewFolder) -> Iterator[NewFolder]:
+    """Discard what is left of a folder at the end of the ``with`` block."""
     try:
-        yield partial(_stage_in, folder)
+        yield folder
     finally:
         folder.discard()
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Provide a function like :func:`stage` whose files go at the end of the ``with`` block."""
+    with discarding(scratch_folder(spark, "stage")) as folder:
+        yield partial(_stage_in, folder)
+
+
 def write_once(spark: SparkSession, writer: DataFrameWriter, path: str) -> NewFolder | None:
     """Make a writer's rows appear at ``path`` all at once, unless an earlier attempt did.
 

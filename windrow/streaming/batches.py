@@ -16,13 +16,17 @@ from windrow.storage import NewFolder, exists, list_names, write_once
 # State saved under this number is what the job's first batch starts from.
 BEFORE_FIRST_BATCH = -1
 
+# The state tables that this program has saved and not yet released, by checkpoint and batch number.
+# It may start the same job many times, as when it drains a backlog or lets several jobs take turns.
+_WRITTEN: dict[str, dict[int, list[NewFolder]]] = {}
+
 
 class CarriedState:
     """The state tables of one streaming job, by name and batch number."""
 
     def __init__(self, checkpoint: str):
         self._root = f"{checkpoint}/carried"
-        self._written: dict[int, list[NewFolder]] = defaultdict(list)
+        self._written = _WRITTEN.setdefault(checkpoint, defaultdict(list))
 
     def _path(self, name: str, number: int) -> str:
         return f"{self._root}/{name}/before-{number + 1:010}"
@@ -43,7 +47,7 @@ class CarriedState:
             self._written[number].append(folder)
 
     def release_before(self, number: int) -> None:
-        """Remove the older tables that this run saved."""
+        """Remove the older tables that this program saved."""
         for old in [saved for saved in self._written if saved < number]:
             for folder in self._written.pop(old):
                 folder.discard()

@@ -10,13 +10,16 @@ class DrillFailure(RuntimeError):
 
 
 class FailAfterWrite:
-    """Wraps a sink, and fails the job once: after a write, before the job saves its progress."""
+    """Wraps a sink, and fails the job after some writes, before it has saved its progress.
 
-    def __init__(self, sink: Sink, write_number: int = 1):
-        self._sink, self._writes_left = sink, write_number
+    The writes are numbered from 1, those of replayed batches included.
+    """
+
+    def __init__(self, sink: Sink, *write_numbers: int):
+        self._sink, self._failing, self._writes = sink, write_numbers, 0
 
     def write(self, rows: DataFrame, label: str) -> None:
         self._sink.write(rows, label)
-        self._writes_left -= 1
-        if self._writes_left == 0:
+        self._writes += 1
+        if self._writes in self._failing:
             raise DrillFailure(f"recovery drill: failing on purpose after writing {label}")

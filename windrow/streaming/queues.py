@@ -9,12 +9,22 @@ from windrow.operators.chunks import with_earlier_max, with_later_max
 from windrow.operators.lateness import latest_time
 from windrow.operators.queue import ExpiringQueue
 from windrow.operators.scan import Fold, continue_scan
-from windrow.streaming.batches import MicroBatch
+from windrow.storage import staging
+from windrow.streaming.batches import BEFORE_FIRST_BATCH, CarriedState, MicroBatch
 
 FOLD_STATE = "fold"
 _MEMBERS_STATE = "members"
 
 
+def start_warm(checkpoint: str, earlier: DataFrame, keys: Sequence[str], fold: Fold) -> None:
+    """Let a job start from the state that ``earlier`` readings leave, unless it has run before."""
+    carried = CarriedState(checkpoint)
+    if carried.is_new(earlier.sparkSession, FOLD_STATE):
+        with staging(earlier.sparkSession) as stage:
+            _, state = continue_scan(stage(earlier), keys, fold, state=None, hold=lambda rows: rows)
+            carried.save(state, FOLD_STATE, BEFORE_FIRST_BATCH)
+
+
 def fold_batch(
     batch: MicroBatch, readings: DataFrame, keys: Sequence[str], fold: Fold
 ) -> DataFrame:

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.schemas import PARTITION
+from windrow.streaming.batches import MicroBatch
+from windrow.streaming.partitions import advance_marks, mark_of_partition
+
 
 def fingerprint(text: Column | str) -> Column:
     """Return the SHA-256 of a whole text, which stands for it in 32 bytes of state."""
@@ -19,8 +23,7 @@ def first_arrivals(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     reports an identity whenever a batch touches it, and that batch is its first if the earliest
     and the latest batch time are the same.
 
-    A watermark on an identity column bounds the state. Texts belong in the identity: outside
-    it, they would make Spark sort instead of hash.
+    Texts belong in the identity: outside it, they would make Spark sort instead of hash.
     """
     others = [name for name in stream.columns if name not in identity]
     batch_time = F.col("_batch_time")
@@ -33,3 +36,14 @@ def first_arrivals(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
         )
     )
     return firsts.where("_is_new").select(*stream.columns)
+
+
+def new_positions(batch: MicroBatch, rows: DataFrame) -> DataFrame:
+    """Keep one of the batch's rows, which should be held, for each position not delivered before.
+
+    Positions rise within a partition, so the state is one number per partition, however many
+    messages have passed.
+    """
+    before = advance_marks(batch, "positions", rows, F.col("arrival_seq")).before
+    is_new = F.coalesce(F.col("arrival_seq") > mark_of_partition(before), F.lit(True))
+    return rows.where(is_new).distinct().drop(PARTITION)

@@ -1,8 +1,10 @@
 """Starting a streaming query, waiting for it, and restarting it when it fails."""
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -10,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from windrow.sources.topics import Sink
+from windrow.functions.strict_json import allow_repeated_names
+from windrow.sources.topics import Sink, Source
 from windrow.streaming.batches import CarriedState, MicroBatch
 
 _log = logging.getLogger(__name__)
@@ -25,6 +28,9 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+_STOPPED_RUNS: set[str] = set()
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -66,8 +72,13 @@ def _session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
-def run_query(spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings) -> None:
-    """Run a query until it ends or is stopped. After the last retry, its failure is raised."""
+def run_query(
+    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings, table: str | None = None
+) -> bool:
+    """Run a query, into a catalog ``table`` if one is named. Tell whether it ran to its end.
+
+    It may also be stopped, or fail; after the last retry, its failure is raised.
+    """
     if settings.follow:
         writer = writer.trigger(processingTime=f"{settings.interval_seconds or 0} seconds")
     else:
@@ -76,33 +87,52 @@ def run_query(spark: SparkSession, writer: DataStreamWriter, settings: StreamSet
     own = {key: spark.conf.get(key, value) for key, value in _STATE_STORE.items()}
     if settings.partitions:
         own["spark.sql.shuffle.partitions"] = str(settings.partitions)
-    for retries_left in reversed(range(settings.retries + 1)):
+    retries_left = settings.retries
+    while True:
         try:
             # A query takes a copy of the session's settings when it starts.
-            with _session_settings(spark, own):
-                query = writer.start()
+            with _STARTING, _session_settings(spark, own):
+                query = writer.toTable(table) if table else writer.start()
             query.awaitTermination()
-            return
+            return query.runId not in _STOPPED_RUNS
         except StreamingQueryException as error:
-            if not retries_left:
+            if retries_left <= 0:
                 raise
             _log.warning("restarting in %s seconds after: %s", settings.retry_seconds, error)
             time.sleep(settings.retry_seconds)
+            retries_left -= 1
 
 
 def stop_job(spark: SparkSession, settings: StreamSettings) -> None:
     """Stop a following job from another thread. Its next run redoes an unfinished batch."""
     for query in spark.streams.active:
-        if query.name == settings.checkpoint:
+        if f"{query.name}/".startswith(f"{settings.checkpoint}/"):
+            _STOPPED_RUNS.add(query.runId)
             query.stop()
 
 
+def run_together(
+    spark: SparkSession, settings: StreamSettings, **parts: Callable[[StreamSettings], object]
+) -> None:
+    """Run the queries that make up a job side by side. If one fails for good, all are stopped."""
+    with ThreadPoolExecutor(len(parts)) as pool:
+        runs = [pool.submit(run, settings.part(name)) for name, run in parts.items()]
+        try:
+            wait(runs, return_when=FIRST_EXCEPTION)
+        finally:
+            while not all(run.done() for run in runs):
+                stop_job(spark, settings)
+                wait(runs, timeout=1)
+    for run in runs:
+        run.result()
+
+
 def run_batches(
     stream: DataFrame,
     handle: Callable[[MicroBatch], None],
     settings: StreamSettings,
     output_mode: str = "append",
-) -> None:
+) -> bool:
     """Call ``handle`` for every micro-batch; after a failure, again for the unfinished one."""
     carried = CarriedState(settings.checkpoint)
 
@@ -113,11 +143,32 @@ def run_batches(
         _log.info("batch %d done in %.1f seconds", number, time.monotonic() - started)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    run_query(stream.sparkSession, writer, settings)
+    return run_query(stream.sparkSession, writer, settings)
 
 
-def run_into(
-    stream: DataFrame, sink: Sink, settings: StreamSettings, output_mode: str = "append"
+def run_topic(
+    spark: SparkSession,
+    source: Source,
+    schema: str,
+    handle: Callable[[MicroBatch], None],
+    settings: StreamSettings,
+    prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+    output_mode: str = "append",
 ) -> None:
-    """Deliver a stream to a sink as it is."""
-    run_batches(stream, lambda batch: batch.deliver(batch.rows, sink), settings, output_mode)
+    """Call ``handle`` for every micro-batch of a topic, after working off its backlog in parts.
+
+    ``prepare`` transforms the stream before it is cut into batches.
+    """
+
+    def run(part: Source, how: StreamSettings) -> bool:
+        return run_batches(prepare(part.read_stream(spark, schema)), handle, how, output_mode)
+
+    allow_repeated_names(spark)
+    drain = replace(settings, follow=False)
+    if all(run(part, drain) for part in source.backlog(spark, settings.checkpoint)):
+        run(source, settings)
+
+
+def deliver_to(sink: Sink) -> Callable[[MicroBatch], None]:
+    """Return a handler that passes each batch on as it is."""
+    return lambda batch: batch.deliver(batch.rows, sink)

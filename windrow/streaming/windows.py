@@ -7,65 +7,98 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windrow.functions.event_time import utc_date
+from windrow.functions.event_time import HOUR
 from windrow.functions.messages import feature_name
 from windrow.operators.chunks import least_chunk_rows
-from windrow.operators.lateness import CLOCK, latest_time, with_clock, with_coarse_clock
+from windrow.operators.lateness import CLOCK, with_clock, with_coarse_clock
 from windrow.operators.sliding import BOUNDS, SlidingWindows, window_totals
 from windrow.operators.totals import (
     Total,
     last_arrival,
     mean_totals,
     merge_by,
-    total_by,
+    with_last_columns,
     with_means,
 )
-from windrow.sources.tables import KeyedTable, same_days
+from windrow.schemas import PARTITION
+from windrow.sources.tables import KeyedTable, partitions_of
 from windrow.storage import staging
 from windrow.streaming.batches import MicroBatch
+from windrow.streaming.partitions import advance_marks, mark_of_partition
 from windrow.streaming.runner import StreamSettings, run_batches
 
+# The hour in which a window starts, counted from the epoch.
+WINDOW_HOUR = "window_hour"
+
 _OPEN_WINDOWS = "open_windows"
+_CLOCKS = "clocks"
 
 # Up to this many of the smallest chunks, sorting a batch is faster than building a coarse clock.
 _MOST_CHUNKS_TO_SORT = 50
 
 
-def _with_batch_clock(batch: MicroBatch, readings: DataFrame, windows: SlidingWindows) -> DataFrame:
-    if readings.count() <= _MOST_CHUNKS_TO_SORT * least_chunk_rows(readings.sparkSession):
-        return with_clock(readings)
-    return with_coarse_clock(readings, windows, materialize=batch.materialize)
+@dataclass(frozen=True)
+class ClosingWindows:
+    """Windows that are published once, when the clocks of all partitions of the topic pass them.
+
+    A partition's clock is its newest stamp so far, whatever the key, less ``delay_seconds``. A
+    reading misses the windows that its own partition's clock has passed. The clocks move with every
+    reading, unlike Spark's watermark, so batch boundaries change nothing. The state is the clocks
+    and the totals of the open windows.
+    """
+
+    keys: Sequence[str]
+    windows: SlidingWindows
+    measures: Sequence[str]
+
+    carried: Sequence[str] = ()
+    """The columns that a window takes from its last-arrived reading."""
 
+    partition_count: int = 1
+    delay_seconds: int = 0
 
-def close_windows(
-    batch: MicroBatch,
-    readings: DataFrame,
-    keys: Sequence[str],
-    windows: SlidingWindows,
-    measures: Sequence[str],
-    carried: Sequence[str] = (),
-) -> DataFrame:
-    """Add the batch's readings, which should be held, to their windows; return those that close.
+    def _with_batch_clock(self, batch: MicroBatch, readings: DataFrame, row_count: int) -> DataFrame:
+        own = [PARTITION] if self.partition_count > 1 else []
+        narrow = readings.drop(*self.carried).withColumn(PARTITION, F.zeroifnull(PARTITION))
+        if row_count <= _MOST_CHUNKS_TO_SORT * least_chunk_rows(readings.sparkSession):
+            return with_clock(narrow, own, row_count)
+        return with_coarse_clock(narrow, self.windows, [self.delay_seconds], batch.materialize, own)
 
-    All keys share one clock, which moves with every reading. Spark's watermark moves only
-    between batches, so what it drops depends on where they are cut. The state is the totals of
-    the open windows. The newest reading is always in one of them, so they also hold the clock.
-    A window takes the ``carried`` columns from its last-arrived reading.
-    """
-    newest = Total("_newest", F.col("event_time"), F.max)
-    totals = [*mean_totals(measures), last_arrival(*carried), newest]
-    still_open = batch.state(_OPEN_WINDOWS)
-    clock = F.greatest(CLOCK, latest_time(still_open, newest.name))
-    timed = _with_batch_clock(batch, readings, windows)
-    updated = batch.hold(window_totals(timed, keys, windows, totals, clock, still_open))
-    is_closed = F.col("window_end") <= latest_time(updated, newest.name)
-    batch.save_state(updated.where(~is_closed), _OPEN_WINDOWS)
-    return with_means(updated.where(is_closed).drop(newest.name), measures)
+    def _with_carried(self, totals: DataFrame, readings: DataFrame, older: DataFrame | None) -> DataFrame:
+        holders = readings.select("arrival_seq", *self.carried)
+        if older is not None:
+            holders = holders.union(older.select("last_seq", *self.carried).distinct())
+        return with_last_columns(totals, holders, self.carried)
+
+    def add(self, batch: MicroBatch, readings: DataFrame) -> DataFrame:
+        """Add the batch's readings, which should be held, and return the windows that close."""
+        newest = advance_marks(batch, _CLOCKS, readings, F.unix_seconds("event_time"))
+        if strays := sorted(newest.after.keys() - range(self.partition_count)):
+            raise ValueError(f"the topic also has partitions {strays}; set partition_count to match")
+
+        stamp = F.greatest(F.unix_seconds(CLOCK), mark_of_partition(newest.before))
+        clock, older = F.timestamp_seconds(stamp - self.delay_seconds), batch.state(_OPEN_WINDOWS)
+        timed = self._with_batch_clock(batch, readings, newest.row_count)
+        totals = [*mean_totals(self.measures), last_arrival()]
+        updated = window_totals(timed, self.keys, self.windows, totals, clock, older)
+        if self.carried:
+            updated = self._with_carried(batch.materialize(updated), readings, older)
+
+        is_closed = F.lit(False)
+        if len(newest.after) == self.partition_count:
+            slowest = min(newest.after.values()) - self.delay_seconds
+            is_closed = F.unix_seconds("window_end") <= slowest
+        batch.save_state(batch.hold(updated).where(~is_closed), _OPEN_WINDOWS)
+        return with_means(updated.where(is_closed), self.measures)
+
+
+def with_window_hour(windows: DataFrame) -> DataFrame:
+    return windows.withColumn(WINDOW_HOUR, F.floor(F.unix_seconds("window_start") / HOUR))
 
 
 def window_table(path: str, keys: Sequence[str], schema: StructType | None = None) -> KeyedTable:
-    """Open a table with one row per key and window, divided by ``window_date``."""
-    return KeyedTable(path, ["window_start", *keys], ["window_date"], schema)
+    """Open a table with one row per key and window, divided by ``window_hour``."""
+    return KeyedTable(path, ["window_start", *keys], WINDOW_HOUR, schema)
 
 
 @dataclass(frozen=True)
@@ -87,16 +120,16 @@ class CorrectedWindows:
 
     def _as_stored(self, totals: DataFrame) -> DataFrame:
         means = {feature_name(m): F.col(f"sum_{m}") / F.col("window_count") for m in self.measures}
-        return totals.withColumns({**means, "window_date": utc_date("window_start")})
+        return with_window_hour(totals.withColumns(means))
 
     def _updated(self, table: KeyedTable, gains: DataFrame) -> DataFrame:
-        """Add the stored totals to a batch's, reading only the days that it touches."""
-        days = same_days(self._as_stored(gains), "window_date")
+        """Add the stored totals to a batch's, reading only the hours that it touches."""
+        hours = partitions_of(with_window_hour(gains), WINDOW_HOUR)
 
         def touched(rows: DataFrame) -> DataFrame:
-            return rows.where(days).join(gains, table.keys, "left_semi")
+            return rows.join(gains, table.keys, "left_semi")
 
-        before = table.read(gains.sparkSession, touched).select(*gains.columns)
+        before = table.read(gains.sparkSession, touched, hours).select(*gains.columns)
         return self._as_stored(merge_by(gains.union(before), [*BOUNDS, *self.keys], self._totals))
 
     def follow(self, readings: DataFrame, stream: StreamSettings) -> KeyedTable:
@@ -109,15 +142,3 @@ class CorrectedWindows:
 
         run_batches(readings, handle, stream)
         return table
-
-
-def streaming_means(
-    stream: DataFrame, keys: Sequence[str], windows: SlidingWindows, measures: Sequence[str]
-) -> DataFrame:
-    """Aggregate a stream into windows, with their totals in Spark's state store.
-
-    The stream's watermark decides when windows close and their state is freed.
-    """
-    totals = total_by(stream, [*keys, windows.as_column()], mean_totals(measures))
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    return with_means(totals.withColumns(bounds).drop("window"), measures)
