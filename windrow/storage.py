@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A function like :func:`stage`.
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str):
     """Return the Hadoop file system that serves ``path``, and the path in its terms."""
@@ -138,7 +141,7 @@ def discarding(folder: NewFolder) -> Iterator[NewFolder]:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession) -> Iterator[Stage]:
     """Provide a function like :func:`stage` whose files go at the end of the ``with`` block."""
     with discarding(scratch_folder(spark, "stage")) as folder:
         yield partial(_stage_in, folder)
