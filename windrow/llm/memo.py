@@ -4,27 +4,63 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from windrow.llm.arrays import bytes_of, list_sums, mix, ranges
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = bytes_of(words)
+    return list_sums(mix((256 * ranges(1, np.diff(offsets)) + data).view(np.uint64)), offsets)
 
 
 class WordMemo:
-    """Remembers the token ids of up to ``capacity`` words. No result depends on what it holds."""
+    """Remembers words and their token ids, up to ``capacity`` bytes. No result depends on them.
 
-    def __init__(self, capacity: int = 2**19):
+    Words are found by a sorted index of their hashes, and then compared.
+    """
+
+    def __init__(self, capacity: int = 48 * 2**20):
         self._capacity = capacity
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        # Row 0 is the empty word, whose hash is 0, so that every search finds some row.
+        self._words = pa.array([b""], pa.large_binary())
+        self._ids = pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def _find(self, words: pa.Array, encode_new: Callable[[pa.Array], pa.ListArray]) -> np.ndarray:
+        """Return the rows of distinct words, adding those that are missing."""
+        hashes = _hashes(words)
+        order = hashes.argsort()
+        words, hashes = words.take(order), hashes[order]
+        places = np.searchsorted(self._hashes, hashes, "right")
+        rows = self._rows[places - 1]
+        new = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
+        if len(new):
+            rows[new] = len(self._words) + np.arange(len(new))
+            self._ids, self._words, self._hashes, self._rows = (
+                pa.concat_arrays([self._ids, encode_new(words.take(new))]),
+                pa.concat_arrays([self._words, words.take(new)]),
+                np.insert(self._hashes, places[new], hashes[new]),
+                np.insert(self._rows, places[new], rows[new]),
+            )
+        in_given_order = np.empty_like(rows)
+        in_given_order[order] = rows
+        return in_given_order
+
+    def _forget_newer_half(self) -> None:
+        """Frequent words turn up early, so the older half is the better one."""
+        half = (len(self._words) + 1) // 2
+        kept = self._rows < half
+        self._hashes, self._rows = self._hashes[kept], self._rows[kept]
+        self._words, self._ids = self._words[:half], self._ids[:half]
 
     def encode(
         self, words: pa.Array, encode_new: Callable[[pa.Array], pa.ListArray]
     ) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all words end to end, and the offsets between the words."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.large_binary())]).dictionary_encode()
-        ids = self._ids
-        if len(coded.dictionary) > known:
-            ids = pa.concat_arrays([ids, encode_new(coded.dictionary[known:])])
-        # Frequent words turn up early, so a full memo keeps its older half.
-        kept = len(ids) if len(ids) <= self._capacity else self._capacity // 2
-        self._words, self._ids = coded.dictionary[:kept], ids[:kept]
-        encoded = ids.take(coded.indices[known:])
+        coded = words.cast(pa.large_binary()).dictionary_encode()
+        rows = self._find(coded.dictionary, encode_new)
+        encoded = self._ids.take(rows).take(coded.indices)
+        if self._words.nbytes + self._ids.nbytes > self._capacity:
+            self._forget_newer_half()
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()

@@ -5,11 +5,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from windrow.llm.arrays import to_lists
 from windrow.llm.frames import slices
 from windrow.llm.memo import WordMemo
 
 _PROBE = " It's  a\ttest,\r\nof 12 345 spaced \u0301words .\x0b\x0c ΟΔΟΣ <b> \n"
 
+# New words go to the library in lines of about this length, each followed by this rare word.
+_LINE_BYTES = 2**14
+_WORD_END = "\x01"
+
 
 class TokenEncoder:
     """Gives the library's ids, without added special tokens, truncation or padding.
@@ -23,18 +28,29 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
-        whole, *by_word = self._encode_each(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
-        self._memo = WordMemo() if whole == sum(by_word, []) else None
+        by_word = [token for word in _PROBE.split() for token in self._ids(word)]
+        self._memo = WordMemo() if self._ids(_PROBE) == by_word else None
+        self._word_end = self._ids(_WORD_END)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        encode = self._tokenizer.encode
-        return pa.concat_arrays(
-            pa.array(
-                [encode(text, add_special_tokens=False).ids for text in part.to_pylist()],
-                pa.list_(pa.int32()),
-            )
-            for part in slices(texts.cast(pa.large_string()))
-        )
+        encoded = [np.array(self._ids(text), np.int32) for text in texts.to_pylist()]
+        return pa.array(encoded, pa.list_(pa.int32()))
+
+    def _encode_line(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words in one call, unless one of them holds the id that marks their ends."""
+        line = f" {_WORD_END} ".join([*words.to_pylist(), ""])
+        ids = np.array(self._ids(line), np.int32)
+        ends = np.flatnonzero(np.isin(ids, self._word_end))
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return to_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        lines = slices(words.cast(pa.large_string()), _LINE_BYTES)
+        return pa.concat_arrays(map(self._encode_line, lines))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the offsets between the texts."""
@@ -42,5 +58,5 @@ class TokenEncoder:
             encoded = self._encode_each(texts)
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts)
-        ids, word_offsets = self._memo.encode(words.values, self._encode_each)
+        ids, word_offsets = self._memo.encode(words.values, self._encode_words)
         return ids, word_offsets[words.offsets.to_numpy()]
