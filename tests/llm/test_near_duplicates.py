@@ -8,7 +8,11 @@ import pytest
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import ODD_ROWS, ODD_TEXTS, frame, prose, shingles, stored, with_clashes
 from windrow.llm.components import connected_components
-from windrow.llm.near_duplicates import NearDuplicateRule, drop_near_duplicates, group_near_duplicates
+from windrow.llm.near_duplicates import (
+    NearDuplicateRule,
+    drop_near_duplicates,
+    group_near_duplicates,
+)
 from windrow.llm.queries import near_duplicate_groups
 from windrow.llm.stars import confirm_stars
 from windrow.storage import stage
@@ -44,7 +48,9 @@ def _numbered(first: int, end: int, prefix: str) -> str:
 def _hard_texts() -> list[str]:
     chance, base, passage = random.Random(0), prose(120, "base").split(), prose(60, "passage")
     family = [
-        " ".join(word if chance.random() > 0.025 else f"{word}{chance.randrange(2)}" for word in base)
+        " ".join(
+            word if chance.random() > 0.025 else f"{word}{chance.randrange(2)}" for word in base
+        )
         for _ in range(150)
     ]
     chain = [_numbered(10 * step, 10 * step + 100, "c") for step in range(40)]
@@ -95,6 +101,11 @@ def test_components_of_a_long_path_and_a_large_star_spread_over_tasks(spark):
     assert_rows(found, [(node, min(group)) for node, group in groups.items() if node > min(group)])
 
 
+def test_a_link_that_several_tasks_hold_gives_one_row(spark):
+    links = spark.createDataFrame([(2, 1)] * 6, "a bigint, b bigint")
+    assert_rows(connected_components(links, stage, 2), [(2, 1)])
+
+
 def test_the_groups_of_the_sample(spark, data_dir):
     expected = list(brute_force(stored(data_dir / "sf0.01", "documents", "doc_id", "text")))
     assert_rows(near_duplicate_groups(spark, data_dir / "sf0.01"), expected)

@@ -1,7 +1,7 @@
 """Connected components of a graph that need not fit on one machine."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.operators.skew import join_spread
+from windrow.storage import Stage
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,9 +30,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([nodes[below], nodes[root][below]], ["node", "component"])
 
 
-def connected_components(
-    links: DataFrame, stage: Callable[[DataFrame], DataFrame], links_per_task: int
-) -> DataFrame:
+def connected_components(links: DataFrame, stage: Stage, links_per_task: int) -> DataFrame:
     """Return ``node`` and ``component``, its least reachable node, for all but those least nodes.
 
     ``links`` is a stored table of two long columns. Each task contracts its share of them. While
@@ -46,10 +45,10 @@ def connected_components(
 
     pointers = contracted(links.repartition(tasks))
     while tasks > 1:
-        targets = pointers.groupBy("node").agg(F.min("component"), F.max("component"))
-        targets = stage(targets.toDF("component", "least", "greatest"))
+        targets = pointers.groupBy("node").agg(F.min("component"), F.count("*"))
+        targets = stage(targets.toDF("component", "least", "pointers"))
         counts = stage(pointers.groupBy("component").count())
-        undecided = targets.where(F.col("least") != F.col("greatest"))
+        undecided = targets.where(F.col("pointers") > 1)
         if undecided.isEmpty() and targets.join(counts, "component").isEmpty():
             break
         followed = join_spread(pointers, targets, ["component"], "node", "left", counts)
