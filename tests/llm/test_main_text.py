@@ -54,6 +54,10 @@ LAYOUTS = {
     f"{REMARKS.replace('div>', 'article>')}</section></main>",
     "comments under a heading": f"<div>{STORY}<div><h3>12 Comments</h3>{REMARKS}</div></div>",
     "nameless comments": f"<div>{STORY}</div><div>{REMARKS}</div>",
+    "nameless comments inside": f"<div>{LINKS}</div><div>{STORY}<div>{REMARKS}</div></div>",
+    "more text beside than within": f"<div><div>{STORY}</div><div>{ASIDE * 9}</div></div>",
+    "headline known by the title": f"<title>{LINES[0]} | Site</title><div><h1>Site</h1>{ASIDE * 2}"
+    f"</div><div>{STORY.replace('h1', 'h2')}</div>",
     "advert inside": f"""<article>{interrupted_by(f'<div class="ad-slot">{ASIDE}</div>')}</article>""",
     "form inside": f"<article>{interrupted_by(f'<form>{ASIDE}<button>Go</button></form>')}</article>",
     "links inside": f"<article>{interrupted_by(LINKS)}</article>",
@@ -71,7 +75,9 @@ LAYOUTS = {
 @given(st.data(), st.lists(st.integers(-6, 6), min_size=2, max_size=8))
 def test_the_cut_is_the_cheapest_of_all_labellings(data, terminal):
     pairs = st.sampled_from(list(itertools.combinations(range(len(terminal)), 2)))
-    edges = [(*pair, size) for pair, size in data.draw(st.lists(st.tuples(pairs, st.integers(0, 5))))]
+    edges = [
+        (*pair, size) for pair, size in data.draw(st.lists(st.tuples(pairs, st.integers(0, 5))))
+    ]
 
     def cost(labels):
         lost = sum(abs(pull) for pull, label in zip(terminal, labels) if label != (pull > 0))
@@ -97,7 +103,9 @@ def test_references_are_decoded_once_and_white_space_is_one_space():
     assert extract_main_text(page) == "café! &lt; unbroken <p> 1 < 2\na\nb"
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' &;!-a", "<p", "</p>", "<a href", "<div", "<td>", "<br"])))
+@given(
+    st.lists(st.sampled_from([*"<>/=\"' &;!-a", "<p", "</p>", "<a href", "<div", "<td>", "<br"]))
+)
 def test_any_markup_gives_trimmed_lines(parts):
     text = extract_main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -67,7 +67,7 @@ class Page:
     """The elements of a page, parents first and the root at 0, and its blocks in reading order."""
 
     def __init__(self, markup: str):
-        self.elements = [Element("")]
+        self.title, self.elements = "", [Element("")]
         self.blocks: list[Block] = []
         self._open, self._open_tags = self.elements[:], Counter()
         self._runs: list[tuple[str, Element]] = []
@@ -87,6 +87,8 @@ class Page:
                 continue
             elif tag in _RAW_TEXT_ENDS:
                 end = _RAW_TEXT_ENDS[tag].search(markup, position)
+                if end and tag == "title" and not self.title:
+                    self.title = " ".join(html.unescape(markup[position : end.start()]).split())
                 position = end.end() if end else len(markup)
             else:
                 self._start(tag, match[3])

@@ -9,37 +9,17 @@ inside a menu goes.
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from windrow.llm.frames import map_texts
-from windrow.llm.html_blocks import Block, Element, Page
+from windrow.llm.html_blocks import Block, Page
 from windrow.llm.mincut import source_side
+from windrow.llm.page_layout import Layout
 
-# What tags, roles and the words of classes and ids say about an element.
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_BOILERPLATE_WORDS = frozenset(
-    """ad ads adsbygoogle adslot advert adverts advertisement advertising alert alertdialog aside
-    banner breadcrumb breadcrumbs byline colophon comment commentlist comments complementary consent
-    contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login masthead
-    menu menubar modal nav navbar navigation newsletter notice overlay pager pagination paywall
-    popup promo rail recommended related replies reply respond responses search share sharing side
-    sidebar signup skip social sponsor sponsored subscribe toolbar topbar trending widget""".split()
-)
-_HEADER_WORDS = frozenset(["head", "header"])
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main", "prose"}
-# Class names that describe a state or a topic and not the element, such as has-sidebar.
-_MODIFIER = re.compile(r"(?<!\S)(?:tag|category)-\S*|(?<![a-z])(?:has|is|no|with|without)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
-_BOILERPLATE_HEADING = re.compile(
-    r"(\d+ |reader |user )?(comments?|responses?|replies)( \(\d+\))?|leave a (comment|reply)"
-    r"|related( \w+)?|share( this)?|advertisement|sponsored",
-    re.IGNORECASE,
-)
+# Phrases of legal and advertising notices.
 _NOTICE = re.compile(
     r"©|all rights reserved|uses? cookies|privacy policy|our newsletter|^advertisement$",
     re.IGNORECASE,
@@ -62,113 +42,20 @@ _SMOOTHNESS = 1.5
 _CAPACITY_PER_UNIT = 100
 
 
-def _names(element: Element) -> set[str]:
-    """Return an element's tag, and the words in its class, id, role and item property."""
-    if not element.attributes:
-        return {element.tag}
-    given = " ".join(element.attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    return {element.tag, *map(str.lower, _NAME_WORD.findall(_MODIFIER.sub(" ", given)))}
-
-
-def _plain_size(block: Block) -> float:
-    return 1 + len(block.text) * (1 - block.link_share)
-
-
-class _Layout:
-    """For each element of a page: is it in an article, in boilerplate, in the main region?"""
-
-    def __init__(self, page: Page):
-        self._page = page
-        self._names = [_names(element) for element in page.elements]
-        self.in_boilerplate = self._find_boilerplate()
-        blocks = [block for block in page.blocks if not self.in_boilerplate[block.holder.number]]
-        headlines = self._totals([block for block in blocks if self._tag(block) == "h1"])
-        # Beside an article with a headline, other articles are teasers or comments.
-        articles = [element.tag == "article" for element in page.elements]
-        leading = [is_article and size > 0 for is_article, size in zip(articles, headlines)]
-        self.in_article = self._inherited(leading if any(leading) else articles)
-        region = self._find_main_region(blocks, headlines, any(leading))
-        self.in_main_region = self._inherited([e.number == region for e in page.elements])
-
-    def _inherited(self, marks: list[bool]) -> list[bool]:
-        marks = marks[:]
-        for element in self._page.elements:
-            marks[element.number] |= marks[element.parent]
-        return marks
-
-    def _totals(self, blocks: list[Block], size: Callable = _plain_size) -> list[float]:
-        """Add up, for each element, the sizes of those of the blocks that it holds."""
-        totals = [0.0] * len(self._page.elements)
-        for block in blocks:
-            totals[block.holder.number] += size(block)
-        for element in reversed(self._page.elements[1:]):
-            totals[element.parent] += totals[element.number]
-        return totals
-
-    def _tag(self, block: Block) -> str:
-        return self._page.elements[block.holder.block].tag
-
-    def _named(self, words: frozenset[str]) -> list[bool]:
-        return [not names.isdisjoint(words) for names in self._names]
-
-    def _find_boilerplate(self) -> list[bool]:
-        elements, blocks = self._page.elements, self._page.blocks
-        in_story = self._inherited(self._named(_ARTICLE_WORDS))
-        marks = self._named(_BOILERPLATE_TAGS | _BOILERPLATE_WORDS)
-        for number, is_header in enumerate(self._named(_HEADER_WORDS)):
-            marks[number] |= is_header and not in_story[number]
-        # A heading such as "Comments" marks the section that it opens.
-        for earlier, block in zip(blocks, blocks[1:]):
-            section = elements[block.holder.block].parent
-            if section > earlier.holder.number and _BOILERPLATE_HEADING.fullmatch(block.text):
-                marks[section] = True
-
-        # If that leaves nothing that is marked as content, an element around it was misnamed.
-        inside, in_content = self._inherited(marks), self._inherited(self._named(_CONTENT_WORDS))
-        marked = [b for b in blocks if in_content[b.holder.number] or self._tag(b) == "h1"]
-        if any(not inside[block.holder.number] for block in marked):
-            return inside
-        in_main = self._inherited([element.tag in ("article", "main") for element in elements])
-        sure = self._totals([b for b in marked if in_main[b.holder.number] or self._tag(b) == "h1"])
-        sizes = self._totals(blocks)
-        wraps = (held and 2 * size > sizes[0] for held, size in zip(sure, sizes))
-        return self._inherited([mark and not wrap for mark, wrap in zip(marks, wraps)])
-
-    def _find_main_region(self, blocks: list[Block], headlines: list[float], is_led: bool) -> int:
-        """Return the element that holds the article: the one richest in paragraphs, or its frame."""
-        elements, counts = self._page.elements, self._totals(blocks, lambda _: 1)
-        richness, named = [0.0] * len(elements), self._named(_CONTENT_WORDS)
-        for block in blocks:
-            own = block.holder.block
-            container = own if counts[own] > 1 else elements[own].parent
-            richness[container] += _plain_size(block)
-            if container:
-                richness[elements[container].parent] += _plain_size(block) / 2
-
-        def merit(number: int) -> tuple[bool, float]:
-            signs = named[number] + self.in_article[number] + bool(number and headlines[number])
-            return is_led and self.in_article[number], richness[number] * 3**signs
-
-        ancestors = [max(range(len(elements)), key=merit)]
-        while parent := elements[ancestors[-1]].parent:
-            ancestors.append(parent)
-        frames = [number for number in ancestors if elements[number].tag == "article"]
-        frames += [n for n in reversed(ancestors[:3]) if self._names[n] & _ARTICLE_WORDS]
-        return frames[0] if frames else ancestors[0]
-
-    def features(self, block: Block) -> dict[str, float]:
-        number, text = block.holder.number, block.text
-        could_be_notice = not self.in_article[number] and len(text) <= _LONGEST_NOTICE
-        return {
-            "any": 1,
-            "in_main_region": self.in_main_region[number],
-            "in_article": self.in_article[number],
-            "in_boilerplate": self.in_boilerplate[number],
-            "headline": self._tag(block) == "h1",
-            "length": min(math.log2(1 + len(text) / 25) / 3, 1),
-            "link_share": block.link_share,
-            "notice": could_be_notice and bool(_NOTICE.search(text)),
-        }
+def _log_odds(layout: Layout, number: int, block: Block) -> float:
+    holder, text = block.holder.number, block.text
+    could_be_notice = not layout.in_article[holder] and len(text) <= _LONGEST_NOTICE
+    features = {
+        "any": 1,
+        "in_main_region": number in layout.main_region,
+        "in_article": layout.in_article[holder],
+        "in_boilerplate": layout.in_boilerplate[holder],
+        "headline": number == layout.headline,
+        "length": min(math.log2(1 + len(text) / 25) / 3, 1),
+        "link_share": block.link_share,
+        "notice": could_be_notice and bool(_NOTICE.search(text)),
+    }
+    return sum(_WEIGHTS[name] * value for name, value in features.items())
 
 
 def _smoothness_edges(page: Page) -> Iterator[tuple[int, int, int]]:
@@ -186,11 +73,8 @@ def _smoothness_edges(page: Page) -> Iterator[tuple[int, int, int]]:
 
 def extract_main_text(markup: str) -> str:
     page = Page(markup)
-    layout = _Layout(page)
-    log_odds = (
-        sum(_WEIGHTS[name] * value for name, value in layout.features(block).items())
-        for block in page.blocks
-    )
+    layout = Layout(page)
+    log_odds = (_log_odds(layout, number, block) for number, block in enumerate(page.blocks))
     terminal = [round(_CAPACITY_PER_UNIT * value) for value in log_odds]
     content = source_side(terminal, _smoothness_edges(page))
     return "\n".join(block.text for block, keep in zip(page.blocks, content) if keep)
@@ -201,7 +85,8 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Character references are decoded, and white space inside a block becomes one space. A null or
     empty page, or one that is all boilerplate, gives the empty text. A block that costs the same
-    either way is left out. A column named ``text`` is replaced.
+    either way is left out. All rows stay, an empty table stays empty, and a column named ``text``
+    is replaced.
     """
 
     def extract(markups: pa.Array) -> pa.Array:
