@@ -10,7 +10,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.compare import rows_of
-from tests.llm.texts import ODD_ROWS, area_under_curve, frame, labels_of, prose, stored, with_clashes
+from tests.llm.texts import (
+    ODD_ROWS,
+    area_under_curve,
+    frame,
+    labels_of,
+    prose,
+    stored,
+    with_clashes,
+)
 from windrow.llm.queries import toxicity_scores
 from windrow.llm.segments import ExtremeValueLaw, maximal_segments
 from windrow.llm.toxicity import fit_toxicity, with_toxicity
@@ -59,18 +67,20 @@ def _insulting(seed: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, _insulting(n) if n % 5 == 0 else prose(60, n)) for n in range(400)]
-    # One toxic text with a harmless word of its own, copied again and again.
-    rows += [(n, f"{_insulting(0)} daffodil") for n in range(400, 900, 5)]
+    # One toxic text with a harmless word of its own, copied again and again with small changes.
+    rows += [(n, f"{_insulting(0)} daffodil {prose(15, n)}") for n in range(400, 900, 5)]
     labels = [(n, int(n % 5 == 0)) for n, _ in rows] + [(None, 1), (1, None), (2, 7), (10_000, 1)]
     docs = with_clashes(frame(spark, [*rows, (3, None), (None, "no id")]))
     return fit_toxicity(docs, labels_of(spark, labels))
 
 
 def test_passages_are_found_anywhere_in_a_very_long_text(spark, model):
-    passages = ["Wazzock, ka lo SNORTLING mi bäh", "grumbleface ne wazzock"]
+    passages = ["Wazzock, ka lo SNORTLING mi bäh", "grumbleface ne wazzock su snortling"]
     clean = [prose(40_000, part) for part in "ab"]
     texts = [" ".join(clean), f"{clean[0]} {passages[0]}. {clean[1]} ({passages[1]})"]
-    harmless, toxic = with_toxicity(frame(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    harmless, toxic = with_toxicity(
+        frame(spark, enumerate(texts)), model
+    ).orderBy("doc_id").collect()
     assert harmless.toxicity < 0.1 and harmless.passages == []
     assert toxic.toxicity > 0.5
     assert [texts[1][part.start : part.end] for part in toxic.passages] == passages
@@ -98,10 +108,14 @@ def test_without_both_labels_every_text_scores_their_share(spark, odd_docs, labe
 
 
 def test_held_out_accuracy(spark, data_dir):
-    labels = dict(stored(data_dir / "sf0.1", "labels", "doc_id", "toxic"))
+    labels, quality = (
+        dict(stored(data_dir / "sf0.1", "labels", "doc_id", name)) for name in ("toxic", "quality")
+    )
     rows = rows_of(toxicity_scores(spark, data_dir / "sf0.1").drop("passages"))
     assert len(rows) == len(stored(data_dir / "sf0.1", "documents", "doc_id"))
     assert all(held == (zlib.crc32(str(key).encode()) % 5 == 0) for key, held, *_ in rows)
-    tested = [(*verdict, labels[key]) for key, held, *verdict in rows if held and key in labels]
-    assert area_under_curve((score, label) for score, _, label in tested) > 0.97
-    assert np.mean([predicted == label for _, predicted, label in tested]) > 0.98
+    tested = [(key, *verdict) for key, held, *verdict in rows if held and key in labels]
+    assert np.mean([predicted == labels[key] for key, _, predicted in tested]) > 0.98
+    # Some junk is labelled toxic although no toxic word is left in it, which bounds the whole curve.
+    assert area_under_curve((score, labels[key]) for key, score, _ in tested) > 0.95
+    assert area_under_curve((score, labels[key]) for key, score, _ in tested if quality[key]) > 0.99

@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.llm.arrays import owners_of
 from windrow.llm.frames import map_texts, share, whole_text
 from windrow.llm.training import FOLDS, Calibration, labelled_examples, positive_share
 from windrow.storage import staging
@@ -23,6 +24,9 @@ _BLOCK_BYTES = 512
 _LEVEL = 3
 # The lengths of the segments that a dictionary is made of, and of the matches that rate them.
 _SEGMENT_BYTES, _MATCH_BYTES = 200, 8
+# A block's saving counts up to this share of its compressed size. Otherwise a line of boilerplate
+# that one dictionary happens to hold would outweigh the rest of a text.
+_MOST_SAVING = 0.15
 # A text of this length is judged half by its own bytes and half by what is usual.
 _PRIOR_BYTES = 256
 
@@ -53,11 +57,15 @@ class Dictionaries:
             ).compress
             for content in (self.bad, self.good)
         )
-        saved = [
-            sum(len(with_bad(block)) - len(with_good(block)) for block in _blocks(text))
-            for text in texts.cast(pa.large_binary()).to_pylist()
-        ]
-        return pa.array(saved, pa.int64())
+        by_text = [_blocks(text) for text in texts.cast(pa.large_binary()).to_pylist()]
+        bad, good = (
+            np.array([len(compress(block)) for blocks in by_text for block in blocks])
+            for compress in (with_bad, with_good)
+        )
+        limit = _MOST_SAVING * np.minimum(bad, good)
+        owners = owners_of(np.fromiter(map(len, by_text), np.int64))
+        saved = np.bincount(owners, (bad - good).clip(-limit, limit), len(texts))
+        return pa.array(saved, pa.float64())
 
 
 @dataclass(frozen=True)
@@ -71,23 +79,24 @@ def _statistics(saved: Column | np.ndarray, size: Column | np.ndarray) -> tuple:
     return 100 * saved / (size + _PRIOR_BYTES), _PRIOR_BYTES / (size + _PRIOR_BYTES)
 
 
-def _sample_blocks(examples: DataFrame, label: int, count: int) -> pa.Table:
-    """Draw blocks from all over the texts of one label, so that long texts do not dominate."""
+def _sample_blocks(examples: DataFrame, label: int, size: int) -> list[tuple[int, bytes]]:
+    """Draw blocks, with their folds, from all over one label's texts. Long ones do not dominate."""
 
     def cut(texts: pa.Array) -> pa.Array:
         whole = texts.cast(pa.large_binary()).to_pylist()
         return pa.array(map(_blocks, whole), pa.list_(pa.binary()))
 
-    draw = F.pmod(F.xxhash64("block", "fold"), F.lit(2**32)) * F.sqrt("blocks_in_text")
-    return (
+    draw = F.pmod(F.xxhash64("block", "fold"), F.lit(2**32)) * F.sqrt("in_text")
+    drawn = (
         examples.where(F.col("label") == label)
         .select("fold", map_texts("text", cut, "array<binary>").alias("blocks"))
-        .select("fold", F.size("blocks").alias("blocks_in_text"), F.explode_outer("blocks").alias("block"))
+        .select("fold", F.size("blocks").alias("in_text"), F.explode_outer("blocks").alias("block"))
         .dropna()
         .orderBy(draw, "block", "fold")
-        .limit(count)
+        .limit(size // _BLOCK_BYTES)
         .toArrow()
     )
+    return list(zip(drawn["fold"].to_pylist(), drawn["block"].to_pylist()))
 
 
 def fit_quality(
@@ -103,15 +112,15 @@ def fit_quality(
     each dictionary is built from. Unless both labels occur, every text scores their smoothed share.
     """
     with staging(docs.sparkSession) as stage:
-        examples = stage(labelled_examples(docs, labels, per_class))
-        samples = [_sample_blocks(examples, label, sample_bytes // _BLOCK_BYTES) for label in (0, 1)]
+        examples = labelled_examples(docs, labels, per_class, stage)
+        samples = [_sample_blocks(examples, label, sample_bytes) for label in (0, 1)]
 
-        def built_without(fold: int) -> Dictionaries:
-            blocks = (rows["block"].filter(pc.not_equal(rows["fold"], fold)) for rows in samples)
-            return Dictionaries(*(_build_dictionary(b.to_pylist(), dictionary_bytes) for b in blocks))
+        def built_without(fold: int | None) -> Dictionaries:
+            others = ([block for own, block in sample if own != fold] for sample in samples)
+            return Dictionaries(*(_build_dictionary(blocks, dictionary_bytes) for blocks in others))
 
-        *by_fold, of_all = map(built_without, range(FOLDS + 1))
-        shared = share(docs.sparkSession, by_fold)
+        of_all = built_without(None)
+        shared = share(docs.sparkSession, [built_without(fold) for fold in range(FOLDS)])
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -121,7 +130,7 @@ def fit_quality(
                     columns = [rows["label"], dictionaries.savings(rows["text"]), size]
                     yield pa.record_batch(columns, ["label", "saved", "size"])
 
-        measured = examples.mapInArrow(measure, "label int, saved bigint, size bigint").toArrow()
+        measured = examples.mapInArrow(measure, "label int, saved double, size bigint").toArrow()
     label, saved, size = (column.to_numpy() for column in measured.columns)
     statistics = np.column_stack(_statistics(saved, size))
     return QualityModel(of_all, Calibration.fit(statistics, label, positive_share(labels, 0.5)))
@@ -131,10 +140,10 @@ def with_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> Da
     """Add ``saved_bytes`` and ``quality`` (0 to 1) for every whole text, without a shuffle.
 
     Null and empty texts save nothing, and score as the shortest examples did. Equal texts score
-    alike. Columns with these two names are replaced.
+    alike. Columns with these two names are replaced, and an empty table stays empty.
     """
     shared = share(docs.sparkSession, model.dictionaries)
-    saved = map_texts(text, lambda texts: shared.value.savings(texts), "bigint")
+    saved = map_texts(text, lambda texts: shared.value.savings(texts), "double")
     statistics = _statistics(F.col("saved_bytes"), F.octet_length(whole_text(text)).cast("bigint"))
     measured = docs.withColumn("saved_bytes", saved)
     return measured.withColumn("quality", model.calibration.probability(*statistics))

@@ -1,7 +1,7 @@
 """Finding toxic passages in texts of any length.
 
-Every word scores its log-odds of coming from toxic rather than clean text, so ordinary words score a
-little below zero. The maximal-scoring segments of a text are its candidate passages. An
+Every word scores its log-odds of coming from toxic rather than clean text, so ordinary words score
+a little below zero. The maximal-scoring segments of a text are its candidate passages. An
 extreme-value law, fitted to clean texts, says how surprising each is in a text of that length, and
 the total surprise is calibrated into a probability. A short passage is thus not diluted by the
 rest of a long document, and length alone does not make a document suspect.
@@ -22,14 +22,14 @@ from windrow.llm.frames import map_texts, share, slices, with_fields
 from windrow.llm.segments import ExtremeValueLaw, maximal_segments
 from windrow.llm.training import FOLDS, Calibration, labelled_examples, positive_share
 from windrow.llm.words import AT_PUNCTUATION, Words
-from windrow.storage import staging
+from windrow.storage import Stage, staging
 
 # A word is also known by its beginnings, which lets rare forms inherit the score of their stem.
 _STEM_BYTES = (4, 6)
 # The Dirichlet prior: one imagined example per token, shared between the classes by their size.
 _PRIOR_EXAMPLES = 1.0
 # The prior log-odds against a token having anything to do with toxicity.
-_PRIOR_DOUBT = 8.0
+_PRIOR_DOUBT = 6.0
 # Weaker tokens mostly tell of a text's language or topic, and count as ordinary.
 _LEAST_LOG_ODDS = 1.0
 # Ordinary words must cost something, or a passage would never end.
@@ -66,7 +66,9 @@ class Lexicon:
         self._scores = np.round(np.append(scores[telling], ordinary) * 4096) / 4096
 
     def scores(self, words: Words) -> np.ndarray:
-        return np.maximum.reduce([self._scores[self._tokens.get_indexer(t)] for t in _tokens(words)])
+        """Give each word the best score of its tokens. An unknown one has index -1, the last."""
+        indexes = map(self._tokens.get_indexer, _tokens(words))
+        return np.maximum.reduce([self._scores[index] for index in indexes])
 
     def segments(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the first word, the end and the score of every text's maximal segments."""
@@ -101,10 +103,12 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(columns, ["token", "cell", "examples"])
 
 
-def _fit_lexicons(examples: DataFrame, vocabulary: int, stage) -> tuple[Lexicon, list[Lexicon]]:
+def _fit_lexicons(
+    examples: DataFrame, vocabulary: int, stage: Stage
+) -> tuple[Lexicon, list[Lexicon]]:
     """Return the lexicon of all examples, and for each fold that of the other folds."""
     cells = [f"cell_{cell}" for cell in range(2 * FOLDS)]
-    in_cell = (F.when(F.col("cell") == at, F.col("examples")).otherwise(0) for at in range(2 * FOLDS))
+    in_cell = ((F.col("cell") == cell).cast("int") * F.col("examples") for cell in range(2 * FOLDS))
     counted = stage(
         examples.select("text", (2 * F.col("fold") + F.col("label")).alias("cell"))
         .mapInArrow(_count_tokens, "token bigint, cell int, examples bigint")
@@ -151,7 +155,7 @@ def fit_toxicity(
     get a score of their own. Unless both labels occur, every text scores their smoothed share.
     """
     with staging(docs.sparkSession) as stage:
-        examples = stage(labelled_examples(docs, labels, per_class))
+        examples = labelled_examples(docs, labels, per_class, stage)
         lexicon, fold_lexicons = _fit_lexicons(examples, vocabulary, stage)
         scanned = _scan_out_of_fold(examples, fold_lexicons)
     label, n_words = scanned["label"].to_numpy(), scanned["n_words"].to_numpy()
@@ -170,7 +174,8 @@ def with_toxicity(
 
     ``passages`` lists the segments whose p-value is at most ``significance``, in code points with
     the end exclusive. Of equally good segments that overlap, the shorter counts. Null and empty
-    texts have no passages and the lowest score. Columns with these four names are replaced.
+    texts score like any without a telling word. All rows stay, an empty table stays empty, and
+    columns with these four names are replaced.
     """
     shared = share(docs.sparkSession, model)
 

@@ -4,47 +4,62 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.llm.arrays import owners_of
+from windrow.llm.arrays import rows_to_lists
 from windrow.llm.frames import map_texts, whole_text
-from windrow.llm.minhash import SHINGLE_WORDS, shingle_hashes
+from windrow.llm.minhash import SHINGLE_WORDS, OnePermutation, shingle_hashes
+from windrow.storage import Stage
 
 # Calibration uses each example's score under a model fitted to the other folds.
 FOLDS = 5
 
+# A text is taken for a copy if earlier examples hold so many of its few MinHash values.
+_COPY_BINS, _SHARED_BINS_OF_A_COPY = 16, 5
+
 _RIDGE = 0.05
 _NEWTON_STEPS = 50
 
 
-def _least_shingle(texts: pa.Array) -> pa.Array:
-    hashes, counts = shingle_hashes(texts, SHINGLE_WORDS)
-    least = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(least, owners_of(counts), hashes.view(np.int64))
-    return pa.array(least)
+def _copies(sample: DataFrame) -> DataFrame:
+    """Return the examples that share much of their text with earlier ones of the same label."""
+    permutation = OnePermutation(_COPY_BINS)
+
+    def signatures(texts: pa.Array) -> pa.Array:
+        return rows_to_lists(permutation.signatures(*shingle_hashes(texts, SHINGLE_WORDS)))
+
+    signed = sample.withColumn("signature", map_texts("text", signatures, "array<bigint>"))
+    values = signed.select("example", "label", "draw", F.explode_outer("signature").alias("value"))
+    holders = Window.partitionBy("value", "label").orderBy("draw", "example")
+    seen_before = values.withColumn("rank", F.row_number().over(holders)).where(F.col("rank") > 1)
+    counts = seen_before.groupBy("example").count()
+    return counts.where(F.col("count") >= _SHARED_BINS_OF_A_COPY).select("example")
 
 
-def labelled_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+def labelled_examples(
+    docs: DataFrame, labels: DataFrame, per_class: int, stage: Stage
+) -> DataFrame:
     """Return ``text``, ``label`` and ``fold`` for at most ``per_class`` documents of each label.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null id, or a label other than 0 and 1, are
-    ignored. Texts with the same least shingle hash count once, so that a much copied document
-    cannot pass its own words off as typical of its class, nor be tested on its own copies.
+    ignored. Exact and near copies count once, so that a much copied document cannot pass its own
+    words off as typical of its class, nor be tested on its own copies.
     """
     labels = labels.select("doc_id", F.col("label").cast("int")).dropna()
     negatives, positives = (
         labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
         for label in (0, 1)
     )
-    texts = docs.select("doc_id", whole_text("text").alias("text"))
-    return (
-        texts.join(F.broadcast(negatives.union(positives)), "doc_id")
-        .withColumn("family", map_texts("text", _least_shingle, "bigint"))
-        .groupBy("label", "family")
-        .agg(F.min("text").alias("text"))
-        .select("text", "label", F.pmod("family", F.lit(FOLDS)).cast("int").alias("fold"))
+    sample = stage(
+        docs.select("doc_id", "text")
+        .join(F.broadcast(negatives.union(positives)), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(whole_text(F.min("text")).alias("text"))
+        .withColumns({"example": F.monotonically_increasing_id(), "draw": F.xxhash64("text")})
     )
+    originals = sample.join(F.broadcast(stage(_copies(sample))), "example", "left_anti")
+    return originals.select("text", "label", F.pmod("draw", F.lit(FOLDS)).cast("int").alias("fold"))
 
 
 def positive_share(labels: DataFrame, expected: float) -> float:
