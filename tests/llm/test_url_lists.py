@@ -18,7 +18,9 @@ def _entries(spark, rows):
 
 
 def _captures(spark, rows):
-    return spark.createDataFrame([(u, _at(at)) for u, at in rows], "url string, fetched_at timestamp")
+    return spark.createDataFrame(
+        [(u, _at(at)) for u, at in rows], "url string, fetched_at timestamp"
+    )
 
 
 def test_changes_become_spells_that_do_not_overlap(spark):
@@ -41,7 +43,9 @@ def test_changes_become_spells_that_do_not_overlap(spark):
     rows = [("spam", "*.Example.com./a//", *change) for change in changes]
     rows += [("spam", pattern, "block", 0, None) for pattern in (None, "", "/path")]
     spells = [(True, 10, 40), (True, 50, 60), (False, 60, 70), (True, 90, None)]
-    expected = [("spam", "example.com/a", 2, 1, blocks, *map(_at, span)) for blocks, *span in spells]
+    expected = [
+        ("spam", "example.com/a", 2, 1, blocks, *map(_at, span)) for blocks, *span in spells
+    ]
     assert_rows(validity_intervals(_entries(spark, rows)), expected)
 
 
@@ -81,13 +85,17 @@ def test_odd_captures_and_the_edges_of_patterns_and_spells(spark):
 def _replayed(entries, host, path, second):
     state = {}
     ranks = {"remove": 0, "allow": 1, "block": 2}
-    for name, pattern, action, start, end in sorted(entries, key=lambda e: (e[3], ranks[e[2]], e[4] or 1e9)):
+    for name, pattern, action, start, end in sorted(
+        entries, key=lambda e: (e[3], ranks[e[2]], e[4] or 1e9)
+    ):
         if start <= second:
             state[name, pattern] = action if end is None or second < end else "remove"
     verdicts = []
     for (name, pattern), action in state.items():
         domain, *segments = pattern.split("/")
-        if action != "remove" and f".{host}".endswith(f".{domain}") and path[: len(segments)] == segments:
+        if action != "remove" and f".{host}".endswith(f".{domain}") and path[
+            : len(segments)
+        ] == segments:
             verdicts.append((-len(domain), -len(segments), action == "allow", name, pattern))
     *_, allowed, name, pattern = min(verdicts, default=(True, None, None))
     return not allowed, name, pattern
@@ -108,7 +116,9 @@ def test_random_histories_with_a_busy_host_in_the_jvm_alone(spark, capsys):
     visits = [(*place(), chance.randrange(-5, 110)) for _ in range(600)]
     captures = [("/".join(["http:/", host, *path]), second) for host, path, second in visits]
     result = with_list_verdicts(_captures(spark, captures), _entries(spark, entries))
-    expected = [(u, _at(at), *_replayed(entries, *visit)) for (u, at), visit in zip(captures, visits)]
+    expected = [
+        (u, _at(at), *_replayed(entries, *visit)) for (u, at), visit in zip(captures, visits)
+    ]
     assert_rows(result.drop("valid_from", "valid_until"), expected)
     result.explain()
     plan = capsys.readouterr().out
@@ -119,6 +129,8 @@ def test_random_histories_with_a_busy_host_in_the_jvm_alone(spark, capsys):
 def test_empty_tables_and_lists_without_expiry(spark):
     captures = _captures(spark, [("a.test", 5)])
     entries = _entries(spark, [("l", "test", "block", 1, None)]).drop("expires_at")
-    assert_rows(with_list_verdicts(captures, entries), [("a.test", _at(5), True, "l", "test", _at(1), None)])
+    assert_rows(
+        with_list_verdicts(captures, entries), [("a.test", _at(5), True, "l", "test", _at(1), None)]
+    )
     assert_rows(with_list_verdicts(captures, entries.limit(0)).select("blocked"), [(False,)])
     assert rows_of(with_list_verdicts(captures.limit(0), entries)) == []

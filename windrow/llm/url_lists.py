@@ -25,7 +25,10 @@ from windrow.storage import stage
 _ACTIONS = ("remove", "allow", "block")
 
 # An optional scheme and user, the host (1), an optional port, and the path (2).
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?"
+    r"(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+)
 
 _VERDICT = ("blocked", "list_name", "pattern", "valid_from", "valid_until")
 
@@ -115,7 +118,7 @@ def _covering_patterns(visits: DataFrame, host_depth: int, path_depth: int) -> D
 def with_list_verdicts(
     captures: DataFrame, entries: DataFrame, url: str = "url", fetched_at: str = "fetched_at"
 ) -> DataFrame:
-    """Add ``blocked``, and the deciding ``list_name``, ``pattern``, ``valid_from``, ``valid_until``.
+    """Add ``blocked``, and by what: ``list_name``, ``pattern``, ``valid_from``, ``valid_until``.
 
     Of the entries in force at the fetch time, that with the longest host decides, then that with
     the longest path; on a tie blocking beats allowing, then the first list by name. Hosts compare
@@ -123,25 +126,30 @@ def with_list_verdicts(
     ignored. A capture that no entry covers, or whose URL or time is null, is not blocked and has
     nulls in the other columns. All rows stay, and columns with the five names are replaced.
 
-    The lists need not fit in memory, and the captures of a busy host are shared among tasks.
+    Empty lists block nothing. They need not fit in memory either, and the captures of a busy host
+    or address are shared among tasks.
     """
     intervals = stage(validity_intervals(entries))
     host_depth, path_depth = intervals.agg(F.max("host_depth"), F.max("path_depth")).first()
     address, instant = F.col(url).cast("string"), F.col(fetched_at).cast("timestamp")
     visit_key = F.unhex(F.sha2(F.concat(F.unix_micros(instant), F.lit(" "), address), 224))
-    visits = captures.select(visit_key, address, instant).toDF("visit", "url", "fetched_at")
-    lookups = _covering_patterns(visits.dropna().distinct(), host_depth or 1, path_depth or 0)
+    visits = captures.groupBy(visit_key, address, instant).count()
+    visits = stage(visits.toDF("visit", "url", "fetched_at", "count"))
+    lookups = _covering_patterns(visits.dropna(), host_depth or 1, path_depth or 0)
 
+    precedence = -F.col("host_depth"), -F.col("path_depth"), ~F.col("blocked"), "list_name"
     counts = lookups.groupBy("pattern").count()
-    precedence = F.struct(-F.col("host_depth"), -F.col("path_depth"), ~F.col("blocked"), "list_name")
     decisions = (
         join_spread(lookups, intervals, ["pattern"], "visit", counts=counts)
         .where((F.col("valid_from") <= F.col("fetched_at")) & _before_end(F.col("fetched_at")))
         .groupBy("visit")
-        .agg(F.min_by(F.struct(*_VERDICT), precedence))
+        .agg(F.min_by(F.struct(*_VERDICT), F.struct(*precedence)).alias("verdict"))
     )
-    visit, verdict = unused_name(captures, "visit"), unused_name(captures, "verdict")
-    judged = captures.join(decisions.toDF(visit, verdict), visit_key == F.col(visit), "left")
+    keyed = captures.select(visit_key.alias("visit"), F.struct("*").alias("capture"))
+    counts = visits.groupBy("visit").agg(F.sum("count").alias("count"))
+    judged = join_spread(keyed, decisions, ["visit"], F.spark_partition_id(), "left", counts)
+    verdict = unused_name(captures, "verdict")
+    judged = judged.select("capture.*", F.col("verdict").alias(verdict))
     columns = {name: F.col(verdict)[name] for name in _VERDICT}
     columns["blocked"] = F.coalesce(columns["blocked"], F.lit(False))
-    return judged.withColumns(columns).drop(visit, verdict)
+    return judged.withColumns(columns).drop(verdict)
