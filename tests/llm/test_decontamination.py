@@ -45,7 +45,9 @@ def test_every_occurrence_is_found_and_none_spans_two_texts(texts, items, width)
     words = Words(pa.array(texts), AT_PUNCTUATION)
     hit, found = WindowSearch(pa.array(items, pa.string()), width).search(words)
     expected = list(brute_force(texts, enumerate(items), width))
-    assert hit.tolist() == [n + first for (_, own, _), first in zip(expected, words.offsets) for n in own]
+    assert hit.tolist() == [
+        n + first for (_, own, _), first in zip(expected, words.offsets) for n in own
+    ]
     assert [list(found.get(n, [])) for n in range(len(texts))] == [ids for *_, ids in expected]
 
 
@@ -80,7 +82,9 @@ def test_odd_rows_in_both_tables_and_a_benchmark_in_parts(spark, odd_docs, part_
     assert result.columns == odd_docs.columns
     expected = [
         (doc_id, len(spans), [dict(zip(("start", "end"), spans[n])) for n in hit], ids)
-        for (doc_id, _), (spans, hit, ids) in zip(ODD_ROWS, brute_force([t for _, t in ODD_ROWS], items, 10))
+        for (doc_id, _), (spans, hit, ids) in zip(
+            ODD_ROWS, brute_force([t for _, t in ODD_ROWS], items, 10)
+        )
     ]
     assert_rows(result.select("doc_id", "n_words", "hits", "item_ids"), expected)
 
@@ -92,7 +96,9 @@ def test_empty_tables(spark, no_docs):
 
 
 def test_items_may_be_named_by_text(spark):
-    items = spark.createDataFrame([("quiz/2", "a b"), ("quiz/10", "b")], "item_id string, text string")
+    items = spark.createDataFrame(
+        [("quiz/2", "a b"), ("quiz/10", "b")], "item_id string, text string"
+    )
     result = with_benchmark_hits(frame(spark, [(1, "a b")]), items)
     assert_rows(result.select("item_ids"), [(["quiz/10", "quiz/2"],)])
 

@@ -18,13 +18,17 @@ from windrow.llm.minhash import OnePermutation, shingle_hashes, shingle_sets
 _PARTS = ["a", "A", "b", "é", "É", "\x00", " ", "\n", "\xa0", "12345678", "123456789"]
 
 
-@given(st.lists(st.lists(st.sampled_from(_PARTS), max_size=40).map("".join), min_size=2, max_size=5))
+@given(
+    st.lists(st.lists(st.sampled_from(_PARTS), max_size=40).map("".join), min_size=2, max_size=5)
+)
 def test_hashed_sets_overlap_as_the_sets_of_words_do(texts):
     hashes, sizes = shingle_sets(pa.array(texts), 3)
     hashed = [set(part) for part in np.split(hashes, offsets_of(sizes)[1:-1])]
     plain = [shingles(text, 3) for text in texts]
     assert sizes.tolist() == list(map(len, plain))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [
+        len(a & b) for a in hashed for b in hashed
+    ] == [len(a & b) for a in plain for b in plain]
 
 
 @pytest.mark.parametrize("bins", [8, 200, 300])
@@ -66,7 +70,9 @@ def test_unrelated_texts_are_unlike_even_if_each_is_one_shingle(spark):
 
 def test_the_end_of_a_very_long_text_counts(spark):
     scheme, start = FingerprintScheme(), prose(200_000, "start")
-    pair = spark.createDataFrame([(start, f"{start} {prose(200_000, 'end')}")], "a string, b string")
+    pair = spark.createDataFrame(
+        [(start, f"{start} {prose(200_000, 'end')}")], "a string, b string"
+    )
     likeness = pair.select(scheme.likeness(scheme.of("a"), scheme.of("b"))).first()[0]
     assert likeness == pytest.approx(0.5, abs=0.1)
 

@@ -1,6 +1,5 @@
 """The pipeline's stages on a made-up corpus, with made-up insults and a made-up credential."""
 
-import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -14,9 +13,14 @@ QUESTION = prose(25, "question")
 CLEAN = [(n, prose(60, n)) for n in range(100, 300)] + [*enumerate(ODD_TEXTS), (None, "no id")]
 TOXIC = [(n, f"{prose(30, n)} wazzock {prose(30, -n)} snortling") for n in range(300, 340)]
 TOXIC += [(400, f"{prose(20_000, 'late')} snortling wazzock")]
-COPIES = [(401, prose(60, 100).upper().replace("É", "é").replace("Ñ", "ñ")), (402, f"{prose(60, 101)} more")]
+COPIES = [
+    (401, prose(60, 100).upper().replace("É", "é").replace("Ñ", "ñ")),
+    (402, f"{prose(60, 101)} more"),
+]
 LEAKED = [(403, f"{prose(20_000, 'leak')} {QUESTION[20:]}")]
-WITH_SECRET, MASKED = ((404, f"{prose(40, 'key')} token={value} é") for value in ("made-up-token", "[REDACTED]"))
+WITH_SECRET, MASKED = (
+    (404, f"{prose(40, 'key')} token={value} é") for value in ("made-up-token", "[REDACTED]")
+)
 
 
 def _documents(spark, rows):
@@ -24,17 +28,16 @@ def _documents(spark, rows):
     return frame(spark, rows).withColumns(others | {"n_chars": F.length("text").cast("bigint")})
 
 
-@pytest.fixture(scope="module")
-def corpus(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("corpus")
+def _write_corpus(spark, folder, rows) -> str:
     labels = spark.range(100, 340).selectExpr("id AS doc_id", "int(id >= 300) AS toxic")
     labels.write.parquet(f"{folder}/labels.parquet")
     frame(spark, [(1, QUESTION)], "item_id").write.parquet(f"{folder}/benchmark.parquet")
-    _documents(spark, []).write.parquet(f"{folder}/documents.parquet")
+    _documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     return str(folder)
 
 
-def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, corpus, tokenizer_dir):
+def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path, tokenizer_dir):
+    corpus = _write_corpus(spark, tmp_path, [*CLEAN, *TOXIC])
     repeated = CLEAN[5:7]
     expected = {
         "toxicity": [*CLEAN, *repeated, *COPIES, *LEAKED, WITH_SECRET],
@@ -56,7 +59,7 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, corpus, tokeni
     assert_rows(encoded, [(*row, len(row[1])) for row in ids])
 
 
-def test_an_empty_corpus_gives_an_empty_result(spark, corpus):
-    result = corpus_pipeline.run(spark, corpus)
+def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
+    result = corpus_pipeline.run(spark, _write_corpus(spark, tmp_path, []))
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "ids", "n_tokens"]
     assert rows_of(result) == []

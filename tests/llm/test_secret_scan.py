@@ -19,7 +19,11 @@ KEY = "MadeUp/Key4Tests+" * 2 + "zzzzzz"
 
 def strong_spans(text: str) -> list[tuple[str, int, int]]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 12]
+    found = [
+        ("assign", *m.span(2))
+        for m in re.finditer(assignment, text, re.I | re.A)
+        if len(m[2]) >= 12
+    ]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return sorted(found, key=lambda span: span[1])
@@ -32,10 +36,16 @@ _TEXTS = st.lists(st.sampled_from(_PARTS), max_size=40).map("".join)
 
 @given(_TEXTS)
 def test_strong_findings_are_the_leftmost_matches_that_are_long_enough(text):
-    assert [part[:3] for part in find_secrets(text) if not KINDS[part.kind].needs] == strong_spans(text)
+    assert [
+        part[:3] for part in find_secrets(text) if not KINDS[part.kind].needs
+    ] == strong_spans(text)
 
 
-@given(st.lists(st.sampled_from(["user=ann ", "pwd=abcd ", "host=db ", f"{KEY} ", f"{ACCESS} ", "x " * 6])))
+@given(
+    st.lists(
+        st.sampled_from(["user=ann ", "pwd=abcd ", "host=db ", f"{KEY} ", f"{ACCESS} ", "x " * 6])
+    )
+)
 def test_the_interval_join_finds_what_comparing_all_candidates_finds(parts):
     text = "".join(parts)
     spans = list(candidates(text))
@@ -62,7 +72,10 @@ CASES = {
     "Server=db.example.com;Pwd=p@ss!;": [("endpoint", "db.example.com"), ("password", "p@ss!")],
     f"😀 {ACCESS}\n{KEY}": [("access", ACCESS), ("key", KEY)],
     f"{ACCESS}\n\n{KEY}": [("access", ACCESS)],
-    '{"login": "ann", "token": "made-up-token"}': [("identifier", "ann"), ("assign", "made-up-token")],
+    '{"login": "ann", "token": "made-up-token"}': [
+        ("identifier", "ann"),
+        ("assign", "made-up-token"),
+    ],
     "postgres://ann:hunter2@db.example.com:5432/shop": [
         ("identifier", "ann"),
         ("password", "hunter2"),

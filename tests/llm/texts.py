@@ -22,7 +22,9 @@ CLASHING_NAMES = """blocked bucket chunk component component_id count document f
 
 def prose(words: int, seed: object) -> str:
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3))) for _ in range(words)
+    )
 
 
 ODD_TEXTS = [

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.arrays import to_lists, to_struct
-from windrow.llm.frames import SLICE_BYTES, map_texts, share, unused_name, whole_text, with_fields
+from windrow.llm.frames import (
+    SLICE_BYTES,
+    map_texts,
+    row_key,
+    share,
+    unused_name,
+    whole_text,
+    with_fields,
+)
 from windrow.llm.words import AT_PUNCTUATION, Words
 from windrow.llm.wu_manber import WindowSearch
 from windrow.storage import stage
@@ -46,11 +54,12 @@ def _search(text: str, tables: Broadcast, id_type: str) -> Column:
         words = Words(texts, AT_PUNCTUATION)
         hit, items = windows.search(words)
         start, end = words.character_spans(hit, hit + 1)
+        hits_per_text = np.diff(hit.searchsorted(words.offsets))
         none = np.zeros(0, np.int32)
         per_text = [items.get(number, none) for number in range(len(texts))]
         return to_struct(
             n_words=words.counts,
-            hits=to_lists(to_struct(start=start, end=end), np.diff(hit.searchsorted(words.offsets))),
+            hits=to_lists(to_struct(start=start, end=end), hits_per_text),
             item_ids=to_lists(item_ids.take(np.concatenate(per_text)), list(map(len, per_text))),
         )
 
@@ -59,13 +68,13 @@ def _search(text: str, tables: Broadcast, id_type: str) -> Column:
     return map_texts(text, compute, fields, 4 * SLICE_BYTES)
 
 
-def _add_further_hits(rows: DataFrame, row_key: Column, further: list[DataFrame]) -> DataFrame:
+def _add_further_hits(rows: DataFrame, text: str, further: list[DataFrame]) -> DataFrame:
     """Unite what was found in the other parts, by the rows' keys, with what the rows hold."""
     key, more = unused_name(rows, "row_key"), unused_name(rows, "more")
     lists = ("hits", "item_ids")
     united = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in lists))
     found = reduce(DataFrame.union, further).groupBy("key").agg(united).toDF(key, more)
-    joined = rows.join(found, row_key == F.col(key), "left")
+    joined = rows.join(found, row_key(text) == F.col(key), "left")
     longer = {name: F.coalesce(F.concat(name, F.col(more)[name]), name) for name in lists}
     joined = joined.withColumns(longer).withColumn("hits", F.sort_array("hits"))
     first_of_equals = F.filter("hits", lambda span, at: ~span.eqNullSafe(F.get("hits", at - 1)))
@@ -87,24 +96,25 @@ def with_benchmark_hits(
     exclusive; ``item_ids`` the items that occur, sorted and each once.
 
     Null and empty texts, in either table, have no words. An item without an id hits words but is
-    not listed. Columns with the three names are replaced. About ``part_bytes`` of the benchmark are
-    broadcast at a time, as tables of some ten times that size; the result does not depend on it.
+    not listed, and an empty benchmark hits nothing. Repeated rows of ``docs`` all stay, and columns
+    with the three names are replaced. About ``part_bytes`` of the benchmark are broadcast at a
+    time, as tables of some ten times that size; the result does not depend on it.
     """
     items = _item_stretches(benchmark, width)
     id_type = items.schema["item_id"].dataType.simpleString()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     parts = math.ceil((size or 1) / part_bytes)
     part_number = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    row_key = F.sha2(F.concat_ws(" ", F.xxhash64("doc_id"), whole_text(text)), 256)
 
     further = []
     for part in range(1, parts):
         tables = _share_tables(items.where(part_number == part), width)
-        found = docs.select(row_key.alias("key"), F.inline(F.array(_search(text, tables, id_type))))
+        results = F.inline(F.array(_search(text, tables, id_type)))
+        found = docs.select(row_key(text).alias("key"), results)
         further.append(stage(found.where(F.size("hits") > 0)))
         tables.destroy()
     tables = _share_tables(items.where(part_number == 0), width)
     rows = with_fields(docs, _search(text, tables, id_type))
     if further:
-        rows = _add_further_hits(rows, row_key, further)
+        rows = _add_further_hits(rows, text, further)
     return rows.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))

@@ -77,6 +77,7 @@ def with_fingerprints(
 ) -> DataFrame:
     """Add ``fingerprint`` to every row, replacing a column of that name, without a shuffle.
 
-    Texts of any length are read whole, and equal texts get equal fingerprints. Null counts as empty.
+    Texts are read whole, and equal texts get equal fingerprints. Null counts as empty, and an empty
+    table stays empty.
     """
     return docs.withColumn("fingerprint", scheme.of(text))

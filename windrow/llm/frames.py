@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from windrow.llm.arrays import offsets_of
 
@@ -16,8 +17,8 @@ from windrow.llm.arrays import offsets_of
 SLICE_BYTES = 2**20
 _SLICE_ROWS = 2048
 
-# So many ids take about 100 MB as a hash table.
-_MOST_BROADCAST_IDS = 2_000_000
+# So many rows of ids take up to 100 MB as a hash table.
+_MOST_BROADCAST_IDS = 1_000_000
 
 
 def slice_bounds(sizes: np.ndarray, limit: int, rows: int = _SLICE_ROWS) -> Iterator[slice]:
@@ -41,10 +42,20 @@ def whole_text(column: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
+def row_key(text: str) -> Column:
+    """Return a digest of a row's id and text, by which results can be joined back to it.
+
+    Unlike the id it is never null nor shared by different texts; unlike a digest of the text
+    alone, it does not send all copies to one task.
+    """
+    digest = F.sha2(F.concat_ws(" ", F.xxhash64("doc_id"), text), 256)
+    return F.coalesce(digest, F.lit(""))
+
+
 def map_texts(
     column: Column | str,
     compute: Callable[[pa.Array], pa.Array],
-    returns: str,
+    returns: DataType | str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """Apply a function from texts to one value each. No other column leaves the JVM."""

@@ -13,7 +13,6 @@
 Every step is stored in the shared folder, so a lost executor costs only its running tasks.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,15 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import join_on_keys
-from windrow.llm.arrays import hash_sequence, list_sums, mix, offsets_of, rows_to_lists, to_lists, to_struct
+from windrow.llm.arrays import (
+    hash_sequence,
+    list_sums,
+    mix,
+    offsets_of,
+    rows_to_lists,
+    to_lists,
+    to_struct,
+)
 from windrow.llm.components import connected_components
 from windrow.llm.frames import hint_if_few, map_texts, unused_name
 from windrow.llm.minhash import SHINGLE_WORDS, OnePermutation, shingle_sets
 from windrow.llm.stars import confirm_stars, is_similar
 from windrow.operators.skew import join_spread
-from windrow.storage import stage, staging
+from windrow.storage import Stage, stage, staging
 
-_Stage = Callable[[DataFrame], DataFrame]
 # Two sums over a set's hashes, which together tell it from all other sets.
 _SET_KEY = ["set_sum", "set_check"]
 
@@ -86,7 +92,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _shared_buckets(nodes: DataFrame, keep: _Stage) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, keep: Stage) -> DataFrame:
     bucket = F.explode("example.buckets").alias("bucket")
     members = nodes.where(F.col("size") > 0).select("node", bucket)
     shared = keep(members.groupBy("bucket").count().where(F.col("count") > 1))
@@ -104,7 +110,7 @@ def _full_sets(docs: DataFrame, examples: DataFrame, rule: NearDuplicateRule) ->
     return sets.withColumn("size", F.size("shingles").cast("bigint"))
 
 
-def _with_hubs(members: DataFrame, sets: DataFrame, percent: int, keep: _Stage) -> DataFrame:
+def _with_hubs(members: DataFrame, sets: DataFrame, percent: int, keep: Stage) -> DataFrame:
     """Drop the members that cannot reach the threshold in their bucket, and name its ``hub``."""
     private = (
         sets.select("node", F.explode("shingles").alias("shingle"))
@@ -134,14 +140,14 @@ def _with_hubs(members: DataFrame, sets: DataFrame, percent: int, keep: _Stage)
 
 def _first_stars(members: DataFrame, percent: int) -> DataFrame:
     """Group with each hub the members of all its buckets, unless their sizes differ too much."""
-    sizes = F.col("size"), F.col("hub_size")
-    edges = members.where((F.col("node") != F.col("hub")) & is_similar(percent, F.least(*sizes), *sizes))
-    hub = F.struct(F.col("hub").alias("node"), F.col("hub_size").alias("size"))
-    ends = edges.select(F.col("hub").alias("group"), F.inline(F.array(F.struct("node", "size"), hub)))
-    return ends.withColumns({"component": F.col("node"), "is_hub": F.col("node") == F.col("group")})
+    node, hub, sizes = F.col("node"), F.col("hub"), (F.col("size"), F.col("hub_size"))
+    edges = members.where((node != hub) & is_similar(percent, F.least(*sizes), *sizes))
+    hub_end = F.struct(hub.alias("node"), F.col("hub_size").alias("size"))
+    ends = edges.select(hub.alias("group"), F.inline(F.array(F.struct("node", "size"), hub_end)))
+    return ends.withColumns({"component": node, "is_hub": node == F.col("group")})
 
 
-def _further_stars(members: DataFrame, components: DataFrame, keep: _Stage) -> DataFrame:
+def _further_stars(members: DataFrame, components: DataFrame, keep: Stage) -> DataFrame:
     """Group the buckets that span components by their largest; members outside it are hubs."""
     weights = keep(components.groupBy("component").count())
     weighted = join_spread(components, weights, ["component"], "node")
@@ -164,7 +170,9 @@ def _further_stars(members: DataFrame, components: DataFrame, keep: _Stage) -> D
     return mixed.select("group", "node", "size", "component", is_hub.alias("is_hub"))
 
 
-def _components(docs: DataFrame, nodes: DataFrame, rule: NearDuplicateRule, keep: _Stage) -> DataFrame:
+def _components(
+    docs: DataFrame, nodes: DataFrame, rule: NearDuplicateRule, keep: Stage
+) -> DataFrame:
     members = keep(_shared_buckets(nodes, keep))
     examples = nodes.select("node", "example.doc_id", "example.text_hash")
     sets = keep(_full_sets(docs, keep(examples.join(members, "node", "left_semi")), rule))
@@ -201,19 +209,23 @@ def _group_rows(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     )
 
 
-def group_near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()
+) -> DataFrame:
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
 
     ``component_id`` is the least id that chains of links reach, and the row with that id is kept.
     Words are split at white space, and case in A-Z is ignored. A text shorter than a shingle is one
     shingle; null and texts without words are linked with nothing. Repeated rows get the same
     answer each. A row without an id is kept only if no row of its group has one. Columns besides
-    ``doc_id`` and ``text`` are ignored.
+    ``doc_id`` and ``text`` are ignored, and an empty table gives no rows.
     """
     return _group_rows(docs, rule).drop("text_hash")
 
 
-def drop_near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()
+) -> DataFrame:
     """Return the kept rows with all their columns. Of rows equal in id and text, one stays."""
     text_hash = unused_name(docs, "text_hash")
     keys = ["doc_id", text_hash]

@@ -139,7 +139,8 @@ class PieceLattice:
         ends, pieces, bounds = ends[order], pieces[order], np.cumsum(np.bincount(places)).tolist()
         starts, weights = ends - self._lengths[pieces], self._scores[pieces]
         for step in map(slice, bounds, bounds[1:]):
-            allowed = step.start + np.flatnonzero(self._may_follow(last[starts[step]], pieces[step]))
+            fitting = self._may_follow(last[starts[step]], pieces[step])
+            allowed = step.start + np.flatnonzero(fitting)
             end, total = ends[allowed], scores[starts[allowed]] + weights[allowed]
             np.maximum.at(scores, end, total)
             best = total == scores[end]

@@ -16,7 +16,7 @@ from windrow.storage import scratch_folder
 
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
-_END_ID = 2
+_TOKEN_LAYOUT = TokenLayout(end_id=2)
 
 
 def _verdict(score: str, threshold: float) -> list[Column]:
@@ -37,7 +37,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and read from them each document's place and checksum."""
     corpus, folder = Corpus(spark, data_dir), scratch_folder(spark, "tokens").path
-    write_token_files(corpus.table("documents"), folder, corpus.token_encoder(), TokenLayout(_END_ID))
+    write_token_files(corpus.table("documents"), folder, corpus.token_encoder(), _TOKEN_LAYOUT)
     written = read_token_files(spark, folder, packed=True)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -46,7 +46,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic, and the passages that make it so."""
     corpus = Corpus(spark, data_dir)
     model = fit_toxicity(corpus.texts(), corpus.training_labels("toxic"))
-    return with_toxicity(corpus.texts(), model).select(*_verdict("toxicity", TOXIC_FROM), "passages")
+    scored = with_toxicity(corpus.texts(), model)
+    return scored.select(*_verdict("toxicity", TOXIC_FROM), "passages")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good text."""
     corpus = Corpus(spark, data_dir)
     model = fit_quality(corpus.texts(), corpus.training_labels("quality"))
-    return with_quality(corpus.texts(), model).select(*_verdict("quality", GOOD_FROM), "saved_bytes")
+    scored = with_quality(corpus.texts(), model)
+    return scored.select(*_verdict("quality", GOOD_FROM), "saved_bytes")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

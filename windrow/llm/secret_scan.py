@@ -139,8 +139,8 @@ def with_secrets(docs: DataFrame, reach: int = REACH, text: str = "text") -> Dat
 
     Positions count code points, the end exclusive; an assignment's span is its value. Parts link if
     they share a scope, do not overlap, and have at most ``reach`` characters between them. Findings
-    are ordered by start, then as in ``KINDS``. Null and empty texts have none. A column named
-    ``secrets`` is replaced.
+    are ordered by start, then as in ``KINDS``. Null and empty texts have none. All rows stay, an
+    empty table stays empty, and a column named ``secrets`` is replaced.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

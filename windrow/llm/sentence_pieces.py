@@ -1,7 +1,7 @@
 """SentencePiece encoding in which no task has to encode a giant document alone.
 
 A long text is cut into chunks at fixed positions, even inside a word. Each chunk yields a small
-matrix that scores the ways through it, from every piece that might cross its left cut to every piece
+matrix that scores the ways through it, from any piece that might cross its left cut to any piece
 that might cross its right one. The max-plus product of a document's matrices settles which pieces
 really do. Then each chunk is traced back on its own, and the ids are put together in order.
 """
@@ -12,10 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from windrow.llm.frames import SLICE_BYTES, map_texts, share, slice_bounds, unused_name, whole_text
+from windrow.llm.frames import (
+    SLICE_BYTES,
+    map_texts,
+    row_key,
+    share,
+    slice_bounds,
+    unused_name,
+    whole_text,
+)
 from windrow.llm.max_plus import best_states
 from windrow.llm.piece_lattice import PieceLattice
 
+# The larger a slice of texts is, the more of its words are repeats.
+_SLICE_BYTES = 3 * SLICE_BYTES
 _TRANSFER = pa.struct({"scores": pa.list_(pa.float64()), "overhangs": pa.list_(pa.int64())})
 
 
@@ -36,13 +46,13 @@ class PieceCodec:
     def __init__(self, spark: SparkSession, model: bytes, chunk_chars: int = 2**15):
         lattice = PieceLattice(model)
         if chunk_chars < lattice.longest:
-            raise ValueError(f"a chunk must hold the longest piece, of {lattice.longest} characters")
+            raise ValueError(f"a chunk must hold the longest piece: {lattice.longest} characters")
         self._chunk_chars, self._context = chunk_chars, lattice.longest
         self._separator, self._lattice = lattice.separator, share(spark, lattice)
 
     def _trace(self, text: Column) -> Column:
         lattice = self._lattice
-        return map_texts(text, lambda chunks: lattice.value.encode(chunks), "array<int>", 2 * SLICE_BYTES)
+        return map_texts(text, lambda part: lattice.value.encode(part), "array<int>", _SLICE_BYTES)
 
     def _transfer(self, window: str) -> Column:
         lattice = self._lattice
@@ -88,15 +98,14 @@ class PieceCodec:
         """Add ``ids`` to every row of ``docs`` (doc_id, text), replacing a column of that name.
 
         The ids are those of the ``sentencepiece`` library, whatever the chunk size. Null and empty
-        texts get none. Null and repeated document ids do no harm. A text that fits into one chunk
-        has no cut to settle, and is traced where it lies without a shuffle.
+        texts get none. Rows with null or repeated ids all stay, and an empty table stays empty. A
+        text that fits into one chunk has no cut to settle, and is traced without a shuffle.
         """
         docs, document = docs.drop("ids"), unused_name(docs, "document")
         size = F.zeroifnull(F.octet_length(text))
         spaced = F.when(size > 0, F.concat(F.lit(" "), text))
         short = docs.where(size < self._chunk_chars).withColumn("ids", self._trace(spaced))
-        key = F.sha2(F.concat_ws(" ", F.xxhash64("doc_id"), text), 256)
-        long = docs.where(size >= self._chunk_chars).withColumn(document, F.coalesce(key, F.lit("")))
+        long = docs.where(size >= self._chunk_chars).withColumn(document, row_key(text))
         texts = long.select(document, whole_text(spaced)).toDF("document", "text")
         ids = self._encode_in_chunks(texts).toDF(document, "ids")
         return short.unionByName(long.join(ids, document).drop(document))

@@ -4,8 +4,6 @@ A group holds hubs and other members, and each hub is compared with the rest of
 group is cut into blocks, and a task gets a block of hubs together with one other block.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 from windrow.llm.arrays import list_sums, offsets_of, owners_of, ranges
 from windrow.llm.frames import hint_if_few
 from windrow.operators.skew import join_spread
+from windrow.storage import Stage
 
 
 def is_similar(percent: int, shared, size, other_size):
@@ -59,7 +58,7 @@ def confirm_stars(
     sets: DataFrame,
     percent: int,
     block_shingles: int,
-    stage: Callable[[DataFrame], DataFrame],
+    stage: Stage,
 ) -> DataFrame:
     """Return links between components, fewer from any task than it has members.
 
@@ -85,5 +84,8 @@ def confirm_stars(
         .withColumn("met", F.explode(F.array_remove(met, own)))
         .select("group", tile.alias("tile"), "node", "component", "is_hub")
     )
-    tiles = sets.join(hint_if_few(places), "node").groupBy("group", "tile")
-    return tiles.applyInArrow(lambda rows: _link_tile(rows, percent), "node bigint, component bigint")
+    return (
+        sets.join(hint_if_few(places), "node")
+        .groupBy("group", "tile")
+        .applyInArrow(lambda rows: _link_tile(rows, percent), "node bigint, component bigint")
+    )

@@ -69,7 +69,7 @@ class TokenShard:
         return self._rows
 
     def __getitem__(self, index: int) -> dict[str, pa.Array]:
-        """Return the columns of one sequence. In a local file they are views of the mapped bytes."""
+        """Return the columns of one sequence. For a local file they are views of its bytes."""
         number, row = divmod(range(self._rows)[index], self._batch_rows)
         batch = self._reader.get_batch(number)
         return {name: batch[name][row].values for name in batch.schema.names}
@@ -115,13 +115,14 @@ def _shards(
     batches: Iterator[pa.RecordBatch], encoder: TokenEncoder, layout: TokenLayout
 ) -> Iterator[list[tuple[pa.Array, np.ndarray, np.ndarray]]]:
     """Encode a task's documents, and group their ids, tokens and lengths into shards."""
-    fits = max(encoder.vocabulary_size - 1, layout.end_id, layout.pad_id) < 2**16
+    greatest = max(encoder.vocabulary_size - 1, layout.end_id, layout.pad_id)
+    id_type = np.uint16 if greatest < 2**16 else np.uint32
     held, held_tokens = [], 0
     for batch in batches:
         row = 0
         for texts in slices(batch["text"], 4 * SLICE_BYTES):
             ids, offsets = encoder.encode(texts)
-            ids = np.insert(ids.astype(np.uint16 if fits else np.uint32), offsets[1:], layout.end_id)
+            ids = np.insert(ids.astype(id_type), offsets[1:], layout.end_id)
             doc_ids = batch["doc_id"].take(np.arange(row, row + len(texts)))
             held.append((doc_ids, ids, np.diff(offsets) + 1))
             row, held_tokens = row + len(texts), held_tokens + len(ids)

@@ -83,7 +83,7 @@ class EqualLengthPatterns:
         return starts[starts + self.length <= words.offsets[words.text_of(starts) + 1]]
 
     def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Return the first word and the pattern's number for every occurrence, overlapping or not."""
+        """Return the first word and the pattern of every occurrence, overlapping or not."""
         starts = self._unskippable(words)
         suffixes = self._block_hashes(words, starts + self._last_block)
         keys = self._bucket_keys(suffixes, self._block_hashes(words, starts))
@@ -91,7 +91,8 @@ class EqualLengthPatterns:
         counts = np.searchsorted(self._keys, keys, "right") - first
         confirmed = [np.zeros((2, 0), np.int64)]
         for part in slice_bounds(counts, _COMPARISONS_AT_ONCE, _COMPARISONS_AT_ONCE):
-            start, pattern = np.repeat(starts[part], counts[part]), ranges(first[part], counts[part])
+            start = np.repeat(starts[part], counts[part])
+            pattern = ranges(first[part], counts[part])
             same = self._equal(words, start, self._starts[pattern])
             confirmed.append(np.stack([start[same], pattern[same]]))
         return tuple(np.concatenate(confirmed, axis=1))
