@@ -46,8 +46,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret. All documents stay, and those that change get their new length."""
     masked = redact_secrets(docs.select(*DOCUMENT_COLUMNS, F.col("text").alias("original")))
-    n_chars = F.when(F.col("text") != F.col("original"), F.length("text")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+    new_length = F.when(F.col("text") != F.col("original"), F.length("text"))
+    return masked.withColumn("n_chars", F.coalesce(new_length, "n_chars")).drop("original")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
