@@ -83,8 +83,12 @@ def test_flagging_a_flagged_record_changes_nothing(spark):
 def test_members_that_pass_through_keep_their_text(spark):
     awkward = f'"a": {"1234567890" * 4},"b":1e999,"c" : "\\ud83d x","d": [0.10, -0, 1E+2]'
     payload = f'{{{awkward}, "doubles": {{{awkward}}}}}'
-    flagged = with_flagged_message(with_json_object(_texts(spark, [payload]), "payload", "document"), "f")
-    assert json.loads(flagged.first().f)["f0"] == f'{{"doubles":{{"processed":true,{awkward}}},{awkward}}}'
+    flagged = with_flagged_message(
+        with_json_object(_texts(spark, [payload]), "payload", "document"), "f"
+    )
+    assert json.loads(
+        flagged.first().f
+    )["f0"] == f'{{"doubles":{{"processed":true,{awkward}}},{awkward}}}'
 
 
 few_names = st.sampled_from(["a", "é", "ab", '"', "a\\"])
@@ -96,7 +100,9 @@ few_names = st.sampled_from(["a", "é", "ab", '"', "a\\"])
     style=st.fixed_dictionaries({"indent": st.none() | st.just(1), "ensure_ascii": st.booleans()}),
 )
 def test_members_are_taken_out_at_any_depth_however_they_are_spelled(spark, objects, style):
-    objects += [{"a": [], "é": json.loads("[" * n + "]" * n), "z": [[]] * 70} for n in (64, 65, 200)]
+    objects += [
+        {"a": [], "é": json.loads("[" * n + "]" * n), "z": [[]] * 70} for n in (64, 65, 200)
+    ]
     texts, payload = [json.dumps(value, **style) for value in objects], F.col("payload")
     result = _texts(spark, texts).select(
         "arrival_seq", without_members(payload, ["a", '"']), member_text(payload, "é")
@@ -110,7 +116,11 @@ def test_members_are_taken_out_at_any_depth_however_they_are_spelled(spark, obje
 def test_entries_from_the_jvm_decoder_become_a_map_in_which_the_last_counts(spark):
     fields = "project_guid: string, data_id: string, timestamp: string"
     schema = f"record struct<{fields}, entries: array<struct<name: string, value: double>>>"
-    records = [(("p", "1", "t", [("a", 1.0), ("b", 2.0), ("a", 3.0)]),), (("", "", "", []),), (None,)]
+    records = [
+        (("p", "1", "t", [("a", 1.0), ("b", 2.0), ("a", 3.0)]),),
+        (("", "", "", []),),
+        (None,),
+    ]
     readings = spark.createDataFrame(records, schema).select(as_reading(F.col("record")).alias("r"))
     expected = [("p", "1", "t", {"a": 3.0, "b": 2.0}), ("", "", "", {}), (None,) * 4]
     assert_rows(readings.select("r.*"), expected)

@@ -48,14 +48,18 @@ def test_a_users_own_sink_and_sql_function(spark, pipes, tmp_path, layout):
     function = {"function_file": str(tmp_path / "function.sql"), "function_name": "label"}
     for batch in ([_row("{}")] * 2, [_row("{ }", "b")]):
         pipes.publish(batch, SQL_ROWS)
-        sink = sql_tables.insert_features(spark, *tables, pipes.quarantine, pipes.stream, **function)
+        sink = sql_tables.insert_features(
+            spark, *tables, pipes.quarantine, pipes.stream, **function
+        )
         pipes.lose_last_commit("insert")
     assert_rows(sink.select("p", "result"), [("a", "a2"), ("a", "a2"), ("b", "b3")])
 
 
 def test_a_failing_insert_also_stops_its_quarantine(spark, pipes):
     pipes.publish([_row("{}")], SQL_ROWS)
-    arguments = spark, *_tables(pipes, "failing"), pipes.quarantine, replace(pipes.stream, follow=True)
+    arguments = spark, *_tables(pipes, "failing"), pipes.quarantine, replace(
+        pipes.stream, follow=True
+    )
     with pytest.raises(StreamingQueryException, match="IndexError"):
         sql_tables.insert_features(*arguments, lambda *columns: columns[9])
     assert not spark.streams.active
@@ -63,10 +67,11 @@ def test_a_failing_insert_also_stops_its_quarantine(spark, pipes):
 
 def test_an_insert_between_topics_with_a_folder_of_code(spark, pipes):
     files = {
-        "source.sql": "-- The raw topic.\ncreate table readings (id STRING, doubles MAP<STRING, DOUBLE>);",
+        "source.sql": "-- The raw topic.\n"
+        "create table readings (id STRING, doubles MAP<STRING, DOUBLE>);",
         "sink.sql": "CREATE TABLE results (name STRING, doubled DOUBLE)",
         "insert.sql": "INSERT INTO results SELECT id, double_it(doubles.humidity) FROM readings;\n",
-        "features.py": "def double_it(values):\n    from factors import TWO\n    return TWO * values",
+        "features.py": "def double_it(x):\n    from factors import TWO\n    return TWO * x",
         "factors.py": "TWO = 2",
     }
     Path(pipes.path("code")).mkdir()

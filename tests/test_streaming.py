@@ -130,16 +130,23 @@ def test_closed_windows_leave_the_state_even_if_their_project_is_silent(spark, p
 
 def test_windows_wait_for_the_allowed_delay_and_then_leave_the_state(spark, pipes):
     before_the_epoch = typed(0, -100, 5)
-    for batch in ([before_the_epoch, typed(1, 0, 10), typed(2, 64, 0)], [typed(3, 1, 20), typed(4, 81, 0)]):
+    for batch in (
+        [before_the_epoch, typed(1, 0, 10), typed(2, 64, 0)],
+        [typed(3, 1, 20), typed(4, 81, 0)],
+    ):
         pipes.publish(batch)
-        sliding.stream_closed_windows(spark, pipes.source, pipes.sink, pipes.stream, delay_seconds=60)
+        sliding.stream_closed_windows(
+            spark, pipes.source, pipes.sink, pipes.stream, delay_seconds=60
+        )
     assert_rows(pipes.delivered("window_count", "average_temperature"), [(1, 5.0), (2, 15.0)] * 4)
     state = CarriedState(pipes.stream.checkpoint).load(spark, "open_windows", 1)
     assert_rows(state.selectExpr("min(window_end)"), [(instant(65),)])
 
 
 @pytest.mark.parametrize("failing_batch", [2, 3])
-def test_where_the_sliding_job_fails_changes_neither_windows_nor_quarantine(spark, pipes, failing_batch):
+def test_where_the_sliding_job_fails_changes_neither_windows_nor_quarantine(
+    spark, pipes, failing_batch
+):
     failing, stream = FailAfterWrite(pipes.sink, failing_batch), replace(pipes.stream, retries=1)
     cut_off = (3, instant(0), "a", '{"timestamp": ')
     for batch in ([raw(1, 0, 10, id="1")], [raw(2, 5, 20, id="2"), cut_off], [raw(4, 25, 60)]):
@@ -159,7 +166,9 @@ def test_the_binary_job_quarantines_frames_as_they_came(spark, pipes):
         wire.encode("a", "4", "noon", {}): "bad_timestamp",
     }
     pipes.publish([(position, instant(0), frame) for position, frame in enumerate(frames)], FRAMES)
-    trailing.publish_binary_features(spark, pipes.source, pipes.sink, pipes.quarantine, pipes.stream)
+    trailing.publish_binary_features(
+        spark, pipes.source, pipes.sink, pipes.quarantine, pipes.stream
+    )
     assert_rows(pipes.quarantined("frame", "status"), [*frames.items()][1:])
 
 

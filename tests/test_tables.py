@@ -98,7 +98,9 @@ def test_a_batch_reads_only_the_hours_of_windows_that_it_touches(spark, pipes):
 
 
 def test_a_day_gets_one_file_however_many_tasks_held_its_rows(spark, tmp_path):
-    rows = spark.range(800, numPartitions=8).selectExpr(f"timestamp_seconds(id % 2 * {DAY}) event_time")
+    rows = spark.range(800, numPartitions=8).selectExpr(
+        f"timestamp_seconds(id % 2 * {DAY}) event_time"
+    )
     assert len(write_by_day(rows, str(tmp_path), "event_time").inputFiles()) == 2
 
 
@@ -161,8 +163,12 @@ def test_decoding_keeps_faulty_messages_and_frames_as_they_came(spark, pipes):
     assert_rows(_quarantine(decoded, "arrival_seq", "payload", "status"), faults)
 
     sound = wire.encode("project", "1", "", {})
-    frames = [(position, instant(0), frame) for position, frame in enumerate([sound, sound[:4], None])]
-    decoded = validation.store_decoded_frames(spark.createDataFrame(frames, FRAMES), pipes.path("frames"))
+    frames = [
+        (position, instant(0), frame) for position, frame in enumerate([sound, sound[:4], None])
+    ]
+    decoded = validation.store_decoded_frames(
+        spark.createDataFrame(frames, FRAMES), pipes.path("frames")
+    )
     faults = [(1, sound[:4], "bad_frame"), (2, None, "bad_frame")]
     assert_rows(_quarantine(decoded, "arrival_seq", "frame", "status"), faults)
 
@@ -170,11 +176,16 @@ def test_decoding_keeps_faulty_messages_and_frames_as_they_came(spark, pipes):
 def test_records_of_any_layout_without_a_time_are_quarantined_whole(spark, tmp_path):
     both = validation.unify_records(
         spark.createDataFrame([raw(1, 0, 1), (2, instant(0), "a", "cut {")], RAW_MESSAGES),
-        spark.createDataFrame([typed(1, 0, 1), (2, instant(0), "a", "7", "noon", {})], TYPED_READINGS),
+        spark.createDataFrame(
+            [typed(1, 0, 1), (2, instant(0), "a", "7", "noon", {})], TYPED_READINGS
+        ),
         spark.createDataFrame([("a", "s", None, None, "a note", None, None)], SQL_ROWS),
         str(tmp_path),
     )
-    kept = {source: json.loads(text) for source, text in rows_of(_quarantine(both, "source", "original"))}
+    kept = {
+        source: json.loads(text)
+        for source, text in rows_of(_quarantine(both, "source", "original"))
+    }
     assert kept["wire"]["payload"] == "cut {" and kept["map"]["reading_time"] == "noon"
     assert kept["sql"] == {"project_guid": "a", "sensor_id": "s", "strings_json": "a note"}
     assert validation.clean_rows(both).count() == 2

@@ -50,7 +50,9 @@ def test_an_ordered_backlog_is_drained_in_several_batches_with_the_same_rows(spa
 def test_a_replay_comes_in_as_many_stretches_as_are_asked_for(spark, pipes):
     rows = spark.range(600, numPartitions=1).selectExpr("id * 7 % 600 AS arrival_seq")
     labels = list(replay(rows, pipes.source, 150))
-    found = pipes.source.read(spark).selectExpr("*", "element_at(split(input_file_name(), '/'), -2)")
+    found = pipes.source.read(spark).selectExpr(
+        "*", "element_at(split(input_file_name(), '/'), -2)"
+    )
     order = [label for _, label in sorted(found.collect())]
     assert len(labels) == 150 and len(order) == 600 and order == sorted(order)
 
@@ -82,7 +84,9 @@ def test_a_partition_that_the_job_was_not_told_of_fails_it(spark, pipes):
 
 def test_windows_wait_for_a_lagging_partition_and_each_has_its_own_clock(spark, pipes):
     def run(*records):
-        rows = [(*place, at if isinstance(at, str) else raw(0, at, at)[3]) for *place, at in records]
+        rows = [
+            (*place, at if isinstance(at, str) else raw(0, at, at)[3]) for *place, at in records
+        ]
         pipes.publish(rows, PARTITIONED_MESSAGES)
         topics = pipes.source, pipes.sink, pipes.quarantine
         sliding.stream_partitioned_windows(spark, *topics, pipes.stream, partition_count=2)
@@ -98,7 +102,10 @@ def test_windows_wait_for_a_lagging_partition_and_each_has_its_own_clock(spark,
 def test_the_consumer_keeps_a_position_for_each_partition(spark, pipes):
     topics = StoredKafkaTopic(pipes.source.path), pipes.sink, pipes.quarantine
     ahead, behind = _record(0, 900, 0, "ahead"), _record(2, 5, 0, "behind")
-    for batch in ([ahead, behind], [ahead, behind, _record(2, 6, 0, "next"), _record(1, 0, 0, "new")]):
+    for batch in (
+        [ahead, behind],
+        [ahead, behind, _record(2, 6, 0, "next"), _record(1, 0, 0, "new")],
+    ):
         pipes.publish(batch, KAFKA_RECORDS)
         consumer.consume_features(spark, *topics, pipes.stream, from_start=True)
     assert_rows(pipes.delivered("project_guid"), zip(["ahead", "behind", "next", "new"]))

@@ -94,7 +94,7 @@ def test_a_crowded_window_reaches_the_users_function_whole_and_in_order(spark):
     session, size = spark.newSession(), 120_000
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
     readings = session.range(size, numPartitions=4).selectExpr(
-        "-id AS arrival_seq", "timestamp_seconds(id % 5) AS event_time", "double(-id) AS temperature"
+        "-id arrival_seq", "timestamp_seconds(id % 5) event_time", "double(-id) temperature"
     )
     function = WindowFunction(
         TEMPERATURE, "n bigint, rising boolean", lambda t: (len(t), bool((t[1:] > t[:-1]).all()))
@@ -115,7 +115,7 @@ def test_no_task_gets_most_of_a_busy_second_even_without_adaptive_execution(spar
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     readings = session.range(9000).selectExpr(
-        "id AS arrival_seq", "timestamp_seconds(if(id % 3 = 0, 0, id)) AS event_time", "1D temperature"
+        "id arrival_seq", "timestamp_seconds(if(id % 3 = 0, 0, id)) event_time", "1D temperature"
     )
     sizes = dict(rows_of(add_features(readings).groupBy(F.spark_partition_id()).count())).values()
     assert sum(sizes) == 9000 and max(sizes) < 1500

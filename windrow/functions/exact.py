@@ -51,9 +51,10 @@ class Decimals:
                 units = np.rint(values * 10**scale)
                 magnitude = np.maximum(np.abs(units) * len(units), float(total_count * 10**scale))
             fits = has_no_text & (magnitude < _SAFE_MAGNITUDE) & (units / 10**scale == values)
-            attempts.append((np.flatnonzero(~fits), np.where(fits, units, 0).astype(np.int64), scale))
+            units = np.where(fits, units, 0).astype(np.int64)
             if fits.all():
-                return cls(*attempts[-1][1:])
+                return cls(units, scale)
+            attempts.append((np.flatnonzero(~fits), units, scale))
 
         odd, units, scale = min(attempts, key=lambda attempt: len(attempt[0]))
         spelled = zip(values[odd].tolist(), texts.take(odd).to_pylist())
@@ -71,8 +72,8 @@ class Decimals:
 
     def _with_a_rest(self) -> tuple[np.ndarray, np.ndarray]:
         """Return which numbers have a rest, and these numbers in units of ``rest_scale``."""
-        odd = np.flatnonzero(self.rest)
-        return odd, self.units[odd].astype(object) * 10 ** (self.rest_scale - self.scale) + self.rest[odd]
+        odd, factor = np.flatnonzero(self.rest), 10 ** (self.rest_scale - self.scale)
+        return odd, self.units[odd].astype(object) * factor + self.rest[odd]
 
     def write(self) -> tuple[np.ndarray, pa.Array]:
         """Return doubles and texts for :meth:`read`, with a text only where digits are lost."""

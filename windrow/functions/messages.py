@@ -48,12 +48,12 @@ def with_flagged_message(parsed: DataFrame, name: str) -> DataFrame:
     Also adds ``member_count``, the size of the flagged ``doubles``. Both are null unless the
     parsed ``document`` has an object there.
     """
-    names = F.map_keys(members("document", "doubles"))
-    counted = parsed.withColumn("member_count", F.array_size(F.array_remove(names, PROCESSED_FLAG)) + 1)
+    others = F.array_remove(F.map_keys(members("document", "doubles")), PROCESSED_FLAG)
     payload, is_object = F.col("payload"), F.col("member_count").isNotNull()
     doubles = without_members(F.col("_doubles"), [PROCESSED_FLAG])
     flagged = with_member(doubles, PROCESSED_FLAG, F.lit("true"))
     record = with_member(without_members(payload, ["doubles"]), "doubles", flagged)
-    found = counted.withColumn("_doubles", F.when(is_object, member_text(payload, "doubles")))
     envelope = F.when(is_object, F.to_json(F.struct(record.alias(ENVELOPE_FIELD))))
+    counted = parsed.withColumn("member_count", F.array_size(others) + 1)
+    found = counted.withColumn("_doubles", F.when(is_object, member_text(payload, "doubles")))
     return evaluate_once(found, {name: envelope}).drop("_doubles")

@@ -8,8 +8,8 @@ Raw and feature messages share one proto3 layout::
     map<string, double> doubles = 4;    // named "features" in feature messages
 
 Frames are read in the JVM if Spark's ``spark-protobuf`` is on the class path, and otherwise one by
-one in the Python workers. Both ways need the ``protobuf`` package, an optional dependency. Frames are
-written a column at a time with Arrow's string kernels, which fixes the order of the map's entries.
+one in the Python workers. Both ways need the ``protobuf`` package, an optional dependency.
+Frames are written a column at a time with Arrow's string kernels, which fixes the entries' order.
 """
 
 import pyarrow as pa
@@ -127,7 +127,8 @@ def decode_frame(frame: Column) -> Column:
 
     The struct is null if the frame is null, breaks the wire format or holds bad UTF-8.
     """
-    if getattr(SparkSession.active()._jvm, "org.apache.spark.util.Utils").classIsLoadable(_JVM_DECODER):
+    jvm_tools = getattr(SparkSession.active()._jvm, "org.apache.spark.util.Utils")
+    if jvm_tools.classIsLoadable(_JVM_DECODER):
         return _decode_in_jvm(frame)
     return F.arrow_udf(_decode, _DECODED)(frame)
 

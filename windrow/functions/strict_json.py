@@ -28,7 +28,7 @@ def allow_repeated_names(spark: SparkSession) -> None:
 def with_json_object(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     """Add ``name``, a *document* for the functions below; null unless the text is a JSON object."""
     if rows.sparkSession.conf.get(_REPEATED_NAMES_SETTING) != "true":
-        warnings.warn("objects that repeat a name are rejected: see allow_repeated_names", stacklevel=2)
+        warnings.warn("repeated names are rejected without allow_repeated_names()", stacklevel=2)
     text = F.col(text_column)
     # Spark's parser ignores whatever follows the first value. Parsing "[text, checksum]"
     # and finding the checksum in second place proves that nothing else did.

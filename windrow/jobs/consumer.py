@@ -44,8 +44,9 @@ def consume_features(
     columns = [*header, *map(feature_name, measures), PARTITION]
 
     def handle(batch: MicroBatch) -> None:
-        decoded, evidence = decode_feature_messages(batch.rows, measures), batch.rows.drop(PARTITION)
-        marked = batch.hold(mark_faults(decoded, JSON_OBJECT, columns, evidence.columns))
+        decoded = decode_feature_messages(batch.rows, measures)
+        evidence = batch.rows.drop(PARTITION).columns
+        marked = batch.hold(mark_faults(decoded, JSON_OBJECT, columns, evidence))
         sound, faulty = split_faults(new_positions(batch, marked))
         batch.deliver(faulty, quarantine)
         batch.deliver(sound, log)

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from windrow.functions.json_text import member_text
-from windrow.functions.strict_json import allow_repeated_names, member, text_member, with_json_object
+from windrow.functions.strict_json import (
+    allow_repeated_names,
+    member,
+    text_member,
+    with_json_object,
+)
 from windrow.functions.user_code import load_from_folder, register_row_function
 from windrow.operators.decoding import JSON_OBJECT, decode_readings, screen, usable_table_rows
 from windrow.schemas import MEASURES, RAW_MESSAGES, SQL_ROWS, TRAILING_SECONDS
@@ -114,9 +119,10 @@ def insert_between_topics(
         raise ValueError(f"the insert must go into {sink_name}, not into {target}")
     function = load_from_folder(spark, code, "features", function_name)
     register_row_function(spark, function_name, function, return_type)
+    columns = [_field(column) for column in fields]
 
     def handle(batch: MicroBatch) -> None:
-        parsed, columns = with_json_object(batch.rows, "payload", "document"), [*map(_field, fields)]
+        parsed = with_json_object(batch.rows, "payload", "document")
         records, faulty = screen(parsed, JSON_OBJECT, columns, batch.rows.columns, batch.hold)
         batch.deliver(faulty, quarantine)
         records.createOrReplaceTempView(source_name)

@@ -139,12 +139,12 @@ def stream_queue_means(
     instance to tell deployments apart. With ``snapshot``, the queues' members are kept in that
     table, from which another job can start. Positions up to ``after`` are skipped.
     """
-    if idle_seconds is None:
-        queue, fold = Queue(measures, seconds), fold_batch
-    elif snapshot is None:
-        queue, fold = ExpiringQueue(measures, seconds, idle_seconds=idle_seconds), fold_expiring_batch
-    else:
-        raise ValueError("a snapshot cannot show queues that expire")
+    queue, fold = Queue(measures, seconds), fold_batch
+    if idle_seconds is not None:
+        if snapshot:
+            raise ValueError("a snapshot cannot show queues that expire")
+        queue = ExpiringQueue(measures, seconds, idle_seconds=idle_seconds)
+        fold = fold_expiring_batch
     table = snapshot and _snapshot_table(snapshot)
 
     def handle(batch: MicroBatch) -> None:
@@ -171,14 +171,14 @@ def backfill_and_go_live(
     The stream skips all positions up to history's last. On a restart only the stream resumes.
     """
     spark, carried = history.sparkSession, CarriedState(stream.checkpoint)
-    live = {"tags": {"phase": "live"}, "after": last_position(history, f"{stream.checkpoint}/handover")}
+    after, tags = last_position(history, f"{stream.checkpoint}/handover"), {"phase": "live"}
     if carried.is_new(spark, FOLD_STATE):
         with staging(spark) as stage:
             past = stage(usable_readings(history, keys, measures, ["received_at"]))
             features, queues = continue_scan(past, keys, Queue(measures, seconds), None, stage)
             sink.write(_tagged(features.drop(*measures), {"phase": "backfill"}), "backfill")
             carried.save(queues, FOLD_STATE, BEFORE_FIRST_BATCH)
-    stream_queue_means(spark, source, sink, stream, keys, measures, seconds, **live)
+    stream_queue_means(spark, source, sink, stream, keys, measures, seconds, tags=tags, after=after)
 
 
 def start_from_snapshot(
@@ -205,7 +205,8 @@ def start_from_snapshot(
 
     def handle(batch: MicroBatch) -> None:
         also = ["received_at", F.lit(0.0).alias("inherited")]
-        readings = batch.hold(usable_readings(after_position(batch.rows, after), keys, measures, also))
+        rows = after_position(batch.rows, after)
+        readings = batch.hold(usable_readings(rows, keys, measures, also))
         count = F.round(F.col(share) * F.col("window_count")).cast("bigint")
         features = fold_batch(batch, readings, keys, queue).withColumn("inherited_count", count)
         batch.deliver(_tagged(features.drop(share, *queue.measures), tags), sink)
@@ -228,7 +229,8 @@ def stream_resend_free_means(
     """
 
     def without_resends(messages: DataFrame) -> DataFrame:
-        readings = valid_messages(messages, keys, measures, [fingerprint("payload").alias("_print")])
+        identity = fingerprint("payload").alias("_print")
+        readings = valid_messages(messages, keys, measures, [identity])
         return first_arrivals(readings, readings.drop("arrival_seq").columns).drop("_print")
 
     def handle(batch: MicroBatch) -> None:
@@ -272,7 +274,8 @@ def snapshot_queues(
     snapshot = _snapshot_table(table)
 
     def handle(batch: MicroBatch) -> None:
-        _update_snapshot(batch, snapshot, usable_readings(batch.rows, keys, measures), keys, seconds)
+        readings = usable_readings(batch.rows, keys, measures)
+        _update_snapshot(batch, snapshot, readings, keys, seconds)
 
     run_topic(spark, source, TYPED_READINGS, handle, stream)
     return snapshot

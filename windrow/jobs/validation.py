@@ -125,12 +125,12 @@ def salvage_messages(
     salvaged = usable(timed, ["event_time"]).withColumn("payload", payload)
     original = F.col("reading_time").alias("original_time")
 
-    record = FolderTopic(ledger) if ledger else sink
+    record, label = FolderTopic(ledger) if ledger else sink, uuid.uuid4().hex
     if isinstance(record, FolderTopic):
         make_folder(spark, record.path)
         salvaged = salvaged.join(record.read(spark, f"{position} bigint"), position, "left_anti")
     with staging(spark) as stage:
-        new, label = stage(salvaged.select(*messages.columns, original, "event_time")), uuid.uuid4().hex
+        new = stage(salvaged.select(*messages.columns, original, "event_time"))
         sink.write(new, label)
         if ledger:
             record.write(new.select(position), label)

@@ -33,8 +33,9 @@ def queue_against_event_time(
 ) -> DataFrame:
     """Compare each key's live queue with the event-time window that a batch job would use."""
     other = F.col(feature_name(measure)).alias("_other")
-    offline = with_trailing_means(readings, keys, [measure], seconds).select(*readings.columns, other)
-    return _gaps(scan(stage(offline), keys, Queue([measure], seconds)), keys, measure)
+    offline = with_trailing_means(readings, keys, [measure], seconds)
+    compared = stage(offline.select(*readings.columns, other))
+    return _gaps(scan(compared, keys, Queue([measure], seconds)), keys, measure)
 
 
 def own_against_shared_queue(

@@ -90,7 +90,10 @@ def window_totals(
     these totals are copied to the windows.
     """
     names = [total.name for total in totals]
-    met = {} if clock is None else {"_clock": floor_time(F.greatest(clock, "event_time"), windows.pane)}
+    met = {}
+    if clock is not None:
+        # All clocks that close the same windows for a reading become one value.
+        met["_clock"] = floor_time(F.greatest(clock, "event_time"), windows.pane)
     parts = readings.withColumns({total.name: total.of_reading for total in totals} | met)
     pane = floor_time("event_time", windows.pane).alias("event_time")
     parts = merge_by(parts, [pane, *keys, *met], totals)

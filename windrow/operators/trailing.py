@@ -43,7 +43,7 @@ def step_key(keys: Sequence[str]) -> list[str]:
 def _joined_back(
     readings: DataFrame, features: DataFrame, keys: Sequence[str], steps: DataFrame, count: str
 ) -> DataFrame:
-    """Give each reading the features of its step. Column ``count`` of ``steps`` tells their sizes."""
+    """Give each reading the features of its step. ``count`` names the size column of ``steps``."""
     counts = steps.withColumn("count", F.col(count))
     return join_spread(readings, features, step_key(keys), "arrival_seq", counts=counts)
 

@@ -67,7 +67,8 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue means from two jobs that share nothing but the first one's snapshot of its queues."""
     name, old, new = "sensor_readings", Workspace(spark, data_dir), Workspace(spark, data_dir)
-    old_sink, new_sink, snapshot = old.topic("features"), new.topic("features"), old.path("snapshot")
+    old_sink, new_sink = old.topic("features"), new.topic("features")
+    snapshot = old.path("snapshot")
     early, late = split_by_arrival(old.table(name), 0.5)
     for source in old.replay(name, early):
         trailing.stream_queue_means(spark, source, old_sink, old.stream(name), snapshot=snapshot)

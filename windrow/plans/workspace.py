@@ -40,8 +40,11 @@ class Workspace:
     def _input_path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"
 
+    def _size(self, name: str) -> int:
+        return total_bytes(self._spark, self._input_path(name))
+
     def _splits(self, name: str) -> int:
-        return math.ceil(total_bytes(self._spark, self._input_path(name)) / _LEAST_SPLIT_BYTES)
+        return math.ceil(self._size(name) / _LEAST_SPLIT_BYTES)
 
     def _spread_over(self, name: str) -> int | None:
         """Return the number of cores if scanning an input would leave most of them idle."""
@@ -68,7 +71,7 @@ class Workspace:
         """
         topic = self.topic(name)
         rows, least = (self.table(name), 2) if part is None else (part, 1)
-        fitting = math.ceil(total_bytes(self._spark, self._input_path(name)) / batch_bytes(self._spark))
+        fitting = math.ceil(self._size(name) / batch_bytes(self._spark))
         for _ in replay(rows, topic, max(least, fitting), columns):
             yield topic
 

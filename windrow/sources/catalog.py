@@ -61,6 +61,7 @@ class NamedTable:
         spark = stream.sparkSession
         described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name})
         table = json.loads(described.first()[0])
-        writer = as_inserted(stream, spark.table(self.name).schema).writeStream.format(table["provider"])
+        rows = as_inserted(stream, spark.table(self.name).schema)
+        writer = rows.writeStream.format(table["provider"])
         partitions = table.get("partition_columns")
         return writer.partitionBy(*partitions) if partitions else writer

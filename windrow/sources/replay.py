@@ -41,7 +41,8 @@ def replay(
     numbered = Chunks.at(cuts).assign(rows)
     stretch = F.lpad((F.col(CHUNK) + len(cuts)).cast("string"), 10, "0").alias("stretch")
     writer = numbered.select(*columns, stretch).write.partitionBy("stretch")
-    writer.option("maxRecordsPerFile", math.ceil(1.1 * count / stretches / cores)).parquet(pending.path)
+    file_rows = math.ceil(1.1 * count / stretches / cores)
+    writer.option("maxRecordsPerFile", file_rows).parquet(pending.path)
     for name in list_names(spark, pending.path):
         label = f"{pending.unique_id}-{name.partition('=')[2]}"
         rename(spark, f"{pending.path}/{name}", f"{topic.path}/{label}")

@@ -37,7 +37,8 @@ def write_by_day(rows: DataFrame, path: str, time: str) -> DataFrame:
     Spark splits a large day among tasks again.
     """
     day = _DAY_COLUMNS[time]
-    return replace_partitions(rows.withColumn(day, utc_date(time)).hint("rebalance", day), path, day)
+    by_day = rows.withColumn(day, utc_date(time)).hint("rebalance", day)
+    return replace_partitions(by_day, path, day)
 
 
 def partitions_of(rows: DataFrame, column: str) -> list[str]:
@@ -70,7 +71,7 @@ class KeyedTable:
         schema: StructType | None = None,
         compact_after: int = 20,
     ):
-        """A key must always fall in the same partition. A table that may be empty needs ``schema``."""
+        """A key must stay in one partition. A table that may be empty needs its ``schema``."""
         self.path, self.keys = path, list(keys)
         self._partition_by, self._schema, self._compact_after = partition_by, schema, compact_after
         self._complete: set[str] = set()
@@ -159,7 +160,7 @@ class KeyedTable:
         spark, added = rows.sparkSession, self._add(rows, label or uuid.uuid4().hex)
         for partition, folder in added.items():
             self._current[partition].append(folder)
-        if crowded := [partition for partition in added if self._needs_compaction(spark, partition)]:
+        if crowded := [name for name in added if self._needs_compaction(spark, name)]:
             self.replace(self.read(spark, partitions=crowded))
 
     def replace(self, rows: DataFrame) -> None:
@@ -170,4 +171,5 @@ class KeyedTable:
         for partition, snapshot in self._add(rows, _SNAPSHOT + uuid.uuid4().hex).items():
             for folder in self._superseded.get(partition, ()):
                 folder.discard()
-            self._superseded[partition], self._current[partition] = self._current[partition], [snapshot]
+            self._superseded[partition] = self._current[partition]
+            self._current[partition] = [snapshot]

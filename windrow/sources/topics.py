@@ -43,7 +43,7 @@ class Topic(Source, Sink, Protocol):
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    """Return how many stored bytes a micro-batch should take, which by default suits the cluster."""
+    """Return how many stored bytes a micro-batch should take; the default suits the cluster."""
     fitting = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return int(spark.conf.get(BATCH_BYTES_SETTING, str(fitting)))
 
@@ -108,8 +108,8 @@ class FolderTopic:
         depth = absolute(spark, self.path).count("/") + 1
         file = F.regexp_replace("_metadata.file_path", "^file:///", "file:/")
         segments = self.read(spark, "arrival_seq bigint").groupBy(F.split(file, "/")[depth])
-        extents = segments.agg(F.min("arrival_seq"), F.max("arrival_seq")).collect()
-        return sorted((first, last, unquote(name)) for name, first, last in extents if last is not None)
+        extents = segments.agg(F.min("arrival_seq"), F.max("arrival_seq")).dropna().collect()
+        return sorted((first, last, unquote(name)) for name, first, last in extents)
 
     def backlog(self, spark: SparkSession, checkpoint: str) -> Iterator["FolderTopic"]:
         """Yield the waiting segments a batch's worth at a time, all but the last such part.
@@ -118,10 +118,8 @@ class FolderTopic:
         batch may be as large as one segment, or as all segments whose positions overlap.
         """
         limit, record = batch_bytes(spark), f"{checkpoint}/drained"
-        if not self.ordered or not exists(spark, self.path) or total_bytes(spark, self.path) <= limit:
-            return
         waiting = set(list_names(spark, self.path)) - set(list_names(spark, record))
-        if len(waiting) < 2:
+        if not self.ordered or len(waiting) < 2 or total_bytes(spark, self.path) <= limit:
             return
         sizes = {name: total_bytes(spark, f"{self.path}/{name}") for name in waiting}
         if sum(sizes.values()) <= limit:

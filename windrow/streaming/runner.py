@@ -73,7 +73,10 @@ def _session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterato
 
 
 def run_query(
-    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings, table: str | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    settings: StreamSettings,
+    table: str | None = None,
 ) -> bool:
     """Run a query, into a catalog ``table`` if one is named. Tell whether it ran to its end.
 

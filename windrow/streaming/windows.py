@@ -57,14 +57,18 @@ class ClosingWindows:
     partition_count: int = 1
     delay_seconds: int = 0
 
-    def _with_batch_clock(self, batch: MicroBatch, readings: DataFrame, row_count: int) -> DataFrame:
+    def _with_batch_clock(
+        self, batch: MicroBatch, readings: DataFrame, row_count: int
+    ) -> DataFrame:
         own = [PARTITION] if self.partition_count > 1 else []
         narrow = readings.drop(*self.carried).withColumn(PARTITION, F.zeroifnull(PARTITION))
         if row_count <= _MOST_CHUNKS_TO_SORT * least_chunk_rows(readings.sparkSession):
             return with_clock(narrow, own, row_count)
         return with_coarse_clock(narrow, self.windows, [self.delay_seconds], batch.materialize, own)
 
-    def _with_carried(self, totals: DataFrame, readings: DataFrame, older: DataFrame | None) -> DataFrame:
+    def _with_carried(
+        self, totals: DataFrame, readings: DataFrame, older: DataFrame | None
+    ) -> DataFrame:
         holders = readings.select("arrival_seq", *self.carried)
         if older is not None:
             holders = holders.union(older.select("last_seq", *self.carried).distinct())
@@ -74,7 +78,7 @@ class ClosingWindows:
         """Add the batch's readings, which should be held, and return the windows that close."""
         newest = advance_marks(batch, _CLOCKS, readings, F.unix_seconds("event_time"))
         if strays := sorted(newest.after.keys() - range(self.partition_count)):
-            raise ValueError(f"the topic also has partitions {strays}; set partition_count to match")
+            raise ValueError(f"there are also partitions {strays}: set partition_count to match")
 
         stamp = F.greatest(F.unix_seconds(CLOCK), mark_of_partition(newest.before))
         clock, older = F.timestamp_seconds(stamp - self.delay_seconds), batch.state(_OPEN_WINDOWS)
