@@ -10,8 +10,18 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.compare import assert_rows, rows_of
-from tests.llm.texts import ODD_ROWS, ODD_TEXTS, frame, lower_case, prose, stored, with_clashes
+from tests.llm.texts import (
+    ODD_ROWS,
+    ODD_TEXTS,
+    frame,
+    lower_case,
+    prose,
+    sql_rows,
+    stored,
+    with_clashes,
+)
 from windrow.llm.decontamination import with_benchmark_hits
+from windrow.llm.duckdb_sql import WORDS_IN_BENCHMARK_WINDOWS
 from windrow.llm.queries import benchmark_overlap
 from windrow.llm.words import AT_PUNCTUATION, Words
 from windrow.llm.wu_manber import WindowSearch
@@ -112,3 +122,4 @@ def test_the_overlap_of_the_sample(spark, data_dir):
         expected.append((doc_id, len(spans), len(hit), len(ids), digest, bool(hit)))
     assert any(row[-1] for row in expected)
     assert_rows(benchmark_overlap(spark, data_dir / "sf0.01"), expected)
+    assert sorted(sql_rows(data_dir / "sf0.01", WORDS_IN_BENCHMARK_WINDOWS)) == sorted(expected)

@@ -23,6 +23,10 @@ BODY = "".join(PARAGRAPHS)
 STORY = HEADLINE + BODY
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(3, n)}</a></li>' for n in range(6)) + "</ul>"
 ASIDE = f"<p>{prose(40, 'aside')}</p>"
+NOTICE = "<div>© Example. All rights reserved.</div>"
+ADVERT = f'<div class="ad-slot">{ASIDE}</div>'
+FORM = f"<form>{ASIDE}<button>Go</button></form>"
+CODE = '<script>write("</p><p>no")</script><svg><text>no</svg>'
 REMARKS = "".join(f"<div><b>reader {n}</b><p>{prose(50, -n)}</p></div>" for n in range(12))
 
 
@@ -35,20 +39,20 @@ LAYOUTS = {
     f"<aside>{ASIDE}</aside></main><footer>{ASIDE}</footer>",
     "named divisions": f'<div id="topNav">{LINKS}</div><div class="post-body">{STORY}</div>'
     f'<div class="sidebar">{ASIDE}</div><div id="site_footer">{ASIDE}</div>',
-    "nameless divisions": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}{ASIDE}</div></div>"
-    "<div>© Example. All rights reserved.</div>",
+    "nameless divisions": f"<div>{LINKS}</div><div><div>{STORY}</div>"
+    f"<div>{LINKS}{ASIDE}</div></div>{NOTICE}",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{ASIDE}<tr><td>© Example</table>",
-    "flat": f"{LINKS}{STORY}<div>© Example. All rights reserved.</div>",
-    "lines without paragraphs": f"<div>{LINKS}</div><div>{HEADLINE}{'<br><br>'.join(LINES[1:])}</div>"
-    f"<div>{prose(20, 'other')}</div>",
+    "flat": f"{LINKS}{STORY}{NOTICE}",
+    "lines without paragraphs": f"<div>{LINKS}</div><div>{HEADLINE}"
+    f"{'<br><br>'.join(LINES[1:])}</div><div>{prose(20, 'other')}</div>",
     "divisions as paragraphs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div>"
     f"<div>{ASIDE}</div>",
     "headline apart from the body": f"<div>{LINKS}</div><div><div>{HEADLINE}</div><div>{BODY}</div>"
     f"</div><div>{ASIDE}</div>",
     "sections": f"<div>{LINKS}</div><div>{HEADLINE}<section>{''.join(PARAGRAPHS[:3])}</section>"
     f"<section>{PARAGRAPHS[3]}</section></div><div>{ASIDE}</div>",
-    "header of the article": f'<article><header>{HEADLINE}<p class="byline">By A. Writer</p></header>'
-    f"<div>{BODY}</div><footer>Filed under news</footer></article>",
+    "header of the article": f'<article><header>{HEADLINE}<p class="byline">By A. Writer</p>'
+    f"</header><div>{BODY}</div><footer>Filed under news</footer></article>",
     "named comments": f'<article>{STORY}<section id="comments">{REMARKS}</section></article>',
     "comments as articles": f"<main><article>{STORY}</article><section>"
     f"{REMARKS.replace('div>', 'article>')}</section></main>",
@@ -58,17 +62,17 @@ LAYOUTS = {
     "more text beside than within": f"<div><div>{STORY}</div><div>{ASIDE * 9}</div></div>",
     "headline known by the title": f"<title>{LINES[0]} | Site</title><div><h1>Site</h1>{ASIDE * 2}"
     f"</div><div>{STORY.replace('h1', 'h2')}</div>",
-    "advert inside": f"""<article>{interrupted_by(f'<div class="ad-slot">{ASIDE}</div>')}</article>""",
-    "form inside": f"<article>{interrupted_by(f'<form>{ASIDE}<button>Go</button></form>')}</article>",
+    "advert inside": f"<article>{interrupted_by(ADVERT)}</article>",
+    "form inside": f"<article>{interrupted_by(FORM)}</article>",
     "links inside": f"<article>{interrupted_by(LINKS)}</article>",
     "hidden text": f"""<article>{interrupted_by('<p hidden>a<p style="display: none">b</p>')}""",
     "cookie notice": f"<div>We use cookies. {prose(30, 0)}</div><div>{STORY}</div>",
     "page inside a form": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
-    "misleading wrapper": f'<div class="layout-sidebar"><main>{STORY}</main><aside>{ASIDE}</aside></div>',
+    "misleading wrapper": f'<div class="layout-sidebar"><main>{STORY}</main>{ADVERT}</div>',
     "classes that tell a state": f'<article class="post has-comments tag-social">{STORY}</article>',
     "unclosed tags": f"<nav>{LINKS}</nav><article>{STORY.replace('</p>', '<b><span>')}",
     "code and styles": "<title>Title</title><style>p{}</style><!-- <p>no</p> -->"
-    f"""<ARTICLE data-x='a>b'>{interrupted_by('<script>w("</p><p>no")</script><svg><text>no</svg>')}""",
+    f"<ARTICLE data-x='a>b'>{interrupted_by(CODE)}",
 }
 
 
@@ -99,8 +103,8 @@ def test_neighbours_keep_a_link_that_alone_would_go():
 
 
 def test_references_are_decoded_once_and_white_space_is_one_space():
-    page = "<article><p>  caf&eacute;&#33;\n\t&amp;lt; <i>un</i>broken &lt;p&gt; 1 < 2 </p><li>a<li>b"
-    assert extract_main_text(page) == "café! &lt; unbroken <p> 1 < 2\na\nb"
+    blocks = "<p>  caf&eacute;&#33;\n\t&amp;lt; <i>un</i>broken &lt;p&gt; 1 < 2 </p><li>a<li>b"
+    assert extract_main_text(f"<article>{blocks}") == "café! &lt; unbroken <p> 1 < 2\na\nb"
 
 
 @given(

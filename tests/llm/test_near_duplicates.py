@@ -6,8 +6,18 @@ import random
 import pytest
 
 from tests.compare import assert_rows, rows_of
-from tests.llm.texts import ODD_ROWS, ODD_TEXTS, frame, prose, shingles, stored, with_clashes
+from tests.llm.texts import (
+    ODD_ROWS,
+    ODD_TEXTS,
+    frame,
+    prose,
+    shingles,
+    sql_rows,
+    stored,
+    with_clashes,
+)
 from windrow.llm.components import connected_components
+from windrow.llm.duckdb_sql import COMPONENTS_OF_SIMILAR_SETS
 from windrow.llm.near_duplicates import (
     NearDuplicateRule,
     drop_near_duplicates,
@@ -109,3 +119,4 @@ def test_a_link_that_several_tasks_hold_gives_one_row(spark):
 def test_the_groups_of_the_sample(spark, data_dir):
     expected = list(brute_force(stored(data_dir / "sf0.01", "documents", "doc_id", "text")))
     assert_rows(near_duplicate_groups(spark, data_dir / "sf0.01"), expected)
+    assert sorted(sql_rows(data_dir / "sf0.01", COMPONENTS_OF_SIMILAR_SETS)) == sorted(expected)

@@ -116,6 +116,6 @@ def test_held_out_accuracy(spark, data_dir):
     assert all(held == (zlib.crc32(str(key).encode()) % 5 == 0) for key, held, *_ in rows)
     tested = [(key, *verdict) for key, held, *verdict in rows if held and key in labels]
     assert np.mean([predicted == labels[key] for key, _, predicted in tested]) > 0.98
-    # Some junk is labelled toxic although no toxic word is left in it, which bounds the whole curve.
+    # Some junk is labelled toxic although no toxic word is left in it, which bounds the curve.
     assert area_under_curve((score, labels[key]) for key, score, _ in tested) > 0.95
     assert area_under_curve((score, labels[key]) for key, score, _ in tested if quality[key]) > 0.99

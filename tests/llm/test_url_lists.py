@@ -13,7 +13,8 @@ def _at(second: int | None):
 
 
 def _entries(spark, rows):
-    schema = "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+    times = "effective_at timestamp, expires_at timestamp"
+    schema = f"list_name string, pattern string, action string, {times}"
     return spark.createDataFrame([(*row[:3], *map(_at, row[3:])) for row in rows], schema)
 
 

@@ -6,6 +6,7 @@ import string
 from collections.abc import Iterable
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "ka lo mi ne su ra te vo dé ñu the and".split()
 
 # Names that the operators give to their results or use on the way.
-CLASHING_NAMES = """blocked bucket chunk component component_id count document fields fingerprint hits
-    ids item_ids kept key label more n_words node original passages pattern quality row_key
+CLASHING_NAMES = """blocked bucket chunk component component_id count document fields fingerprint
+    hits ids item_ids kept key label more n_words node original passages pattern quality row_key
     saved_bytes secrets size sketch surprise text_hash toxicity verdict visit window""".split()
 
 
@@ -70,6 +71,13 @@ def stored(folder: Path, table: str, *columns: str) -> list[tuple]:
     return list(zip(*rows.to_pydict().values()))
 
 
+def sql_rows(folder: Path, statement: str) -> list[tuple]:
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        return database.execute(statement).fetchall()
+
+
 def lower_case(text: str | None) -> str:
     return (text or "").translate(_LOWER_CASE)
 
