@@ -1,9 +1,9 @@
 """Joins in which one key may hold a large share of the rows."""
 
+import json
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +37,18 @@ def join_spread(
     if not busy:
         return rows.join(lookup, list(keys), how)
 
-    salts = [min(math.ceil(count / least), partitions) for count in busy.values()]
-    salting = F.broadcast(spark.createDataFrame(pa.table({"_digest": list(busy), "_salts": salts})))
+    salts = [
+        {"_digest": key, "_salts": min(math.ceil(count / least), partitions)}
+        for key, count in busy.items()
+    ]
+    as_rows = F.from_json(F.lit(json.dumps(salts)), "array<struct<_digest: bigint, _salts: int>>")
+    salting = F.broadcast(spark.range(1, numPartitions=1).select(F.inline(as_rows)))
     salt_count = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.select("*", digest).join(salting, "_digest", "left")
         return marked.withColumn("_salt", salt).drop("_digest", "_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salt_count))
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salt_count).cast("int"))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
