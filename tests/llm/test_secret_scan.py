@@ -18,9 +18,10 @@ KEY = "MadeUp/Key4Tests+" * 2 + "zzzzzz"
 
 
 def strong_spans(text: str) -> list[tuple[str, int, int]]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
-        ("assign", *m.span(2))
+        ("assign", *m.span())
         for m in re.finditer(assignment, text, re.I | re.A)
         if len(m[2]) >= 12
     ]
@@ -48,7 +49,7 @@ def test_strong_findings_are_the_leftmost_matches_that_are_long_enough(text):
 )
 def test_the_interval_join_finds_what_comparing_all_candidates_finds(parts):
     text = "".join(parts)
-    spans = list(candidates(text))
+    spans = [part[:3] for part in candidates(text)]
     expected = [
         (kind, start, end)
         for kind, start, end in spans
@@ -86,7 +87,9 @@ CASES = {
 
 def test_weak_parts_are_reported_only_with_a_complement_nearby_in_their_scope(spark):
     for text, found in rows_of(with_secrets(frame(spark, enumerate(CASES))).drop("doc_id")):
-        assert [(part["kind"], text[part["start"] : part["end"]]) for part in found] == CASES[text]
+        assert [
+            (part["kind"], text[part["value_start"] : part["end"]]) for part in found
+        ] == CASES[text]
         assert all(part["linked"] == (len(found) > 1) for part in found)
 
 

@@ -25,7 +25,7 @@ REACH = 300
 
 
 class Kind(NamedTuple):
-    """A shape of candidate. The candidate is the last group that its pattern matches."""
+    """A shape of candidate. Its value is the last group that its pattern matches."""
 
     pattern: str
     least_length: int = 1
@@ -73,59 +73,63 @@ _ANY_LEAD = "|".join(KINDS[name].pattern for name in (*_SECRETS, *_IDENTIFIERS))
 # A scope ends at a blank line, at a section header like [name], and at a rule or a code fence.
 _SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|\[[\w .-]+\][ \t\r]*\n|---|```)")
 
-_FINDINGS = pa.list_(
-    pa.struct(
-        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "linked": pa.bool_()}
-    )
-)
+_POSITIONS = dict.fromkeys(["start", "end", "value_start"], pa.int64())
+_FINDINGS = pa.list_(pa.struct({"kind": pa.string(), **_POSITIONS, "linked": pa.bool_()}))
 
 
 class Finding(NamedTuple):
     kind: str
     start: int
     end: int
-    linked: bool
+    value_start: int
+    linked: bool = False
 
 
 def _looks_random(value: str) -> bool:
     return all(any(map(test, value)) for test in (str.islower, str.isupper, str.isdigit))
 
 
-def candidates(text: str) -> Iterator[tuple[str, int, int]]:
-    """Yield kind, start and end: for each kind, the leftmost matches that do not overlap."""
-    for name, pattern in _PATTERNS.items():
-        for match in pattern.finditer(text):
-            value = match[match.lastindex]
-            if len(value) >= KINDS[name].least_length and (name != "key" or _looks_random(value)):
-                yield name, *match.span(match.lastindex)
+def candidates(text: str) -> Iterator[Finding]:
+    """Yield for each kind the leftmost matches that do not overlap, if their values qualify.
+
+    A strong candidate is its whole match. A weak one is only its value, since one URL may hold all
+    three parts of a credential.
+    """
+    for name, kind in KINDS.items():
+        for match in _PATTERNS[name].finditer(text):
+            value, (value_start, end) = match[match.lastindex], match.span(match.lastindex)
+            if len(value) >= kind.least_length and (name != "key" or _looks_random(value)):
+                yield Finding(name, value_start if kind.needs else match.start(), end, value_start)
+
+
+def _has_neighbour(part: Finding, others: list[Finding], reach: int) -> bool:
+    """Candidates of one kind are sorted and disjoint, so only the nearest on each side matters."""
+    after = bisect_left(others, part.end, key=lambda other: other.start)
+    before = bisect_right(others, part.start, key=lambda other: other.end)
+    gaps = [other.start - part.end for other in others[after : after + 1]]
+    gaps += [part.start - other.end for other in others[max(before - 1, 0) : before]]
+    return any(gap <= reach for gap in gaps)
 
 
 def find_secrets(text: str, reach: int = REACH) -> list[Finding]:
     """Return the strong candidates of a text and the weak ones that something completes."""
     breaks = [match.end() for match in _SCOPE_BREAK.finditer(text)]
-    intervals = defaultdict(list)
-    for kind, start, end in candidates(text):
-        intervals[bisect_right(breaks, start), kind].append((start, end))
-
-    def has_neighbour(others: list[tuple[int, int]], start: int, end: int) -> bool:
-        """Intervals of one kind are sorted and disjoint: only the nearest on each side matters."""
-        after = bisect_left(others, end, key=lambda other: other[0])
-        before = bisect_right(others, start, key=lambda other: other[1]) - 1
-        return (after < len(others) and others[after][0] - end <= reach) or (
-            before >= 0 and start - others[before][1] <= reach
-        )
+    by_scope, strong_values = defaultdict(list), set()
+    for part in candidates(text):
+        by_scope[bisect_right(breaks, part.start), part.kind].append(part)
+        if not KINDS[part.kind].needs:
+            strong_values.add((part.value_start, part.end))
 
     found = []
-    for (scope, kind), own in intervals.items():
+    for (scope, kind), parts in by_scope.items():
         needs = KINDS[kind].needs
         partners = needs or ((*_SECRETS, "key") if kind in _IDENTIFIERS else _IDENTIFIERS)
-        for start, end in own:
-            linked = any(has_neighbour(intervals.get((scope, k), []), start, end) for k in partners)
-            if linked or not needs:
-                found.append(Finding(kind, start, end, linked))
-    # A weak reading of what a strong finding covers exactly adds nothing.
-    strong = {(part.start, part.end) for part in found if not KINDS[part.kind].needs}
-    found = [p for p in found if not KINDS[p.kind].needs or (p.start, p.end) not in strong]
+        complements = [by_scope.get((scope, partner), []) for partner in partners]
+        for part in parts:
+            linked = any(_has_neighbour(part, others, reach) for others in complements)
+            # A weak reading of a strong candidate's value adds nothing.
+            if not needs or (linked and (part.value_start, part.end) not in strong_values):
+                found.append(part._replace(linked=linked))
     return sorted(found, key=lambda part: (part.start, _RANKS[part.kind]))
 
 
@@ -137,10 +141,11 @@ def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
 def with_secrets(docs: DataFrame, reach: int = REACH, text: str = "text") -> DataFrame:
     """Add ``secrets``: the kind, start, end and ``linked`` of each finding in the whole text.
 
-    Positions count code points, the end exclusive; an assignment's span is its value. Parts link if
-    they share a scope, do not overlap, and have at most ``reach`` characters between them. Findings
-    are ordered by start, then as in ``KINDS``. Null and empty texts have none. All rows stay, an
-    empty table stays empty, and a column named ``secrets`` is replaced.
+    Positions count code points, the end exclusive. An assignment starts at its name, and its value
+    at ``value_start``. Parts link if they share a scope, do not overlap, and have at most ``reach``
+    characters between them. Findings are ordered by start, then as in ``KINDS``. Null and empty
+    texts have none. All rows stay, an empty table stays empty, and a column named ``secrets`` is
+    replaced.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -153,16 +158,16 @@ def with_secrets(docs: DataFrame, reach: int = REACH, text: str = "text") -> Dat
 def redact_secrets(
     docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH, text: str = "text"
 ) -> DataFrame:
-    """Replace every finding in the text column by ``mask``, overlapping ones by a single mask.
+    """Replace the value of every finding by ``mask``, overlapping ones by a single mask.
 
     All rows stay. A text without findings, null included, is left as it is.
     """
 
     def redact(suspect: str) -> str | None:
         kept, position = [], None
-        for part in find_secrets(suspect, reach):
-            if position is None or part.start >= position:
-                kept.append(suspect[position : part.start])
+        for part in sorted(find_secrets(suspect, reach), key=lambda part: part.value_start):
+            if position is None or part.value_start >= position:
+                kept.append(suspect[position : part.value_start])
             position = max(position or 0, part.end)
         return mask.join([*kept, suspect[position:]]) if kept else None
 
