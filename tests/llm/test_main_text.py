@@ -56,6 +56,8 @@ LAYOUTS = {
     "named comments": f'<article>{STORY}<section id="comments">{REMARKS}</section></article>',
     "comments as articles": f"<main><article>{STORY}</article><section>"
     f"{REMARKS.replace('div>', 'article>')}</section></main>",
+    "articles inside the article": f"<article>{STORY}<article>{ASIDE}</article></article>",
+    "header inside main": f"<header>{ASIDE}</header><main><header>{HEADLINE}</header>{BODY}</main>",
     "comments under a heading": f"<div>{STORY}<div><h3>12 Comments</h3>{REMARKS}</div></div>",
     "nameless comments": f"<div>{STORY}</div><div>{REMARKS}</div>",
     "nameless comments inside": f"<div>{LINKS}</div><div>{STORY}<div>{REMARKS}</div></div>",

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from itertools import accumulate
+from operator import or_
 
 from windrow.llm.html_blocks import Element, Page
 
@@ -58,7 +59,7 @@ class Layout:
         rest = [n for n, holder in enumerate(self._holders) if not self.in_boilerplate[holder]]
         self.headline = self._find_headline(rest, page.title)
         # Beside the article with the headline, other articles are teasers or comments.
-        articles = [element.tag == "article" for element in page.elements]
+        articles = self._tagged("article")
         leading = [is_one and self._holds_headline(n) for n, is_one in enumerate(articles)]
         self.in_article = self._inherited(leading if any(leading) else articles)
         if any(leading):
@@ -85,6 +86,9 @@ class Layout:
     def _named(self, words: frozenset[str]) -> list[bool]:
         return [not names.isdisjoint(words) for names in self._names]
 
+    def _tagged(self, *tags: str) -> list[bool]:
+        return [element.tag in tags for element in self._elements]
+
     def _holds_headline(self, element: int) -> bool:
         return self.headline is not None and self.headline in self._spans[element]
 
@@ -97,13 +101,25 @@ class Layout:
         is_label = holder is element or holder.tag in _LABELS
         return is_label and self._sizes[span[0]] <= _LONGEST_LABEL
 
+    def _remarks(self) -> list[Element]:
+        """Return what looks like reader comments: signed siblings, and articles in articles."""
+        signed = [element for element in self._elements if self._is_signed_remark(element)]
+        alike = Counter(map(_kind, signed))
+        remarks, outer = [element for element in signed if alike[_kind(element)] > 1], range(0)
+        for element, span in zip(self._elements, self._spans):
+            if element.tag == "article" and span:
+                if span[0] in outer[2:] and self._tags[span[0]] != "h1":
+                    remarks.append(element)
+                else:
+                    outer = span
+        return remarks
+
     def _boilerplate_marks(self) -> list[bool]:
         marks, is_header = self._named(_BOILERPLATE_WORDS), self._named(_HEADER_WORDS)
-        in_story = self._inherited(self._named(_ARTICLE_WORDS))
-        remarks = [element for element in self._elements if self._is_signed_remark(element)]
-        alike = Counter(map(_kind, remarks))
-        for element in remarks:
-            marks[element.number] |= alike[_kind(element)] > 1
+        stories = map(or_, self._named(_ARTICLE_WORDS), self._tagged("main"))
+        in_story = self._inherited(list(stories))
+        for element in self._remarks():
+            marks[element.number] = True
         for number, span in enumerate(self._spans):
             opening = self._blocks[span[0]].text if len(span) > 1 and span[0] else ""
             is_announced = bool(_BOILERPLATE_HEADING.fullmatch(opening))
@@ -118,7 +134,7 @@ class Layout:
             return inside
 
         # No content is left. If a marked element holds it and most of the page, that is a wrapper.
-        in_main = self._inherited([each.tag in ("article", "main") for each in self._elements])
+        in_main = self._inherited(self._tagged("article", "main"))
         sure = [0, *accumulate(in_main[at] or tag == "h1" for at, tag in places)]
         size = [0, *accumulate(self._sizes)]
         for number, span in enumerate(self._spans):
