@@ -36,7 +36,7 @@ def connected_components(links: DataFrame, stage: Stage, links_per_task: int) ->
     ``links`` is a stored table of two long columns. Each task contracts its share of them. While
     shares disagree, every pointer jumps to its target's target, and a node's pointers are brought
     together and contracted again. No task holds much more than ``links_per_task``, however large a
-    component is, and ``stage`` stores each round so that none is repeated after a loss.
+    component is, and ``stage`` stores each pass so that none is repeated after a loss.
     """
     tasks = max(math.ceil(links.count() / links_per_task), 1)
 

@@ -7,7 +7,7 @@
 3. Every bucket becomes a star from its most typical member, so n members give n - 1 candidates.
    These are confirmed on the full sets and joined into components.
 4. Two members may resemble each other and not their hub. So where a bucket still spans components,
-   those outside the largest become hubs in a second round. Then no similar pair that shares a
+   those outside the largest become hubs in a second pass. Then no similar pair that shares a
    bucket is left apart, and no bucket has been capped.
 
 Every step is stored in the shared folder, so a lost executor costs only its running tasks.
@@ -31,7 +31,7 @@ from windrow.llm.arrays import (
     to_struct,
 )
 from windrow.llm.components import connected_components
-from windrow.llm.frames import hint_if_few, map_texts, unused_name
+from windrow.llm.frames import hint_if_few, map_texts
 from windrow.llm.minhash import SHINGLE_WORDS, OnePermutation, shingle_sets
 from windrow.llm.stars import confirm_stars, is_similar
 from windrow.operators.skew import join_spread
@@ -227,15 +227,13 @@ def drop_near_duplicates(
     docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()
 ) -> DataFrame:
     """Return the kept rows with all their columns. Of rows equal in id and text, one stays."""
-    text_hash = unused_name(docs, "text_hash")
-    keys = ["doc_id", text_hash]
-    verdicts = _group_rows(docs, rule).withColumnRenamed("text_hash", text_hash)
-    counted = verdicts.groupBy(*keys, "kept").count()
+    keys = ["doc_id", "text_hash"]
+    counted = _group_rows(docs, rule).groupBy(*keys, "kept").count()
     surplus = stage(counted.where(~F.col("kept") | (F.col("count") > 1)))
-    docs = docs.withColumn(text_hash, F.xxhash64("text"))
-    kept = join_on_keys(docs, hint_if_few(surplus.select(keys)), keys, "left_anti")
+    rows = docs.select("doc_id", F.xxhash64("text"), F.struct("*")).toDF(*keys, "row")
+    kept = join_on_keys(rows, hint_if_few(surplus.select(keys)), keys, "left_anti")
     repeated = surplus.where("kept").select(keys)
     if not repeated.isEmpty():
-        copies = join_on_keys(docs, hint_if_few(repeated), keys, "left_semi")
+        copies = join_on_keys(rows, hint_if_few(repeated), keys, "left_semi")
         kept = kept.union(copies.dropDuplicates(keys))
-    return kept.drop(text_hash)
+    return kept.select("row.*")
