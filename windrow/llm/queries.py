@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from windrow.llm.corpus import Corpus, is_held_out
 from windrow.llm.decontamination import with_benchmark_hits
-from windrow.llm.frames import whole_text
 from windrow.llm.main_text import with_main_text
 from windrow.llm.near_duplicates import group_near_duplicates
 from windrow.llm.quality import fit_quality, with_quality
@@ -99,11 +98,5 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them restores its text."""
     corpus = Corpus(spark, data_dir)
-    codec = corpus.piece_codec()
-    encoded = codec.encode(corpus.texts().withColumn("digest", F.xxhash64(whole_text("text"))))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (F.xxhash64(codec.decode("ids")) == F.col("digest")).alias("restored"),
-    )
+    encoded = corpus.piece_codec().round_trip(corpus.texts())
+    return encoded.select("doc_id", "n_tokens", "ids", "restored")

@@ -124,3 +124,11 @@ class PieceCodec:
             return pa.concat_arrays([lattice.value.decode(lists[part]) for part in parts])
 
         return F.make_valid_utf8(spell(ids).cast("string"))
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``ids`` and ``n_tokens``; ``restored`` tells if they decode to it."""
+        digest = unused_name(docs, "digest")
+        encoded = self.encode(docs.withColumn(digest, F.xxhash64(whole_text("text"))))
+        n_tokens, decoded = F.size("ids").cast("bigint"), F.xxhash64(self.decode("ids"))
+        checked = encoded.withColumns({"n_tokens": n_tokens, "restored": decoded == F.col(digest)})
+        return checked.drop("text", digest)

@@ -203,7 +203,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
                 columns = [doc_ids[part], shard["start"] + offsets[part], lengths[part], ids]
                 yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards = read_manifest(spark, folder).select("path", "start").repartition(tasks)
+    manifest = read_manifest(spark, folder)
+    shards = manifest.select("path", "start").repartition(max(manifest.count(), 1))
     ids_type = "binary" if packed else "array<int>"
     return shards.mapInArrow(read, f"doc_id bigint, start bigint, n_tokens bigint, ids {ids_type}")
