@@ -51,9 +51,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids``, and count them in ``n_tokens``."""
-    encoded = Corpus(spark, sf_dir).piece_codec().encode(docs.select(*DOCUMENT_COLUMNS))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint")).drop("text")
+    """Replace each text by its SentencePiece ids, and tell whether decoding them restores it."""
+    return Corpus(spark, sf_dir).piece_codec().round_trip(docs.select(*DOCUMENT_COLUMNS))
 
 
 STAGES = [
