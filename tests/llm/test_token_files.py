@@ -6,6 +6,8 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
@@ -30,6 +32,22 @@ def encoder(tokenizer_dir):
     return TokenEncoder((tokenizer_dir / WORDS).read_text(encoding="utf-8"))
 
 
+@pytest.fixture(scope="module")
+def library(tokenizer_dir):
+    return Tokenizer.from_file(str(tokenizer_dir / WORDS))
+
+
+@given(
+    st.lists(
+        st.text() | st.text(st.characters(max_codepoint=0x30F)) | st.text("sÉß'.&| "), min_size=1
+    )
+)
+def test_the_shortcuts_give_the_librarys_ids_for_any_text(encoder, library, texts):
+    ids, offsets = encoder.encode(pa.array(texts))
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 def _stream(path, rows, end_id):
     tokenizer, start = Tokenizer.from_file(str(path)), 0
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0], (r[1] or "").encode())):

@@ -1,26 +1,28 @@
 """Turning texts into token ids with a vocabulary of the ``tokenizers`` library."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from windrow.llm.arrays import to_lists
-from windrow.llm.frames import slices
+from windrow.llm.arrays import offsets_of
 from windrow.llm.memo import WordMemo
 
-_PROBE = " It's  a\ttest,\r\nof 12 345 spaced \u0301words .\x0b\x0c ΟΔΟΣ <b> \n"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([!-&(-/:;?]{{0,3}})")
 
-# New words go to the library in lines of about this length, each followed by this rare word.
-_LINE_BYTES = 2**14
-_WORD_END = "\x01"
+# A vocabulary takes a shortcut only if that gives the library's ids for this text.
+_PROBE = f" It's  a\tTest,\r\nof 12 345 spaced ́words .\x0b ΟΔΟΣ <b> {_LATIN_LETTERS}?!) \n"
 
 
 class TokenEncoder:
     """Gives the library's ids, without added special tokens, truncation or padding.
 
-    A vocabulary that ignores white space encodes every word the same wherever it stands. Then
-    only words not seen before go to the library, which is several times faster.
+    A vocabulary that ignores white space encodes every word the same wherever it stands, so only
+    words not seen before are encoded. If it also normalises Latin letters one by one, plain words
+    go straight to its model. Together that is several times as fast as encoding whole texts.
     """
 
     def __init__(self, definition: str):
@@ -28,35 +30,45 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
-        by_word = [token for word in _PROBE.split() for token in self._ids(word)]
-        self._memo = WordMemo() if self._ids(_PROBE) == by_word else None
-        self._word_end = self._ids(_WORD_END)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        words, self._spellings = pa.array(_PROBE.split()), self._spell_letters()
+        if self._encode_words(words).values.to_pylist() != self._ids(_PROBE):
+            self._spellings = {}
+        by_word = self._encode_words(words).values.to_pylist() == self._ids(_PROBE)
+        self._memo = WordMemo() if by_word else None
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        encoded = [np.array(self._ids(text), np.int32) for text in texts.to_pylist()]
-        return pa.array(encoded, pa.list_(pa.int32()))
+    def _spell_letters(self) -> dict[int, str]:
+        """Return how each letter reaches the model, unless a word may hold a special token."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if not normalizer or not splitter or any(token.content[0] not in "<[" for token in added):
+            return {}
+        parts = map(splitter.pre_tokenize_str, map(normalizer.normalize_str, _LATIN_LETTERS))
+        return {ord(c): "".join(text for text, _ in own) for c, own in zip(_LATIN_LETTERS, parts)}
 
-    def _encode_line(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words in one call, unless one of them holds the id that marks their ends."""
-        line = f" {_WORD_END} ".join([*words.to_pylist(), ""])
-        ids = np.array(self._ids(line), np.int32)
-        ends = np.flatnonzero(np.isin(ids, self._word_end))
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        return to_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        lines = slices(words.cast(pa.large_string()), _LINE_BYTES)
-        return pa.concat_arrays(map(self._encode_line, lines))
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+        ids, offsets, marks = [], [0], {"": []}
+        for word in words.cast(pa.large_string()).to_numpy(zero_copy_only=False):
+            if plain := spellings and _PLAIN_WORD.fullmatch(word):
+                letters, mark = plain.groups()
+                if mark not in marks:
+                    marks[mark] = self._ids(mark)
+                ids += [token.id for token in tokenize(letters.translate(spellings))]
+                ids += marks[mark]
+            else:
+                ids += self._ids(word)
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the offsets between the texts."""
         if self._memo is None:
-            encoded = self._encode_each(texts)
-            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+            each = [np.array(self._ids(text), np.int32) for text in texts.to_pylist()]
+            return np.concatenate(each), offsets_of(list(map(len, each)))
         words = pc.ascii_split_whitespace(texts)
         ids, word_offsets = self._memo.encode(words.values, self._encode_words)
         return ids, word_offsets[words.offsets.to_numpy()]
