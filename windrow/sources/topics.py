@@ -107,7 +107,8 @@ class FolderTopic:
         """Return the first and last position and the name of each segment, in that order."""
         depth = absolute(spark, self.path).count("/") + 1
         file = F.regexp_replace("_metadata.file_path", "^file:///", "file:/")
-        segments = self.read(spark, "arrival_seq bigint").groupBy(F.split(file, "/")[depth])
+        segment = F.split(file, "/")[depth].alias("segment")
+        segments = self.read(spark, "arrival_seq bigint").groupBy(segment)
         extents = segments.agg(F.min("arrival_seq"), F.max("arrival_seq")).dropna().collect()
         return sorted((first, last, unquote(name)) for name, first, last in extents)
 
