@@ -13,7 +13,7 @@ from tests.brute_force.inputs import instant, json_object
 from tests.compare import Json, assert_rows, rows_of
 from tests.pipes import raw, typed
 from windrow.functions.event_time import mend_time_text
-from windrow.functions.json_text import member_text, without_members
+from windrow.functions.json_text import as_object, member_text, other_members
 from windrow.functions.messages import reading_message, with_flagged_message
 from windrow.functions.protobuf import as_reading, decode_frame, encode_frame
 from windrow.functions.strict_json import member, with_json_object
@@ -105,7 +105,7 @@ def test_members_are_taken_out_at_any_depth_however_they_are_spelled(spark, obje
     ]
     texts, payload = [json.dumps(value, **style) for value in objects], F.col("payload")
     result = _texts(spark, texts).select(
-        "arrival_seq", without_members(payload, ["a", '"']), member_text(payload, "é")
+        "arrival_seq", as_object(other_members(payload, ["a", '"'])), member_text(payload, "é")
     )
     for position, kept, found in rows_of(result):
         value = objects[position]

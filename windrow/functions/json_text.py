@@ -26,7 +26,6 @@ _NESTED = reduce(
 _REST = rf'(?:[^"\[\]{{}},]++|{_STRING}|{_NESTED})*+(?=[,}}])'
 _BEFORE_NAME = r'\s*+[{,]\s*+(?=")'
 
-_MANY_BRACKETS = rf"\A(?:[^\[{{]*+[\[{{]){{{_DEEPEST + 2}}}"
 _WITHIN_REACH = rf"\A(?:{_BEFORE_NAME}{_REST})*+\}}"
 
 
@@ -41,19 +40,21 @@ def _spelled(names: Sequence[str]) -> str:
 
 
 def _is_too_deep(text: Column) -> Column:
-    return text.rlike(_MANY_BRACKETS) & ~text.rlike(_WITHIN_REACH)
+    # Few texts have enough brackets for that, and counting them is much cheaper than the pattern.
+    braces, brackets = (F.substring_index(text, mark, _DEEPEST // 2) != text for mark in "{[")
+    return (braces | brackets) & ~text.rlike(_WITHIN_REACH)
 
 
 def _parsed(text: Column) -> Column:
     return F.try_parse_json(text).cast("map<string, variant>")
 
 
-def without_members(text: Column, names: Sequence[str]) -> Column:
-    """Return an object's text without its top-level members of these names."""
+def other_members(text: Column, names: Sequence[str]) -> Column:
+    """Return, as an array of texts, an object's top-level members but those of these names."""
     next_kept = rf"\G(?:{_BEFORE_NAME}{_spelled(names)}{_REST})*+{_BEFORE_NAME}({_REST})"
-    kept = F.array_join(F.regexp_extract_all(text, F.lit(next_kept), 1), ",")
-    printed = F.to_json(without(_parsed(text), names))
-    return F.when(_is_too_deep(text), printed).otherwise(F.concat(F.lit("{"), kept, F.lit("}")))
+    printed = F.regexp_extract_all(F.to_json(without(_parsed(text), names)), F.lit("(?s).(.+)."), 1)
+    found = F.regexp_extract_all(text, F.lit(next_kept), 1)
+    return F.when(_is_too_deep(text), printed).otherwise(found)
 
 
 def member_text(text: Column, name: str) -> Column:
@@ -65,7 +66,7 @@ def member_text(text: Column, name: str) -> Column:
     return F.when(_is_too_deep(text), printed).otherwise(F.rtrim(last, F.lit(" \t\r\n")))
 
 
-def with_member(text: Column, name: str, value_text: Column) -> Column:
-    """Put a member, given as JSON text, at the front of a result of :func:`without_members`."""
-    after_value = F.regexp_replace(F.substr(text, F.lit(2)), r'\A(?=")', ",")
-    return F.concat(F.lit(f"{{{json.dumps(name)}:"), value_text, after_value)
+def as_object(members: Column, **added: Column) -> Column:
+    """Return the text of an object: the ``added`` JSON texts by their names, then ``members``."""
+    first = (F.concat(F.lit(f"{json.dumps(name)}:"), text) for name, text in added.items())
+    return F.concat(F.lit("{"), F.concat_ws(",", *first, members), F.lit("}"))

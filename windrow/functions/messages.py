@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import evaluate_once, finite_entries
-from windrow.functions.json_text import member_text, with_member, without_members
+from windrow.functions.json_text import as_object, member_text, other_members
 from windrow.functions.strict_json import members
 
 # Field names of the wire format.
@@ -31,15 +31,10 @@ def reading_message() -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def surviving_fields(payload: str) -> Column:
-    """Return, as JSON text, the part of a valid raw message that its feature message keeps."""
-    return without_members(F.col(payload), ["doubles", "features"])
-
-
-def feature_message(surviving: Column, measures: Sequence[str]) -> Column:
-    """Return ``surviving`` with the row's ``average_<measure>`` columns as its ``features``."""
-    features = F.struct(*(feature_name(measure) for measure in measures))
-    return with_member(surviving, "features", F.to_json(features))
+def feature_message(measures: Sequence[str]) -> Column:
+    """Return a valid ``payload`` with the row's means as ``features``, in place of ``doubles``."""
+    features = F.to_json(F.struct(*map(feature_name, measures)))
+    return as_object(other_members(F.col("payload"), ["doubles", "features"]), features=features)
 
 
 def with_flagged_message(parsed: DataFrame, name: str) -> DataFrame:
@@ -50,9 +45,9 @@ def with_flagged_message(parsed: DataFrame, name: str) -> DataFrame:
     """
     others = F.array_remove(F.map_keys(members("document", "doubles")), PROCESSED_FLAG)
     payload, is_object = F.col("payload"), F.col("member_count").isNotNull()
-    doubles = without_members(F.col("_doubles"), [PROCESSED_FLAG])
-    flagged = with_member(doubles, PROCESSED_FLAG, F.lit("true"))
-    record = with_member(without_members(payload, ["doubles"]), "doubles", flagged)
+    measures = other_members(F.col("_doubles"), [PROCESSED_FLAG])
+    flagged = as_object(measures, **{PROCESSED_FLAG: F.lit("true")})
+    record = as_object(other_members(payload, ["doubles"]), doubles=flagged)
     envelope = F.when(is_object, F.to_json(F.struct(record.alias(ENVELOPE_FIELD))))
     counted = parsed.withColumn("member_count", F.array_size(others) + 1)
     found = counted.withColumn("_doubles", F.when(is_object, member_text(payload, "doubles")))

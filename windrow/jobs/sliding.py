@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.messages import feature_message, surviving_fields
+from windrow.functions.messages import feature_message
 from windrow.functions.strict_json import allow_repeated_names
 from windrow.operators.decoding import screen_messages, usable_readings, valid_messages
 from windrow.operators.sliding import SlidingWindows
@@ -52,8 +52,8 @@ def publish_sliding_features(
         also = ["payload", PARTITION]
         readings, faulty = screen_messages(batch.rows, keys, measures, also, batch.hold)
         batch.deliver(faulty.drop(PARTITION), quarantine)
-        message = feature_message(surviving_fields("payload"), measures)
-        batch.deliver(closing.add(batch, readings).withColumn("payload", message), sink)
+        closed = closing.add(batch, readings)
+        batch.deliver(closed.withColumn("payload", feature_message(measures)), sink)
 
     run_topic(spark, source, with_partition(RAW_MESSAGES), handle, stream)
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.messages import feature_message, feature_name, surviving_fields
+from windrow.functions.messages import feature_message, feature_name
 from windrow.functions.protobuf import encode_frame
 from windrow.operators.chunks import with_arrival_number
 from windrow.operators.decoding import (
@@ -71,8 +71,7 @@ def publish_trailing_features(
         # The queues never read the payloads, so these go around the sort and the Python workers.
         features = fold_batch(batch, readings.drop("payload"), keys, queue).drop(*measures)
         features = features.join(readings.select("arrival_seq", "payload"), "arrival_seq")
-        message = feature_message(surviving_fields("payload"), measures)
-        batch.deliver(features.withColumn("payload", message), sink)
+        batch.deliver(features.withColumn("payload", feature_message(measures)), sink)
 
     run_topic(spark, source, RAW_MESSAGES, handle, stream)
 

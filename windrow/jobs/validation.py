@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.columns import evaluate_once
 from windrow.functions.event_time import mend_time_text, parse_event_time, utc_date
-from windrow.functions.json_text import with_member, without_members
+from windrow.functions.json_text import as_object, other_members
 from windrow.functions.messages import DECLARED_FIELDS
 from windrow.functions.strict_json import allow_repeated_names, members, without
 from windrow.operators.decoding import (
@@ -120,8 +120,8 @@ def salvage_messages(
     sloppy = usable(check_messages(messages, measures), measures).where(F.col("status") != OK)
     mended = evaluate_once(sloppy, {"_mended": mend_time_text(F.col("reading_time"))})
     timed = mended.withColumn("event_time", parse_event_time(F.col("_mended")))
-    others = without_members(F.col("payload"), ["timestamp"])
-    payload = with_member(others, "timestamp", F.format_string('"%s"', "_mended"))
+    others = other_members(F.col("payload"), ["timestamp"])
+    payload = as_object(others, timestamp=F.format_string('"%s"', "_mended"))
     salvaged = usable(timed, ["event_time"]).withColumn("payload", payload)
     original = F.col("reading_time").alias("original_time")
 
@@ -141,7 +141,7 @@ def store_decoded_messages(
 ) -> DataFrame:
     """Decode raw JSON once into a typed table; undeclared fields are kept in ``extra_json``."""
     allow_repeated_names(messages.sparkSession)
-    extras = F.when(F.isnotnull("document"), without_members(F.col("payload"), DECLARED_FIELDS))
+    extras = as_object(other_members(F.col("payload"), DECLARED_FIELDS))
     typed = check_messages(messages, measures).select(
         "arrival_seq",
         "received_at",
@@ -151,7 +151,7 @@ def store_decoded_messages(
         F.unix_millis("event_time").alias("event_ms"),
         *measures,
         F.size(without(members("document"), DECLARED_FIELDS)).alias("extra_count"),
-        extras.alias("extra_json"),
+        F.when(F.isnotnull("document"), extras).alias("extra_json"),
         "status",
         _if_faulty(F.col("payload")).alias("payload"),
     )
