@@ -10,6 +10,8 @@ from windrow.functions.strict_json import allow_repeated_names
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more classes than the default of 100, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # These apply unless the cluster, spark-submit or the caller has set them.
