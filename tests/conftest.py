@@ -14,7 +14,14 @@ from tests.runs import CASE, Result, run_query
 from windrow.operators.chunks import MIN_CHUNK_ROWS_SETTING
 from windrow.session import build_session
 
-hypothesis.settings.register_profile("spark", deadline=None, database=None)
+# Queries run in the background meanwhile, so the time that an example takes says nothing.
+hypothesis.settings.register_profile(
+    "spark",
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
 hypothesis.settings.load_profile("spark")
 
 

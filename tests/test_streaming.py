@@ -173,10 +173,13 @@ def test_the_binary_job_quarantines_frames_as_they_came(spark, pipes):
 
 
 def test_the_forwarding_job_saves_its_progress_once_a_minute(spark, pipes, monkeypatch):
-    def refuse(writer, **trigger):
-        raise RuntimeError(trigger)
+    def refuse_intervals(writer, **trigger):
+        if "processingTime" in trigger:
+            raise RuntimeError(trigger)
+        return set_trigger(writer, **trigger)
 
-    monkeypatch.setattr(DataStreamWriter, "trigger", refuse)
+    set_trigger = DataStreamWriter.trigger
+    monkeypatch.setattr(DataStreamWriter, "trigger", refuse_intervals)
     following = replace(pipes.stream, follow=True)
     with pytest.raises(RuntimeError, match="'processingTime': '60 seconds'"):
         ingestion.forward_records(spark, pipes.source, pipes.sink, pipes.quarantine, following)
