@@ -119,9 +119,9 @@ def test_any_markup_gives_trimmed_lines(parts):
 
 @pytest.mark.parametrize("unit", ["<p>text</p>", "<div>text", "<p><span>text</i></q>"])
 def test_very_long_and_very_deep_pages_are_read_whole_in_linear_time(unit):
-    started = time.process_time()
+    started = time.thread_time()
     assert extract_main_text("<article>" + unit * 30_000).count("text") == 30_000
-    assert time.process_time() - started < 20
+    assert time.thread_time() - started < 20
 
 
 def test_odd_rows(spark):

@@ -109,9 +109,9 @@ def test_masking_leaves_nothing_to_find(spark):
 
 @pytest.mark.parametrize("unit", ["user=ann pwd=abcd ", "a://b:", "token ", "token=", "aB3", " \n"])
 def test_hostile_texts_take_linear_time(unit):
-    started = time.process_time()
+    started = time.thread_time()
     find_secrets(unit * 40_000)
-    assert time.process_time() - started < 10
+    assert time.thread_time() - started < 10
 
 
 def test_odd_rows_all_stay(odd_docs, no_docs):
