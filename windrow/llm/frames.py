@@ -31,9 +31,11 @@ def slice_bounds(sizes: np.ndarray, limit: int, rows: int = _SLICE_ROWS) -> Iter
         start = end
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
+def slices(
+    texts: pa.Array, limit: int = SLICE_BYTES, rows: int = _SLICE_ROWS
+) -> Iterator[pa.Array]:
     """Yield all texts, whole and in order, about ``limit`` bytes at a time."""
-    return (texts[part] for part in slice_bounds(pc.binary_length(texts).to_numpy(), limit))
+    return (texts[part] for part in slice_bounds(pc.binary_length(texts).to_numpy(), limit, rows))
 
 
 def whole_text(column: Column | str) -> Column:

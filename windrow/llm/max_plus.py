@@ -7,7 +7,8 @@ import numpy as np
 
 def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Score the best way through two stretches, from each entry state to each exit state."""
-    return (left[:, :, None] + right[None, :, :]).max(axis=1)
+    passable = np.isfinite(left).any(axis=0) & np.isfinite(right).any(axis=1)
+    return (left[:, passable, None] + right[None, passable, :]).max(axis=1, initial=-np.inf)
 
 
 def best_states(matrices: Sequence[np.ndarray]) -> list[int]:

@@ -6,6 +6,8 @@ every two neighbours, taken by themselves, as they are. All other neighbours the
 infinity, and the max-plus path gives the same ids as the ``sentencepiece`` library.
 """
 
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +16,8 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from windrow.llm.arrays import GOLDEN, bytes_of, offsets_of, owners_of, ranges, to_lists
+from windrow.llm.frames import slice_bounds, slices
+from windrow.llm.max_plus import product
 from windrow.llm.memo import WordMemo
 
 _SPACE_MARK = "▁"
@@ -22,6 +26,20 @@ _PROBE = " ﬁne  Ａ\u0301\t½\n "
 _FOREIGN = 0
 _VERDICT_BITS = 21
 
+# In a run of spaces or dashes, over a hundred pieces cross every cut and fifteen end everywhere.
+# These sizes keep the lattices of such text within about 100 MB.
+_STRETCH_SYMBOLS = 256
+_TRANSFER_BYTES_AT_ONCE = 2**11
+_RUN_BYTES_AT_ONCE = 2**18
+
+
+class Transfer(NamedTuple):
+    """The best score from each entry state of a stretch to each exit state."""
+
+    scores: np.ndarray
+    # How many characters beyond the stretch each exit state ends.
+    overhangs: np.ndarray
+
 
 class _Paths(NamedTuple):
     """For each position of some lanes: the score of the best path to it, and its last piece."""
@@ -148,6 +166,9 @@ class PieceLattice:
         return _Paths(scores, last, origins)
 
     def _encode_runs(self, runs: pa.Array) -> pa.ListArray:
+        return pa.concat_arrays(map(self._trace, slices(runs, _RUN_BYTES_AT_ONCE, len(runs))))
+
+    def _trace(self, runs: pa.Array) -> pa.ListArray:
         """Find the best path through each run of symbols, and trace it back."""
         data, offsets = bytes_of(runs)
         lengths = np.diff(offsets) // self._symbol_of.itemsize
@@ -196,17 +217,12 @@ class PieceLattice:
         cuts = self.longest + np.flatnonzero(inner)
         head, tail = (cuts[0], cuts[-1]) if len(cuts) else (len(symbols), len(symbols))
         foreign = np.full(int(head < tail), _FOREIGN, symbols.dtype)
-        return np.concatenate([[_FOREIGN], symbols[:head], foreign, symbols[tail:]])
+        return np.concatenate([symbols[:head], foreign, symbols[tail:]])
 
-    def transfers(self, windows: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Return for each chunk its transfer matrix, and how far each exit state overhangs it.
-
-        A window is a chunk with ``longest`` characters of context on both sides. The states at a
-        cut are the pieces that could hold the character before it, in an order on which the two
-        chunks agree. A matrix scores the best path from each entry state to each exit state.
-        """
-        shrunk = [self._without_interior(window) for window in windows]
-        symbols, bounds = np.concatenate(shrunk), offsets_of(list(map(len, shrunk)))
+    def _short_transfers(self, stretches: list[bytes]) -> Iterator[Transfer]:
+        """Run one lane from each entry state of each stretch to its end."""
+        parts = [np.append(_FOREIGN, np.frombuffer(s, self._symbol_of.dtype)) for s in stretches]
+        symbols, bounds = np.concatenate(parts), offsets_of(list(map(len, parts)))
         ends, pieces = self._edges(symbols)
         order = np.lexsort([pieces, ends])
         ends, pieces = ends[order], pieces[order]
@@ -224,15 +240,34 @@ class PieceLattice:
         lengths = bounds[1:][entry_chunk] - ends[entries] - 1
         paths = self._forward(symbols[ranges(ends[entries] + 1, lengths)], lengths, pieces[entries])
 
-        result = []
         for chunk, last_position in enumerate(last_positions):
             lanes, own_exits = np.flatnonzero(entry_chunk == chunk), exits[exit_chunk == chunk]
             distance = ends[own_exits] - ends[entries[lanes], None]
             at = paths.origins[lanes, None] + np.maximum(distance, 0)
             reached = (distance >= 0) & (paths.last[at] == pieces[own_exits])
-            matrix = np.where(reached, paths.scores[at], -np.inf)
-            result.append((matrix, ends[own_exits] - last_position))
-        return result
+            scores = np.where(reached, paths.scores[at], -np.inf)
+            yield Transfer(scores, ends[own_exits] - last_position)
+
+    def _stretches(self, window: str) -> list[bytes]:
+        """Cut what matters of a window into short ones, each with context of its own."""
+        symbols, context = self._without_interior(window), 2 * self.longest
+        starts = range(0, len(symbols) - context, _STRETCH_SYMBOLS)
+        return [symbols[start : start + _STRETCH_SYMBOLS + context].tobytes() for start in starts]
+
+    def transfers(self, windows: list[str]) -> Iterator[Transfer]:
+        """Yield the transfer of each chunk, given with ``longest`` characters of context each side.
+
+        The states at a cut are the pieces that could hold the character before it, in an order on
+        which the two sides agree. A chunk's matrix is the product of those of its stretches.
+        """
+        chains = [self._stretches(window) for window in windows]
+        for part in slice_bounds(list(map(len, chains)), 128):
+            distinct, known = list({stretch for chain in chains[part] for stretch in chain}), {}
+            for some in slice_bounds(list(map(len, distinct)), _TRANSFER_BYTES_AT_ONCE):
+                known.update(zip(distinct[some], self._short_transfers(distinct[some])))
+            for chain in chains[part]:
+                scores = reduce(product, (known[stretch].scores for stretch in chain))
+                yield Transfer(scores, known[chain[-1]].overhangs)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Return the bytes that each list of ids spells, without the model's leading space."""
