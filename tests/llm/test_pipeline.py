@@ -56,10 +56,10 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path, toke
     library = SentencePieceProcessor(model_file=str(tokenizer_dir / "piece_bpe_32k.model"))
     encoded = encode(spark, with_clashes(docs), corpus).drop("lang", "source", "n_chars")
     ids = [(doc_id, library.encode(text or "")) for doc_id, text in expected["secrets"]]
-    assert_rows(encoded, [(*row, len(row[1]), True) for row in ids])
+    assert_rows(encoded, [(*row, True, len(row[1])) for row in ids])
 
 
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, _write_corpus(spark, tmp_path, []))
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "ids", "n_tokens", "restored"]
+    assert result.columns == ["doc_id", "lang", "source", "n_chars", "ids", "restored", "n_tokens"]
     assert rows_of(result) == []

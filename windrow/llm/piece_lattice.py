@@ -24,7 +24,9 @@ _SPACE_MARK = "▁"
 _PROBE = " ﬁne  Ａ\u0301\t½\n "
 # The symbol of all characters that occur in no piece.
 _FOREIGN = 0
-_VERDICT_BITS = 21
+# The sizes of the caches in each Python worker.
+_VERDICT_BITS = 20
+_MEMO_BYTES = 16 * 2**20
 
 # In a run of spaces or dashes, over a hundred pieces cross every cut and fifteen end everywhere.
 # These sizes keep the lattices of such text within about 100 MB.
@@ -85,7 +87,7 @@ class PieceLattice:
         for byte, piece in enumerate(self._byte_ids):
             surfaces[piece] = bytes([byte])
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._memo, self._verdicts = WordMemo(), None
+        self._memo, self._verdicts = WordMemo(_MEMO_BYTES), None
 
     def _index_pieces(self, spellings: list[list[int]]) -> None:
         """Build a trie of the pieces read backwards, and note which symbols adjoin in any."""

@@ -8,10 +8,12 @@ really do. Then each chunk is traced back on its own, and the ids are put togeth
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from windrow.llm.arrays import to_struct
 from windrow.llm.frames import (
     SLICE_BYTES,
     map_texts,
@@ -20,15 +22,19 @@ from windrow.llm.frames import (
     slice_bounds,
     unused_name,
     whole_text,
+    with_fields,
 )
 from windrow.llm.max_plus import best_states
 from windrow.llm.piece_lattice import PieceLattice
 
-# The larger a slice of texts is, the more of its words are repeats.
-_SLICE_BYTES = 3 * SLICE_BYTES
 _TRANSFER = pa.struct({"scores": pa.list_(pa.float64()), "overhangs": pa.list_(pa.int64())})
 
 
+def _spaced(text: str) -> Column:
+    """Give a text the leading space that the model expects. An empty one becomes null."""
+    return F.when(F.octet_length(text) > 0, F.concat(F.lit(" "), text))
+
+
 def _settle_cuts(chunks: pa.Table) -> pa.Table:
     """Find, from one document's matrices, by how much a piece overhangs each cut."""
     chunks = chunks.sort_by("chunk")
@@ -52,7 +58,7 @@ class PieceCodec:
 
     def _trace(self, text: Column) -> Column:
         lattice = self._lattice
-        return map_texts(text, lambda part: lattice.value.encode(part), "array<int>", _SLICE_BYTES)
+        return map_texts(text, lambda part: lattice.value.encode(part), "array<int>")
 
     def _transfer(self, window: str) -> Column:
         lattice = self._lattice
@@ -94,6 +100,15 @@ class PieceCodec:
             .agg(F.flatten(in_order["ids"]).alias("ids"))
         )
 
+    def _short_and_long(self, docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
+        """Return the rows that fit into one chunk as they are, and the others with ``ids``."""
+        document = unused_name(docs, "document")
+        is_long = F.zeroifnull(F.octet_length(text)) >= self._chunk_chars
+        long = docs.where(is_long).withColumn(document, row_key(text))
+        texts = long.select(document, whole_text(_spaced(text))).toDF("document", "text")
+        ids = self._encode_in_chunks(texts).toDF(document, "ids")
+        return docs.where(~is_long), long.join(ids, document).drop(document)
+
     def encode(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``ids`` to every row of ``docs`` (doc_id, text), replacing a column of that name.
 
@@ -101,14 +116,8 @@ class PieceCodec:
         texts get none. Rows with null or repeated ids all stay, and an empty table stays empty. A
         text that fits into one chunk has no cut to settle, and is traced without a shuffle.
         """
-        docs, document = docs.drop("ids"), unused_name(docs, "document")
-        size = F.zeroifnull(F.octet_length(text))
-        spaced = F.when(size > 0, F.concat(F.lit(" "), text))
-        short = docs.where(size < self._chunk_chars).withColumn("ids", self._trace(spaced))
-        long = docs.where(size >= self._chunk_chars).withColumn(document, row_key(text))
-        texts = long.select(document, whole_text(spaced)).toDF("document", "text")
-        ids = self._encode_in_chunks(texts).toDF(document, "ids")
-        return short.unionByName(long.join(ids, document).drop(document))
+        short, long = self._short_and_long(docs.drop("ids"), text)
+        return short.withColumn("ids", self._trace(_spaced(text))).unionByName(long)
 
     def decode(self, ids: Column | str) -> Column:
         """Return the text that an array of ids spells; null and empty arrays spell the empty text.
@@ -120,15 +129,24 @@ class PieceCodec:
 
         @F.arrow_udf("binary")
         def spell(lists: pa.Array) -> pa.Array:
-            parts = slice_bounds(lists.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES)
+            parts = slice_bounds(lists.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES // 4)
             return pa.concat_arrays([lattice.value.decode(lists[part]) for part in parts])
 
         return F.make_valid_utf8(spell(ids).cast("string"))
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by ``ids`` and ``n_tokens``; ``restored`` tells if they decode to it."""
-        digest = unused_name(docs, "digest")
-        encoded = self.encode(docs.withColumn(digest, F.xxhash64(whole_text("text"))))
-        n_tokens, decoded = F.size("ids").cast("bigint"), F.xxhash64(self.decode("ids"))
-        checked = encoded.withColumns({"n_tokens": n_tokens, "restored": decoded == F.col(digest)})
-        return checked.drop("text", digest)
+        lattice, digest = self._lattice, unused_name(docs, "digest")
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            """Two functions in a row would each take a Python worker, and its memory."""
+            ids = lattice.value.encode(texts)
+            given = pc.binary_replace_slice(texts.cast(pa.binary()), 0, 1, b"")
+            return to_struct(ids=ids, restored=pc.equal(lattice.value.decode(ids), given))
+
+        docs = docs.drop("ids", "restored").withColumn(digest, F.xxhash64(whole_text("text")))
+        short, long = self._short_and_long(docs, "text")
+        results = map_texts(_spaced("text"), both_ways, "ids array<int>, restored boolean")
+        long = long.withColumn("restored", F.xxhash64(self.decode("ids")) == F.col(digest))
+        both = with_fields(short, results).unionByName(long).drop("text", digest)
+        return both.withColumn("n_tokens", F.size("ids").cast("bigint"))
