@@ -12,43 +12,65 @@ from windrow.operators.chunks import least_chunk_rows
 # A key that is not among the four largest per partition holds under a quarter of a task's share.
 _BUSY_KEYS_PER_PARTITION = 4
 
+SALT = "_salt"
 
-def join_spread(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Column | str,
-    how: str = "inner",
-    counts: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``rows`` to ``lookup``, inner or left, and share the rows of busy keys among tasks.
 
-    ``counts``, by default the lookup itself, gives each key's number of rows as ``count``. Rows of
-    the largest keys are salted by a hash of ``spread_by``, and their lookup rows are copied to each
-    salt. The counts only decide the balance, never the result. What is fetched and broadcast is two
-    numbers for each of a few keys per shuffle partition.
-    """
-    spark = rows.sparkSession
+def _salts_of_busy_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Return a broadcast table of the largest keys' numbers of salts; None if no key is busy."""
+    spark = counts.sparkSession
     partitions, least = int(spark.conf.get("spark.sql.shuffle.partitions")), least_chunk_rows(spark)
-    digest = F.xxhash64(*keys).alias("_digest")
-    large = (lookup if counts is None else counts).where(F.col("count") > least)
-    largest = large.select(digest, "count").orderBy(F.desc("count"))
-    busy = dict(largest.take(_BUSY_KEYS_PER_PARTITION * partitions))
+    large = counts.where(F.col("count") > least).select(F.xxhash64(*keys), "count")
+    busy = dict(large.orderBy(F.desc("count")).take(_BUSY_KEYS_PER_PARTITION * partitions))
     if not busy:
-        return rows.join(lookup, list(keys), how)
-
+        return None
     salts = [
         {"_digest": key, "_salts": min(math.ceil(count / least), partitions)}
         for key, count in busy.items()
     ]
     as_rows = F.from_json(F.lit(json.dumps(salts)), "array<struct<_digest: bigint, _salts: int>>")
-    salting = F.broadcast(spark.range(1, numPartitions=1).select(F.inline(as_rows)))
-    salt_count = F.coalesce("_salts", F.lit(1))
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(as_rows)))
+
+
+def salt_busy_keys(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    counts: DataFrame,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Return both tables, and the columns on which they match without any busy value.
+
+    ``counts`` gives each key's number of rows as ``count``. Rows of the largest keys are salted by
+    a hash of ``spread_by``, and their lookup rows are copied to each salt. Without a busy key,
+    nothing is added. What is fetched and broadcast is two numbers for each of a few keys per
+    shuffle partition.
+    """
+    salting, salt_count = _salts_of_busy_keys(counts, keys), F.coalesce("_salts", F.lit(1))
+    if salting is None:
+        return rows, lookup, list(keys)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", digest).join(salting, "_digest", "left")
-        return marked.withColumn("_salt", salt).drop("_digest", "_salts")
+        marked = side.withColumn("_digest", F.xxhash64(*keys)).join(salting, "_digest", "left")
+        return marked.withColumn(SALT, salt).drop("_digest", "_salts")
 
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), salt_count).cast("int"))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread, copied, [*keys, SALT]
+
+
+def join_spread(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to ``lookup``, inner or left, and share the rows of busy keys among tasks.
+
+    The arguments are those of :func:`salt_busy_keys`, and ``counts`` is by default the lookup
+    itself. The counts only decide the balance, never the result.
+    """
+    counts = lookup if counts is None else counts
+    rows, lookup, salted_keys = salt_busy_keys(rows, lookup, keys, spread_by, counts)
+    return rows.join(lookup, salted_keys, how).drop(SALT)
