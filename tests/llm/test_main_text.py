@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import frame, prose, stored, with_clashes
-from windrow.llm.main_text import extract_main_text, with_main_text
+from windrow.llm.main_text import (
+    PRIOR_WEIGHTS,
+    extract_main_text,
+    fit_block_weights,
+    with_main_text,
+)
 from windrow.llm.mincut import source_side
 from windrow.llm.queries import page_main_text
 
@@ -133,6 +138,33 @@ def test_odd_rows(spark):
     assert rows_of(with_main_text(table.limit(0))) == []
 
 
+def _reading_list(seed: int) -> tuple[str, str]:
+    """Return a page whose article is mostly links, and its main text."""
+    lines = [prose(4, seed), prose(40, -seed), *(prose(9, (seed, n)) for n in range(5 + seed % 4))]
+    links = "".join(f'<li><a href="/read">{line}</a></li>' for line in lines[2:])
+    article = f"<article><h1>{lines[0]}</h1><p>{lines[1]}</p><ul>{links}</ul></article>"
+    return f"<div>{LINKS}</div>{article}<div>{ASIDE}</div>{NOTICE}", "\n".join(lines)
+
+
+def test_fitted_weights_get_held_out_pages_right_that_the_prior_gets_wrong(spark):
+    training, held_out = (
+        spark.createDataFrame(list(map(_reading_list, seeds)), "html string, text string")
+        for seeds in (range(1, 60), range(60, 80))
+    )
+    expected = rows_of(held_out)
+    assert not set(rows_of(with_main_text(held_out))) & set(expected)
+    weights = fit_block_weights(with_clashes(training))
+    assert_rows(with_main_text(held_out, weights=weights), expected)
+    assert weights.in_boilerplate == PRIOR_WEIGHTS.in_boilerplate
+    assert weights == fit_block_weights(training.repartition(3))
+
+
+def test_without_labelled_blocks_the_weights_stay(spark):
+    rows = [(STORY, None), (None, "a"), ("", "")]
+    pages = spark.createDataFrame(rows, "html string, text string")
+    assert fit_block_weights(pages) == fit_block_weights(pages.limit(0)) == PRIOR_WEIGHTS
+
+
 def test_the_sample_pages_give_the_blocks_of_their_article_element(spark, data_dir):
     def article(page: str) -> str:
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", "")

@@ -5,19 +5,29 @@ capacity from the source or to the sink. Blocks that follow each other, or are s
 tree, are tied by edges that cost more to cut the closer they are. The minimum cut is the labelling
 that agrees best with both: a short line or a lone link inside an article stays, a long sentence
 inside a menu goes.
+
+The classifier starts from weights that suit common layouts, and can be fitted to pages whose main
+text is known.
 """
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
+from operator import mul
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from windrow.llm.frames import map_texts
-from windrow.llm.html_blocks import Block, Page
+from windrow.llm.frames import map_texts, whole_text
+from windrow.llm.html_blocks import Page
 from windrow.llm.mincut import source_side
 from windrow.llm.page_layout import Layout
+from windrow.llm.training import fit_logistic
 
 # Phrases of legal and advertising notices.
 _NOTICE = re.compile(
@@ -26,36 +36,92 @@ _NOTICE = re.compile(
 )
 _LONGEST_NOTICE = 400
 
-# The classifier: what each feature of a block adds to the log-odds that it is content.
-_WEIGHTS = {
-    "any": -2.0,
-    "in_main_region": 4.0,
-    "in_article": 1.5,
-    "in_boilerplate": -14.0,
-    "headline": 2.5,
-    "length": 1.5,
-    "link_share": -6.5,
-    "notice": -4.5,
-}
 # The cost of giving two sibling blocks different labels.
 _SMOOTHNESS = 1.5
 _CAPACITY_PER_UNIT = 100
 
+# For fitting, features are rounded to so many steps. That leaves under 30,000 kinds of examples.
+_FEATURE_STEPS = 20
+_EXAMPLES = pa.schema({"steps": pa.list_(pa.int32()), "content": pa.bool_(), "blocks": pa.int64()})
+
+
+class BlockFeatures(NamedTuple):
+    """What is known of a block, each from 0 to 1; or the weights that a classifier gives these."""
+
+    constant: float
+    in_main_region: float
+    in_article: float
+    in_boilerplate: float
+    headline: float
+    length: float
+    link_share: float
+    notice: float
+
+
+# What each feature adds to the log-odds that a block is content, before any fitting.
+PRIOR_WEIGHTS = BlockFeatures(
+    constant=-2.0,
+    in_main_region=4.0,
+    in_article=1.5,
+    in_boilerplate=-14.0,
+    headline=2.5,
+    length=1.5,
+    link_share=-6.5,
+    notice=-4.5,
+)
 
-def _log_odds(layout: Layout, number: int, block: Block) -> float:
-    holder, text = block.holder.number, block.text
-    could_be_notice = not layout.in_article[holder] and len(text) <= _LONGEST_NOTICE
-    features = {
-        "any": 1,
-        "in_main_region": number in layout.main_region,
-        "in_article": layout.in_article[holder],
-        "in_boilerplate": layout.in_boilerplate[holder],
-        "headline": number == layout.headline,
-        "length": min(math.log2(1 + len(text) / 25) / 3, 1),
-        "link_share": block.link_share,
-        "notice": could_be_notice and bool(_NOTICE.search(text)),
-    }
-    return sum(_WEIGHTS[name] * value for name, value in features.items())
+
+def _block_features(page: Page) -> Iterator[BlockFeatures]:
+    layout = Layout(page)
+    for number, block in enumerate(page.blocks):
+        holder, text = block.holder.number, block.text
+        could_be_notice = not layout.in_article[holder] and len(text) <= _LONGEST_NOTICE
+        yield BlockFeatures(
+            constant=1,
+            in_main_region=number in layout.main_region,
+            in_article=layout.in_article[holder],
+            in_boilerplate=layout.in_boilerplate[holder],
+            headline=number == layout.headline,
+            length=min(math.log2(1 + len(text) / 25) / 3, 1),
+            link_share=block.link_share,
+            notice=could_be_notice and bool(_NOTICE.search(text)),
+        )
+
+
+def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count, within each batch of pages, the blocks with the same features and label."""
+    for batch in batches:
+        counts = Counter()
+        for markup, text in zip(batch["html"].to_pylist(), batch["text"].to_pylist()):
+            page, lines = Page(markup), {" ".join(line.split()) for line in text.split("\n")}
+            for block, features in zip(page.blocks, _block_features(page)):
+                steps = tuple(round(_FEATURE_STEPS * value) for value in features)
+                counts[steps, block.text in lines] += 1
+        if counts:
+            yield pa.record_batch([*zip(*counts), list(counts.values())], _EXAMPLES)
+
+
+def fit_block_weights(pages: DataFrame, html: str = "html", text: str = "text") -> BlockFeatures:
+    """Fit the classifier to all ``pages``, whose ``text`` has their content blocks, one per line.
+
+    Like blocks are counted together, so what is fetched does not grow with the pages. A page with
+    a null text is not labelled and is ignored; one with an empty text is all boilerplate. Repeated
+    pages count each time. A feature that no block has keeps its prior weight, as all do if the
+    table is empty.
+    """
+    examples = (
+        pages.where(F.isnotnull(text))
+        .select(whole_text(html).alias("html"), whole_text(text).alias("text"))
+        .mapInArrow(_count_examples, from_arrow_schema(_EXAMPLES))
+        .groupBy("steps", "content")
+        .sum("blocks")
+        .collect()
+    )
+    if not examples:
+        return PRIOR_WEIGHTS
+    steps, content, blocks = map(np.array, zip(*sorted(examples)))
+    fitted = fit_logistic(steps / _FEATURE_STEPS, content, blocks, np.array(PRIOR_WEIGHTS))
+    return BlockFeatures(*fitted.tolist())
 
 
 def _smoothness_edges(page: Page) -> Iterator[tuple[int, int, int]]:
@@ -71,16 +137,17 @@ def _smoothness_edges(page: Page) -> Iterator[tuple[int, int, int]]:
         last_sibling[element.parent, element.tag] = number
 
 
-def extract_main_text(markup: str) -> str:
+def extract_main_text(markup: str, weights: BlockFeatures = PRIOR_WEIGHTS) -> str:
     page = Page(markup)
-    layout = Layout(page)
-    log_odds = (_log_odds(layout, number, block) for number, block in enumerate(page.blocks))
+    log_odds = (sum(map(mul, weights, features)) for features in _block_features(page))
     terminal = [round(_CAPACITY_PER_UNIT * value) for value in log_odds]
     content = source_side(terminal, _smoothness_edges(page))
     return "\n".join(block.text for block, keep in zip(page.blocks, content) if keep)
 
 
-def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
+def with_main_text(
+    pages: DataFrame, html: str = "html", weights: BlockFeatures = PRIOR_WEIGHTS
+) -> DataFrame:
     """Add ``text``: the content blocks of each whole page, one per line, without a shuffle.
 
     Character references are decoded, and white space inside a block becomes one space. A null or
@@ -90,6 +157,7 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """
 
     def extract(markups: pa.Array) -> pa.Array:
-        return pa.array(map(extract_main_text, markups.to_pylist()), pa.string())
+        texts = (extract_main_text(markup, weights) for markup in markups.to_pylist())
+        return pa.array(texts, pa.string())
 
     return pages.withColumn("text", map_texts(html, extract, "string"))

@@ -70,6 +70,20 @@ def positive_share(labels: DataFrame, expected: float) -> float:
     return (positives + expected) / (negatives + positives + 1)
 
 
+def fit_logistic(
+    design: np.ndarray, labels: np.ndarray, weights: np.ndarray, prior: np.ndarray
+) -> np.ndarray:
+    """Return the coefficients of a weighted logistic regression, drawn a little to ``prior``."""
+    fitted, ridge = prior.astype(float), _RIDGE * np.eye(len(prior))
+    for _ in range(_NEWTON_STEPS):
+        chance = np.exp(-np.logaddexp(0, -design @ fitted))
+        gradient = design.T @ (weights * (labels - chance)) - ridge @ (fitted - prior)
+        curvature = (design.T * weights * chance * (1 - chance)) @ design + ridge
+        step = np.linalg.solve(curvature, gradient)
+        fitted += step / max(1, np.abs(step).max() / 2)
+    return fitted
+
+
 @dataclass(frozen=True)
 class Calibration:
     """A logistic curve that turns a few statistics of a text into the probability of label 1."""
@@ -95,13 +109,7 @@ class Calibration:
         statistics, labels = statistics[order], labels[order]
         weights = (np.array([1 - share, share]) * len(labels) / counts)[labels]
         design = np.column_stack([np.ones(len(labels)), statistics])
-        fitted, ridge = np.zeros(design.shape[1]), _RIDGE * np.eye(design.shape[1])
-        for _ in range(_NEWTON_STEPS):
-            chance = np.exp(-np.logaddexp(0, -design @ fitted))
-            gradient = design.T @ (weights * (labels - chance)) - ridge @ fitted
-            curvature = (design.T * weights * chance * (1 - chance)) @ design + ridge
-            step = np.linalg.solve(curvature, gradient)
-            fitted += step / max(1, np.abs(step).max() / 2)
+        fitted = fit_logistic(design, labels, weights, np.zeros(design.shape[1]))
         return cls(float(fitted[0]), tuple(fitted[1:].tolist()))
 
     def probability(self, *statistics: Column) -> Column:
