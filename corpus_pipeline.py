@@ -1,7 +1,8 @@
 """From crawled documents to token ids: the stages of a training-data pipeline.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder, from
-which it reads labels or benchmarks. Its result is stored before the next stage starts.
+which it reads labels or benchmarks. Its result is stored before the next stage starts, in a numbered
+folder under OUTPUT. A run that has failed goes on from there when it is started again.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 
@@ -21,7 +22,7 @@ from windrow.llm.queries import TOXIC_FROM
 from windrow.llm.secret_scan import redact_secrets
 from windrow.llm.toxicity import fit_toxicity, with_toxicity
 from windrow.session import build_session
-from windrow.storage import stage
+from windrow.storage import exists, scratch_folder, write_once
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,20 +65,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents, through Parquet in the shared folder."""
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply the stages whose results ``output`` does not hold yet, and return the last result.
+
+    A stage's Parquet folder appears only when it is complete, so one that exists is taken as it is.
+    Another corpus therefore needs another ``output``.
+    """
     docs = Corpus(spark, sf_dir).texts()
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for number, (name, apply) in enumerate(STAGES, 1):
+        path = f"{output.rstrip('/')}/{number}-{name}"
+        if not exists(spark, path):
+            write_once(spark, apply(spark, docs, sf_dir).write, path)
+        docs = spark.read.parquet(path)
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the corpus's documents, through Parquet in the shared folder."""
+    return run_into(spark, sf_dir, scratch_folder(spark, "pipeline").path)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("corpus", help="the folder with the documents, labels and benchmark tables")
-    parser.add_argument("output", help="a new folder for the encoded documents")
+    parser.add_argument("output", help="a folder for the stages' results: new, or of a failed run")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.corpus).write.parquet(arguments.output)
+    run_into(build_session("corpus pipeline"), arguments.corpus, arguments.output)
 
 
 if __name__ == "__main__":

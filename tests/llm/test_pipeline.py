@@ -1,5 +1,6 @@
 """The pipeline's stages on a made-up corpus, with made-up insults and a made-up credential."""
 
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -7,7 +8,7 @@ import corpus_pipeline
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, frame, prose, with_clashes
 from windrow.llm.corpus import DOCUMENT_COLUMNS
-from windrow.storage import stage
+from windrow.storage import list_names, stage
 
 QUESTION = prose(25, "question")
 CLEAN = [(n, prose(60, n)) for n in range(100, 300)] + [*enumerate(ODD_TEXTS), (None, "no id")]
@@ -59,6 +60,27 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path, toke
     assert_rows(encoded, [(*row, True, len(row[1])) for row in ids])
 
 
+def test_a_failed_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    corpus, output, started = _write_corpus(spark, tmp_path, CLEAN[:9]), tmp_path / "output", []
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id > 100")
+
+    def second(spark, docs, sf_dir):
+        is_mended = "second" in started
+        started.append("second")
+        return docs.where(F.assert_true(F.expr("doc_id != 105") | is_mended, "drill").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="drill"):
+        corpus_pipeline.run_into(spark, corpus, str(output))
+    assert list_names(spark, str(output)) == ["1-first"]
+    resumed = corpus_pipeline.run_into(spark, corpus, str(output))
+    assert_rows(resumed.select("doc_id", "text"), CLEAN[1:9])
+    assert started == ["first", "second", "second"]
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, _write_corpus(spark, tmp_path, []))
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "ids", "restored", "n_tokens"]
