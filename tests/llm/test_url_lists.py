@@ -94,9 +94,8 @@ def _replayed(entries, host, path, second):
     verdicts = []
     for (name, pattern), action in state.items():
         domain, *segments = pattern.split("/")
-        if action != "remove" and f".{host}".endswith(f".{domain}") and path[
-            : len(segments)
-        ] == segments:
+        covers = f".{host}".endswith(f".{domain}") and path[: len(segments)] == segments
+        if covers and action != "remove":
             verdicts.append((-len(domain), -len(segments), action == "allow", name, pattern))
     *_, allowed, name, pattern = min(verdicts, default=(True, None, None))
     return not allowed, name, pattern
@@ -127,6 +126,22 @@ def test_random_histories_with_a_busy_host_in_the_jvm_alone(spark, capsys):
     assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_a_long_history_is_not_paired_with_every_capture_of_its_host(spark):
+    """All pairs of these 50,000 spells and 100,000 captures would be five billion."""
+    seconds = spark.range(100_000).selectExpr("id", "timestamp_seconds(id) AS instant")
+    entries = seconds.selectExpr(
+        "'spam' AS list_name",
+        "'busy.test' AS pattern",
+        "if(id % 2 = 0, 'block', 'remove') AS action",
+        "instant AS effective_at",
+    )
+    captures = seconds.selectExpr("id", "'http://busy.test/' AS url", "instant AS fetched_at")
+    verdicts = with_list_verdicts(captures, entries)
+    kinds = verdicts.selectExpr("id % 2 AS odd", "blocked", "valid_from = fetched_at AS fresh")
+    expected = [(0, True, True, 50_000), (1, False, None, 50_000)]
+    assert_rows(kinds.groupBy(kinds.columns).count(), expected)
+
+
 def test_empty_tables_and_lists_without_expiry(spark):
     captures = _captures(spark, [("a.test", 5)])
     entries = _entries(spark, [("l", "test", "block", 1, None)]).drop("expires_at")

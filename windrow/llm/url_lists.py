@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.llm.frames import unused_name
-from windrow.operators.skew import join_spread
+from windrow.operators.skew import join_spread, salt_busy_keys
 from windrow.storage import stage
 
 # Of changes to one entry at the same instant, the one named later here wins.
@@ -115,6 +115,33 @@ def _covering_patterns(visits: DataFrame, host_depth: int, path_depth: int) -> D
     )
 
 
+def _spells_in_force(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Give each visit, from every list that names its pattern, the spell in force at fetch time.
+
+    Lookups and spells are sorted together, and a lookup takes the last spell that began no later.
+    So it meets one spell of a list, however long the pattern's history is.
+    """
+    counts = lookups.groupBy("pattern").count()
+    spells = intervals.select(
+        "pattern", "list_name", F.col("valid_from").alias("instant"), F.struct("*").alias("spell")
+    )
+    lookups, spells, place = salt_busy_keys(lookups, spells, ["pattern"], "visit", counts)
+    listed = lookups.join(spells.select(*place, "list_name").distinct(), place)
+    so_far = (
+        Window.partitionBy(*place, "list_name")
+        .orderBy("instant", F.isnull("spell"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        listed.withColumnRenamed("fetched_at", "instant")
+        .unionByName(spells, allowMissingColumns=True)
+        .withColumn("spell", F.last("spell", ignorenulls=True).over(so_far))
+        .where(F.isnotnull("visit") & F.isnotnull("spell"))
+        .select("visit", "instant", "spell.*")
+        .where(_before_end(F.col("instant")))
+    )
+
+
 def with_list_verdicts(
     captures: DataFrame, entries: DataFrame, url: str = "url", fetched_at: str = "fetched_at"
 ) -> DataFrame:
@@ -138,10 +165,8 @@ def with_list_verdicts(
     lookups = _covering_patterns(visits.dropna(), host_depth or 1, path_depth or 0)
 
     precedence = -F.col("host_depth"), -F.col("path_depth"), ~F.col("blocked"), "list_name"
-    counts = lookups.groupBy("pattern").count()
     decisions = (
-        join_spread(lookups, intervals, ["pattern"], "visit", counts=counts)
-        .where((F.col("valid_from") <= F.col("fetched_at")) & _before_end(F.col("fetched_at")))
+        _spells_in_force(lookups, intervals)
         .groupBy("visit")
         .agg(F.min_by(F.struct(*_VERDICT), F.struct(*precedence)).alias("verdict"))
     )
