@@ -1,8 +1,8 @@
 """From crawled documents to token ids: the stages of a training-data pipeline.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder, from
-which it reads labels or benchmarks. Its result is stored before the next stage starts, in a numbered
-folder under OUTPUT. A run that has failed goes on from there when it is started again.
+which it reads labels or benchmarks. Its result is stored before the next stage starts, in a
+numbered folder under OUTPUT. A run that has failed goes on from there when it is started again.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 
