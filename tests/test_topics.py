@@ -1,8 +1,11 @@
 """Backlogs, and topics with several partitions. The Kafka records here are made up."""
 
 from dataclasses import dataclass
+from itertools import permutations
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.brute_force.inputs import instant
 from tests.compare import assert_rows
@@ -12,6 +15,7 @@ from windrow.operators.chunks import MIN_CHUNK_ROWS_SETTING
 from windrow.schemas import PARTITIONED_MESSAGES, PROJECT, TYPED_READINGS
 from windrow.sources.kafka import from_kafka_records
 from windrow.sources.replay import replay
+from windrow.sources.segments import Extent, ordered_groups
 from windrow.sources.topics import BATCH_BYTES_SETTING, FolderTopic
 from windrow.storage import list_names
 from windrow.streaming.batches import CarriedState
@@ -47,6 +51,40 @@ def test_an_ordered_backlog_is_drained_in_several_batches_with_the_same_rows(spa
     assert len(list_names(spark, f"{pipes.stream.checkpoint}/carried/{FOLD_STATE}")) == 2
 
 
+def test_a_partitioned_backlog_is_drained_in_the_order_of_every_partition(spark, pipes):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, 1)
+    segments = {
+        "d": [(1, 900, 1)],
+        "c": [(0, 0, 2), (1, 901, 3)],
+        "b": [(1, 902, 20)],
+        "a": [(0, 1, 4), (0, 2, 20), (1, 903, 0)],
+    }
+    for name, records in sorted(segments.items()):
+        rows = [(*place, raw(0, second, second)[3]) for *place, second in records]
+        pipes.source.write(spark.createDataFrame(rows, PARTITIONED_MESSAGES), name)
+    topics = pipes.source, pipes.sink, pipes.quarantine
+    sliding.stream_partitioned_windows(session, *topics, pipes.stream, partition_count=2)
+    assert_rows(pipes.delivered("window_count", "average_temperature"), [(4, 2.5)] * 4)
+    assert len(list_names(spark, pipes.sink.path)) == 4
+
+
+@given(
+    st.dictionaries(
+        st.tuples(st.integers(0, 2), st.sampled_from("abcde")),
+        st.tuples(st.integers(0, 12), st.integers(0, 3)),
+    )
+)
+def test_groups_hold_every_segment_once_and_no_partition_goes_back(held):
+    extents = [Extent(part, at, at + more, name) for (part, name), (at, more) in held.items()]
+    groups = list(ordered_groups(extents))
+    assert sorted(sum(groups, [])) == sorted({extent.segment for extent in extents})
+    turn = {segment: number for number, group in enumerate(groups) for segment in group}
+    for one, other in permutations(extents, 2):
+        if one.partition == other.partition and turn[one.segment] < turn[other.segment]:
+            assert one.last <= other.first
+
+
 def test_a_replay_comes_in_as_many_stretches_as_are_asked_for(spark, pipes):
     rows = spark.range(600, numPartitions=1).selectExpr("id * 7 % 600 AS arrival_seq")
     labels = list(replay(rows, pipes.source, 150))

@@ -1,6 +1,5 @@
 """What the streaming jobs read and write, and a topic that is a folder of Parquet files."""
 
-import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -11,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from windrow.schemas import PARTITION
+from windrow.sources.segments import Extent, ordered_groups
 from windrow.storage import absolute, exists, list_names, make_folder, total_bytes, write_once
 
 BATCH_BYTES_SETTING = "spark.windrow.batchBytes"
@@ -103,20 +104,22 @@ class FolderTopic:
         rows = after_position(rows, self.after)
         return rows.repartition(self.tasks) if self.tasks else rows
 
-    def _extents(self, spark: SparkSession) -> list[tuple[int, int, str]]:
-        """Return the first and last position and the name of each segment, in that order."""
+    def _extents(self, spark: SparkSession) -> list[Extent]:
+        """Return what each segment holds: by position, or else by partition and offset."""
         depth = absolute(spark, self.path).count("/") + 1
         file = F.regexp_replace("_metadata.file_path", "^file:///", "file:/")
         segment = F.split(file, "/")[depth].alias("segment")
-        segments = self.read(spark, "arrival_seq bigint").groupBy(segment)
-        extents = segments.agg(F.min("arrival_seq"), F.max("arrival_seq")).dropna().collect()
-        return sorted((first, last, unquote(name)) for name, first, last in extents)
+        records = self.read(spark, f"arrival_seq bigint, {PARTITION} int, offset bigint")
+        partition = F.zeroifnull(F.when(F.isnull("arrival_seq"), F.col(PARTITION)))
+        position = F.coalesce("arrival_seq", "offset")
+        extents = records.groupBy(segment, partition).agg(F.min(position), F.max(position))
+        return [Extent(*held, unquote(name)) for name, *held in extents.dropna().collect()]
 
     def backlog(self, spark: SparkSession, checkpoint: str) -> Iterator["FolderTopic"]:
         """Yield the waiting segments a batch's worth at a time, all but the last such part.
 
-        Parts are cut only where all positions before the cut are below all those after it. So a
-        batch may be as large as one segment, or as all segments whose positions overlap.
+        Parts are cut only where, in every partition, no position before the cut is above one after
+        it. So a batch may be as large as one segment, or as all segments whose positions overlap.
         """
         limit, record = batch_bytes(spark), f"{checkpoint}/drained"
         waiting = set(list_names(spark, self.path)) - set(list_names(spark, record))
@@ -125,14 +128,15 @@ class FolderTopic:
         sizes = {name: total_bytes(spark, f"{self.path}/{name}") for name in waiting}
         if sum(sizes.values()) <= limit:
             return
-        part, size, reached = [], 0, -math.inf
-        for first, last, name in replace(self, segments=tuple(waiting))._extents(spark):
-            if part and first >= reached and size + sizes[name] > limit:
+        part, size = [], 0
+        for group in ordered_groups(replace(self, segments=tuple(waiting))._extents(spark)):
+            group_size = sum(sizes[name] for name in group)
+            if part and size + group_size > limit:
                 yield replace(self, segments=tuple(part))
                 for drained in part:
                     make_folder(spark, f"{record}/{drained}")
                 part, size = [], 0
-            part, size, reached = [*part, name], size + sizes[name], max(reached, last)
+            part, size = part + group, size + group_size
 
     def in_any_order(self) -> "FolderTopic":
         return replace(self, ordered=False)
