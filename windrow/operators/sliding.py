@@ -1,23 +1,35 @@
-"""Sliding windows in event time."""
+"""Sliding windows in event time.
+
+There are several windows to a reading, so windows are never shuffled. What is shuffled are
+*spans*: totals that count for all windows from a first start to a last one. The spans of a key
+and block of time meet in one task, which makes all windows that start in that block.
+"""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import round_down
-from windrow.functions.event_time import floor_time
 from windrow.functions.messages import feature_name
+from windrow.operators.blocks import BLOCK, OVERLAPS_PER_BLOCK
+from windrow.operators.chunks import least_chunk_rows
 from windrow.operators.totals import Total, mean_totals, merge_by, total_by, with_means
 from windrow.schemas import MEASURES
 
 BOUNDS = ("window_start", "window_end")
 
-# With more windows per reading than this, it pays to bring neighbouring panes together.
+# The starts of a span's first and last window, in epoch seconds.
+_FIRST, _LAST = "_first_start", "_last_start"
+
+# With more windows per reading than this, making the copies costs more than shuffling the spans.
 _FEW_WINDOWS = 8
 
+# The windows of so many spans fit in the memory of a task.
+_SPANS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class SlidingWindows:
@@ -57,6 +69,11 @@ class SlidingWindows:
     def overlap_heavily(self) -> bool:
         return self.size > _FEW_WINDOWS * self.slide
 
+    @property
+    def block(self) -> int:
+        """The period whose windows one task should make for a key."""
+        return self.size if self.overlap_heavily else OVERLAPS_PER_BLOCK * self.size
+
     def as_column(self) -> Column:
         return F.window("event_time", f"{self.size} seconds", f"{self.slide} seconds")
 
@@ -75,6 +92,59 @@ class SlidingWindows:
         return copies.withColumns(dict(zip(BOUNDS, bounds))).drop("_window")
 
 
+def span_totals(
+    readings: DataFrame,
+    keys: Sequence[str],
+    windows: SlidingWindows,
+    totals: Sequence[Total],
+    clock: Column | None = None,
+) -> DataFrame:
+    """Total the readings of a key that count for the same windows into one span."""
+    second = F.unix_seconds("event_time")
+    reached = second if clock is None else F.greatest(second, F.unix_seconds(clock))
+    first, last = windows.first_start(reached), windows.last_start(second)
+    spans = total_by(readings, [first.alias(_FIRST), last.alias(_LAST), *keys], totals)
+    return spans.where(F.col(_FIRST) <= F.col(_LAST))
+
+
+def as_spans(totals: DataFrame) -> DataFrame:
+    """Turn the totals of windows into spans of one window each."""
+    start = F.unix_seconds("window_start")
+    return totals.withColumns({_FIRST: start, _LAST: start}).drop(*BOUNDS)
+
+
+def cut_into_blocks(spans: DataFrame, windows: SlidingWindows, seconds: int) -> DataFrame:
+    """Cut spans so that the windows of each start in one ``_block`` of so many ``seconds``."""
+    first, last, block = F.col(_FIRST), F.col(_LAST), F.col(BLOCK)
+    blocks = F.sequence(round_down(first, seconds), round_down(last, seconds), F.lit(seconds))
+    inside = {
+        _FIRST: F.greatest(first, windows.last_start(block - 1) + windows.slide),
+        _LAST: F.least(last, windows.last_start(block + seconds - 1)),
+    }
+    return spans.withColumn(BLOCK, F.explode(blocks)).withColumns(inside).where(first <= last)
+
+
+def copy_to_windows(spans: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Replace each span by a row with the bounds of each of its windows."""
+    start, starts = F.col("_start"), F.sequence(_FIRST, _LAST, F.lit(windows.slide))
+    bounds = F.timestamp_seconds(start), F.timestamp_seconds(start + windows.size)
+    copies = spans.withColumn("_start", F.explode(starts)).withColumns(dict(zip(BOUNDS, bounds)))
+    return copies.drop("_start", _FIRST, _LAST)
+
+
+def merge_spans(
+    blocks: DataFrame, keys: Sequence[str], windows: SlidingWindows, totals: Sequence[Total]
+) -> DataFrame:
+    """Return the totals of windows, without a shuffle if each key's blocks are together."""
+    return merge_by(copy_to_windows(blocks, windows), [BLOCK, *keys, *BOUNDS], totals)
+
+
+def tasks_for_spans(spark: SparkSession, count: int) -> int:
+    """Return how many tasks should merge so many spans. Their bytes understate the work."""
+    busy_cores = min(count // least_chunk_rows(spark) + 1, spark.sparkContext.defaultParallelism)
+    return max(math.ceil(count / _SPANS_PER_TASK), busy_cores)
+
+
 def window_totals(
     readings: DataFrame,
     keys: Sequence[str],
@@ -86,27 +156,13 @@ def window_totals(
     """Return one row per key and non-empty window, with its bounds and ``totals``.
 
     With ``clock``, a timestamp per reading, a reading misses the windows that end at or before
-    it. ``earlier`` is a previous result to add to. Readings are totalled by pane first, and only
-    these totals are copied to the windows.
+    it. ``earlier`` is a previous result to add to.
     """
-    names = [total.name for total in totals]
-    met = {}
-    if clock is not None:
-        # All clocks that close the same windows for a reading become one value.
-        met["_clock"] = floor_time(F.greatest(clock, "event_time"), windows.pane)
-    parts = readings.withColumns({total.name: total.of_reading for total in totals} | met)
-    pane = floor_time("event_time", windows.pane).alias("event_time")
-    parts = merge_by(parts, [pane, *keys, *met], totals)
-    if windows.overlap_heavily:
-        # Neighbouring panes feed the same windows; in one task they merge before the shuffle.
-        parts = parts.repartition(floor_time("event_time", windows.size), *keys)
-    parts = windows.assign(parts)
-    if met:
-        parts = parts.where(F.col("window_end") > F.col("_clock"))
-    parts = parts.select(*keys, *BOUNDS, *names)
+    spans = span_totals(readings, keys, windows, totals, clock)
     if earlier is not None:
-        parts = parts.union(earlier.select(*parts.columns))
-    return merge_by(parts, [*BOUNDS, *keys], totals).select(*parts.columns)
+        spans = spans.union(as_spans(earlier).select(*spans.columns))
+    blocks = cut_into_blocks(spans, windows, windows.block).repartition(BLOCK, *keys)
+    return merge_spans(blocks, keys, windows, totals).drop(BLOCK)
 
 
 def sliding_means(

@@ -1,7 +1,6 @@
 """Sliding windows, computed by streaming jobs on a replayed topic."""
 
 from dataclasses import replace
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,8 +67,7 @@ def sliding_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_topic_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of each project's windows over the JSON topic and the typed topic together."""
     work = Workspace(spark, data_dir)
-    names = ("raw_messages", "sensor_readings")
     path, stream = work.path("windows"), work.stream("raw_messages")
-    for _ in zip_longest(*map(work.replay, names)):
-        table = sliding.update_joint_windows(spark, *map(work.topic, names), path, stream)
+    for sources in work.replay_together("raw_messages", "sensor_readings"):
+        table = sliding.update_joint_windows(spark, *sources, path, stream)
     return table.read(spark).select(*PROJECT, *BOUNDS, "json_count", "typed_count", *MEANS)

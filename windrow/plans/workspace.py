@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,6 +76,14 @@ class Workspace:
         for _ in replay(rows, topic, max(least, fitting), columns):
             yield topic
 
+    def replay_together(self, *names: str) -> Iterator[list[FolderTopic]]:
+        """Like :meth:`replay`, for inputs that share each micro-batch."""
+        topics = [self.topic(name) for name in names]
+        stretches = max(2, math.ceil(sum(map(self._size, names)) / batch_bytes(self._spark)))
+        feeds = (replay(self.table(name), self.topic(name), stretches) for name in names)
+        for _ in zip_longest(*feeds):
+            yield topics
+
     def path(self, name: str) -> str:
         return f"{self._scratch.path}/{name}"
 

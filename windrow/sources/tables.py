@@ -5,11 +5,12 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow.functions.event_time import utc_date
+from windrow.operators.sifting import sift
 from windrow.storage import NewFolder, discarding, exists, list_names, make_folder, total_bytes
 
 # The partition column that each kind of time gives a table.
@@ -70,9 +71,13 @@ class KeyedTable:
         partition_by: str | None = None,
         schema: StructType | None = None,
         compact_after: int = 20,
+        rebalance: bool = True,
     ):
-        """A key must stay in one partition. A table that may be empty needs its ``schema``."""
-        self.path, self.keys = path, list(keys)
+        """A key must stay in one partition. A table that may be empty needs its ``schema``.
+
+        Merges need no ``rebalance`` if each of their tasks has the rows of few partitions anyway.
+        """
+        self.path, self.keys, self._rebalance = path, list(keys), rebalance
         self._partition_by, self._schema, self._compact_after = partition_by, schema, compact_after
         self._complete: set[str] = set()
         self._current: dict[str, list[NewFolder]] = defaultdict(list)
@@ -105,10 +110,12 @@ class KeyedTable:
         first = max((v.number for v in versions if v.label.startswith(_SNAPSHOT)), default=0)
         return [version.path for version in versions if version.number >= first]
 
-    def _add(self, rows: DataFrame, label: str) -> dict[str, NewFolder]:
+    def _add(self, rows: DataFrame, label: str, rebalance: bool = True) -> dict[str, NewFolder]:
         """Give each partition of ``rows`` a new version, unless an earlier attempt has."""
         spark, added, column = rows.sparkSession, {}, self._partition_by
-        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+        if column and rebalance:
+            rows = rows.hint("rebalance", column)
+        writer = rows.write.partitionBy(column) if column else rows.write
         with discarding(NewFolder(spark, self.path, "_pending")) as pending:
             writer.parquet(pending.path)
             if self._is_complete(spark, label):
@@ -130,18 +137,40 @@ class KeyedTable:
             return False
         return sum(total_bytes(spark, folder) for folder in merges) >= total_bytes(spark, base)
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _in_largest_version(self, spark: SparkSession, needed: list[list[str]]) -> Column:
+        """Tell whether a row comes from the largest of its partition's ``needed`` folders."""
+
+        def largest(folders: list[str]) -> str:
+            if len(folders) == 1:
+                return folders[0]
+            return max(folders, key=lambda folder: total_bytes(spark, folder))
+
+        columns = [name for name in (self._partition_by, _VERSION) if name]
+        names = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns)
+        paths = (largest(folders).split("/")[-len(columns) :] for folders in needed if folders)
+        return F.concat_ws("/", *names).isin(["/".join(path) for path in paths])
+
+    def partitions(self, spark: SparkSession) -> list[str]:
+        """Return the folder names of the partitions that have been written to."""
+        return self._partitions(spark, self.path)
+
     def read(
         self,
         spark: SparkSession,
-        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        only: Callable[[DataFrame], DataFrame] | None = None,
         partitions: Iterable[str] | None = None,
     ) -> DataFrame:
         """Return the current rows of the given partitions, or of all.
 
-        ``only`` picks keys before their versions are compared.
+        ``only`` picks keys before their versions are compared. Without it, a partition's largest
+        version is compared, and so shuffled, only where another version may have the same key.
         """
         if partitions is None:
-            partitions = self._partitions(spark, self.path)
+            partitions = self.partitions(spark)
         needed = [self._needed(spark, partition) for partition in partitions]
         if not any(needed) and self._schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
@@ -149,15 +178,20 @@ class KeyedTable:
             return spark.createDataFrame([], self._schema).limit(0)
         reader = spark.read if self._schema is None else spark.read.schema(self._schema)
         folders = (folder for of_partition in needed for folder in of_partition)
-        rows = only(reader.option("basePath", self.path).parquet(*folders))
-        if max(map(len, needed)) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return rows.drop(_VERSION)
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        if max(map(len, needed)) == 1:
+            return (only(rows) if only else rows).drop(_VERSION)
+        if only:
+            return self._newest(only(rows)).drop(_VERSION)
+        in_largest = self._in_largest_version(spark, needed)
+        others = rows.where(~in_largest)
+        contested, sole = sift(rows.where(in_largest), others, self.keys)
+        return sole.union(self._newest(contested.union(others))).drop(_VERSION)
 
     def write(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or update ``rows``, which hold each key once. A known ``label`` is skipped."""
-        spark, added = rows.sparkSession, self._add(rows, label or uuid.uuid4().hex)
+        spark = rows.sparkSession
+        added = self._add(rows, label or uuid.uuid4().hex, self._rebalance)
         for partition, folder in added.items():
             self._current[partition].append(folder)
         if crowded := [name for name in added if self._needs_compaction(spark, name)]:

@@ -9,20 +9,24 @@ from pyspark.sql.types import StructType
 
 from windrow.functions.event_time import HOUR
 from windrow.functions.messages import feature_name
+from windrow.operators.blocks import BLOCK
 from windrow.operators.chunks import least_chunk_rows
 from windrow.operators.lateness import CLOCK, with_clock, with_coarse_clock
-from windrow.operators.sliding import BOUNDS, SlidingWindows, window_totals
-from windrow.operators.totals import (
-    Total,
-    last_arrival,
-    mean_totals,
-    merge_by,
-    with_last_columns,
-    with_means,
+from windrow.operators.sifting import sift
+from windrow.operators.sliding import (
+    SlidingWindows,
+    as_spans,
+    copy_to_windows,
+    cut_into_blocks,
+    merge_spans,
+    span_totals,
+    tasks_for_spans,
+    window_totals,
 )
+from windrow.operators.totals import Total, last_arrival, mean_totals, with_last_columns, with_means
 from windrow.schemas import PARTITION
 from windrow.sources.tables import KeyedTable, partitions_of
-from windrow.storage import staging
+from windrow.storage import Stage, staging
 from windrow.streaming.batches import MicroBatch
 from windrow.streaming.partitions import advance_marks, mark_of_partition
 from windrow.streaming.runner import StreamSettings, run_batches
@@ -100,9 +104,11 @@ def with_window_hour(windows: DataFrame) -> DataFrame:
     return windows.withColumn(WINDOW_HOUR, F.floor(F.unix_seconds("window_start") / HOUR))
 
 
-def window_table(path: str, keys: Sequence[str], schema: StructType | None = None) -> KeyedTable:
+def window_table(
+    path: str, keys: Sequence[str], schema: StructType | None = None, rebalance: bool = True
+) -> KeyedTable:
     """Open a table with one row per key and window, divided by ``window_hour``."""
-    return KeyedTable(path, ["window_start", *keys], WINDOW_HOUR, schema)
+    return KeyedTable(path, ["window_start", *keys], WINDOW_HOUR, schema, rebalance=rebalance)
 
 
 @dataclass(frozen=True)
@@ -119,30 +125,49 @@ class CorrectedWindows:
     def _totals(self) -> list[Total]:
         return [*mean_totals(self.measures), *self.also]
 
-    def _gains(self, readings: DataFrame) -> DataFrame:
-        return window_totals(readings, self.keys, self.windows, self._totals)
-
     def _as_stored(self, totals: DataFrame) -> DataFrame:
         means = {feature_name(m): F.col(f"sum_{m}") / F.col("window_count") for m in self.measures}
         return with_window_hour(totals.withColumns(means))
 
-    def _updated(self, table: KeyedTable, gains: DataFrame) -> DataFrame:
-        """Add the stored totals to a batch's, reading only the hours that it touches."""
-        hours = partitions_of(with_window_hour(gains), WINDOW_HOUR)
+    def _stored(self, table: KeyedTable, gains: DataFrame) -> DataFrame | None:
+        """Return the stored windows that a batch's spans touch, reading only their hours.
 
-        def touched(rows: DataFrame) -> DataFrame:
-            return rows.join(gains, table.keys, "left_semi")
+        A few late readings touch many hours, so those are sifted before anything is shuffled.
+        """
+        spark, by_hour = gains.sparkSession, cut_into_blocks(gains, self.windows, HOUR)
+        by_hour = by_hour.withColumn(WINDOW_HOUR, F.floor(F.col(BLOCK) / HOUR))
+        hours = sorted(set(partitions_of(by_hour, WINDOW_HOUR)) & set(table.partitions(spark)))
+        if not hours:
+            return None
+        is_stored = F.col(WINDOW_HOUR).isin([int(name.partition("=")[2]) for name in hours])
+        wanted = copy_to_windows(by_hour.where(is_stored), self.windows).select(*table.keys)
 
-        before = table.read(gains.sparkSession, touched, hours).select(*gains.columns)
-        return self._as_stored(merge_by(gains.union(before), [*BOUNDS, *self.keys], self._totals))
+        def touched(rows: DataFrame) -> DataFrame:
+            # Spark would move a semi join ahead of the sifting, and misjudge what to broadcast.
+            likely, _ = sift(rows, wanted, table.keys)
+            return likely.join(wanted.distinct().hint("merge"), table.keys)
+
+        return table.read(spark, touched, hours)
+
+    def _updated(self, table: KeyedTable, readings: DataFrame, stage: Stage) -> DataFrame:
+        """Return the windows that a batch changes. Each task gets those of consecutive hours."""
+        spans = stage(span_totals(readings, self.keys, self.windows, self._totals))
+        if (stored := self._stored(table, spans)) is not None:
+            spans = spans.union(stage(as_spans(stored).select(*spans.columns)))
+        tasks = tasks_for_spans(spans.sparkSession, spans.count())
+        by_hour = cut_into_blocks(spans, self.windows, HOUR)
+        together = by_hour.repartitionByRange(tasks, BLOCK, *self.keys)
+        totals = merge_spans(together, self.keys, self.windows, self._totals)
+        return self._as_stored(totals.drop(BLOCK))
 
     def follow(self, readings: DataFrame, stream: StreamSettings) -> KeyedTable:
         """Insert or update the windows that each batch of a stream touches."""
-        table = window_table(self.path, self.keys, self._as_stored(self._gains(readings)).schema)
+        layout = self._as_stored(window_totals(readings, self.keys, self.windows, self._totals))
+        table = window_table(self.path, self.keys, layout.schema, rebalance=False)
 
         def handle(batch: MicroBatch) -> None:
             with staging(readings.sparkSession) as stage:
-                batch.deliver(self._updated(table, stage(self._gains(batch.rows))), table)
+                batch.deliver(self._updated(table, batch.rows, stage), table)
 
         run_batches(readings, handle, stream)
         return table
