@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.pipes import typed
 from tests.task_metrics import recorded_tasks
-from windrow.jobs import sliding
+from windrow.jobs import backfill, sliding
 from windrow.operators import sifting
+from windrow.schemas import TYPED_READINGS
 from windrow.sources.topics import FolderTopic
 
 
@@ -30,3 +31,12 @@ def test_a_crowded_filter_loses_no_row_and_no_match(spark, monkeypatch):
     possible, others = sifting.sift(rows, rows.where(is_wanted), ["key"])
     assert possible.where(is_wanted).count() == 100 < possible.count() < 1000
     assert_rows(possible.union(others), [(key or None,) for key in range(1000)])
+
+
+def test_measures_are_not_shuffled_window_by_window(spark, tmp_path):
+    readings = spark.createDataFrame([typed(n, 20 * n, 10) for n in range(500)], TYPED_READINGS)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        table = backfill.backfill_sliding_maps(readings, str(tmp_path / "windows"))
+    features = table.select(F.explode("features")).groupBy("key", "value").count()
+    assert_rows(features, [("average_humidity", 10.0, 2000), ("average_temperature", 10.0, 2000)])
+    assert 0 < _shuffled(tasks) < 4200

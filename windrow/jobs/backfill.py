@@ -116,4 +116,6 @@ def backfill_sliding_maps(
 ) -> DataFrame:
     """Store every window of typed readings with a map of the means of all its measures."""
     history = usable_readings(readings, keys, (), ["doubles"])
-    return write_by_day(sliding_feature_maps(history, keys, windows), table, "window_start")
+    with staging(readings.sparkSession) as stage:
+        records = sliding_feature_maps(history, keys, windows, stage)
+        return write_by_day(records, table, "window_start")

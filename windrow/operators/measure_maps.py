@@ -11,9 +11,19 @@ from pyspark.sql import functions as F
 
 from windrow.functions.columns import finite_entries
 from windrow.functions.messages import FEATURE_PREFIX, feature_name
-from windrow.operators.sliding import BOUNDS, SlidingWindows, sliding_means
+from windrow.operators.blocks import BLOCK
+from windrow.operators.sliding import (
+    BOUNDS,
+    SlidingWindows,
+    cut_into_blocks,
+    merge_spans,
+    span_totals,
+    tasks_for_spans,
+)
+from windrow.operators.totals import mean_totals, with_means
 from windrow.operators.trailing import with_trailing_means
 from windrow.schemas import TRAILING_SECONDS
+from windrow.storage import Stage, stage
 
 VALUE = ("value",)
 
@@ -33,18 +43,12 @@ def unfold_measures(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def fold_features(means: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Gather the means of unfolded measures into the maps ``features`` and ``value_counts``.
-
-    Both maps are sorted by name. ``identity`` names one output record, so a group is only as
-    large as that record. Its rows are scattered, so nothing is gathered before the shuffle.
-    """
+def _gather_features(means: DataFrame, identity: Sequence[str]) -> DataFrame:
     mean = F.col(feature_name("value")).alias("mean")
     entry = F.when(F.col("feature") != _NO_FEATURE, F.struct("feature", mean, "window_count"))
     entries = F.col("_entries")
     return (
-        means.repartition(*identity)
-        .groupBy(*identity)
+        means.groupBy(*identity)
         .agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
         .select(
             *identity,
@@ -54,6 +58,15 @@ def fold_features(means: DataFrame, identity: Sequence[str]) -> DataFrame:
     )
 
 
+def fold_features(means: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Gather the means of unfolded measures into the maps ``features`` and ``value_counts``.
+
+    Both maps are sorted by name. ``identity`` names one output record, so a group is only as
+    large as that record. Its rows are scattered, so nothing is gathered before the shuffle.
+    """
+    return _gather_features(means.repartition(*identity), identity)
+
+
 def one_row_per_feature(records: DataFrame) -> DataFrame:
     """Replace the two maps by rows of ``feature``, ``value_count`` and ``feature_value``."""
     entries = F.arrays_zip(
@@ -76,9 +89,19 @@ def trailing_feature_maps(
 
 
 def sliding_feature_maps(
-    readings: DataFrame, keys: Sequence[str], windows: SlidingWindows = SlidingWindows()
+    readings: DataFrame,
+    keys: Sequence[str],
+    windows: SlidingWindows = SlidingWindows(),
+    materialize: Stage = stage,
 ) -> DataFrame:
-    """Return each non-empty window with the mean of every measure that occurs in it."""
+    """Return each non-empty window with the mean of every measure that occurs in it.
+
+    All measures of a key and block of time go to one task, which makes both windows and maps.
+    """
+    series, totals = [*keys, "feature"], mean_totals(VALUE)
     values = unfold_measures(readings, [*keys, "event_time"])
-    means = sliding_means(values, [*keys, "feature"], windows, VALUE)
-    return fold_features(means, [*BOUNDS, *keys])
+    spans = materialize(span_totals(values, series, windows, totals))
+    tasks = tasks_for_spans(spans.sparkSession, spans.count())
+    blocks = cut_into_blocks(spans, windows, windows.block).repartition(tasks, BLOCK, *keys)
+    means = with_means(merge_spans(blocks, series, windows, totals), VALUE)
+    return _gather_features(means, [*BOUNDS, *keys, BLOCK]).drop(BLOCK)
