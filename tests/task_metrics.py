@@ -10,9 +10,8 @@ from pyspark.sql import SparkSession
 
 
 class Task(NamedTuple):
-    rows_read: int
+    bytes_read: int
     rows_shuffled: int
-    rows_received: int
     memory: int
 
 
@@ -52,9 +51,8 @@ def recorded_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
             if task["Stage ID"] in stages and (metrics := task.get("Task Metrics")):
                 tasks.append(
                     Task(
-                        metrics["Input Metrics"]["Records Read"],
+                        metrics["Input Metrics"]["Bytes Read"],
                         metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
-                        metrics["Shuffle Read Metrics"]["Total Records Read"],
                         metrics["Peak Execution Memory"],
                     )
                 )

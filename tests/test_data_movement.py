@@ -1,11 +1,12 @@
 """How many rows the jobs shuffle, and how many one task gets. All readings are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.pipes import typed
 from tests.task_metrics import recorded_tasks
-from windrow.jobs import backfill, sliding
+from windrow.jobs import backfill, ingestion, sliding
 from windrow.operators import sifting
 from windrow.schemas import TYPED_READINGS
 from windrow.sources.topics import FolderTopic
@@ -40,3 +41,14 @@ def test_measures_are_not_shuffled_window_by_window(spark, tmp_path):
     features = table.select(F.explode("features")).groupBy("key", "value").count()
     assert_rows(features, [("average_humidity", 10.0, 2000), ("average_temperature", 10.0, 2000)])
     assert 0 < _shuffled(tasks) < 4200
+
+
+@pytest.mark.parametrize("job", [ingestion.flag_messages, ingestion.forward_records])
+def test_no_task_of_a_stateless_job_reads_its_messages_uncompressed(spark, pipes, tmp_path, job):
+    payload = F.concat(F.lit('{"doubles": {}, "id": "'), "id", F.lit("x" * 10_000 + '"}'))
+    messages = spark.range(0, 1000, 1, 1).select("id", payload).toDF("arrival_seq", "payload")
+    pipes.source.write(messages, "0")
+    with recorded_tasks(spark, tmp_path) as tasks:
+        job(spark, pipes.source, pipes.sink, pipes.quarantine, pipes.stream)
+    assert_rows(pipes.delivered("arrival_seq"), [(n,) for n in range(1000)])
+    assert 0 < max(task.bytes_read for task in tasks) < 2_000_000

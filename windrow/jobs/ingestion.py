@@ -1,8 +1,9 @@
 """Streaming jobs that publish, forward, mark, enrich or archive records one by one."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import finite_entries
@@ -50,6 +51,24 @@ def publish_frames(spark: SparkSession, source: Source, sink: Sink, stream: Stre
     run_topic(spark, source, TYPED_READINGS, handle, stream)
 
 
+def _deliver_screened(
+    batch: MicroBatch,
+    decoded: DataFrame,
+    needed: Sequence[str],
+    columns: Sequence[str | Column],
+    sink: Sink,
+    quarantine: Sink,
+) -> None:
+    """Deliver the ``columns`` of a batch's sound messages, and quarantine the others.
+
+    They are staged, since a cache would hold all texts of a task uncompressed, in one block.
+    """
+    with staging(decoded.sparkSession) as stage:
+        sound, faulty = screen(decoded, needed, columns, batch.rows.columns, stage)
+        batch.deliver(faulty, quarantine)
+        batch.deliver(sound, sink)
+
+
 def flag_messages(
     spark: SparkSession, source: Source, sink: Sink, quarantine: Sink, stream: StreamSettings
 ) -> None:
@@ -59,10 +78,7 @@ def flag_messages(
 
     def handle(batch: MicroBatch) -> None:
         decoded = with_flagged_message(parse_messages(batch.rows), "flagged")
-        needed = [*JSON_OBJECT, "flagged"]
-        flagged, faulty = screen(decoded, needed, columns, batch.rows.columns, batch.hold)
-        batch.deliver(faulty, quarantine)
-        batch.deliver(flagged, sink)
+        _deliver_screened(batch, decoded, [*JSON_OBJECT, "flagged"], columns, sink, quarantine)
 
     run_topic(spark, source, RAW_MESSAGES, handle, stream)
 
@@ -84,10 +100,7 @@ def forward_records(
     columns = ["arrival_seq", "received_at", "msg_key", payload]
 
     def handle(batch: MicroBatch) -> None:
-        decoded = parse_messages(batch.rows)
-        records, faulty = screen(decoded, JSON_OBJECT, columns, batch.rows.columns, batch.hold)
-        batch.deliver(faulty, quarantine)
-        batch.deliver(records, sink)
+        _deliver_screened(batch, parse_messages(batch.rows), JSON_OBJECT, columns, sink, quarantine)
 
     if stream.interval_seconds is None:
         stream = replace(stream, interval_seconds=FORWARD_INTERVAL_SECONDS)
