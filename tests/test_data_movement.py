@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.pipes import typed
+from tests.pipes import raw, typed
 from tests.task_metrics import recorded_tasks
-from windrow.jobs import backfill, ingestion, sliding
+from windrow.jobs import backfill, ingestion, sliding, trailing
 from windrow.operators import sifting
 from windrow.schemas import TYPED_READINGS
 from windrow.sources.topics import FolderTopic
@@ -52,3 +52,16 @@ def test_no_task_of_a_stateless_job_reads_its_messages_uncompressed(spark, pipes
         job(spark, pipes.source, pipes.sink, pipes.quarantine, pipes.stream)
     assert_rows(pipes.delivered("arrival_seq"), [(n,) for n in range(1000)])
     assert 0 < max(task.bytes_read for task in tasks) < 2_000_000
+
+
+def test_chunks_of_a_queue_are_summarised_without_shuffling_every_reading(spark, pipes, tmp_path):
+    pipes.publish_raw([raw(n, 10 * n, 10) for n in range(2000)])
+    job = trailing.publish_trailing_features
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        job(session, pipes.source, pipes.sink, pipes.quarantine, pipes.stream)
+    sizes = pipes.delivered("arrival_seq", "window_count")
+    assert_rows(sizes, [(n, min(n + 1, 4)) for n in range(2000)])
+    # Once for the queue, and once on each side of the join with the payloads.
+    assert 3 * 2000 <= _shuffled(tasks) < 3 * 2000 + 800

@@ -8,8 +8,7 @@ objects. Patterns cannot count brackets without limit, so an object that is nest
 
 import json
 import re
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,15 +17,23 @@ from windrow.functions.strict_json import without
 
 _DEEPEST = 64
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NESTED = reduce(
-    lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]', range(_DEEPEST), "(?!)"
-)
-# The rest of a member, up to the comma or brace after it.
-_REST = rf'(?:[^"\[\]{{}},]++|{_STRING}|{_NESTED})*+(?=[,}}])'
+# Each search costs more the deeper its pattern goes, and most texts need few levels.
+_SHALLOW = 2
+
+# Java runs through "[...]+" much faster than "[...]++", and inside "(...)*+" neither backtracks.
+_STRING = r'"(?:[^"\\]+|\\.)*+"'
 _BEFORE_NAME = r'\s*+[{,]\s*+(?=")'
 
-_WITHIN_REACH = rf"\A(?:{_BEFORE_NAME}{_REST})*+\}}"
+
+def _rest(depth: int) -> str:
+    """Return a pattern for the rest of a member, up to the comma or brace after it."""
+    nested = "(?!)"
+    for _ in range(depth):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]+|{_STRING}|{nested})*+[\]}}]'
+    return rf'(?:[^"\[\]{{}},]+|{_STRING}|{nested})*+(?=[,}}])'
+
+
+_WITHIN_REACH = rf"\A(?:{_BEFORE_NAME}{_rest(_DEEPEST)})*+\}}"
 
 
 def _spelled(names: Sequence[str]) -> str:
@@ -49,21 +56,37 @@ def _parsed(text: Column) -> Column:
     return F.try_parse_json(text).cast("map<string, variant>")
 
 
+def _by_depth(text: Column, found: Callable[[str], Column], printed: Column) -> Column:
+    """Apply ``found`` with a :func:`_rest` that is deep enough, or else give ``printed``."""
+    is_shallow = ~text.contains("[") & (F.substring_index(text, "{", _SHALLOW + 2) == text)
+    return (
+        F.when(is_shallow, found(_rest(_SHALLOW)))
+        .when(_is_too_deep(text), printed)
+        .otherwise(found(_rest(_DEEPEST)))
+    )
+
+
 def other_members(text: Column, names: Sequence[str]) -> Column:
     """Return, as an array of texts, an object's top-level members but those of these names."""
-    next_kept = rf"\G(?:{_BEFORE_NAME}{_spelled(names)}{_REST})*+{_BEFORE_NAME}({_REST})"
+
+    def found(rest: str) -> Column:
+        next_kept = rf"\G(?:{_BEFORE_NAME}{_spelled(names)}{rest})*+{_BEFORE_NAME}({rest})"
+        return F.regexp_extract_all(text, F.lit(next_kept), 1)
+
     printed = F.regexp_extract_all(F.to_json(without(_parsed(text), names)), F.lit("(?s).(.+)."), 1)
-    found = F.regexp_extract_all(text, F.lit(next_kept), 1)
-    return F.when(_is_too_deep(text), printed).otherwise(found)
+    return _by_depth(text, found, printed)
 
 
 def member_text(text: Column, name: str) -> Column:
     """Return the text of an object's last top-level member of this name, or null if it has none."""
     named = rf"{_BEFORE_NAME}{_spelled([name])}\s*+:\s*+"
-    next_named = rf"\G(?:(?!{named}){_BEFORE_NAME}{_REST})*+{named}({_REST})"
-    last = F.try_element_at(F.regexp_extract_all(text, F.lit(next_named), 1), F.lit(-1))
-    printed = F.to_json(_parsed(text)[name])
-    return F.when(_is_too_deep(text), printed).otherwise(F.rtrim(last, F.lit(" \t\r\n")))
+
+    def found(rest: str) -> Column:
+        next_named = rf"\G(?:(?!{named}){_BEFORE_NAME}{rest})*+{named}({rest})"
+        last = F.try_element_at(F.regexp_extract_all(text, F.lit(next_named), 1), F.lit(-1))
+        return F.rtrim(last, F.lit(" \t\r\n"))
+
+    return _by_depth(text, found, F.to_json(_parsed(text)[name]))
 
 
 def as_object(members: Column, **added: Column) -> Column:

@@ -13,12 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from windrow.functions.columns import join_on_keys
 from windrow.functions.exact import Decimals
 from windrow.functions.messages import feature_name
 from windrow.functions.sorted_runs import run_starts, value_codes
 from windrow.operators.blocks import BLOCK, IS_OWN, OVERLAPS_PER_BLOCK, with_time_blocks
-from windrow.operators.scan import Step, scan
+from windrow.operators.scan import IS_ROW, Step, scan
 from windrow.schemas import MEASURES, TRAILING_SECONDS
 
 _MICROS = 1_000_000
@@ -74,6 +76,9 @@ class _ArrivalMeans:
         means = (f"{feature_name(name)} double" for name in self.measures)
         return ", ".join(["window_count bigint", *means])
 
+    def lasting(self, rows: DataFrame, chunk: Sequence[str]) -> DataFrame:
+        return rows
+
     def _timeline(self, rows: pa.Table, groups: np.ndarray) -> np.ndarray:
         """Return the stamps in seconds, each group's moved more than a window past the last's."""
         stamps = _micros(rows["event_time"]) // _MICROS
@@ -119,6 +124,17 @@ class Queue(_ArrivalMeans):
     def state_schema(self) -> str:
         return super().state_schema + (f", {self.series} string" if self.series else "")
 
+    def lasting(self, rows: DataFrame, chunk: Sequence[str]) -> DataFrame:
+        """Leave out the readings that their chunk's newest pushes out, usually nearly all."""
+        second, is_reading = F.unix_seconds("event_time"), F.col(IS_ROW)
+        stamp, position = F.max(second), F.max_by("arrival_seq", second)
+        readings = rows.where(is_reading).groupBy(*chunk)
+        newest = readings.agg(stamp.alias("_newest"), position.alias("_newest_seq"))
+        is_earlier = is_reading & (F.col("arrival_seq") < F.col("_newest_seq"))
+        is_pushed_out = is_earlier & (second < F.col("_newest") - self.seconds)
+        compared = join_on_keys(rows, F.broadcast(newest), chunk, "left")
+        return compared.where(~is_pushed_out.eqNullSafe(True)).select(*rows.columns)
+
     def advance(self, rows: pa.Table, groups: np.ndarray) -> Step:
         size = rows.num_rows
         timeline = self._timeline(rows, groups)
@@ -157,6 +173,10 @@ class ExpiringQueue(Queue):
     def result_schema(self) -> str:
         return f"fresh_queue boolean, {super().result_schema}"
 
+    def lasting(self, rows: DataFrame, chunk: Sequence[str]) -> DataFrame:
+        """Keep all readings: one that has left the queue still shows that its key was not idle."""
+        return rows
+
     def advance(self, rows: pa.Table, groups: np.ndarray) -> Step:
         since = pc.coalesce(rows["active_since"], rows["clock"])
         fresh = run_starts(groups)

@@ -63,6 +63,9 @@ class Fold(Protocol):
     def advance(self, rows: pa.Table, groups: np.ndarray) -> Step:
         """Process ordered rows. ``groups`` numbers their groups from 0, without gaps."""
 
+    def lasting(self, rows: DataFrame, chunk: Sequence[str]) -> DataFrame:
+        """Return at least those rows that decide the state after their ``chunk``."""
+
 
 def _state_rows(rows: pa.Table, step: Step, group: Sequence[str]) -> pa.Table:
     """Return a step's state in the layout of ``rows``; ``arrival_seq`` keeps its order."""
@@ -163,7 +166,7 @@ def _scan(
         needed = dict.fromkeys([*_state_columns(keys, fold), *fold.inputs, CHUNK, IS_ROW])
         narrow = mixed.select(*needed).where(F.col(CHUNK) < LAST_CHUNK)
         schema = _nullable(*narrow.schema)
-        summaries = scanned(narrow, schema, with_rows=False, with_state=True)
+        summaries = scanned(fold.lasting(narrow, group), schema, with_rows=False, with_state=True)
         # Only the few state rows of each chunk meet here, never the rows themselves.
         by_key = summaries.repartition(*keys) if keys else summaries.repartition(1)
         openings = by_key.sortWithinPartitions(*order).mapInArrow(

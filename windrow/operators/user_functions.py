@@ -104,6 +104,9 @@ class StateFold:
         self.result_schema = function.result_schema
         self.can_split = function.merge is not None
 
+    def lasting(self, rows: DataFrame, chunk: Sequence[str]) -> DataFrame:
+        return rows
+
     def advance(self, rows: pa.Table, groups: np.ndarray) -> Step:
         inputs = [rows[name].to_numpy() for name in self.inputs]
         is_state = ~rows[IS_ROW].to_numpy()

@@ -15,6 +15,9 @@ STRETCHES_SETTING = "spark.windrow.replayStretches"
 # A stretch is within a tenth of its due size.
 _ACCURACY_PER_STRETCH = 20
 
+# A file is split only between row groups, so small ones share a batch evenly among its tasks.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 
 def replay(
     rows: DataFrame, topic: FolderTopic, stretches: int = 1, columns: Sequence[str] = ()
@@ -42,6 +45,7 @@ def replay(
     stretch = F.lpad((F.col(CHUNK) + len(cuts)).cast("string"), 10, "0").alias("stretch")
     writer = numbered.select(*columns, stretch).write.partitionBy("stretch")
     file_rows = math.ceil(1.1 * count / stretches / cores)
+    writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
     writer.option("maxRecordsPerFile", file_rows).parquet(pending.path)
     for name in list_names(spark, pending.path):
         label = f"{pending.unique_id}-{name.partition('=')[2]}"
