@@ -8,7 +8,8 @@ from tests.pipes import raw, typed
 from tests.task_metrics import recorded_tasks
 from windrow.jobs import backfill, ingestion, sliding, trailing
 from windrow.operators import sifting
-from windrow.schemas import TYPED_READINGS
+from windrow.schemas import PARTITIONED_MESSAGES, TYPED_READINGS
+from windrow.sources.replay import replay
 from windrow.sources.topics import FolderTopic
 
 
@@ -65,3 +66,23 @@ def test_chunks_of_a_queue_are_summarised_without_shuffling_every_reading(spark,
     assert_rows(sizes, [(n, min(n + 1, 4)) for n in range(2000)])
     # Once for the queue, and once on each side of the join with the payloads.
     assert 3 * 2000 <= _shuffled(tasks) < 3 * 2000 + 800
+
+
+def test_closing_windows_get_more_tasks_as_a_batch_grows(spark, pipes, tmp_path, monkeypatch):
+    monkeypatch.setattr("windrow.operators.sliding._SPANS_PER_TASK", 100, raising=False)
+    messages = [(n % 2, n // 2, raw(n, 20 * (n // 50), 10, str(n % 50))[3]) for n in range(1000)]
+    pipes.publish(messages, PARTITIONED_MESSAGES)
+    job = sliding.stream_partitioned_windows
+    with recorded_tasks(spark, tmp_path) as tasks:
+        job(spark, pipes.source, pipes.sink, pipes.quarantine, pipes.stream, 2)
+    assert_rows(pipes.delivered("window_count"), [(1,)] * 19 * 50 * 4)
+    assert 0 < _shuffled(tasks) < 4000
+    assert len(pipes.sink.read(spark).inputFiles()) == 10
+
+
+def test_a_replay_does_not_sort_its_rows(spark, pipes, tmp_path):
+    rows = spark.range(1000).toDF("arrival_seq")
+    with recorded_tasks(spark, tmp_path) as tasks:
+        assert len(list(replay(rows, pipes.source, 3))) == 3
+    assert_rows(pipes.source.read(spark), [(n,) for n in range(1000)])
+    assert max(task.memory for task in tasks) == 0

@@ -152,16 +152,19 @@ def window_totals(
     totals: Sequence[Total],
     clock: Column | None = None,
     earlier: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Return one row per key and non-empty window, with its bounds and ``totals``.
 
     With ``clock``, a timestamp per reading, a reading misses the windows that end at or before
-    it. ``earlier`` is a previous result to add to.
+    it. ``earlier`` is a previous result to add to. Given the ``row_count`` of both inputs together,
+    the tasks are kept small enough for memory.
     """
     spans = span_totals(readings, keys, windows, totals, clock)
     if earlier is not None:
         spans = spans.union(as_spans(earlier).select(*spans.columns))
-    blocks = cut_into_blocks(spans, windows, windows.block).repartition(BLOCK, *keys)
+    tasks = [] if row_count is None else [tasks_for_spans(spans.sparkSession, row_count)]
+    blocks = cut_into_blocks(spans, windows, windows.block).repartition(*tasks, BLOCK, *keys)
     return merge_spans(blocks, keys, windows, totals).drop(BLOCK)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.operators.chunks import CHUNK, Chunks
+from windrow.session import session_settings
 from windrow.sources.topics import FolderTopic
 from windrow.storage import NewFolder, list_names, rename
 
@@ -18,6 +19,9 @@ _ACCURACY_PER_STRETCH = 20
 # A file is split only between row groups, so small ones share a batch evenly among its tasks.
 _ROW_GROUP_BYTES = 8 * 2**20
 
+# A task sorts its rows by stretch, and may spill them, only once it has so many files open.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def replay(
     rows: DataFrame, topic: FolderTopic, stretches: int = 1, columns: Sequence[str] = ()
@@ -46,7 +50,8 @@ def replay(
     writer = numbered.select(*columns, stretch).write.partitionBy("stretch")
     file_rows = math.ceil(1.1 * count / stretches / cores)
     writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.option("maxRecordsPerFile", file_rows).parquet(pending.path)
+    with session_settings(spark, _OPEN_FILES):
+        writer.option("maxRecordsPerFile", file_rows).parquet(pending.path)
     for name in list_names(spark, pending.path):
         label = f"{pending.unique_id}-{name.partition('=')[2]}"
         rename(spark, f"{pending.path}/{name}", f"{topic.path}/{label}")

@@ -3,9 +3,8 @@
 import logging
 import threading
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from windrow.functions.strict_json import allow_repeated_names
+from windrow.session import session_settings
 from windrow.sources.topics import Sink, Source
 from windrow.streaming.batches import CarriedState, MicroBatch
 
@@ -56,22 +56,6 @@ class StreamSettings:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_query(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -94,7 +78,7 @@ def run_query(
     while True:
         try:
             # A query takes a copy of the session's settings when it starts.
-            with _STARTING, _session_settings(spark, own):
+            with _STARTING, session_settings(spark, own):
                 query = writer.toTable(table) if table else writer.start()
             query.awaitTermination()
             return query.runId not in _STOPPED_RUNS

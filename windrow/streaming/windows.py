@@ -88,7 +88,8 @@ class ClosingWindows:
         clock, older = F.timestamp_seconds(stamp - self.delay_seconds), batch.state(_OPEN_WINDOWS)
         timed = self._with_batch_clock(batch, readings, newest.row_count)
         totals = [*mean_totals(self.measures), last_arrival()]
-        updated = window_totals(timed, self.keys, self.windows, totals, clock, older)
+        row_count = newest.row_count + (0 if older is None else older.count())
+        updated = window_totals(timed, self.keys, self.windows, totals, clock, older, row_count)
         if self.carried:
             updated = self._with_carried(batch.materialize(updated), readings, older)
 
