@@ -86,3 +86,16 @@ def test_a_replay_does_not_sort_its_rows(spark, pipes, tmp_path):
         assert len(list(replay(rows, pipes.source, 3))) == 3
     assert_rows(pipes.source.read(spark), [(n,) for n in range(1000)])
     assert max(task.memory for task in tasks) == 0
+
+
+def test_a_late_reading_does_not_make_its_hour_go_through_a_shuffle(spark, pipes, tmp_path):
+    def update():
+        return sliding.update_windows(spark, pipes.source, pipes.path("windows"), pipes.stream)
+
+    pipes.publish([typed(n, 3605, 10, str(n)) for n in range(500)])
+    update()
+    pipes.publish([typed(500, 3601, 30, "7")])
+    with recorded_tasks(spark, tmp_path) as tasks:
+        kinds = update().read(spark).groupBy("window_count", "average_temperature").count()
+        assert_rows(kinds, [(1, 10.0, 1997), (2, 20.0, 3), (1, 30.0, 1)])
+    assert 0 < _shuffled(tasks) < 100

@@ -195,7 +195,9 @@ class KeyedTable:
         for partition, folder in added.items():
             self._current[partition].append(folder)
         if crowded := [name for name in added if self._needs_compaction(spark, name)]:
-            self.replace(self.read(spark, partitions=crowded))
+            current = self.read(spark, partitions=crowded)
+            # Unless they are brought together, the rows stay in as many files as they came from.
+            self.replace(current if self._partition_by else current.hint("rebalance"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole of the partitions that they fall in, or of an undivided table.
